@@ -60,6 +60,16 @@ def new_links(paired: DataFrame) -> DataFrame:
             .select("poll_id", "site", "polled_at", "pos", "link"))
 
 
+def digest_columns(fresh) -> list:
+    """subject, n_links, text_body and html_body of an alert for the new links ``fresh``."""
+    items = F.transform(fresh, lambda l: F.concat(
+        F.lit('<li><a href="'), html_escape(l), F.lit('">'), html_escape(l), F.lit("</a></li>")))
+    html = F.concat(F.lit("<html><body><p>New products:</p><ul>"), F.array_join(items, ""),
+                    F.lit("</ul></body></html>"))
+    return [F.lit(ALERT_SUBJECT).alias("subject"), F.size(fresh).cast("int").alias("n_links"),
+            F.array_join(fresh, "\n").alias("text_body"), html.alias("html_body")]
+
+
 def alert_digests(paired: DataFrame) -> DataFrame:
     """One alert per poll with new links: subject, count, text and HTML bodies.
 
@@ -67,17 +77,10 @@ def alert_digests(paired: DataFrame) -> DataFrame:
     regrouping shuffle is needed.
     """
     fresh = F.filter(F.col("links"), _new_mask)
-    items = F.transform(F.col("_new"), lambda l: F.concat(
-        F.lit('<li><a href="'), html_escape(l), F.lit('">'), html_escape(l), F.lit("</a></li>")))
-    html = F.concat(F.lit("<html><body><p>New products:</p><ul>"), F.array_join(items, ""),
-                    F.lit("</ul></body></html>"))
     return (paired.where(F.col("_has_prev"))
             .select("poll_id", "site", "polled_at", fresh.alias("_new"))
             .where(F.size("_new") > 0)
-            .select("poll_id", "site", "polled_at", F.lit(ALERT_SUBJECT).alias("subject"),
-                    F.size("_new").cast("int").alias("n_links"),
-                    F.array_join("_new", "\n").alias("text_body"),
-                    html.alias("html_body")))
+            .select("poll_id", "site", "polled_at", *digest_columns(F.col("_new"))))
 
 
 def current_link_snapshots(snapshots: DataFrame) -> DataFrame:

@@ -50,7 +50,7 @@ def work_root(spark: SparkSession) -> str:
     if not root:
         current = sc._jsc.sc().getCheckpointDir()
         if current.isDefined():
-            return current.get()
+            return _local_form(current.get())
     if not root:
         if not sc.master.startswith("local"):
             raise RuntimeError(
@@ -60,7 +60,16 @@ def work_root(spark: SparkSession) -> str:
         spark.conf.set("spark.checkpoint.dir", root)
     sc.setCheckpointDir(root)
     current = sc._jsc.sc().getCheckpointDir()
-    return current.get() if current.isDefined() else root
+    return _local_form(current.get() if current.isDefined() else root)
+
+
+def _local_form(path: str) -> str:
+    """'file:/x' and 'file:///x' -> '/x'; other URIs unchanged."""
+    if path.startswith("file://"):
+        return path[len("file://"):]
+    if path.startswith("file:"):
+        return path[len("file:"):]
+    return path
 
 
 def fresh_dir(spark: SparkSession, name: str) -> str:
@@ -79,3 +88,36 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     """
     work_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by Python workers on every executor.
+
+    Python functions that run on executors (the streaming state function) are
+    pickled by reference to their module. When the package is not installed on
+    the executors, a zip of it is added with ``addPyFile`` once per session.
+    """
+    import importlib.util
+    import zipfile
+
+    app = spark.sparkContext.applicationId
+    if app in _SHIPPED:
+        return
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    target = fresh_dir(spark, "pyfiles")
+    if "://" in target:
+        raise RuntimeError("install opsight on the executors to run its Python steps")
+    os.makedirs(target, exist_ok=True)
+    archive = os.path.join(target, "opsight.zip")
+    with zipfile.ZipFile(archive, "w") as zf:
+        for folder, _, names in os.walk(package_dir):
+            for name in names:
+                if name.endswith(".py") or name.endswith(".sql"):
+                    full = os.path.join(folder, name)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
+    assert importlib.util.find_spec("opsight") is not None
+    spark.sparkContext.addPyFile(archive)
+    _SHIPPED.add(app)
