@@ -14,7 +14,8 @@ from opsight.operators.joins import join_null_safe
 from opsight.operators.models import MODEL, model_signatures
 from opsight.operators.ordering import SEQ, attach_previous, with_sequence
 
-EMPTY = F.array().cast("array<string>")
+def empty_list():
+    return F.array().cast("array<string>")
 
 
 def scan_cache_models(entries: DataFrame) -> DataFrame:
@@ -40,10 +41,10 @@ def previous_model(entries: DataFrame) -> DataFrame:
 
 def added_fields(entries: DataFrame) -> DataFrame:
     """Distinct fields of each entry absent from the previous entry, sorted."""
-    rows = entries.select("pos", F.coalesce("source_request.fields", EMPTY).alias("fields"))
+    rows = entries.select("pos", F.coalesce("source_request.fields", empty_list()).alias("fields"))
     prev = attach_previous(rows, ["pos"], [], {"fields": "_prev_fields"})
     added = F.array_sort(F.array_except(F.array_distinct("fields"),
-                                        F.coalesce(F.col("_prev_fields"), EMPTY)))
+                                        F.coalesce(F.col("_prev_fields"), empty_list())))
     return prev.select("pos", added.alias("added_fields"))
 
 

@@ -15,7 +15,8 @@ from opsight.operators import requests as R
 from opsight.operators.joins import join_null_safe
 
 MODEL = ["data_source", "fields"]
-EMPTY = F.array().cast("array<string>")
+def empty_list():
+    return F.array().cast("array<string>")
 
 
 def request_models(hot_shapes: DataFrame, keep: list[str] | None = None) -> DataFrame:
@@ -174,7 +175,7 @@ def superset_covered_models(models: DataFrame, entries: DataFrame) -> DataFrame:
     """
     new = distinct_models(uncached_models(models, entries))
     cache = entries.select("pos", F.col("source_request.data_source").alias("data_source"),
-                           F.coalesce(F.col("source_request.fields"), EMPTY).alias("cache_fields"))
+                           F.coalesce(F.col("source_request.fields"), empty_list()).alias("cache_fields"))
     postings = cache.select("pos", "data_source", F.explode(F.array_distinct("cache_fields")).alias("_f"))
     freq = postings.groupBy("data_source", "_f").agg(F.count(F.lit(1)).alias("_n"))
     model_fields = new.select(*MODEL, F.explode(F.array_distinct("fields")).alias("_f"))
