@@ -5,12 +5,12 @@ import os
 
 import pytest
 
-from opsight.plans import cache_advisor, latency, link_monitor, rule_assignment
+from opsight.plans import cache_advisor, ingest, latency, link_monitor, rule_assignment
 from opsight.plans.sql import reference_sql
 
 from tests.compare import assert_same
 
-MODULES = [cache_advisor, rule_assignment, link_monitor, latency]
+MODULES = [cache_advisor, rule_assignment, link_monitor, latency, ingest]
 SQL = reference_sql()
 
 
