@@ -12,7 +12,7 @@ from opsight.operators import cache as C
 from opsight.operators import models as M
 from opsight.operators import requests as R
 from opsight.operators import sketches as S
-from opsight.session import fresh_dir
+from opsight.session import cut_lineage, fresh_dir
 from opsight.sources import files
 from opsight.sources.tables import read_cache_entries, read_field_taxonomy, read_request_log
 
@@ -154,7 +154,7 @@ def request_field_profile(spark: SparkSession, data_dir: str, output_dir: str |
     """Whole job: per model dimensions, metrics and validity, plus side tables of
     distinct sources, dimension sets and validation requests."""
     root = _out(spark, output_dir, "request_field_profile")
-    models = request_models(spark, data_dir)
+    models = cut_lineage(request_models(spark, data_dir))
     taxonomy = read_field_taxonomy(spark, data_dir)
     distinct = M.distinct_models(models)
     prof = M.field_profile(distinct, taxonomy, M.MODEL) \

@@ -23,12 +23,27 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(schemas.TABLES[name]).parquet(table_path(data_dir, name))
 
 
+def spread_scan(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer splits than the cluster has task slots.
+
+    Parsing request documents and page HTML is CPU-bound per row. A large
+    input arrives in many files and row groups and is left untouched; a scan
+    of a few row groups (which Parquet cannot split further) would otherwise
+    parse everything in a few tasks, so its rows are dealt round-robin over
+    the available slots first.
+    """
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < slots:
+        return df.repartition(slots)
+    return df
+
+
 def read_request_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "request_log")
+    return spread_scan(read_table(spark, data_dir, "request_log"))
 
 
 def read_page_polls(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "page_polls")
+    return spread_scan(read_table(spark, data_dir, "page_polls"))
 
 
 def read_cache_entries(spark: SparkSession, data_dir: str) -> DataFrame:
