@@ -3,8 +3,8 @@
 A window without ``partitionBy`` (or partitioned by a key that may hold a third
 of all rows) runs in one task. These helpers number rows in a global order with
 a range-partitioned sort instead: Spark samples the sort keys, so a hot key is
-split over many partitions; each partition counts its rows, a prefix sum over
-the per-partition counts (one row per partition, so its size is bounded by the
+split over many partitions; each partition counts its rows, and a prefix sum
+over the per-partition counts (one number per partition, so bounded by the
 partition count, not the data) gives every partition its offset.
 
 Neighbours ("the row just before") then become an equi-join on ``seq - 1``,
@@ -15,7 +15,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from opsight.operators.joins import join_null_safe
@@ -47,10 +47,16 @@ def with_sequence(df: DataFrame, order: Sequence[Column | str], seq_col: str = S
         (F.monotonically_increasing_id() - F.shiftleft(part.cast("long"), 33)).alias("_local"),
     )
     tagged = cut_lineage(tagged)
-    counts = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
-    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select("_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
-    return (tagged.join(F.broadcast(offsets), "_part")
+    # One count per partition: the list is bounded by the partition count.
+    counts = sorted((r["_part"], r["_n"]) for r in
+                    tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n")).collect())
+    offsets, running = [], 0
+    for part, n in counts:
+        offsets.append((part, running))
+        running += n
+    spark = df.sparkSession
+    offsets_df = spark.createDataFrame(offsets, "_part int, _offset long")
+    return (tagged.join(F.broadcast(offsets_df), "_part")
             .select(*[F.col(c) for c in df.columns],
                     (F.col("_offset") + F.col("_local")).alias(seq_col)))
 
