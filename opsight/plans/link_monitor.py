@@ -36,12 +36,8 @@ def link_snapshots(spark: SparkSession, data_dir: str, output_dir: str | None =
     """
     path = output_dir or fresh_dir(spark, "link_snapshots")
     snaps = snapshots(spark, data_dir)
-    try:
-        existing = spark.read.parquet(path).select("poll_id")
-        snaps = snaps.join(existing, "poll_id", "left_anti")
-    except Exception as exc:  # first run: no table yet
-        if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
-            raise
+    if files.path_exists(spark, path):
+        snaps = snaps.join(spark.read.parquet(path).select("poll_id"), "poll_id", "left_anti")
     snaps.write.mode("append").parquet(path)
     return spark.read.parquet(path)
 

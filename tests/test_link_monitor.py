@@ -84,3 +84,38 @@ def test_returning_link_is_new_again_and_first_poll_seeds(spark):
     assert digests[4].subject == "Eshop ALERT"
     current = L.current_link_snapshots(L.link_snapshots(polls)).collect()
     assert [(r.site, r.poll_id, list(r.links)) for r in current] == [("s", 6, ["/a"])]
+
+
+def test_link_history_and_poll_health_match_brute_force(spark, data_root, polls_pdf):
+    data = os.path.join(data_root, "odd")
+    snaps = brute.snapshots(polls_pdf).sort_values(["site", "polled_at", "poll_id"])
+    new = Counter((pid, link) for pid, _, link in brute.new_links(polls_pdf))
+    want = {}
+    for row in snaps.itertuples():
+        for link in set(row.links):
+            first, last, n, k = want.get((row.site, link), (row.polled_at, row.polled_at, 0, 0))
+            want[(row.site, link)] = (min(first, row.polled_at), max(last, row.polled_at), n + 1,
+                                      k + (1 if new[(row.poll_id, link)] else 0))
+    got = {(r.site, r.link): (r.first_seen, r.last_seen, r.n_polls_listed, r.n_times_new)
+           for r in link_monitor.link_history(spark, data).collect()}
+    assert {k: (v[2], v[3]) for k, v in got.items()} == {k: (v[2], v[3]) for k, v in want.items()}
+    assert all(pd.Timestamp(got[k][0]).tz_localize("UTC") == want[k][0] for k in want)
+
+    polls = polls_pdf.drop_duplicates("poll_id")
+    health = {r.site: r for r in link_monitor.site_poll_health(spark, data).collect()}
+    linkless = set(snaps[snaps["links"].map(len) == 0]["poll_id"])
+    for site, g in polls.groupby("site"):
+        h = health[site]
+        assert h.n_polls == len(g)
+        assert h.n_failed == int(g["html"].isna().sum())
+        assert h.n_error_status == int((g["http_status"].notna() & (g["http_status"] != 200)).sum())
+        assert h.n_without_links == len(set(g["poll_id"]) & linkless)
+        gaps = g["polled_at"].sort_values().diff().dt.total_seconds().dropna()
+        assert (h.max_gap_s is None and gaps.empty) or abs(h.max_gap_s - gaps.max()) < 1e-6
+
+
+def test_link_slugs(spark):
+    df = spark.createDataFrame([(1, 0, "https://h/product/x/"), (1, 1, "/short"), (1, 2, "https://h/p/ñ-é/z")],
+                               "poll_id long, pos int, link string")
+    got = {r.pos: r.slug for r in L.link_slugs(df).collect()}
+    assert got == {0: "x", 1: None, 2: "ñ-é"}
