@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from opsight.operators.ordering import with_sequence
+
 # Header of the field column; the export has been seen with a doubled final S.
 FIELDS_HEADERS = ("ALL_FIELDS", "ALL_FIELDSS")
 
@@ -58,3 +60,66 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return fs.exists(hpath)
+
+
+CACHE_EXPORT_ENTRY = T.StructType([
+    T.StructField("cache_duration", T.LongType()),
+    T.StructField("refresh_interval", T.LongType()),
+    T.StructField("source_request", T.StructType([
+        T.StructField("data_source", T.StringType()),
+        T.StructField("fields", T.ArrayType(T.StringType())),
+        T.StructField("_id", T.LongType()),
+    ])),
+])
+
+
+def read_cache_export_json(spark: SparkSession, path: str) -> DataFrame:
+    """The caching tool's export: one JSON array of entries per file.
+
+    The array is exploded with its index, so ``pos`` keeps the file order
+    (files are numbered in path order and their entries follow each other).
+    A JSON array is one document, so each file is read by one task; large
+    exports belong in JSON lines or Parquet with a ``pos`` column.
+    """
+    docs = spark.read.option("wholetext", True).text(path).select(
+        F.input_file_name().alias("_file"),
+        F.from_json("value", T.ArrayType(CACHE_EXPORT_ENTRY)).alias("_entries"))
+    entries = docs.select("_file", F.posexplode("_entries").alias("_i", "_e"))
+    numbered = with_sequence(entries, ["_file", "_i"], "pos")
+    return numbered.select("pos", "_e.cache_duration", "_e.refresh_interval", "_e.source_request")
+
+
+RULE_EXPORT = T.StructType([T.StructField("data", T.ArrayType(T.StructType([
+    T.StructField("id", T.StringType()),
+    T.StructField("platform", T.StringType()),
+    T.StructField("scope", T.StringType()),
+    T.StructField("attachments", T.ArrayType(T.StructType([T.StructField("account_id", T.StringType())]))),
+])))])
+
+
+def read_rules_json(spark: SparkSession, path: str) -> DataFrame:
+    """Rules landed from the rule service: JSON envelopes ``{"data": [rule, ...]}``.
+
+    Returns the columns of the rule table (``rule_id``, ``platform``, ``scope``,
+    ``attachments``) with ``exported_at`` NULL.
+    """
+    env = spark.read.schema(RULE_EXPORT).option("multiLine", True).json(path)
+    return env.select(F.inline("data")).select(
+        F.col("id").alias("rule_id"), "platform", "scope", "attachments",
+        F.lit(None).cast("timestamp").alias("exported_at"))
+
+
+LATENCY_CSV = T.StructType([
+    T.StructField("_c0", T.LongType()),
+    T.StructField("DAY", T.StringType()),
+    T.StructField("DATA_SOURCE", T.StringType()),
+    T.StructField("AVG_QUERY_TIME_S", T.DoubleType()),
+])
+
+
+def read_latency_csv(spark: SparkSession, path: str) -> DataFrame:
+    """The monitoring export ``,DAY,DATA_SOURCE,AVG_QUERY_TIME_S`` as the latency table."""
+    raw = spark.read.schema(LATENCY_CSV).option("header", True).csv(path)
+    return raw.select(F.col("_c0").alias("idx"), F.col("DAY").alias("day"),
+                      F.col("DATA_SOURCE").alias("data_source"),
+                      F.col("AVG_QUERY_TIME_S").alias("avg_query_time_s"))
