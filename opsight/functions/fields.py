@@ -51,8 +51,25 @@ def drop_empty_tokens(fields: Column) -> Column:
     return F.filter(fields, lambda x: x.isNotNull() & (x != "") & (x != "null"))
 
 
-def rewrite_tags(fields: Column) -> Column:
-    """Replace each custom tag token by the raw id field it stands for."""
+def _contains(marker: str):
+    return lambda x: x.contains(marker)
+
+
+def rewrite_tags(fields: Column, positional: bool = False) -> Column:
+    """Replace each custom tag token by the raw id field it stands for.
+
+    With ``positional=True`` the older export behaviour is reproduced instead:
+    for each tag kind in turn, as many leading tokens as there are tags of that
+    kind are removed and the id field is appended once.
+    """
+    if positional:
+        out = fields
+        for marker, target in TAG_REWRITES:
+            n = F.size(F.filter(out, _contains(marker)))
+            rest = F.slice(out, n + 1, F.greatest(F.size(out) - n, F.lit(0)))
+            out = F.when(n > 0, F.concat(rest, F.array(F.lit(target)))).otherwise(out)
+        return out
+
     def rewrite(x: Column) -> Column:
         out = None
         for marker, target in TAG_REWRITES:
@@ -74,9 +91,12 @@ def tokens_of_fields(all_fields: Column) -> Column:
     return F.flatten(F.transform(base, split_array_text))
 
 
-def model_fields(all_fields: Column) -> Column:
+def model_fields(all_fields: Column, positional_tags: bool = False) -> Column:
     """Flat request fields -> the sorted field set of a cache model."""
-    return add_required(rewrite_tags(drop_empty_tokens(tokens_of_fields(all_fields))))
+    tokens = drop_empty_tokens(tokens_of_fields(all_fields))
+    if positional_tags:
+        tokens = F.array_sort(tokens)
+    return add_required(rewrite_tags(tokens, positional_tags))
 
 
 def list_json(col: Column) -> Column:

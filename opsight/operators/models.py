@@ -19,14 +19,19 @@ def empty_list():
     return F.array().cast("array<string>")
 
 
-def request_models(hot_shapes: DataFrame, keep: list[str] | None = None) -> DataFrame:
-    """Normalise each hot shape to (data_source, fields); ``keep`` carries extra columns."""
+def request_models(hot_shapes: DataFrame, keep: list[str] | None = None,
+                   positional_tags: bool = False) -> DataFrame:
+    """Normalise each hot shape to (data_source, fields); ``keep`` carries extra columns.
+
+    ``positional_tags`` selects the older positional tag rewrite (see
+    ``functions.fields.rewrite_tags``).
+    """
     flat = F.when(F.col("base").isNull(), F.lit(None)).otherwise(
         F.array_compact(F.concat(F.col("base"), F.flatten(F.col("extra")))))
     return hot_shapes.select(
         *R.SHAPE,
         FF.source_key(F.col("data_sources")).alias("data_source"),
-        FF.model_fields(flat).alias("fields"),
+        FF.model_fields(flat, positional_tags).alias("fields"),
         *(keep or []),
     )
 
@@ -138,11 +143,15 @@ def distinct_models(models: DataFrame) -> DataFrame:
     return models.select(*MODEL).distinct()
 
 
-def cache_recommendations(models: DataFrame, entries: DataFrame, taxonomy: DataFrame) -> DataFrame:
-    """Distinct uncached models, flagged valid when every field is a known slug."""
+def cache_recommendations(models: DataFrame, entries: DataFrame, taxonomy: DataFrame,
+                          drop_invalid: bool = False) -> DataFrame:
+    """Distinct uncached models, flagged valid when every field is a known slug.
+
+    Invalid models are kept and flagged unless ``drop_invalid`` is set.
+    """
     new = distinct_models(uncached_models(models, entries))
-    prof = field_profile(new, taxonomy, MODEL)
-    return prof.select(*MODEL, "is_valid", "unknown_fields")
+    prof = field_profile(new, taxonomy, MODEL).select(*MODEL, "is_valid", "unknown_fields")
+    return prof.where(F.col("is_valid")) if drop_invalid else prof
 
 
 def validation_requests(models: DataFrame) -> DataFrame:

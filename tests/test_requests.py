@@ -120,3 +120,12 @@ def test_validation_request_document(spark):
     assert sub["taxons"] == ["account_id", "date"]
     assert sub["scope"]["filters"]["clauses"] == [
         {"type": "taxon_value", "operator": "=", "value": 1, "taxon": "company_id"}]
+
+
+def test_positional_tag_rewrite_reproduces_the_export_behaviour(spark):
+    # The older rewrite drops leading tokens, not the tags themselves.
+    df = spark.createDataFrame([(["ad_name", "campaign_tags:x", "spend"],),
+                                (["campaign_tags:a", "campaign_tags:b", "spend"],)], "f array<string>")
+    got = [r.m for r in df.select(FF.model_fields(F.col("f"), positional_tags=True).alias("m")).collect()]
+    assert got[0] == ["account_id", "campaign_id", "campaign_tags:x", "date", "spend"]
+    assert got[1] == ["account_id", "campaign_id", "date", "spend"]
