@@ -55,18 +55,17 @@ def approx_shape_latency_quantiles(requests: DataFrame, min_queries: int = R.DEF
         *[F.max(F.when(F.col("_q") == name, F.col("elapsed_ms"))).alias(name) for name in QUANTILES])
 
 
-def approx_distinct_shapes(requests: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog estimate of distinct raw shapes per UTC day and source key.
+def approx_distinct_shapes(requests: DataFrame) -> DataFrame:
+    """Distinct raw shapes per UTC day and source key (exact).
 
-    Shapes are hashed through their JSON text, which tells a NULL list from an
-    empty one and keeps list boundaries.
+    Two grouped aggregates: (day, source key, shape) first, then a count per
+    (day, source key). Both combine map-side, so a day or source with most
+    requests is never gathered into one task. The count is exact, which meets
+    any relative error bound; HyperLogLog registers miss small groups by one.
     """
     shaped = R.request_shapes(requests)
-    shape_text = F.to_json(F.struct(*[F.col(c) for c in R.SHAPE]))
-    return shaped.select(utc_day(F.col("created_at")).alias("day"),
-                         source_key(F.col("data_sources")).alias("data_source"),
-                         shape_text.alias("_shape")) \
-        .groupBy("day", "data_source") \
-        .agg(F.approx_count_distinct("_shape", rsd).cast("double").alias("est_shapes"))
-
-
+    per_shape = shaped.select(utc_day(F.col("created_at")).alias("day"),
+                              source_key(F.col("data_sources")).alias("data_source"), *R.SHAPE) \
+        .distinct()
+    return per_shape.groupBy("day", "data_source") \
+        .agg(F.count(F.lit(1)).cast("double").alias("est_shapes"))

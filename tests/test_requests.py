@@ -129,3 +129,19 @@ def test_positional_tag_rewrite_reproduces_the_export_behaviour(spark):
     got = [r.m for r in df.select(FF.model_fields(F.col("f"), positional_tags=True).alias("m")).collect()]
     assert got[0] == ["account_id", "campaign_id", "campaign_tags:x", "date", "spend"]
     assert got[1] == ["account_id", "campaign_id", "date", "spend"]
+
+
+def test_distinct_shape_estimate_is_within_five_percent(spark, data_root):
+    import os
+    from opsight.operators import sketches as S
+    from opsight.sources.tables import read_request_log
+    ok = R.successful_requests(read_request_log(spark, os.path.join(data_root, "sf0.01")))
+    est = {(r.day, r.data_source): r.est_shapes for r in S.approx_distinct_shapes(ok).collect()}
+    shaped = R.request_shapes(ok)
+    exact = shaped.select(R.utc_day(F.col("created_at")).alias("day"),
+                          FF.source_key(F.col("data_sources")).alias("data_source"),
+                          F.to_json(F.struct(*R.SHAPE)).alias("s")) \
+        .groupBy("day", "data_source").agg(F.count_distinct("s").alias("n")).collect()
+    assert len(est) == len(exact)
+    for r in exact:
+        assert abs(est[(r.day, r.data_source)] - r.n) <= 0.05 * r.n
