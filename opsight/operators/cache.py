@@ -11,11 +11,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from opsight.operators.joins import join_null_safe
-from opsight.operators.models import MODEL, model_signatures
+from opsight.operators.models import MODEL, empty_list, model_signatures
 from opsight.operators.ordering import SEQ, attach_previous, with_sequence
 
-def empty_list():
-    return F.array().cast("array<string>")
 
 
 def scan_cache_models(entries: DataFrame) -> DataFrame:

@@ -16,6 +16,7 @@ from opsight.operators.joins import join_null_safe
 
 MODEL = ["data_source", "fields"]
 def empty_list():
+    """An empty list of strings (a NULL-free default for missing field lists)."""
     return F.array().cast("array<string>")
 
 

@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from opsight.sources import schemas
-from opsight.sources.files import path_exists
 from opsight.sources.tables import table_path
 
 

@@ -23,7 +23,8 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from opsight.functions.html import product_links
 from opsight.operators import links as L
 from opsight.session import fresh_dir, ship_package
-from opsight.streaming.common import join_path, path_exists, read_table_stream, run_to_completion
+from opsight.sources.files import path_exists
+from opsight.streaming.common import join_path, read_table_stream, run_to_completion
 
 DEFAULT_MAX_DELAY_S = 30 * 60
 

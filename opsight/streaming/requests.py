@@ -14,7 +14,8 @@ from opsight.functions.fields import source_key
 from opsight.operators import requests as R
 from opsight.plans.ingest import INGEST_COLUMNS, QUARANTINE_COLUMNS, parse_for_ingest
 from opsight.session import fresh_dir
-from opsight.streaming.common import join_path, path_exists, read_table_stream, run_to_completion
+from opsight.sources.files import path_exists
+from opsight.streaming.common import join_path, read_table_stream, run_to_completion
 
 DEFAULT_LATENESS = "7 days"
 
