@@ -244,3 +244,25 @@ def cache_config_upsert(entries: DataFrame, recommended: DataFrame, max_pos: int
     new = ranked.select((F.lit(base) + F.col("_r")).cast("long").alias("pos"), *MODEL,
                         F.lit(True).alias("is_new"))
     return old.unionByName(new)
+
+
+def cache_entry_usage(stats: DataFrame, entries: DataFrame) -> DataFrame:
+    """Per cache entry: successful requests its exact model serves, and their time.
+
+    ``stats`` are the measures of every raw shape (not only the hot ones).
+    Shapes are normalised to models after aggregation, so the per-row work is
+    one grouped aggregate; models are summed, then joined to the entries'
+    signatures. Entries no request matches get zeros: candidates to retire.
+    """
+    per_model = request_models(stats, keep=["total_queries", "total_queries_over_20s",
+                                            "total_time_elapsed_s"]) \
+        .groupBy(*MODEL).agg(
+            F.sum("total_queries").alias("n_requests"),
+            F.sum("total_queries_over_20s").alias("n_slow_requests"),
+            F.sum(F.coalesce("total_time_elapsed_s", F.lit(0.0))).alias("total_time_s"))
+    sigs = model_signatures(entries).select("pos", *MODEL)
+    used = join_null_safe(sigs, per_model, MODEL, "left")
+    return used.select("pos", "data_source", "fields",
+                       F.coalesce("n_requests", F.lit(0)).cast("long").alias("n_requests"),
+                       F.coalesce("n_slow_requests", F.lit(0)).cast("long").alias("n_slow_requests"),
+                       F.coalesce("total_time_s", F.lit(0.0)).alias("total_time_s"))

@@ -217,3 +217,8 @@ def cache_duplicate_audit(spark: SparkSession, data_dir: str, output_dir: str |
 def csv_request_models(spark: SparkSession, csv_path: str) -> DataFrame:
     """Models from an exported CSV of request shapes (the file-based route)."""
     return M.csv_request_models(files.read_request_csv(spark, csv_path))
+
+
+def cache_entry_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Requests and time each cache entry's exact model serves (zeros: unused entries)."""
+    return M.cache_entry_usage(request_shape_stats(spark, data_dir), read_cache_entries(spark, data_dir))

@@ -19,6 +19,7 @@ QUERIES = {
     "approx_shape_latency_quantiles": cache_advisor.approx_shape_latency_quantiles,
     "approx_distinct_shapes": cache_advisor.approx_distinct_shapes,
     "duplicate_cache_models": cache_advisor.duplicate_cache_models,
+    "cache_entry_usage": cache_advisor.cache_entry_usage,
     "added_fields": cache_advisor.added_fields,
     "previous_model": cache_advisor.previous_model,
     "match_accounts_to_rules": rule_assignment.match_accounts_to_rules,
