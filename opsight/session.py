@@ -101,7 +101,6 @@ def ship_package(spark: SparkSession) -> None:
     pickled by reference to their module. When the package is not installed on
     the executors, a zip of it is added with ``addPyFile`` once per session.
     """
-    import importlib.util
     import zipfile
 
     app = spark.sparkContext.applicationId
@@ -119,6 +118,5 @@ def ship_package(spark: SparkSession) -> None:
                 if name.endswith(".py") or name.endswith(".sql"):
                     full = os.path.join(folder, name)
                     zf.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
-    assert importlib.util.find_spec("opsight") is not None
     spark.sparkContext.addPyFile(archive)
     _SHIPPED.add(app)
