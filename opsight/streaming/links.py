@@ -74,7 +74,7 @@ def _diff_site(site: str, rows: Iterator[pd.DataFrame], state: GroupState,
             before = set(merged[i - 1][2])
             pairs = [(p, link) for p, link in enumerate(lst) if link not in before]
             pos, new = [p for p, _ in pairs], [link for _, link in pairs]
-        out.append((pid, site, pd.Timestamp(at, unit="us"), pos, new))
+        out.append((pid, site, pd.Timestamp(at, unit="us", tz="UTC"), pos, new))
     newest = merged[-1][0]
     cut = newest - max_delay_us
     keep_from = 0

@@ -6,6 +6,7 @@ redelivered copy lands in a later micro-batch or after a restart.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -44,16 +45,22 @@ def start_request_log_ingest(spark: SparkSession, data_dir: str, output_dir: str
     log = read_table_stream(spark, data_dir, "request_log", max_files_per_trigger)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        rows = parse_for_ingest(batch).dropDuplicates(["log_id"])
-        good = rows.where(F.col("parsed")).select(*INGEST_COLUMNS)
-        bad = rows.where(~F.col("parsed")).select(*QUARANTINE_COLUMNS)
-        if path_exists(spark, requests_path):
-            landed = spark.read.parquet(requests_path).select("day", "log_id")
-            good = good.join(landed, ["day", "log_id"], "left_anti")
-        if path_exists(spark, quarantine_path):
-            bad = bad.join(spark.read.parquet(quarantine_path).select("log_id"), "log_id", "left_anti")
-        good.write.mode("append").partitionBy("day").parquet(requests_path)
-        bad.write.mode("append").parquet(quarantine_path)
+        rows = parse_for_ingest(batch).dropDuplicates(["log_id"]).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            # The batch's days: bounded by the calendar, and the only
+            # partitions of the landed table a copy can sit in.
+            days = [r["day"] for r in rows.select("day").distinct().collect()]
+            good = rows.where(F.col("parsed")).select(*INGEST_COLUMNS)
+            bad = rows.where(~F.col("parsed")).select(*QUARANTINE_COLUMNS)
+            if days and path_exists(spark, requests_path):
+                landed = spark.read.parquet(requests_path).where(F.col("day").isin(days)).select("day", "log_id")
+                good = good.join(landed, ["day", "log_id"], "left_anti")
+            if path_exists(spark, quarantine_path):
+                bad = bad.join(spark.read.parquet(quarantine_path).select("log_id"), "log_id", "left_anti")
+            good.write.mode("append").partitionBy("day").parquet(requests_path)
+            bad.write.mode("append").parquet(quarantine_path)
+        finally:
+            rows.unpersist()
 
     return _start(log, sink, checkpoint, "append", available_now, processing_time)
 

@@ -100,3 +100,18 @@ def test_stream_ingest_equals_batch_and_reruns_cleanly(spark, data_root, log_inp
     assert again.count() == want.count()
     run_to_completion(SR.start_request_log_ingest(spark, log_input, out, join_path(out, "_other_ckpt")))
     assert spark.read.parquet(join_path(out, "requests")).count() == want.count()
+
+
+def test_results_do_not_depend_on_the_session_time_zone(spark, data_root, log_input, polls_input):
+    data = os.path.join(data_root, "odd")
+    utc_daily = rows(cache_advisor.daily_source_latency(spark, data), ["day", "data_source", "total_queries"])
+    utc_links = rows(SL.stream_new_links(spark, polls_input), ["poll_id", "polled_at", "pos", "link"])
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+    try:
+        daily = rows(cache_advisor.daily_source_latency(spark, data), ["day", "data_source", "total_queries"])
+        streamed = rows(SR.stream_daily_source_latency(spark, log_input), ["day", "data_source", "total_queries"])
+        links = rows(SL.stream_new_links(spark, polls_input), ["poll_id", "polled_at", "pos", "link"])
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert daily == utc_daily and streamed == utc_daily
+    assert links == utc_links
