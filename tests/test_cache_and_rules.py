@@ -87,3 +87,32 @@ def test_rule_assignment_cases(spark):
     assert Counter(r.n_planned + r.n_attached == r.n_accounts for r in
                    U.rule_coverage_summary(distinct, accs, attachments, U.rule_assignment_plan(matches)).collect()) \
         == Counter({True: len(summary)})
+
+
+def test_recommendations_vanish_once_merged_into_the_cache(spark, data_root):
+    import os
+
+    from pyspark.sql import functions as F
+
+    from opsight.plans import cache_advisor
+    from opsight.sources.tables import read_cache_entries
+
+    data = os.path.join(data_root, "sf0.01")
+    recs = cache_advisor.recommended_models(spark, data)
+    assert recs.count() > 0
+    entries = read_cache_entries(spark, data)
+    max_pos = entries.agg(F.max("pos")).first()[0]
+    merged = M.cache_config_upsert(entries, recs, max_pos)
+    assert merged.where("is_new").count() == recs.count()
+    assert merged.where("is_new").agg(F.min("pos")).first()[0] > max_pos
+    as_entries = merged.select("pos", F.lit(None).cast("long").alias("cache_duration"),
+                               F.lit(None).cast("long").alias("refresh_interval"),
+                               F.struct("data_source", "fields", F.lit(None).cast("long").alias("_id"))
+                               .alias("source_request"))
+    models = cache_advisor.request_models(spark, data)
+    assert M.uncached_models(models, as_entries).count() == 0
+    # Merging again adds nothing.
+    again = M.cache_config_upsert(as_entries, M.cache_recommendations(
+        models, as_entries, spark.createDataFrame([], "slug string, field_type string, description string")),
+        merged.agg(F.max("pos")).first()[0])
+    assert again.where("is_new").count() == 0
