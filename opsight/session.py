@@ -40,25 +40,22 @@ def build_session(app_name: str = "opsight", master: str | None = None,
 def work_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and staged output.
 
-    Uses ``spark.checkpoint.dir`` (or a checkpoint folder already set on the
-    context). A local-mode session with neither gets a fresh temporary folder;
-    any other session must name one.
+    The context's checkpoint folder when one is set (Spark sets it from
+    ``spark.checkpoint.dir`` at start-up); otherwise ``spark.checkpoint.dir``
+    from the session. A local-mode session with neither gets a fresh temporary
+    folder; any other session must name one.
     """
     sc = spark.sparkContext
-    root = sc.getConf().get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        current = sc._jsc.sc().getCheckpointDir()
-        if current.isDefined():
-            return _local_form(current.get())
+    current = sc._jsc.sc().getCheckpointDir()
+    if current.isDefined():
+        return _local_form(current.get())
+    root = sc.getConf().get("spark.checkpoint.dir", None) or spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         if not sc.master.startswith("local"):
             raise RuntimeError(
                 "spark.checkpoint.dir is not set: name a folder that every "
                 "executor can reach")
         root = tempfile.mkdtemp(prefix="opsight-")
-        spark.conf.set("spark.checkpoint.dir", root)
     sc.setCheckpointDir(root)
     current = sc._jsc.sc().getCheckpointDir()
     return _local_form(current.get() if current.isDefined() else root)
