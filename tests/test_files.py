@@ -73,3 +73,28 @@ def test_cache_config_round_trip(spark):
                 lines += [json.loads(line) for line in fh]
     assert lines == [{"source_request": {"data_source": "a", "fields": ["account_id"]}},
                      {"source_request": {"data_source": "a", "fields": ["x", "account_id"]}}]
+
+
+def test_request_csv_export_quirks(spark):
+    # An export made up for the test: misspelt header, quoted cells with
+    # commas, doubled quotes and a newline, and a blank cell.
+    text = (
+        'DATA_SOURCE,ALL_FIELDSS,TOTAL_QUERIES\n'
+        '"[""adwords"",""bing""]","[""spend"",""date"",[""clicks""]]",60\n'
+        '"[""facebook_ads""]","[""a\nb"",""c""]",70\n'
+        '"[""twitter""]",,80\n'
+    )
+    folder = tempfile.mkdtemp(prefix="export-csv-")
+    with open(os.path.join(folder, "result.csv"), "w") as fh:
+        fh.write(text)
+    rows = [(r.data_source, r.fields) for r in files.read_request_csv(spark, folder).collect()]
+    assert sorted(rows, key=str) == sorted([
+        ('["adwords","bing"]', '["spend","date",["clicks"]]'),
+        ('["facebook_ads"]', '["a\nb","c"]'),
+        ('["twitter"]', None),
+    ], key=str)
+    from opsight.operators.models import csv_request_models
+    models = {r.data_source: list(r.fields) for r in csv_request_models(files.read_request_csv(spark, folder)).collect()}
+    assert models == {"adwords, bing": ["account_id", "clicks", "date", "spend"],
+                      "facebook_ads": ["a\nb", "account_id", "c", "date"],
+                      "twitter": ["account_id", "date"]}
