@@ -1,6 +1,6 @@
 """Run one job from the command line.
 
-    spark-submit --py-files opsight.zip -m opsight JOB DATA_DIR [OUTPUT_DIR]
+    spark-submit --py-files opsight.zip opsight/__main__.py JOB DATA_DIR [OUTPUT_DIR]
     python -m opsight slow_request_report /data/ops /data/out/report
 
 Whole jobs write their tables into OUTPUT_DIR (a fresh folder below the work

@@ -18,8 +18,9 @@ HIDDEN_REGIONS = (
     r"|<style\b.*?(?:</style\s*>|\z)"
 )
 
-# An opening ``a`` tag; quoted values may hold '>'.
-ANCHOR_TAG = r"""(?i)<a(?=[\s/>])(?:"[^"]*"|'[^']*'|[^'">])*>"""
+# An opening ``a`` tag; quoted values may hold '>'. Possessive quantifiers keep
+# an unclosed tag on a truncated page from backtracking.
+ANCHOR_TAG = r"""(?i)<a(?=[\s/>])(?:"[^"]*+"|'[^']*+'|[^'">]++)*+>"""
 
 
 def _attribute(tag: Column, name: str) -> Column:

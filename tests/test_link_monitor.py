@@ -119,3 +119,13 @@ def test_link_slugs(spark):
                                "poll_id long, pos int, link string")
     got = {r.pos: r.slug for r in L.link_slugs(df).collect()}
     assert got == {0: "x", 1: None, 2: "ñ-é"}
+
+
+def test_truncated_page_is_handled_quickly(spark):
+    import time
+    # A made-up page cut off inside an anchor tag.
+    page = "<ul>" + '<li><a class="look_for_me" href="/p/1">x</a></li>' * 2000 + '<a class="look_for_me" href="/p/cut' + " x" * 50000
+    df = spark.createDataFrame([(page,)], "html string")
+    start = time.time()
+    got = df.select(product_links(F.col("html")).alias("l")).first()["l"]
+    assert len(got) == 2000 and time.time() - start < 30
