@@ -178,15 +178,19 @@ def dimension_sets(classified: DataFrame) -> DataFrame:
 def superset_covered_models(models: DataFrame, entries: DataFrame) -> DataFrame:
     """Uncached models that a cache entry of the same source covers with a superset.
 
-    Pairs are not formed per source key. Each model is joined only with the
-    entries holding its rarest field (the field fewest entries of that source
-    carry), and those candidates are checked with ``array_except``. A model
-    with a field no entry of its source carries is never covered.
+    Entries with the same source and distinct field set are collapsed first,
+    with their number of positions as a weight. Pairs are not formed per source
+    key: each model meets only the field sets holding its rarest field (the
+    field fewest sets of that source carry), and those candidates are checked
+    with ``array_except``. A model with a field no entry of its source carries
+    is never covered.
     """
     new = distinct_models(uncached_models(models, entries))
-    cache = entries.select("pos", F.col("source_request.data_source").alias("data_source"),
-                           F.coalesce(F.col("source_request.fields"), empty_list()).alias("cache_fields"))
-    postings = cache.select("pos", "data_source", F.explode(F.array_distinct("cache_fields")).alias("_f"))
+    sets = entries.select(F.col("source_request.data_source").alias("data_source"),
+                          F.array_sort(F.array_distinct(F.coalesce(F.col("source_request.fields"), empty_list())))
+                          .alias("fset"), "pos") \
+        .groupBy("data_source", "fset").agg(F.count_distinct("pos").alias("_weight"))
+    postings = sets.select("data_source", "fset", F.explode("fset").alias("_f"))
     freq = postings.groupBy("data_source", "_f").agg(F.count(F.lit(1)).alias("_n"))
     model_fields = new.select(*MODEL, F.explode(F.array_distinct("fields")).alias("_f"))
     rated = model_fields.join(freq, ["data_source", "_f"], "left") \
@@ -194,12 +198,12 @@ def superset_covered_models(models: DataFrame, entries: DataFrame) -> DataFrame:
     rarest = rated.groupBy(*MODEL).agg(F.min("_n").alias("_min_n"),
                                        F.min_by("_f", F.struct("_n", "_f")).alias("_f")) \
         .where(F.col("_min_n") > 0).drop("_min_n")
-    candidates = rarest.join(postings, ["data_source", "_f"]).select(*MODEL, "pos")
-    checked = candidates.join(cache.select("pos", "cache_fields"), "pos") \
-        .where(F.size(F.array_except(F.col("fields"), F.col("cache_fields"))) == 0)
-    with_fields = checked.groupBy(*MODEL).agg(F.count_distinct("pos").alias("n_covering"))
+    candidates = rarest.join(postings, ["data_source", "_f"]).select(*MODEL, "fset")
+    checked = candidates.join(sets, ["data_source", "fset"]) \
+        .where(F.size(F.array_except(F.col("fields"), F.col("fset"))) == 0)
+    with_fields = checked.groupBy(*MODEL).agg(F.sum("_weight").cast("long").alias("n_covering"))
     # A model without fields is covered by every entry of its source.
-    per_source = cache.groupBy("data_source").agg(F.count_distinct("pos").alias("n_covering"))
+    per_source = sets.groupBy("data_source").agg(F.sum("_weight").cast("long").alias("n_covering"))
     no_fields = new.where(F.size("fields") == 0).join(per_source, "data_source") \
         .select(*MODEL, "n_covering")
     return with_fields.unionByName(no_fields)
