@@ -78,12 +78,12 @@ def cached_signatures(entries: DataFrame) -> DataFrame:
 
 def uncached_models(models: DataFrame, entries: DataFrame) -> DataFrame:
     """Models with no exactly equal cache entry (anti-join on both keys)."""
-    return models.join(cached_signatures(entries), MODEL, "left_anti")
+    return models.join(cached_signatures(entries), MODEL, "left_anti").select(*models.columns)
 
 
 def cached_models(models: DataFrame, entries: DataFrame) -> DataFrame:
     """Models with at least one exactly equal cache entry (semi-join)."""
-    return models.join(cached_signatures(entries), MODEL, "left_semi")
+    return models.join(cached_signatures(entries), MODEL, "left_semi").select(*models.columns)
 
 
 def taxonomy_types(taxonomy: DataFrame) -> DataFrame:
