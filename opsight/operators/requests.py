@@ -53,10 +53,14 @@ def request_attributes(log: DataFrame) -> DataFrame:
     return distinct_log_rows(parse_requests(log))
 
 
-def successful_requests(log: DataFrame, system: str = DEFAULT_SYSTEM,
-                        status: str = DEFAULT_STATUS,
-                        cutoff: str | dt.datetime = DEFAULT_CUTOFF) -> DataFrame:
-    """Requests of ``system`` with ``status`` created strictly after ``cutoff``.
+REQUEST_COLUMNS = ["log_id", "created_at", "data_sources", "base_fields", "request_fields",
+                   "comparison_fields", "elapsed_ms"]
+
+
+def successful_rows(log: DataFrame, system: str = DEFAULT_SYSTEM, status: str = DEFAULT_STATUS,
+                    cutoff: str | dt.datetime = DEFAULT_CUTOFF) -> DataFrame:
+    """Log rows of ``system`` with ``status`` created strictly after ``cutoff``
+    (copies still present).
 
     Comparisons are exact (case and white space count). The cutoff filter is on
     a stored column and reaches the Parquet scan.
@@ -64,9 +68,14 @@ def successful_requests(log: DataFrame, system: str = DEFAULT_SYSTEM,
     recent = log.where(F.col("created_at") > utc_timestamp(cutoff))
     parsed = parse_requests(recent).where(
         (F.col("system") == F.lit(system)) & (F.col("status") == F.lit(status)))
-    cols = ["log_id", "created_at", "data_sources", "base_fields", "request_fields",
-            "comparison_fields", "elapsed_ms"]
-    return distinct_log_rows(parsed.select(*cols))
+    return parsed.select(*REQUEST_COLUMNS)
+
+
+def successful_requests(log: DataFrame, system: str = DEFAULT_SYSTEM,
+                        status: str = DEFAULT_STATUS,
+                        cutoff: str | dt.datetime = DEFAULT_CUTOFF) -> DataFrame:
+    """Successful requests, one row per log_id (see ``successful_rows``)."""
+    return distinct_log_rows(successful_rows(log, system, status, cutoff))
 
 
 def merge_columns(df: DataFrame) -> list[Column]:

@@ -12,6 +12,7 @@ from opsight.operators import cache as C
 from opsight.operators import models as M
 from opsight.operators import requests as R
 from opsight.operators import sketches as S
+from opsight.operators.ordering import with_rank
 from opsight.session import cut_lineage, fresh_dir
 from opsight.sources import files
 from opsight.sources.tables import read_cache_entries, read_field_taxonomy, read_request_log
@@ -139,7 +140,7 @@ def cache_recommendations(spark: SparkSession, data_dir: str, output_dir: str |
 
 
 def models_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
-    from opsight.operators.ordering import with_rank
+    """Recommended models ranked by (data_source, fields): the configuration order."""
     return with_rank(recommended_models(spark, data_dir).select(*M.MODEL), ["data_source", "fields"], "rank")
 
 

@@ -11,6 +11,7 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+import zipfile
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -98,8 +99,6 @@ def ship_package(spark: SparkSession) -> None:
     pickled by reference to their module. When the package is not installed on
     the executors, a zip of it is added with ``addPyFile`` once per session.
     """
-    import zipfile
-
     app = spark.sparkContext.applicationId
     if app in _SHIPPED:
         return

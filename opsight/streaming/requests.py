@@ -10,7 +10,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from opsight.functions.common import utc_day, utc_timestamp
+from opsight.functions.common import utc_day
 from opsight.functions.fields import source_key
 from opsight.operators import requests as R
 from opsight.plans.ingest import INGEST_COLUMNS, QUARANTINE_COLUMNS, parse_for_ingest
@@ -79,16 +79,6 @@ def stream_request_log_ingest(spark: SparkSession, data_dir: str, output_dir: st
 
 # -- slow request report ----------------------------------------------------
 
-def successful_stream(log: DataFrame, **filters) -> DataFrame:
-    """Row-level part of the successful-request filter (no de-duplication)."""
-    system = filters.get("system", R.DEFAULT_SYSTEM)
-    status = filters.get("status", R.DEFAULT_STATUS)
-    recent = log.where(F.col("created_at") > utc_timestamp(filters.get("cutoff", R.DEFAULT_CUTOFF)))
-    return R.parse_requests(recent).where((F.col("system") == system) & (F.col("status") == status)) \
-        .select("log_id", "created_at", "data_sources", "base_fields", "request_fields",
-                "comparison_fields", "elapsed_ms")
-
-
 def start_slow_request_report(spark: SparkSession, data_dir: str, output_dir: str, checkpoint: str,
                               max_files_per_trigger: int | None = None, available_now: bool = True,
                               processing_time: str = "1 minute"):
@@ -100,7 +90,7 @@ def start_slow_request_report(spark: SparkSession, data_dir: str, output_dir: st
     """
     report_path = join_path(output_dir, "report")
     log = read_table_stream(spark, data_dir, "request_log", max_files_per_trigger)
-    stats = R.request_shapes(successful_stream(log).dropDuplicates(["log_id"])) \
+    stats = R.request_shapes(R.successful_rows(log).dropDuplicates(["log_id"])) \
         .groupBy(*R.SHAPE).agg(*R.shape_measures(F.col("elapsed_ms")))
 
     def publish(batch: DataFrame, batch_id: int) -> None:
@@ -131,7 +121,7 @@ def start_daily_source_latency(spark: SparkSession, data_dir: str, output_dir: s
     """
     updates_path = join_path(output_dir, "updates")
     log = read_table_stream(spark, data_dir, "request_log", max_files_per_trigger)
-    rows = successful_stream(log).withWatermark("created_at", lateness) \
+    rows = R.successful_rows(log).withWatermark("created_at", lateness) \
         .dropDuplicatesWithinWatermark(["log_id"])
     n = F.count(F.lit(1))
     daily = rows.groupBy(F.window("created_at", "1 day").alias("w"),
