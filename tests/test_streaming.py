@@ -115,3 +115,26 @@ def test_results_do_not_depend_on_the_session_time_zone(spark, data_root, log_in
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert daily == utc_daily and streamed == utc_daily
     assert links == utc_links
+
+
+def test_stream_report_and_daily_latency_survive_restart(spark, data_root):
+    _, files = split_table(data_root, "request_log", 5, sort_by="ingested_at")
+    live = tempfile.mkdtemp(prefix="log-live-")
+    table_dir = os.path.join(live, "request_log.parquet")
+    os.makedirs(table_dir)
+    report_out = tempfile.mkdtemp(prefix="report-out-")
+    daily_out = tempfile.mkdtemp(prefix="daily-out-")
+    for i, path in enumerate(files):
+        os.symlink(path, os.path.join(table_dir, os.path.basename(path)))
+        if i in (1, 4):  # stop after two files, restart from the checkpoints for the rest
+            run_to_completion(SR.start_slow_request_report(
+                spark, live, report_out, join_path(report_out, "_checkpoint"), max_files_per_trigger=1))
+            run_to_completion(SR.start_daily_source_latency(
+                spark, live, daily_out, join_path(daily_out, "_checkpoint"), max_files_per_trigger=1))
+    data = os.path.join(data_root, "odd")
+    want = cache_advisor.slow_request_report(spark, data)
+    got = spark.read.parquet(join_path(report_out, "report"))
+    assert rows(got, want.columns) == rows(want, want.columns)
+    want_daily = cache_advisor.daily_source_latency(spark, data)
+    got_daily = SR.current_daily_latency(spark, daily_out)
+    assert rows(got_daily, want_daily.columns) == rows(want_daily, want_daily.columns)
