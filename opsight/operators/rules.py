@@ -148,7 +148,7 @@ def cross_platform_attachments(attachments: DataFrame, accounts: DataFrame) -> D
     pairs = attachments.where(F.col("account_id").isNotNull()).select(*RULE, "account_id").distinct()
     acc = accounts.where(F.col("account_id").isNotNull()).select("account_id", "company_id", "data_source")
     joined = pairs.join(acc, "account_id", "left")
-    verdict = joined.groupBy("rule_id", "account_id").agg(
+    per_pair = joined.groupBy("rule_id", "account_id").agg(
         F.count("company_id").alias("_n_rows"),
         F.count_if(F.col("company_id") == F.col("scope")).alias("_n_company"),
         F.count_if((F.col("company_id") == F.col("scope"))
@@ -157,7 +157,7 @@ def cross_platform_attachments(attachments: DataFrame, accounts: DataFrame) -> D
     reason = (F.when(F.col("_n_rows") == 0, F.lit("unknown_account"))
               .when(F.col("_n_company") == 0, F.lit("other_company"))
               .otherwise(F.lit("other_platform")))
-    return verdict.where(F.col("_n_exact") == 0).select("rule_id", "account_id", reason.alias("reason"))
+    return per_pair.where(F.col("_n_exact") == 0).select("rule_id", "account_id", reason.alias("reason"))
 
 
 def rule_coverage_summary(distinct: DataFrame, accounts: DataFrame, attachments: DataFrame,
