@@ -1,4 +1,4 @@
-"""Stream sources, sink helpers and the run-to-completion driver loop."""
+"""Stream sources, sink helpers and waiting for a run to complete."""
 
 from __future__ import annotations
 
