@@ -178,3 +178,16 @@ def rule_coverage_summary(distinct: DataFrame, accounts: DataFrame, attachments:
     return groups.join(counts, ["scope", "platform"], "left").select(
         "scope", "platform", "n_rules",
         *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("n_accounts", "n_attached", "n_planned")])
+
+
+def accounts_without_rules(accounts: DataFrame, attachments: DataFrame, distinct: DataFrame) -> DataFrame:
+    """Per company and platform without any rule: accounts no rule holds or can receive.
+
+    These are the unattached accounts the plan skips; a rule for the group
+    would let the next plan attach them.
+    """
+    free = unassigned_accounts(accounts, attachments)
+    groups = distinct.select(F.col("scope").alias("company_id"), F.col("platform").alias("data_source")).distinct()
+    left_out = free.join(groups, ["company_id", "data_source"], "left_anti")
+    return left_out.groupBy("company_id", "data_source").agg(
+        F.count_distinct("account_id").alias("n_accounts"))

@@ -102,3 +102,9 @@ def cross_platform_attachments(spark: SparkSession, data_dir: str) -> DataFrame:
 def rule_coverage_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return U.rule_coverage_summary(distinct_rules(spark, data_dir), normalize_accounts(spark, data_dir),
                                    rule_attachments(spark, data_dir), planned_links(spark, data_dir))
+
+
+def accounts_without_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per company and platform without a rule: unattached accounts the plan cannot place."""
+    return U.accounts_without_rules(normalize_accounts(spark, data_dir), rule_attachments(spark, data_dir),
+                                    distinct_rules(spark, data_dir))

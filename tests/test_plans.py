@@ -24,6 +24,7 @@ QUERIES = {
     "previous_model": cache_advisor.previous_model,
     "match_accounts_to_rules": rule_assignment.match_accounts_to_rules,
     "rule_coverage_summary": rule_assignment.rule_coverage_summary,
+    "accounts_without_rules": rule_assignment.accounts_without_rules,
     "cross_platform_attachments": rule_assignment.cross_platform_attachments,
     "new_links": link_monitor.new_links,
     "alert_digests": link_monitor.alert_digests,
