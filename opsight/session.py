@@ -93,19 +93,20 @@ _SHIPPED: set[str] = set()
 
 
 def ship_package(spark: SparkSession) -> None:
-    """Make this package importable by Python workers on every executor.
+    """Make this package importable by local Python workers.
 
     Python functions that run on executors (the streaming state function) are
-    pickled by reference to their module. When the package is not installed on
-    the executors, a zip of it is added with ``addPyFile`` once per session.
+    pickled by reference to their module. On a cluster the package is
+    installed on the executors or passed with ``--py-files``; a local-mode
+    session whose workers may not see it gets a zip of it with ``addPyFile``,
+    once per application.
     """
-    app = spark.sparkContext.applicationId
-    if app in _SHIPPED:
+    sc = spark.sparkContext
+    app = sc.applicationId
+    if app in _SHIPPED or not sc.master.startswith("local"):
         return
     package_dir = os.path.dirname(os.path.abspath(__file__))
     target = fresh_dir(spark, "pyfiles")
-    if "://" in target:
-        raise RuntimeError("install opsight on the executors to run its Python steps")
     os.makedirs(target, exist_ok=True)
     archive = os.path.join(target, "opsight.zip")
     with zipfile.ZipFile(archive, "w") as zf:
@@ -114,5 +115,5 @@ def ship_package(spark: SparkSession) -> None:
                 if name.endswith(".py") or name.endswith(".sql"):
                     full = os.path.join(folder, name)
                     zf.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
-    spark.sparkContext.addPyFile(archive)
+    sc.addPyFile(archive)
     _SHIPPED.add(app)
