@@ -1,13 +1,24 @@
 """Streaming link monitor: new product links and alert digests per poll.
 
-Polls are keyed by site. Each site's state is a short buffer of its most recent
-usable polls (those within ``max_delay`` of the newest, plus the last one
-before that horizon) with their link lists. A poll arriving late is placed by
-``polled_at`` and every buffered poll after it is compared again, so the result
-does not depend on how polls are split into micro-batches. Every (re)computed
-poll is emitted with the batch id as its version; the sink keeps all versions
-and the current view takes the latest per poll, so replays and restarts never
-duplicate or lose a poll's result.
+Each site's state is a short buffer of its most recent usable polls (those
+within ``max_delay`` of the newest, plus the last one before that horizon)
+with their link lists. A poll arriving late is placed by ``polled_at`` and
+every buffered poll after it is compared again, so the result does not depend
+on how polls are split into micro-batches. Every (re)computed poll is emitted
+with the batch id as its version; the sink keeps all versions and the current
+view takes the latest per poll, so replays and restarts never duplicate or
+lose a poll's result.
+
+Two engines keep that buffer:
+
+* ``"tables"`` (default): the buffer is a small Parquet table in two
+  alternating slots under the output folder, and each micro-batch reruns the
+  batch algorithm (a range-partitioned sort) over buffer and new polls. All
+  work stays in the JVM and a site with most polls is spread over many tasks.
+* ``"state_store"``: the buffer lives in Spark's state store, keyed by site,
+  and a Python function per site merges each batch's polls
+  (``applyInPandasWithState``); lower latency, but a batch's polls of one site
+  are handled by one task.
 """
 
 from __future__ import annotations
@@ -22,7 +33,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from opsight.functions.html import product_links
 from opsight.operators import links as L
-from opsight.session import fresh_dir, ship_package
+from opsight.session import cut_lineage, fresh_dir, ship_package
 from opsight.sources.files import path_exists
 from opsight.streaming.common import join_path, read_table_stream, run_to_completion
 
@@ -101,20 +112,80 @@ def poll_results_stream(polls: DataFrame, class_token: str | None = L.DEFAULT_CL
         fn, RESULT_SCHEMA, STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout)
 
 
+SNAPSHOT_COLUMNS = ["poll_id", "site", "polled_at", "links"]
+
+
+def _recomputed(paired: DataFrame) -> DataFrame:
+    """Result rows (new positions and links) of paired snapshots."""
+    pairs = F.transform("links", lambda x, i: F.struct(i.alias("pos"), x.alias("link")))
+    kept = F.when(F.col("_has_prev"), F.filter(pairs, lambda p: ~F.array_contains(F.col("prev_links"), p["link"]))) \
+        .otherwise(F.filter(pairs, lambda p: F.lit(False)))
+    return paired.select("poll_id", "site", "polled_at",
+                         F.transform(kept, lambda p: p["pos"]).alias("new_pos"),
+                         F.transform(kept, lambda p: p["link"]).alias("new_links"))
+
+
+def _read_buffer(spark: SparkSession, root: str, batch_id: int) -> DataFrame:
+    """The buffer written by the previous batch (empty before the first)."""
+    path = join_path(root, f"slot={(batch_id - 1) % 2}")
+    empty = spark.createDataFrame([], "poll_id long, site string, polled_at timestamp, links array<string>")
+    if batch_id == 0 or not path_exists(spark, path):
+        return empty
+    stored = spark.read.parquet(path)
+    return stored.where(F.col("version") == batch_id - 1).select(*SNAPSHOT_COLUMNS)
+
+
+def merge_poll_batch(spark: SparkSession, batch: DataFrame, batch_id: int, output_dir: str,
+                     class_token: str | None = L.DEFAULT_CLASS,
+                     max_delay_s: int = DEFAULT_MAX_DELAY_S) -> None:
+    """Fold one micro-batch of polls into the buffer table and append its results."""
+    delay = F.expr(f"INTERVAL {int(max_delay_s)} SECONDS")
+    buffer_root = join_path(output_dir, "buffer")
+    previous = _read_buffer(spark, buffer_root, batch_id)
+    horizon = previous.groupBy("site").agg((F.max("polled_at") - delay).alias("_horizon"))
+    fresh = L.link_snapshots(batch, class_token) \
+        .join(previous.select("poll_id"), "poll_id", "left_anti") \
+        .join(horizon, "site", "left") \
+        .where(F.col("_horizon").isNull() | (F.col("polled_at") >= F.col("_horizon"))) \
+        .select(*SNAPSHOT_COLUMNS)
+    fresh = cut_lineage(fresh)
+    combined = previous.unionByName(fresh)
+    first_new = fresh.groupBy("site").agg(F.min(F.struct("polled_at", "poll_id")).alias("_t0"))
+    paired = L.snapshots_with_previous(combined)
+    affected = paired.join(first_new, "site").where(F.struct("polled_at", "poll_id") >= F.col("_t0"))
+    _recomputed(affected).withColumn("version", F.lit(batch_id).cast("long")) \
+        .write.mode("append").parquet(join_path(output_dir, "poll_results"))
+    newest = combined.groupBy("site").agg((F.max("polled_at") - delay).alias("_cut"))
+    cut = combined.join(newest, "site")
+    recent = cut.where(F.col("polled_at") >= F.col("_cut")).select(*SNAPSHOT_COLUMNS)
+    base = cut.where(F.col("polled_at") < F.col("_cut")).groupBy("site") \
+        .agg(F.max_by(F.struct(*SNAPSHOT_COLUMNS), F.struct("polled_at", "poll_id")).alias("_b")) \
+        .select("_b.*")
+    recent.unionByName(base).withColumn("version", F.lit(batch_id).cast("long")) \
+        .write.mode("overwrite").parquet(join_path(buffer_root, f"slot={batch_id % 2}"))
+
+
 def start_poll_results(spark: SparkSession, data_dir: str, output_dir: str, checkpoint: str,
                        max_files_per_trigger: int | None = None, available_now: bool = True,
-                       processing_time: str = "1 minute"):
+                       processing_time: str = "1 minute", engine: str = "tables"):
     """Start the per-poll result stream; results are appended with their batch id."""
-    ship_package(spark)
     polls = read_table_stream(spark, data_dir, "page_polls", max_files_per_trigger)
-    results = poll_results_stream(polls)
     target = join_path(output_dir, "poll_results")
+    if engine == "tables":
+        stream, mode = polls, "append"
 
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("version", F.lit(batch_id).cast("long")).write.mode("append").parquet(target)
+        def sink(batch: DataFrame, batch_id: int) -> None:
+            merge_poll_batch(spark, batch, batch_id, output_dir)
+    elif engine == "state_store":
+        ship_package(spark)
+        stream, mode = poll_results_stream(polls), "update"
+
+        def sink(batch: DataFrame, batch_id: int) -> None:
+            batch.withColumn("version", F.lit(batch_id).cast("long")).write.mode("append").parquet(target)
+    else:
+        raise ValueError(f"unknown engine {engine!r}")
 
-    writer = results.writeStream.outputMode("update").foreachBatch(sink) \
-        .option("checkpointLocation", checkpoint)
+    writer = stream.writeStream.outputMode(mode).foreachBatch(sink).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time)
     return writer.start()
 
@@ -140,22 +211,23 @@ def digests_view(results: DataFrame) -> DataFrame:
 
 
 def _run(spark: SparkSession, data_dir: str, output_dir: str | None, name: str,
-         max_files_per_trigger: int | None) -> str:
+         max_files_per_trigger: int | None, engine: str = "tables") -> str:
     root = output_dir or fresh_dir(spark, name)
-    query = start_poll_results(spark, data_dir, root, join_path(root, "_checkpoint"), max_files_per_trigger)
+    query = start_poll_results(spark, data_dir, root, join_path(root, "_checkpoint"), max_files_per_trigger,
+                               engine=engine)
     run_to_completion(query)
     return root
 
 
 def stream_new_links(spark: SparkSession, data_dir: str, output_dir: str | None = None,
-                     max_files_per_trigger: int | None = None) -> DataFrame:
+                     max_files_per_trigger: int | None = None, engine: str = "tables") -> DataFrame:
     """Run the stream over the polls available now; return the new links so far."""
-    root = _run(spark, data_dir, output_dir, "stream_new_links", max_files_per_trigger)
+    root = _run(spark, data_dir, output_dir, "stream_new_links", max_files_per_trigger, engine)
     return new_links_view(current_poll_results(spark, root))
 
 
 def stream_alert_digests(spark: SparkSession, data_dir: str, output_dir: str | None = None,
-                         max_files_per_trigger: int | None = None) -> DataFrame:
+                         max_files_per_trigger: int | None = None, engine: str = "tables") -> DataFrame:
     """Run the stream over the polls available now; return one alert per poll with news."""
-    root = _run(spark, data_dir, output_dir, "stream_alert_digests", max_files_per_trigger)
+    root = _run(spark, data_dir, output_dir, "stream_alert_digests", max_files_per_trigger, engine)
     return digests_view(current_poll_results(spark, root))

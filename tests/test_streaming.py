@@ -46,14 +46,16 @@ def polls_input(data_root):
     return data_dir
 
 
-def test_stream_new_links_equals_batch(spark, data_root, polls_input):
+@pytest.mark.parametrize("engine", ["tables", "state_store"])
+def test_stream_new_links_equals_batch(spark, data_root, polls_input, engine):
     batch = link_monitor.new_links(spark, os.path.join(data_root, "sf0.01"))
     cols = ["poll_id", "site", "polled_at", "pos", "link"]
-    got = SL.stream_new_links(spark, polls_input, max_files_per_trigger=1)
+    got = SL.stream_new_links(spark, polls_input, max_files_per_trigger=1, engine=engine)
     assert rows(got, cols) == rows(batch, cols)
 
 
-def test_stream_alerts_survive_restart(spark, data_root):
+@pytest.mark.parametrize("engine", ["tables", "state_store"])
+def test_stream_alerts_survive_restart(spark, data_root, engine):
     folder, files = split_table(data_root, "page_polls", 4, folder_name="sf0.01")
     live = tempfile.mkdtemp(prefix="polls-live-")
     table_dir = os.path.join(live, "page_polls.parquet")
@@ -63,7 +65,7 @@ def test_stream_alerts_survive_restart(spark, data_root):
     for i, path in enumerate(files):
         os.symlink(path, os.path.join(table_dir, os.path.basename(path)))
         if i in (1, 3):  # stop and restart after the second and the last file
-            run_to_completion(SL.start_poll_results(spark, live, out, ckpt, max_files_per_trigger=1))
+            run_to_completion(SL.start_poll_results(spark, live, out, ckpt, max_files_per_trigger=1, engine=engine))
     got = SL.digests_view(SL.current_poll_results(spark, out))
     want = link_monitor.alert_digests(spark, os.path.join(data_root, "sf0.01"))
     cols = ["poll_id", "site", "polled_at", "subject", "n_links", "text_body", "html_body"]
