@@ -36,6 +36,12 @@ def page_links(snapshots: DataFrame) -> DataFrame:
     return snapshots.select("poll_id", "site", "polled_at", F.posexplode("links").alias("pos", "link"))
 
 
+def page_anchor_links(pages: DataFrame, class_token: str | None = None) -> DataFrame:
+    """Links of every anchor with an href (or with ``class_token``) of each page, in order."""
+    return pages.where(F.col("html").isNotNull()).select(
+        "page_id", "url", F.posexplode(product_links(F.col("html"), class_token)).alias("pos", "link"))
+
+
 def link_slugs(links: DataFrame) -> DataFrame:
     """The fifth '/'-separated piece of each link (NULL when there are fewer)."""
     return links.select("poll_id", "pos", "link", F.get(F.split("link", "/", -1), 4).alias("slug"))

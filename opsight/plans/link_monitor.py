@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from opsight.operators import links as L
 from opsight.session import fresh_dir
 from opsight.sources import files
-from opsight.sources.tables import read_page_polls
+from opsight.sources.tables import read_page_polls, read_pages
 
 
 def _sub(root: str, name: str) -> str:
@@ -70,3 +70,8 @@ def link_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def site_poll_health(spark: SparkSession, data_dir: str) -> DataFrame:
     polls = read_page_polls(spark, data_dir)
     return L.site_poll_health(polls, L.link_snapshots(polls))
+
+
+def page_anchor_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every anchor's link of each page of the shared ``pages`` table, in document order."""
+    return L.page_anchor_links(read_pages(spark, data_dir))

@@ -63,6 +63,13 @@ LATENCY_EXPORT = T.StructType([
     T.StructField("avg_query_time_s", T.DoubleType()),
 ])
 
+# Shared table of raw web pages (not a poll history: one fetch per page).
+PAGES = T.StructType([
+    T.StructField("page_id", T.LongType()),
+    T.StructField("url", T.StringType()),
+    T.StructField("html", T.StringType()),
+])
+
 TABLES = {
     "request_log": REQUEST_LOG,
     "page_polls": PAGE_POLLS,
@@ -71,4 +78,5 @@ TABLES = {
     "engine_rules": ENGINE_RULES,
     "ad_accounts": AD_ACCOUNTS,
     "latency_export": LATENCY_EXPORT,
+    "pages": PAGES,
 }

@@ -64,3 +64,7 @@ def read_ad_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_latency_export(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "latency_export")
+
+
+def read_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spread_scan(read_table(spark, data_dir, "pages"))

@@ -129,3 +129,14 @@ def test_truncated_page_is_handled_quickly(spark):
     start = time.time()
     got = df.select(product_links(F.col("html")).alias("l")).first()["l"]
     assert len(got) == 2000 and time.time() - start < 30
+
+
+def test_anchor_links_of_shared_pages_match_html_parser(spark, data_root):
+    data = os.path.join(data_root, "sf0.01")
+    pages = pd.read_parquet(os.path.join(data, "pages.parquet"))
+    want = Counter()
+    for row in pages.itertuples():
+        if row.html is not None:
+            want.update((row.page_id, p, link) for p, link in enumerate(brute.links_of(row.html, None)))
+    got = Counter((r.page_id, r.pos, r.link) for r in link_monitor.page_anchor_links(spark, data).collect())
+    assert got == want and sum(want.values()) > 0

@@ -28,6 +28,7 @@ QUERIES = {
     "cross_platform_attachments": rule_assignment.cross_platform_attachments,
     "new_links": link_monitor.new_links,
     "alert_digests": link_monitor.alert_digests,
+    "page_anchor_links": link_monitor.page_anchor_links,
     "link_history": link_monitor.link_history,
     "site_poll_health": link_monitor.site_poll_health,
     "latency_series_gaps": latency.latency_series_gaps,
