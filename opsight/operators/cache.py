@@ -65,3 +65,11 @@ def duplicate_cache_models(entries: DataFrame) -> DataFrame:
 def cache_duplicate_audit(entries: DataFrame) -> DataFrame:
     """Ids of redundant cache entries that can be deleted."""
     return duplicate_cache_models(entries)
+
+
+def stamp_cache_ids(entries: DataFrame) -> DataFrame:
+    """The export with every ``source_request._id`` set to its sequential id (1, 2, …)."""
+    ids = number_cache_models(entries)
+    return entries.join(ids, "pos").select(
+        "pos", "cache_duration", "refresh_interval",
+        F.col("source_request").withField("_id", F.col("_id")).alias("source_request"))

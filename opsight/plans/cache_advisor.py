@@ -223,3 +223,10 @@ def csv_request_models(spark: SparkSession, csv_path: str) -> DataFrame:
 def cache_entry_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Requests and time each cache entry's exact model serves (zeros: unused entries)."""
     return M.cache_entry_usage(request_shape_stats(spark, data_dir), read_cache_entries(spark, data_dir))
+
+
+def stamped_cache_export(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write the cache export with sequential ids stamped in; return it read back."""
+    path = _out(spark, output_dir, "stamped_cache_export")
+    files.write_cache_export(C.stamp_cache_ids(read_cache_entries(spark, data_dir)), path)
+    return files.read_cache_export_lines(spark, path)

@@ -123,3 +123,15 @@ def read_latency_csv(spark: SparkSession, path: str) -> DataFrame:
     return raw.select(F.col("_c0").alias("idx"), F.col("DAY").alias("day"),
                       F.col("DATA_SOURCE").alias("data_source"),
                       F.col("AVG_QUERY_TIME_S").alias("avg_query_time_s"))
+
+
+def write_cache_export(entries: DataFrame, path: str) -> None:
+    """Write cache entries as JSON lines in ``pos`` order, replacing earlier output."""
+    (entries.orderBy("pos").select("pos", "cache_duration", "refresh_interval", "source_request")
+     .write.mode("overwrite").json(path))
+
+
+def read_cache_export_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Cache entries written by ``write_cache_export``."""
+    schema = T.StructType([T.StructField("pos", T.LongType()), *CACHE_EXPORT_ENTRY.fields])
+    return spark.read.schema(schema).json(path)

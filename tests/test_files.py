@@ -98,3 +98,15 @@ def test_request_csv_export_quirks(spark):
     assert models == {"adwords, bing": ["account_id", "clicks", "date", "spend"],
                       "facebook_ads": ["a\nb", "account_id", "c", "date"],
                       "twitter": ["account_id", "date"]}
+
+
+def test_stamped_cache_export_round_trip(spark, data_root):
+    from opsight.plans import cache_advisor
+    data = os.path.join(data_root, "odd")
+    out = os.path.join(tempfile.mkdtemp(prefix="stamped-"), "export")
+    back = cache_advisor.stamped_cache_export(spark, data, output_dir=out).orderBy("pos").collect()
+    table = read_cache_entries(spark, data).orderBy("pos").collect()
+    assert [r.source_request._id for r in back] == list(range(1, len(table) + 1))
+    assert [(r.pos, r.cache_duration, r.refresh_interval, r.source_request.data_source, r.source_request.fields)
+            for r in back] == [(r.pos, r.cache_duration, r.refresh_interval, r.source_request.data_source,
+                                r.source_request.fields) for r in table]
