@@ -140,3 +140,36 @@ def test_stream_report_and_daily_latency_survive_restart(spark, data_root):
     want_daily = cache_advisor.daily_source_latency(spark, data)
     got_daily = SR.current_daily_latency(spark, daily_out)
     assert rows(got_daily, want_daily.columns) == rows(want_daily, want_daily.columns)
+
+
+def test_daily_latency_accepts_rows_up_to_seven_days_late(spark):
+    import datetime as dt
+    import json
+
+    import pyarrow as pa
+
+    def row(log_id, created, ingested):
+        # A request document made up for the test.
+        info = json.dumps({"status": "successful", "request": {"origin": {"system": "production_data"},
+                           "subrequests": [{"properties": {"data_sources": ["adwords"]}, "fields": ["spend"]}]},
+                           "metrics_internal": {"executor_time_elapsed": 1000}})
+        return {"log_id": log_id, "created_at": created, "ingested_at": ingested, "info": info}
+
+    utc = dt.timezone.utc
+    day = dt.datetime(2024, 3, 1, 12, tzinfo=utc)
+    batches = [
+        [row(1, day, day), row(2, day + dt.timedelta(days=10), day + dt.timedelta(days=10))],
+        [row(3, day + dt.timedelta(days=5), day + dt.timedelta(days=10, hours=1)),   # 5 days late
+         row(1, day, day + dt.timedelta(days=10, hours=1))],                        # a late copy
+        [row(4, day - dt.timedelta(days=1), day + dt.timedelta(days=10, hours=2))],  # 11 days late
+    ]
+    folder = tempfile.mkdtemp(prefix="late-log-")
+    table_dir = os.path.join(folder, "request_log.parquet")
+    os.makedirs(table_dir)
+    schema = pa.schema([("log_id", pa.int64()), ("created_at", pa.timestamp("us", tz="UTC")),
+                        ("ingested_at", pa.timestamp("us", tz="UTC")), ("info", pa.string())])
+    for i, rows_ in enumerate(batches):
+        pq.write_table(pa.Table.from_pylist(rows_, schema=schema), os.path.join(table_dir, f"part-{i}.parquet"))
+    got = {(r.day.isoformat(), r.total_queries) for r in
+           SR.stream_daily_source_latency(spark, folder, max_files_per_trigger=1).collect()}
+    assert got == {("2024-03-01", 1), ("2024-03-06", 1), ("2024-03-11", 1)}
