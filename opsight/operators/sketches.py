@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from opsight.functions.common import utc_day
 from opsight.functions.fields import source_key
 from opsight.operators import requests as R
+from opsight.operators.joins import join_null_safe
 from opsight.operators.ordering import SEQ, with_sequence
 
 QUANTILES = {"p50_ms": 0.5, "p95_ms": 0.95, "p99_ms": 0.99}
@@ -33,22 +34,25 @@ def approx_hot_shapes(requests: DataFrame, phi: float = 0.001, eps: float = 0.00
 def approx_shape_latency_quantiles(requests: DataFrame, min_queries: int = R.DEFAULT_MIN_QUERIES) -> DataFrame:
     """Nearest-rank median, 95th and 99th percentile of elapsed ms per frequent shape.
 
-    Rows are numbered in (shape, elapsed) order with a range-partitioned sort;
-    a shape's k-th smallest value is the row at its first position + k - 1, so
-    each wanted value is found by an equi-join on the position. The result is
-    exact, which is within any rank tolerance.
+    Shapes are counted first (a map-side combined aggregate) and only rows of
+    shapes with more than ``min_queries`` requests and a non-NULL latency are
+    kept. Those rows are numbered in (shape, elapsed) order with a
+    range-partitioned sort; a shape's k-th smallest value is the row at its
+    first position + k - 1, found by an equi-join on the position. The result
+    is exact, which is within any rank tolerance.
     """
     shaped = R.request_shapes(requests).select(*R.SHAPE, "elapsed_ms")
-    order = [F.col(c).asc_nulls_first() for c in R.SHAPE] + [F.col("elapsed_ms").asc_nulls_last()]
-    indexed = with_sequence(shaped, order)
-    per = indexed.groupBy(*R.SHAPE).agg(
-        F.min(SEQ).alias("_first"), F.count("elapsed_ms").alias("n"),
-        F.count(F.lit(1)).alias("_total"))
-    per = per.where((F.col("_total") > min_queries) & (F.col("n") > 0))
+    per = shaped.groupBy(*R.SHAPE).agg(F.count("elapsed_ms").alias("n"), F.count(F.lit(1)).alias("_total")) \
+        .where((F.col("_total") > min_queries) & (F.col("n") > 0)).select(*R.SHAPE, "n")
+    rows = join_null_safe(shaped.where(F.col("elapsed_ms").isNotNull()), per.select(*R.SHAPE), R.SHAPE,
+                          "left_semi")
+    order = [F.col(c).asc_nulls_first() for c in R.SHAPE] + [F.col("elapsed_ms").asc()]
+    indexed = with_sequence(rows, order)
+    firsts = indexed.groupBy(*R.SHAPE).agg(F.min(SEQ).alias("_first"))
     wanted = F.array(*[F.struct(F.lit(name).alias("_q"), F.least(
         F.greatest(F.round(F.col("n") * F.lit(q)).cast("long"), F.lit(1)), F.col("n")).alias("_k"))
         for name, q in QUANTILES.items()])
-    targets = per.select(*R.SHAPE, "n", F.col("_first"), F.inline(wanted)) \
+    targets = join_null_safe(per, firsts, R.SHAPE).select(*R.SHAPE, "n", "_first", F.inline(wanted)) \
         .select(*R.SHAPE, "n", "_q", (F.col("_first") + F.col("_k") - 1).alias(SEQ))
     values = targets.join(indexed.select(SEQ, "elapsed_ms"), SEQ)
     return values.groupBy(*R.SHAPE, "n").agg(
