@@ -15,6 +15,7 @@ from opsight.functions.fields import source_key
 from opsight.operators import requests as R
 from opsight.operators.joins import join_null_safe
 from opsight.operators.ordering import SEQ, with_sequence
+from opsight.session import cut_lineage
 
 QUANTILES = {"p50_ms": 0.5, "p95_ms": 0.95, "p99_ms": 0.99}
 
@@ -23,11 +24,12 @@ def approx_hot_shapes(requests: DataFrame, phi: float = 0.001, eps: float = 0.00
     """Shapes holding more than ``phi`` of all requests, with their request counts.
 
     Counts are exact (a partial-aggregated group-by), which meets any error
-    bound ``eps``; the reporting threshold is ``phi * N``. N is one scalar.
+    bound ``eps``; the reporting threshold is ``phi * N``. The per-shape counts
+    are materialised once; N, one scalar, is their sum.
     """
     shaped = R.request_shapes(requests)
-    counts = shaped.groupBy(*R.SHAPE).agg(F.count(F.lit(1)).alias("est_queries"))
-    total = requests.agg(F.count(F.lit(1)).alias("n")).first()["n"]
+    counts = cut_lineage(shaped.groupBy(*R.SHAPE).agg(F.count(F.lit(1)).alias("est_queries")))
+    total = counts.agg(F.sum("est_queries").alias("n")).first()["n"] or 0
     return counts.where(F.col("est_queries") > F.lit(phi * total))
 
 
@@ -48,11 +50,11 @@ def approx_shape_latency_quantiles(requests: DataFrame, min_queries: int = R.DEF
                           "left_semi")
     order = [F.col(c).asc_nulls_first() for c in R.SHAPE] + [F.col("elapsed_ms").asc()]
     indexed = with_sequence(rows, order)
-    firsts = indexed.groupBy(*R.SHAPE).agg(F.min(SEQ).alias("_first"))
+    firsts = indexed.groupBy(*R.SHAPE).agg(F.min(SEQ).alias("_first"), F.count(F.lit(1)).alias("n"))
     wanted = F.array(*[F.struct(F.lit(name).alias("_q"), F.least(
         F.greatest(F.round(F.col("n") * F.lit(q)).cast("long"), F.lit(1)), F.col("n")).alias("_k"))
         for name, q in QUANTILES.items()])
-    targets = join_null_safe(per, firsts, R.SHAPE).select(*R.SHAPE, "n", "_first", F.inline(wanted)) \
+    targets = firsts.select(*R.SHAPE, "n", "_first", F.inline(wanted)) \
         .select(*R.SHAPE, "n", "_q", (F.col("_first") + F.col("_k") - 1).alias(SEQ))
     values = targets.join(indexed.select(SEQ, "elapsed_ms"), SEQ)
     return values.groupBy(*R.SHAPE, "n").agg(
