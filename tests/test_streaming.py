@@ -30,10 +30,17 @@ def split_table(data_root, name, parts, sort_by=None, folder_name="odd"):
     for i in range(parts):
         path = os.path.join(folder, f"part-{i:03d}.parquet")
         pq.write_table(table.slice(i * step, step), path)
+        arrive(path, i)
         files.append(path)
     return folder, files
 
 
+def arrive(path, i, start=1_700_000_000):
+    """Give file ``i`` its own modification time: a file stream takes new files
+    in modification-time order, and files written within one millisecond tie."""
+    os.utime(path, (start + 10 * i, start + 10 * i))
+
+
 def rows(df, cols):
     return Counter(tuple(norm(r[c]) for c in cols) for r in df.collect())
 
@@ -169,7 +176,9 @@ def test_daily_latency_accepts_rows_up_to_seven_days_late(spark):
     schema = pa.schema([("log_id", pa.int64()), ("created_at", pa.timestamp("us", tz="UTC")),
                         ("ingested_at", pa.timestamp("us", tz="UTC")), ("info", pa.string())])
     for i, rows_ in enumerate(batches):
-        pq.write_table(pa.Table.from_pylist(rows_, schema=schema), os.path.join(table_dir, f"part-{i}.parquet"))
+        path = os.path.join(table_dir, f"part-{i}.parquet")
+        pq.write_table(pa.Table.from_pylist(rows_, schema=schema), path)
+        arrive(path, i)
     got = {(r.day.isoformat(), r.total_queries) for r in
            SR.stream_daily_source_latency(spark, folder, max_files_per_trigger=1).collect()}
     assert got == {("2024-03-01", 1), ("2024-03-06", 1), ("2024-03-11", 1)}
