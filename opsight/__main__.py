@@ -21,6 +21,7 @@ MODULES = [cache_advisor, rule_assignment, link_monitor, latency, ingest, stream
 
 
 def jobs() -> dict:
+    """Every plan function taking (spark, data_dir), by name."""
     out = {}
     for module in MODULES:
         for name, fn in inspect.getmembers(module, inspect.isfunction):
@@ -31,6 +32,7 @@ def jobs() -> dict:
 
 
 def main(argv: list[str] | None = None) -> None:
+    """Parse the command line and run one job."""
     available = jobs()
     parser = argparse.ArgumentParser(prog="opsight", description=__doc__,
                                      formatter_class=argparse.RawDescriptionHelpFormatter)

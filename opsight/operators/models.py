@@ -50,14 +50,17 @@ def parse_field_lists(texts: DataFrame, sources_col: str = "sources_text",
 
 
 def drop_empty_fields(parsed: DataFrame) -> DataFrame:
+    """Parsed field lists without empty and 'null' tokens."""
     return parsed.withColumn("fields", FF.drop_empty_tokens(F.col("fields")))
 
 
 def rewrite_tag_fields(df: DataFrame) -> DataFrame:
+    """Parsed field lists with custom tags replaced by their id field."""
     return df.withColumn("fields", FF.rewrite_tags(F.col("fields")))
 
 
 def add_required_fields(df: DataFrame) -> DataFrame:
+    """Parsed field lists with the required fields added, deduplicated and sorted."""
     return df.withColumn("fields", FF.add_required(F.col("fields")))
 
 
@@ -142,6 +145,7 @@ def classify_fields(models: DataFrame, taxonomy: DataFrame) -> DataFrame:
 
 
 def distinct_models(models: DataFrame) -> DataFrame:
+    """Distinct (data_source, fields)."""
     return models.select(*MODEL).distinct()
 
 
@@ -169,10 +173,12 @@ def validation_requests(models: DataFrame) -> DataFrame:
 
 
 def distinct_sources(models: DataFrame) -> DataFrame:
+    """Distinct source keys among models."""
     return models.select("data_source").distinct()
 
 
 def dimension_sets(classified: DataFrame) -> DataFrame:
+    """Distinct (source key, dimension list) pairs."""
     return classified.select("data_source", "dimensions").distinct()
 
 

@@ -93,6 +93,7 @@ def merge_field_lists(requests: DataFrame) -> DataFrame:
 
 
 def flatten_columns() -> Column:
+    """``all_fields``: base then each extra list, NULL elements removed."""
     flat = F.array_compact(F.concat(F.col("base"), F.flatten(F.col("extra"))))
     return F.when(F.col("base").isNull(), F.lit(None)).otherwise(flat).alias("all_fields")
 

@@ -32,10 +32,12 @@ def rule_attachments(scanned: DataFrame) -> DataFrame:
 
 
 def distinct_attachments(attachments: DataFrame) -> DataFrame:
+    """Distinct (rule, platform, scope, account) rows."""
     return attachments.distinct()
 
 
 def distinct_rules(rules: DataFrame) -> DataFrame:
+    """Distinct (rule, platform, scope); rules without attachments included."""
     return rules.select(*RULE).distinct()
 
 
@@ -45,10 +47,12 @@ def rules_by_platform(distinct: DataFrame) -> DataFrame:
 
 
 def scan_accounts(accounts: DataFrame) -> DataFrame:
+    """Distinct (company, account, platform); the account name is dropped."""
     return accounts.select("company_id", "account_id", "platform").distinct()
 
 
 def fold_platform(platform):
+    """The platform with legacy names folded into current ones."""
     out = platform
     for old, new in PLATFORM_ALIASES.items():
         out = F.when(platform == F.lit(old), F.lit(new)).otherwise(out)
@@ -62,6 +66,7 @@ def normalize_accounts(scanned: DataFrame) -> DataFrame:
 
 
 def accounts_in_scope(accounts: DataFrame, distinct: DataFrame) -> DataFrame:
+    """Accounts of companies owning at least one rule (semi-join on the scope)."""
     scopes = distinct.select(F.col("scope").alias("company_id")).distinct()
     return accounts.join(scopes, "company_id", "left_semi")
 
@@ -79,6 +84,7 @@ def unassigned_accounts(accounts: DataFrame, attachments: DataFrame) -> DataFram
 
 
 def accounts_on_ruled_platforms(accounts: DataFrame, distinct: DataFrame) -> DataFrame:
+    """Accounts whose platform has a rule in any company (semi-join)."""
     platforms = distinct.select(F.col("platform").alias("data_source")).distinct()
     return accounts.join(platforms, "data_source", "left_semi").select(*ACCOUNT)
 
@@ -98,10 +104,12 @@ def match_accounts_to_rules(accounts: DataFrame, attachments: DataFrame,
 
 
 def link_url(rule_id):
+    """Relative address of a rule's link action."""
     return F.concat(F.lit("/api/"), rule_id, F.lit("/links"))
 
 
 def run_url(rule_id):
+    """Relative address of a rule's run action."""
     return F.concat(F.lit("/api/"), rule_id, F.lit("/run"))
 
 
@@ -139,6 +147,7 @@ def rule_attachment_upsert(distinct: DataFrame, attachments: DataFrame,
 
 
 def orphan_rules(distinct: DataFrame, attachments: DataFrame) -> DataFrame:
+    """Rules with no non-NULL attached account (anti-join)."""
     owners = attachments.where(F.col("account_id").isNotNull()).select("rule_id").distinct()
     return distinct.join(owners, "rule_id", "left_anti")
 

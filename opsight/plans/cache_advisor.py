@@ -29,35 +29,43 @@ def _sub(root: str, name: str) -> str:
 # -- request log ------------------------------------------------------------
 
 def scan_tracking_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log rows, one per log_id, with a flag for documents that are JSON objects."""
     return R.scan_tracking_log(read_request_log(spark, data_dir))
 
 
 def request_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per log_id with status, system, sources, field lists and elapsed ms."""
     return R.request_attributes(read_request_log(spark, data_dir))
 
 
 def successful_requests(spark: SparkSession, data_dir: str, **filters) -> DataFrame:
+    """Successful production requests after the cutoff, one per log_id."""
     return R.successful_requests(read_request_log(spark, data_dir), **filters)
 
 
 def merge_field_lists(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw shape parts of each successful request: sources, base list, extra lists."""
     return R.merge_field_lists(successful_requests(spark, data_dir))
 
 
 def flatten_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One flat, ordered list of field slugs per successful request."""
     return R.flatten_fields(merge_field_lists(spark, data_dir))
 
 
 def request_shape_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Six latency measures per raw request shape."""
     return R.request_shape_stats(successful_requests(spark, data_dir))
 
 
 def hot_slow_shapes(spark: SparkSession, data_dir: str, min_queries: int = R.DEFAULT_MIN_QUERIES,
                     min_slow: int = R.DEFAULT_MIN_SLOW) -> DataFrame:
+    """Shapes with more than ``min_queries`` requests and ``min_slow`` slow ones."""
     return R.hot_slow_shapes(request_shape_stats(spark, data_dir), min_queries, min_slow)
 
 
 def rank_slow_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Frequent slow shapes ranked by sources, then mean time from slowest."""
     return R.rank_slow_shapes(hot_slow_shapes(spark, data_dir))
 
 
@@ -68,56 +76,69 @@ def slow_request_report(spark: SparkSession, data_dir: str, output_dir: str | No
 
 
 def source_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The source key of each successful request."""
     return R.source_keys(successful_requests(spark, data_dir))
 
 
 def daily_source_latency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Requests and mean seconds per UTC day and source key."""
     return R.daily_source_latency(successful_requests(spark, data_dir))
 
 
 def approx_hot_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Shapes holding more than 0.1 % of successful requests, with their counts."""
     return S.approx_hot_shapes(successful_requests(spark, data_dir))
 
 
 def approx_shape_latency_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Median, 95th and 99th percentile latency per frequent shape."""
     return S.approx_shape_latency_quantiles(successful_requests(spark, data_dir))
 
 
 def approx_distinct_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct raw shapes per UTC day and source key."""
     return S.approx_distinct_shapes(successful_requests(spark, data_dir))
 
 
 # -- cache models -----------------------------------------------------------
 
 def request_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Frequent slow shapes normalised to cache models (source key, field set)."""
     return M.request_models(hot_slow_shapes(spark, data_dir))
 
 
 def uncached_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Requested models with no exactly equal cache entry."""
     return M.uncached_models(request_models(spark, data_dir), read_cache_entries(spark, data_dir))
 
 
 def cached_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Requested models the cache already holds."""
     return M.cached_models(request_models(spark, data_dir), read_cache_entries(spark, data_dir))
 
 
 def validated_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Requested models flagged valid when every field is a known slug."""
     return M.validated_models(request_models(spark, data_dir), read_field_taxonomy(spark, data_dir))
 
 
 def classify_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Requested models' fields split into dimensions and metrics."""
     return M.classify_fields(request_models(spark, data_dir), read_field_taxonomy(spark, data_dir))
 
 
 def validation_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One validation request document per distinct requested model."""
     return M.validation_requests(request_models(spark, data_dir))
 
 
 def distinct_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct source keys of requested models."""
     return M.distinct_sources(request_models(spark, data_dir))
 
 
 def dimension_sets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct dimension lists requested per source key."""
     return M.dimension_sets(classify_fields(spark, data_dir))
 
 
@@ -168,10 +189,12 @@ def request_field_profile(spark: SparkSession, data_dir: str, output_dir: str |
 
 
 def superset_covered_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Uncached models a cache entry of their source covers with more fields."""
     return M.superset_covered_models(request_models(spark, data_dir), read_cache_entries(spark, data_dir))
 
 
 def uncached_slow_time_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per source key: frequent slow shapes and the time the cache does not serve."""
     return M.uncached_slow_time_by_source(hot_slow_shapes(spark, data_dir), read_cache_entries(spark, data_dir))
 
 
@@ -186,26 +209,32 @@ def cache_config_upsert(spark: SparkSession, data_dir: str, output_dir: str | No
 # -- cache export -----------------------------------------------------------
 
 def scan_cache_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cache entries with the source request's members as columns."""
     return C.scan_cache_models(read_cache_entries(spark, data_dir))
 
 
 def model_signatures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each cache entry's identity: source, sorted fields and their JSON signature."""
     return M.model_signatures(read_cache_entries(spark, data_dir))
 
 
 def previous_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each cache entry's signature and that of the entry before it."""
     return C.previous_model(read_cache_entries(spark, data_dir))
 
 
 def number_cache_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sequential ids of cache entries in file order."""
     return C.number_cache_models(read_cache_entries(spark, data_dir))
 
 
 def duplicate_cache_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cache entries repeating an earlier entry's source and fields."""
     return C.duplicate_cache_models(read_cache_entries(spark, data_dir))
 
 
 def added_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fields each cache entry has that the entry before it lacks."""
     return C.added_fields(read_cache_entries(spark, data_dir))
 
 

@@ -53,6 +53,7 @@ def ingest_tables(log: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def read_ingested(spark: SparkSession, path: str) -> DataFrame:
+    """The landed request table, columns in their documented order."""
     return spark.read.parquet(path).select(*INGEST_COLUMNS)
 
 
@@ -76,4 +77,5 @@ def request_log_ingest(spark: SparkSession, data_dir: str, output_dir: str | Non
 
 
 def read_quarantine(spark: SparkSession, output_dir: str) -> DataFrame:
+    """The quarantined documents of an ingest run."""
     return spark.read.parquet(_sub(output_dir, "quarantine"))

@@ -17,14 +17,17 @@ def _sub(root: str, name: str) -> str:
 
 
 def snapshots(spark: SparkSession, data_dir: str, class_token: str | None = L.DEFAULT_CLASS) -> DataFrame:
+    """Usable polls (copies once) with their ordered product links."""
     return L.link_snapshots(read_page_polls(spark, data_dir), class_token)
 
 
 def page_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per product anchor per usable poll, in document order."""
     return L.page_links(snapshots(spark, data_dir))
 
 
 def link_slugs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The product slug of each extracted link."""
     return L.link_slugs(page_links(spark, data_dir))
 
 
@@ -43,10 +46,12 @@ def link_snapshots(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 
 def new_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Product links absent from the site's previous usable poll."""
     return L.new_links(L.snapshots_with_previous(snapshots(spark, data_dir)))
 
 
 def alert_digests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One alert per poll that found new product links."""
     return L.alert_digests(L.snapshots_with_previous(snapshots(spark, data_dir)))
 
 
@@ -60,14 +65,17 @@ def link_alerts(spark: SparkSession, data_dir: str, output_dir: str | None = Non
 
 
 def current_link_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The latest snapshot of product links per site."""
     return L.current_link_snapshots(snapshots(spark, data_dir))
 
 
 def link_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per site and link: first and last listing, polls listing it, times new."""
     return L.link_history(L.snapshots_with_previous(snapshots(spark, data_dir)))
 
 
 def site_poll_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per site: polls, failures, error statuses, pages without links, longest gap."""
     polls = read_page_polls(spark, data_dir)
     return L.site_poll_health(polls, L.link_snapshots(polls))
 

@@ -17,55 +17,68 @@ def _sub(root: str, name: str) -> str:
 
 
 def scan_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per rule with its attached account ids."""
     return U.scan_rules(read_engine_rules(spark, data_dir))
 
 
 def rule_attachments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per attached account id; rules without any keep a NULL row."""
     return U.rule_attachments(scan_rules(spark, data_dir))
 
 
 def distinct_attachments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct attachments per rule."""
     return U.distinct_attachments(rule_attachments(spark, data_dir))
 
 
 def distinct_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct (rule, platform, scope)."""
     return U.distinct_rules(read_engine_rules(spark, data_dir))
 
 
 def rules_by_platform(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct rules ranked by platform descending, then rule id."""
     return U.rules_by_platform(distinct_rules(spark, data_dir))
 
 
 def scan_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct (company, account, platform) of the account table."""
     return U.scan_accounts(read_ad_accounts(spark, data_dir))
 
 
 def normalize_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accounts with text company ids and the legacy platform folded."""
     return U.normalize_accounts(scan_accounts(spark, data_dir))
 
 
 def accounts_in_scope(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accounts of companies that own a rule."""
     return U.accounts_in_scope(normalize_accounts(spark, data_dir), distinct_rules(spark, data_dir))
 
 
 def unassigned_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accounts attached to no rule at all."""
     return U.unassigned_accounts(normalize_accounts(spark, data_dir), rule_attachments(spark, data_dir))
 
 
 def accounts_on_ruled_platforms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accounts whose platform has a rule in any company."""
     return U.accounts_on_ruled_platforms(normalize_accounts(spark, data_dir), distinct_rules(spark, data_dir))
 
 
 def match_accounts_to_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unattached accounts paired with every rule of their company and platform."""
     return U.match_accounts_to_rules(normalize_accounts(spark, data_dir), rule_attachments(spark, data_dir),
                                      distinct_rules(spark, data_dir))
 
 
 def assignment_actions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One link action (url, payload) per planned (rule, account)."""
     return U.assignment_actions(match_accounts_to_rules(spark, data_dir))
 
 
 def rule_run_actions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One run action per rule that gains accounts."""
     return U.rule_run_actions(assignment_actions(spark, data_dir))
 
 
@@ -92,14 +105,17 @@ def rule_attachment_upsert(spark: SparkSession, data_dir: str, output_dir: str |
 
 
 def orphan_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rules without any attached account."""
     return U.orphan_rules(distinct_rules(spark, data_dir), rule_attachments(spark, data_dir))
 
 
 def cross_platform_attachments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Attachments whose account is not of the rule's company and platform."""
     return U.cross_platform_attachments(rule_attachments(spark, data_dir), normalize_accounts(spark, data_dir))
 
 
 def rule_coverage_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per company and platform with rules: accounts, attached and planned."""
     return U.rule_coverage_summary(distinct_rules(spark, data_dir), normalize_accounts(spark, data_dir),
                                    rule_attachments(spark, data_dir), planned_links(spark, data_dir))
 

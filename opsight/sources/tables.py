@@ -14,6 +14,7 @@ from opsight.sources import schemas
 
 
 def table_path(data_dir: str, name: str) -> str:
+    """Path of table ``name`` inside ``data_dir``."""
     return os.path.join(data_dir, f"{name}.parquet") if "://" not in data_dir \
         else f"{data_dir.rstrip('/')}/{name}.parquet"
 
@@ -39,32 +40,40 @@ def spread_scan(df: DataFrame) -> DataFrame:
 
 
 def read_request_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The request log, spread over task slots when its scan has few splits."""
     return spread_scan(read_table(spark, data_dir, "request_log"))
 
 
 def read_page_polls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The page polls, spread over task slots when their scan has few splits."""
     return spread_scan(read_table(spark, data_dir, "page_polls"))
 
 
 def read_cache_entries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cache tool's export as a table."""
     return read_table(spark, data_dir, "cache_entries")
 
 
 def read_field_taxonomy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The field taxonomy lookup."""
     return read_table(spark, data_dir, "field_taxonomy")
 
 
 def read_engine_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The landed rule export."""
     return read_table(spark, data_dir, "engine_rules")
 
 
 def read_ad_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The account table."""
     return read_table(spark, data_dir, "ad_accounts")
 
 
 def read_latency_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The exported daily latency series."""
     return read_table(spark, data_dir, "latency_export")
 
 
 def read_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The shared table of raw web pages."""
     return spread_scan(read_table(spark, data_dir, "pages"))

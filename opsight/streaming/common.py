@@ -12,6 +12,7 @@ from opsight.sources.tables import table_path
 
 
 def join_path(root: str, name: str) -> str:
+    """``root``/``name`` for local paths and URIs alike."""
     return f"{root.rstrip('/')}/{name}" if "://" in root else os.path.join(root, name)
 
 

@@ -201,11 +201,13 @@ def current_poll_results(spark: SparkSession, output_dir: str) -> DataFrame:
 
 
 def new_links_view(results: DataFrame) -> DataFrame:
+    """New-link rows of the current per-poll results."""
     return results.select("poll_id", "site", "polled_at",
                           F.inline(F.arrays_zip(F.col("new_pos").alias("pos"), F.col("new_links").alias("link"))))
 
 
 def digests_view(results: DataFrame) -> DataFrame:
+    """Alert digests of the current per-poll results."""
     return results.where(F.size("new_links") > 0).select(
         "poll_id", "site", "polled_at", *L.digest_columns(F.col("new_links")))
 

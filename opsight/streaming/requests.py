@@ -67,6 +67,7 @@ def start_request_log_ingest(spark: SparkSession, data_dir: str, output_dir: str
 
 def stream_request_log_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None,
                               max_files_per_trigger: int | None = None) -> DataFrame:
+    """Run the ingest stream over the rows available now; return the landed table."""
     root = output_dir or fresh_dir(spark, "stream_request_log_ingest")
     run_to_completion(start_request_log_ingest(spark, data_dir, root, join_path(root, "_checkpoint"),
                                                max_files_per_trigger))
@@ -102,6 +103,7 @@ def start_slow_request_report(spark: SparkSession, data_dir: str, output_dir: st
 
 def stream_slow_request_report(spark: SparkSession, data_dir: str, output_dir: str | None = None,
                                max_files_per_trigger: int | None = None) -> DataFrame:
+    """Run the report stream over the rows available now; return the published report."""
     root = output_dir or fresh_dir(spark, "stream_slow_request_report")
     run_to_completion(start_slow_request_report(spark, data_dir, root, join_path(root, "_checkpoint"),
                                                 max_files_per_trigger))
@@ -137,6 +139,7 @@ def start_daily_source_latency(spark: SparkSession, data_dir: str, output_dir: s
 
 
 def current_daily_latency(spark: SparkSession, output_dir: str) -> DataFrame:
+    """Latest update of every (day, source key) written by the daily latency stream."""
     path = join_path(output_dir, "updates")
     schema = "day date, data_source string, total_queries bigint, avg_query_time_s double"
     if not path_exists(spark, path):
@@ -148,6 +151,7 @@ def current_daily_latency(spark: SparkSession, output_dir: str) -> DataFrame:
 
 def stream_daily_source_latency(spark: SparkSession, data_dir: str, output_dir: str | None = None,
                                 max_files_per_trigger: int | None = None) -> DataFrame:
+    """Run the daily latency stream over the rows available now; return its view."""
     root = output_dir or fresh_dir(spark, "stream_daily_source_latency")
     run_to_completion(start_daily_source_latency(spark, data_dir, root, join_path(root, "_checkpoint"),
                                                  max_files_per_trigger=max_files_per_trigger))
