@@ -34,7 +34,7 @@ SPACE = "▁"
 LATIN = "A-Za-zÀ-ÖØ-öø-ÿ"
 UNIGRAM, MERGES = 1, 2
 #: Most entries of a worker's tables of known words and neighbours.
-CACHED = 1_000_000
+CACHED = 700_000
 
 
 def message_fields(data: bytes) -> dict[int, int | bytes]:
@@ -226,41 +226,46 @@ def read_model(path: str | None) -> bytes:
 
 
 def encode_column(text: Column, spark: SparkSession, model_path: str | None = None) -> Column:
-    """array<int> of piece ids. The model file is read on the driver only."""
-    shared = spark.sparkContext.broadcast(read_model(model_path))
+    """struct<ids, lossless>: a text's piece ids, and whether they decode to it.
 
-    @F.arrow_udf("array<int>")
+    The model file is read on the driver only. The compiled transducer stays in
+    each Python worker from task to task, with the words it has already met.
+    """
+    shared = spark.sparkContext.broadcast(PieceTransducer(read_model(model_path)))
+
+    @F.arrow_udf("ids array<int>, lossless boolean")
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        model = PieceTransducer(shared.value)
+        model = shared.value
         for batch in batches:
             packed = [model.encode(t) for t in batch.to_pylist()]
             ends = np.cumsum([0] + [len(p) // 4 for p in packed])
-            yield pa.ListArray.from_arrays(pa.array(ends, pa.int32()),
+            ids = pa.ListArray.from_arrays(pa.array(ends, pa.int32()),
                                            pa.array(np.frombuffer(b"".join(packed), dtype=np.int32)))
+            yield pa.StructArray.from_arrays([ids, pc.equal(model.decode(ids), batch.fill_null(""))],
+                                             ["ids", "lossless"])
 
     return encode.asNondeterministic()(text)
 
 
 def decode_column(ids: Column, spark: SparkSession, model_path: str | None = None) -> Column:
     """The text of an array<int> of piece ids; the empty text for null."""
-    shared = spark.sparkContext.broadcast(read_model(model_path))
+    shared = spark.sparkContext.broadcast(PieceTransducer(read_model(model_path)))
 
     @F.arrow_udf("string")
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        model = PieceTransducer(shared.value)
         for batch in batches:
-            yield model.decode(batch)
+            yield shared.value.decode(batch)
 
     return decode.asNondeterministic()(ids)
 
 
-def encode_documents(docs: DataFrame, text_col: str = "text", out_col: str = "piece_ids",
+def encode_documents(docs: DataFrame, text_col: str = "text", out_col: str = "pieces",
                      model_path: str | None = None) -> DataFrame:
-    """``docs`` with ``out_col``: the piece ids of each whole text.
+    """``docs`` with ``out_col``: struct<ids, lossless> of each whole text.
 
-    A null or empty text has no pieces. Every other text decodes to itself, but
-    for ``▁``, which the model reads as a space. A column already named
-    ``out_col`` is replaced.
+    ``lossless`` tells whether decoding the ids gives the text back; only a text
+    that holds ``▁``, which the model reads as a space, does not. A null or empty
+    text has no pieces. A column already named ``out_col`` is replaced.
     """
     return docs.withColumn(out_col, encode_column(F.col(text_col), docs.sparkSession, model_path))
 
@@ -268,5 +273,5 @@ def encode_documents(docs: DataFrame, text_col: str = "text", out_col: str = "pi
 def document_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Piece ids of every document, and whether decoding them gives the text back."""
     encoded = encode_documents(table(spark, data_dir, "documents").select("doc_id", "text"))
-    return encoded.select("doc_id", F.size("piece_ids").cast("long").alias("n_pieces"), "piece_ids",
-                          (decode_column(F.col("piece_ids"), spark) == F.coalesce("text", F.lit(""))).alias("round_trip"))
+    return encoded.select("doc_id", F.size("pieces.ids").cast("long").alias("n_pieces"),
+                          F.col("pieces.ids").alias("piece_ids"), F.col("pieces.lossless").alias("round_trip"))

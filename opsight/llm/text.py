@@ -11,6 +11,8 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from opsight.session import fresh_dir
+
 #: Lower-cases A-Z and turns every other ASCII byte that is no letter or digit into a space.
 LETTERS_AND_DIGITS = bytes(
     b + 32 if 65 <= b <= 90 else b if 48 <= b <= 57 or 97 <= b <= 122 or b >= 128 else 32
@@ -43,3 +45,13 @@ def fold(id_col: str, folds: int) -> Column:
 def table(spark, data_dir: str, name: str):
     """The Parquet table ``name`` of a data folder."""
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
+
+
+def stored(df, name: str):
+    """``df`` written as Parquet in the shared work folder and read back.
+
+    A lost executor then costs no recomputation, and every reader sees the same rows.
+    """
+    path = fresh_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
