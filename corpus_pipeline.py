@@ -1,7 +1,7 @@
 """Prepares a document table for training: each stage reads what the one before wrote.
 
 Stages take (spark, docs, data folder) and return a DataFrame. All but the last
-return the columns of ``docs``; the last adds ``piece_ids``.
+return the columns of ``docs``; the last adds ``pieces``.
 """
 
 from __future__ import annotations
