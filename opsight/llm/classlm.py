@@ -178,13 +178,19 @@ def train(texts: DataFrame, classes: int = 48, alone: int = 1000, endings: int =
           frequent: int = 200_000) -> tuple[ClassModel, DataFrame]:
     """The model and the table of all word counts, from one text column.
 
-    Of the vocabulary, the driver and the executors hold the ``frequent`` most
-    frequent words, ``alone`` of which are clustered singly.
+    Of the vocabulary, the driver and the executors hold at most the
+    ``frequent`` most frequent words, ``alone`` of which are clustered singly.
     """
     counts = stored(count_words(texts), "word-counts")
-    top = counts.orderBy(F.desc("n"), "word").limit(frequent).collect()
-    known = {bytes(r.word): i for i, r in enumerate(top)}
-    n = np.array([r.n for r in top], dtype=np.float64)
+    least, words = 1, 0
+    for r in counts.groupBy("n").agg(F.count(F.lit(1)).alias("words")).orderBy(F.desc("n")).toLocalIterator():
+        words += r.words
+        if words > frequent:
+            least = r.n + 1
+            break
+    top = counts.where((F.col("n") >= least) | (F.col("word") == F.lit(END))).toArrow().sort_by([("n", "descending"), ("word", "ascending")])
+    known = {word: i for i, word in enumerate(top["word"].to_pylist())}
+    n = top["n"].to_numpy().astype(np.float64)
     units = Units({w: i for i, w in enumerate(dict.fromkeys([END, *list(known)[:alone]]))}, endings)
     pairs = count_pairs(texts, units, known)
     unit_class = exchange(pairs, classes)

@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from opsight.llm.components import connected_components
-from opsight.llm.text import spaced_words, table, utf8
+from opsight.llm.text import hash_sample, spaced_words, table, utf8
 from opsight.session import cut_lineage
 
 SEED = 42
@@ -142,11 +142,12 @@ def search(points: np.ndarray, own: np.ndarray, max_bits: int) -> np.ndarray:
 def near_links(prints: DataFrame, max_bits: int, shard_rows: int = 16384) -> DataFrame:
     """(a, b) ids of a spanning forest of all links; ``prints`` has distinct ``print`` and its ``id``.
 
-    The tree that deals fingerprints to shards is built from 16 fingerprints a
-    shard, 65,536 at most.
+    The tree that deals fingerprints to shards is built from about 16 of them a
+    shard, about 65,536 at most.
     """
-    shards = min(4096, -(-prints.count() // shard_rows)) or 1
-    sample = [r[0] for r in prints.orderBy(F.xxhash64("print"), "print").select("print").limit(16 * shards).collect()]
+    total = prints.count()
+    shards = min(4096, -(-total // shard_rows)) or 1
+    sample = sorted(r[0] for r in hash_sample(prints, "print", 16 * shards, total).select("print").collect())
     shared = prints.sparkSession.sparkContext.broadcast(
         build_tree(np.array(sample, dtype=np.int64).view(np.uint64), shards))
 

@@ -55,3 +55,8 @@ def stored(df, name: str):
     path = fresh_dir(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.parquet(path)
+
+
+def hash_sample(df, by: str, rows: int, total: int):
+    """About ``rows`` of ``total`` rows, chosen by a hash of ``by``; all of them if there are no more."""
+    return df.where(F.pmod(F.xxhash64(F.col(by).cast("string")), F.lit(1 << 30)) < int(min(1, rows / max(total, 1)) * (1 << 30)))

@@ -21,11 +21,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from opsight.llm.text import fold, plain_words, table, utf8
+from opsight.llm.text import fold, hash_sample, plain_words, table, utf8
 from opsight.session import cut_lineage
 
 BLOCK = 64
-STEMS = (4, 5)
+STEMS = (4, 5, 7)
+#: A word, or a beginning of words, is a term of its own again when it occurs this often.
+REPEATS = (2, 3, 5)
 
 
 def word_terms(word: str) -> set[str]:
@@ -33,12 +35,18 @@ def word_terms(word: str) -> set[str]:
     return {word} | {word[:n] + "*" for n in STEMS if len(word) >= n}
 
 
-def term_counts(text: bytes | None) -> Counter[str]:
+def levels(term: str, n: int) -> list[str]:
+    """The terms that ``n`` occurrences of a term stand for."""
+    return [term, *(f"{term}^{least}" for least in REPEATS if n >= least)]
+
+
+def all_terms(text: bytes | None) -> set[str]:
+    """Every term of a text, for choosing those that tell labels apart."""
     counts: Counter[str] = Counter()
     for word, n in Counter(plain_words(text)).items():
         for term in word_terms(word.decode("utf-8", "ignore")):
             counts[term] += n
-    return counts
+    return {level for term, n in counts.items() for level in levels(term, n)}
 
 
 @dataclass
@@ -148,19 +156,25 @@ def build_index(rows: list[tuple[object, int, dict[int, int]]], terms: dict[str,
     return index
 
 
-def known_terms(text: bytes | None, known: dict[str, int], words: dict[bytes, tuple[int, ...]]) -> dict[int, int]:
-    """Counts of the index's terms in a text; ``words`` remembers each word's terms."""
-    counts: dict[int, int] = {}
-    if len(words) > 500_000:
-        words.clear()
-    for word in plain_words(text):
-        terms = words.get(word)
-        if terms is None:
-            own = word_terms(word.decode("utf-8", "ignore"))
-            terms = words[word] = tuple(known[t] for t in own if t in known)
-        for term in terms:
-            counts[term] = counts.get(term, 0) + 1
-    return counts
+class TermReader:
+    """Counts an index's terms in texts; remembers which of them each word met has."""
+
+    def __init__(self, known: dict[str, int]):
+        self.known = known
+        self.plain = {term.partition("^")[0] for term in known}
+        self.words: dict[bytes, tuple[str, ...]] = {}
+
+    def read(self, text: bytes | None) -> dict[int, int]:
+        found: dict[str, int] = {}
+        if len(self.words) > 500_000:
+            self.words.clear()
+        for word in plain_words(text):
+            terms = self.words.get(word)
+            if terms is None:
+                terms = self.words[word] = tuple(self.plain & word_terms(word.decode("utf-8", "ignore")))
+            for term in terms:
+                found[term] = found.get(term, 0) + 1
+        return {self.known[t]: n for term, n in found.items() for t in levels(term, n) if t in self.known}
 
 
 def train(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic",
@@ -168,24 +182,22 @@ def train(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text", l
           neighbours: int = 15) -> ExampleIndex | None:
     """Index labelled documents; None when there are none.
 
-    At most ``max_examples`` are indexed, taken in the order of a hash of their
-    id, and at most ``max_terms`` terms, those whose presence differs most
+    About ``max_examples`` at most are indexed, chosen by a hash of their id, and
+    at most ``max_terms`` terms, those whose presence differs most
     between labels by the chi-square statistic (``min_chi2`` or more).
     """
     rows = labelled.where(F.col(label_col).isNotNull())
-    chosen = (rows.select(F.xxhash64(F.col(id_col).cast("string")).alias("_by")).orderBy("_by").limit(max_examples)
-              .agg(F.max("_by")).first()[0])
-    if chosen is None:
+    total = rows.count()
+    if not total:
         return None
-    sample = cut_lineage(rows.where(F.xxhash64(F.col(id_col).cast("string")) <= chosen)
-                         .select(F.col(id_col).alias("id"), F.col(text_col).alias("text"),
-                                 F.col(label_col).cast("int").alias("toxic")))
+    sample = cut_lineage(hash_sample(rows, id_col, max_examples, total).select(
+        F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.col(label_col).cast("int").alias("toxic")))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: tuple[Counter[str], Counter[str]] = (Counter(), Counter())
         for batch in batches:
             for text, toxic in zip(utf8(batch["text"]), batch["toxic"].to_pylist()):
-                seen[toxic].update(term_counts(text).keys())
+                seen[toxic].update(all_terms(text))
         for toxic, counts in enumerate(seen):
             yield pa.RecordBatch.from_pydict(
                 {"term": pa.array(counts.keys(), pa.string()), "clean": pa.array([n * (1 - toxic) for n in counts.values()], pa.int64()),
@@ -206,9 +218,9 @@ def train(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text", l
 
     @F.arrow_udf("array<struct<term:int,n:int>>")
     def vectors(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        words: dict[bytes, tuple[int, ...]] = {}
+        reader = TermReader(terms)
         for batch in batches:
-            yield pa.array([[{"term": t, "n": n} for t, n in known_terms(text, terms, words).items()] for text in utf8(batch)],
+            yield pa.array([[{"term": t, "n": n} for t, n in reader.read(text).items()] for text in utf8(batch)],
                            pa.list_(pa.struct([("term", pa.int32()), ("n", pa.int32())])))
 
     examples = sample.select("id", "toxic", vectors("text").alias("terms")).collect()
@@ -222,11 +234,12 @@ def toxicity_column(index: ExampleIndex | None, text: Column, spark: SparkSessio
 
     @F.arrow_udf("score double, evidence array<struct<id:string,toxic:int,cosine:double>>")
     def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        index, words = shared.value, {}
+        index = shared.value
+        reader = TermReader(index.terms if index else {})
         for batch in batches:
             scores, votes = [], []
             for text in utf8(batch):
-                counts = known_terms(text, index.terms, words) if index else {}
+                counts = reader.read(text)
                 if not counts:
                     scores.append(index.unmatched if index else 0.0)
                     votes.append([])

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from opsight.llm.text import stored, table
+from opsight.llm.text import hash_sample, stored, table
 
 COLUMNS = 16
 #: Strictness of the test: chances of wrongly dropping a neighbour fall with its square.
@@ -103,7 +103,7 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, id_col: str = "vec_id"
     null or non-finite component, with nothing but zeros, or of another length
     than most take no part.
 
-    The lists are fitted on ``sample_rows`` rows and hold every row. A query
+    The lists are fitted on about ``sample_rows`` rows and hold every row. A query
     probes as many of its nearest lists as hold ``recall`` of the true neighbours
     within the sample, and more while these hold too few rows to answer. Vectors
     without clusters need many lists, those with clusters few.
@@ -123,8 +123,7 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, id_col: str = "vec_id"
         return spark.createDataFrame([], "query_id long, rank int, vec_id long, score double")
     rows = rows.where(F.size("vector") == lengths["size"])
     take = neighbours + 1
-    sample = rows.select("vector").orderBy(F.xxhash64("vec_id")).limit(sample_rows).toArrow()["vector"]
-    sample = matrix(sample)
+    sample = matrix(hash_sample(rows, "vec_id", sample_rows, lengths["count"]).orderBy("vec_id").select("vector").toArrow()["vector"])
     model = fit_lists(sample, int(min(1024, max(1, lengths["count"] ** 0.5 / 2))))
     probes = lists_to_probe(sample, model, neighbours, recall)
     shared = spark.sparkContext.broadcast(model)
