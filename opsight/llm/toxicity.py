@@ -1,7 +1,7 @@
 """Toxicity scores from the nearest labelled examples.
 
-Texts are TF-IDF vectors over the words, and beginnings of words, whose presence
-tells toxic from clean examples. The examples lie in an inverted index whose
+Texts are TF-IDF vectors over the words, and beginnings of words, that are far
+more common in toxic examples than in clean ones. The examples lie in an inverted index whose
 postings are cut into blocks of neighbouring examples; each term keeps its
 largest weight per block. A query adds those up to bound the cosine any example
 of a block can reach, scores blocks from the highest bound down, and stops when
@@ -88,21 +88,20 @@ class ExampleIndex:
         order = np.argsort(-bounds, kind="stable")
         order = order[bounds[order] > 0]
         found, scores = np.empty(0, dtype=np.int64), np.empty(0)
+        postings = [slice(self.cells[span.start], self.cells[span.stop]) for span in spans]
         for at in range(0, len(order), 8):
             if len(found) == self.neighbours and bounds[order[at]] < scores[-1] - 1e-12:
                 break
-            blocks = np.sort(order[at:at + 8])
-            sums = np.zeros((len(blocks), BLOCK))
-            for span, weight in zip(spans, weights.tolist()):
-                cells = span.start + np.flatnonzero(np.isin(self.cell_block[span], blocks))
-                for cell in cells.tolist():
-                    run = slice(self.cells[cell], self.cells[cell + 1])
-                    row = np.searchsorted(blocks, self.cell_block[cell])
-                    sums[row, self.example[run] % BLOCK] += weight * self.weight[run]
-            row, column = np.nonzero(sums)
-            examples = blocks[row] * BLOCK + column
+            chosen = np.zeros(len(bounds), dtype=bool)
+            chosen[order[at:at + 8]] = True
+            sums = np.zeros(len(bounds) * BLOCK)
+            for run, weight in zip(postings, weights.tolist()):
+                own = self.example[run]
+                own_weight = self.weight[run][taken := chosen[own // BLOCK]]
+                sums[own[taken]] += weight * own_weight
+            examples = np.flatnonzero(sums)
             found = np.concatenate([found, examples])
-            scores = np.concatenate([scores, sums[row, column]])
+            scores = np.concatenate([scores, sums[examples]])
             keep = found != skip
             found, scores = found[keep], scores[keep]
             best = np.lexsort((found, -scores.round(12)))[:self.neighbours]
@@ -110,9 +109,12 @@ class ExampleIndex:
         return found, scores
 
     def vote(self, found: np.ndarray, scores: np.ndarray) -> float:
-        """Share of toxic among neighbours, weighted by closeness, drawn to the prior by one distant vote."""
-        closeness = 1 / (1.05 - np.minimum(scores, 1))
-        return float(((closeness * self.toxic[found]).sum() + self.prior) / (closeness.sum() + 1))
+        """Share of toxic among neighbours; votes fall with the square of the cosine.
+
+        Half a vote goes to the examples' overall share, so far neighbours decide little.
+        """
+        votes = scores ** 2
+        return float(((votes * self.toxic[found]).sum() + 0.5 * self.prior) / (votes.sum() + 0.5))
 
     def calibrated(self, vote: float) -> float:
         return float(np.interp(vote, *self.levels)) if self.levels else vote
@@ -179,12 +181,14 @@ class TermReader:
 
 def train(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic",
           max_examples: int = 16_000, max_terms: int = 4_000, min_chi2: float = 30.0,
-          neighbours: int = 15) -> ExampleIndex | None:
+          min_effect: float = 0.01, neighbours: int = 15) -> ExampleIndex | None:
     """Index labelled documents; None when there are none.
 
     About ``max_examples`` at most are indexed, chosen by a hash of their id, and
     at most ``max_terms`` terms, those whose presence differs most
-    between labels by the chi-square statistic (``min_chi2`` or more).
+    between labels by the chi-square statistic (``min_chi2`` or more, and
+    ``min_effect`` or more per example) and that toxic examples have at least
+    twice as often.
     """
     rows = labelled.where(F.col(label_col).isNotNull())
     total = rows.count()
@@ -211,7 +215,7 @@ def train(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text", l
     chi2 = total * difference * difference / ((a + b) * (total - a - b) * max(n0, 1) * max(n1, 1))
     picked = (sample.select("text", "toxic").mapInArrow(count, "term string, clean long, toxic long")
               .groupBy("term").agg(F.sum("toxic").cast("double").alias("toxic"), F.sum("clean").cast("double").alias("clean"))
-              .where((a + b >= 3) & (a + b < total)).withColumn("chi2", chi2).where(F.col("chi2") >= min_chi2)
+              .where((a + b >= 3) & (a * n0 > 2 * b * n1)).withColumn("chi2", chi2).where(F.col("chi2") >= max(min_chi2, min_effect * (n0 + n1)))
               .orderBy(F.desc("chi2"), "term").limit(max_terms).collect())
     terms = {r.term: i for i, r in enumerate(picked)}
     idf = np.log((1 + n0 + n1) / np.array([1 + r.toxic + r.clean for r in picked])) if picked else np.empty(0)
