@@ -7,7 +7,7 @@ import string
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from opsight.llm.text import table
+from opsight.llm.text import table, unused
 
 WHITE_SPACE = " \t\n\x0b\x0c\r"
 
@@ -49,17 +49,18 @@ def drop_shared_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
             .distinct())
     shared = (held.groupBy("_line").agg(F.count(F.lit(1)).alias("_docs"), F.max("_id").alias("_keeper"))
               .where(F.col("_docs") >= min_docs))
+    owner, gone, stay = (unused(docs, name) for name in ("_owner", "_gone", "_stay"))
     lost = (held.join(shared, "_line").where(F.col("_id") != F.col("_keeper"))
-            .groupBy("_id").agg(F.collect_list("_line").alias("_lost")))
-    joined = docs.join(lost.hint("shuffle_hash"), docs[id_col] == lost["_id"], "left")
-    kept = F.when(F.col("_lost").isNull(), lines).otherwise(F.filter(
+            .groupBy(F.col("_id").alias(owner)).agg(F.collect_list("_line").alias(gone)))
+    joined = docs.join(lost.hint("shuffle_hash"), docs[id_col] == lost[owner], "left")
+    kept = F.when(F.col(gone).isNull(), lines).otherwise(F.filter(
         lines, lambda x: (F.length(F.btrim(x, F.lit(WHITE_SPACE))) < min_chars)
-        | ~F.array_contains(F.col("_lost"), line_hash(x))))
-    return (joined.withColumn("_kept", kept)
+        | ~F.array_contains(F.col(gone), line_hash(x))))
+    return (joined.withColumn(stay, kept)
             .withColumn(stats_col, F.struct(F.size(lines).cast("long").alias("n_lines"),
-                                            (F.size(lines) - F.size("_kept")).cast("long").alias("n_dropped")))
-            .withColumn(text_col, F.array_join("_kept", "\n"))
-            .drop("_id", "_lost", "_kept"))
+                                            (F.size(lines) - F.size(stay)).cast("long").alias("n_dropped")))
+            .withColumn(text_col, F.array_join(stay, "\n"))
+            .drop(owner, gone, stay))
 
 
 def document_lines(spark: SparkSession, data_dir: str) -> DataFrame:

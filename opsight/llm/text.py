@@ -60,3 +60,10 @@ def stored(df, name: str):
 def hash_sample(df, by: str, rows: int, total: int):
     """About ``rows`` of ``total`` rows, chosen by a hash of ``by``; all of them if there are no more."""
     return df.where(F.pmod(F.xxhash64(F.col(by).cast("string")), F.lit(1 << 30)) < int(min(1, rows / max(total, 1)) * (1 << 30)))
+
+
+def unused(df, name: str) -> str:
+    """``name``, with underscores in front until no column of ``df`` has it."""
+    while name.lower() in (column.lower() for column in df.columns):
+        name = f"_{name}"
+    return name
