@@ -14,19 +14,20 @@ from opsight.llm.lines import drop_shared_lines
 from opsight.llm.overlap import benchmark_overlap, is_contaminated
 from opsight.llm.pieces import encode_documents
 from opsight.llm.simhash import near_duplicates
-from opsight.llm.text import table
+from opsight.llm.text import table, unused
 from opsight.session import fresh_dir
 
 
 def keep_recognised_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents in which no language can be recognised: null or without a letter."""
-    found = identify_languages(docs, docs, out_col="_language")
-    return found.where(F.col("_language.lang") != UNDETERMINED).select(*docs.columns)
+    column = unused(docs, "_language")
+    found = identify_languages(docs, docs, out_col=column)
+    return found.where(F.col(f"{column}.lang") != UNDETERMINED).select(*docs.columns)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop long lines that five or more documents share, but for one copy."""
-    return drop_shared_lines(docs, stats_col="_line_stats").select(*docs.columns)
+    return drop_shared_lines(docs, stats_col=unused(docs, "_line_stats")).select(*docs.columns)
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -41,8 +42,9 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir:
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents of which a twentieth or more stands in benchmark items."""
-    found = benchmark_overlap(docs, table(spark, data_dir, "benchmark"), out_col="_overlap")
-    return found.where(~is_contaminated("_overlap")).select(*docs.columns)
+    column = unused(docs, "_overlap")
+    found = benchmark_overlap(docs, table(spark, data_dir, "benchmark"), out_col=column)
+    return found.where(~is_contaminated(column)).select(*docs.columns)
 
 
 def encode(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

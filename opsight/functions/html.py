@@ -1,77 +1,84 @@
 """Product-link extraction from page HTML with JVM regular expressions.
 
-An anchor is an ``a`` element; tag and attribute names ignore case, attribute
-values may be double-, single- or un-quoted and come in any order. Comments,
-scripts and styles are removed first so anchors inside them do not count.
+One pattern reads a page from start to end, so whatever starts first wins: a
+comment, script or style hides the anchors inside it, and a quoted value that
+looks like markup hides nothing. Attributes are read in order, each value as a
+whole; names ignore case, and the first attribute of a name counts.
 """
 
 from __future__ import annotations
 
+import html as python_html
+from html.entities import html5
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Regions whose content is not markup: comments, scripts and styles (an
-# unterminated one runs to the end of the page).
-HIDDEN_REGIONS = (
+#: One attribute: a name, and a double-, single- or unquoted value. Possessive
+#: quantifiers keep an unclosed tag on a truncated page from backtracking.
+ATTRIBUTE = r"""[^\s/>][^\s/>=]*+(?:\s*+=\s*+(?:"[^"]*+"|'[^']*+'|[^\s>"'][^\s>]*+)?+)?+"""
+
+#: Comments, scripts and styles (an unterminated one runs to the end of the page),
+#: anchors (group 1), and all other tags.
+MARKUP = (
     r"(?is)<!--.*?(?:-->|\z)"
-    r"|<script\b.*?(?:</script\s*>|\z)"
-    r"|<style\b.*?(?:</style\s*>|\z)"
+    r"|<(?:script(?=[\s/>]).*?</script|style(?=[\s/>]).*?</style)(?=[\s/>])[^>]*+(?:>|\z)"
+    r"|<(?:script|style)(?=[\s/>]).*"
+    r"|(<a(?=[\s/>])(?:[\s/]++|" + ATTRIBUTE + r")*+>)"
+    r"|</?[a-z][^\s/>]*+(?:[\s/]++|" + ATTRIBUTE + r")*+>"
 )
 
-# An opening ``a`` tag; quoted values may hold '>'. Possessive quantifiers keep
-# an unclosed tag on a truncated page from backtracking.
-ANCHOR_TAG = r"""(?i)<a(?=[\s/>])(?:"[^"]*+"|'[^']*+'|[^'">]++)*+>"""
-
-
-def _attribute(tag: Column, name: str) -> Column:
-    """Value of attribute ``name`` in a tag ('' when absent or empty)."""
-    pattern = r"""(?i)[\s"']""" + name + r"""\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))"""
-    return F.concat(*[F.regexp_extract(tag, pattern, i) for i in (1, 2, 3)])
-
-
-def _has_attribute(tag: Column, name: str) -> Column:
-    return F.regexp_like(tag, F.lit(r"""(?i)[\s"']""" + name + r"""\s*="""))
-
-
-# Named character references decoded in link values; '&amp;' goes last so
-# '&amp;lt;' decodes to '&lt;', not '<'.
-NAMED_REFERENCES = [("&lt;", "<"), ("&gt;", ">"), ("&quot;", '"'), ("&apos;", "'"),
-                    ("&nbsp;", " "), ("&amp;", "&")]
-
-
-def _numeric_step(prefix: str, base: int):
-    """Fold step replacing one numeric reference ``prefix<code>;`` by its character."""
-    def step(acc: Column, code: Column) -> Column:
-        value = F.conv(code, base, 10).cast("long")
-        ref = F.concat(F.lit(prefix), code, F.lit(";"))
-        return F.when(value < 256, F.replace(acc, ref, F.chr(value))).otherwise(acc)
-    return step
+#: Character references, and the text between them. A name without a semicolon
+#: before an equals sign is part of a query string.
+REFERENCE_OR_TEXT = r"&#[0-9]++;?|&#[xX][0-9a-fA-F]++;?|&[A-Za-z][A-Za-z0-9]*+(?:;|(?!=))|[^&]++|&"
+
+
+def _attribute(attributes: Column, name: str) -> Column:
+    """Value of the first attribute called ``name``; NULL when absent or without a value."""
+    pattern = r"""(?is)^""" + name + r"""\s*=\s*(?:"([^"]*)"|'([^']*)'|(.*))$"""
+    named = F.filter(attributes, lambda a: F.lower(F.regexp_extract(a, r"^.[^=\s]*", 0)) == name)
+    first = F.try_element_at(named, F.lit(1))
+    value = F.concat(*[F.regexp_extract(first, pattern, i) for i in (1, 2, 3)])
+    return F.when(first.contains("="), value)
+
+
+def _character(reference: Column) -> Column:
+    """The text a reference stands for; anything else stays as it is."""
+    digits = F.regexp_extract(reference, r"^&#([0-9]+)", 1)
+    hex_digits = F.regexp_extract(reference, r"^&#[xX]([0-9a-fA-F]+)", 1)
+    code = F.when(digits != "", F.conv(digits, 10, 10)).otherwise(F.conv(hex_digits, 16, 10)).try_cast("long")
+    # References to the C1 range mean Windows characters; the table follows from the standard library's rule.
+    windows = F.create_map(*[F.lit(x) for n in range(128, 160) for x in (n, python_html.unescape(f"&#{n};"))])
+    valid = code.between(1, 0x10FFFF) & ~code.between(0xD800, 0xDFFF)
+    numeric = (F.when(code.between(128, 159), F.try_element_at(windows, code.cast("int")))
+               .when(valid, F.decode(F.unhex(F.lpad(F.hex(code), 8, "0")), "UTF-32")).otherwise("\ufffd"))
+    names = F.create_map(*[F.lit(x) for pair in html5.items() for x in pair])
+    return (F.when(reference == "&amp;", "&").when(reference.startswith("&#") & (F.length(reference) > 2), numeric)
+            .when(reference.startswith("&") & (F.length(reference) > 1),
+                  F.coalesce(F.try_element_at(names, F.substr(reference, F.lit(2))), reference))
+            .otherwise(reference))
 
 
 def decode_references(value: Column) -> Column:
-    """Decode named references and numeric references below 256."""
-    out = value
-    for pattern, prefix, base in ((r"&#([0-9]{1,3});", "&#", 10), (r"&#x([0-9a-fA-F]{1,2});", "&#x", 16),
-                                  (r"&#X([0-9a-fA-F]{1,2});", "&#X", 16)):
-        out = F.aggregate(F.regexp_extract_all(out, F.lit(pattern), 1), out, _numeric_step(prefix, base))
-    for ref, char in NAMED_REFERENCES:
-        out = F.replace(out, F.lit(ref), F.lit(char))
-    return out
+    """Replace each character reference once, by name or by number."""
+    parts = F.regexp_extract_all(value, F.lit(REFERENCE_OR_TEXT), 0)
+    return F.when(value.contains("&"), F.array_join(F.transform(parts, _character), "")).otherwise(value)
 
 
 def product_links(html: Column, class_token: str | None = "look_for_me") -> Column:
     """Ordered hrefs of the anchors carrying ``class_token`` (any anchor if None)."""
-    visible = F.regexp_replace(html, HIDDEN_REGIONS, " ")
-    tags = F.regexp_extract_all(visible, F.lit(ANCHOR_TAG), 0)
+    anchors = F.filter(F.regexp_extract_all(html, F.lit(MARKUP), 1), lambda tag: tag != "")
+    inside = lambda tag: F.regexp_extract_all(F.substr(tag, F.lit(3)), F.lit(ATTRIBUTE), 0)
+    found = F.transform(F.transform(anchors, inside), lambda a: F.struct(
+        _attribute(a, "href").alias("href"), _attribute(a, "class").alias("tokens")))
 
-    def wanted(tag: Column) -> Column:
-        ok = _has_attribute(tag, "href")
+    def wanted(anchor: Column) -> Column:
+        ok = anchor["href"].isNotNull()
         if class_token is not None:
-            tokens = F.split(_attribute(tag, "class"), r"\s+")
-            ok = ok & F.array_contains(tokens, class_token)
+            ok = ok & F.coalesce(F.array_contains(F.split(anchor["tokens"], r"\s+"), class_token), F.lit(False))
         return ok
 
-    return F.transform(F.filter(tags, wanted), lambda t: decode_references(_attribute(t, "href")))
+    return F.transform(F.filter(found, wanted), lambda anchor: decode_references(anchor["href"]))
 
 
 def html_escape(value: Column) -> Column:

@@ -1,8 +1,9 @@
 """Extraction of request attributes from the logged JSON request document.
 
-The document is parsed once into a VARIANT and each attribute is read by path.
-Text that does not parse, or parses to something other than an object (empty,
-truncated, a bare value), yields NULL for every attribute.
+The document is read once, by a schema that names only the attributes in use.
+It is read as the single element of an array, so text after the document makes
+it invalid. Text that is no JSON object (empty, truncated, a bare value) yields
+NULL for every attribute; of a repeated key the last value counts.
 """
 
 from __future__ import annotations
@@ -10,30 +11,39 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# JSON paths of the attributes, with the Spark type each is read as. Only the
-# first subrequest is read.
-REQUEST_PATHS = {
-    "status": ("$.status", "string"),
-    "system": ("$.request.origin.system", "string"),
-    "data_sources": ("$.request.subrequests[0].properties.data_sources", "array<string>"),
-    "base_fields": ("$.request.subrequests[0].fields", "array<string>"),
-    "request_fields": ("$.data_request.fields", "array<string>"),
-    "comparison_fields": ("$.request.comparison.fields", "array<string>"),
-    "elapsed_ms": ("$.metrics_internal.executor_time_elapsed", "double"),
-}
-ATTRIBUTE_NAMES = list(REQUEST_PATHS)
+DOCUMENT = (
+    "array<struct<status:string,"
+    "request:struct<origin:struct<system:string>,"
+    "subrequests:array<struct<properties:struct<data_sources:array<string>>,fields:array<string>>>,"
+    "comparison:struct<fields:array<string>>>,"
+    "data_request:struct<fields:array<string>>,"
+    "metrics_internal:struct<executor_time_elapsed:string>>>")
 
+ATTRIBUTE_NAMES = ["status", "system", "data_sources", "base_fields", "request_fields", "comparison_fields", "elapsed_ms"]
 
-def is_json_object(info: Column, parsed: Column) -> Column:
-    """True when the text parsed and its first non-blank character opens an object."""
-    return parsed.isNotNull() & F.regexp_like(info, F.lit(r"^\s*\{"))
+
+def request_document(info: Column) -> Column:
+    """The document's attributes in use; NULL when the text is not one JSON object."""
+    read = F.from_json(F.concat(F.lit("["), info, F.lit("]")), DOCUMENT)
+    return F.when(F.regexp_like(info, F.lit(r"^\s*\{")) & (F.size(read) == 1), read[0])
+
+
+def is_json_object(info: Column) -> Column:
+    """True when the text is one JSON object."""
+    return request_document(info).isNotNull()
 
 
 def request_attribute_columns(info: Column) -> list[Column]:
-    """``parsed`` plus one column per attribute of ``REQUEST_PATHS``."""
-    doc = F.try_parse_json(info)
-    ok = is_json_object(info, doc)
-    cols = [F.coalesce(ok, F.lit(False)).alias("parsed")]
-    for name, (path, typ) in REQUEST_PATHS.items():
-        cols.append(F.when(ok, F.try_variant_get(doc, path, typ)).alias(name))
-    return cols
+    """``parsed`` plus one column per attribute; only the first subrequest is read."""
+    doc = request_document(info)
+    first = F.get(doc["request"]["subrequests"], F.lit(0))
+    return [
+        doc.isNotNull().alias("parsed"),
+        doc["status"].alias("status"),
+        doc["request"]["origin"]["system"].alias("system"),
+        first["properties"]["data_sources"].alias("data_sources"),
+        first["fields"].alias("base_fields"),
+        doc["data_request"]["fields"].alias("request_fields"),
+        doc["request"]["comparison"]["fields"].alias("comparison_fields"),
+        doc["metrics_internal"]["executor_time_elapsed"].try_cast("double").alias("elapsed_ms"),
+    ]

@@ -38,7 +38,7 @@ def distinct_log_rows(df: DataFrame) -> DataFrame:
 
 def scan_tracking_log(log: DataFrame) -> DataFrame:
     """Typed rows of the log, one per log_id, flagging documents that are JSON objects."""
-    valid = F.coalesce(is_json_object(F.col("info"), F.try_parse_json("info")), F.lit(False))
+    valid = is_json_object(F.col("info"))
     return distinct_log_rows(
         log.select("log_id", "created_at", "ingested_at", valid.alias("info_valid"), "info"))
 

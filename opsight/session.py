@@ -1,17 +1,16 @@
 """Session settings and the shared work folder.
 
 Jobs that cut lineage (``checkpoint``) or stage output need a folder every
-executor can reach. That folder is the cluster's ``spark.checkpoint.dir``; it is
-read from the session and never invented on a cluster. Only a local-mode session
-without one (tests, a laptop) gets a fresh temporary folder.
+executor can reach: ``spark.checkpoint.dir``, or, where that is unset, a folder
+in the session's warehouse. No machine-local temporary folder is used.
 """
 
 from __future__ import annotations
 
 import os
-import tempfile
 import uuid
 import zipfile
+from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -42,40 +41,21 @@ def work_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and staged output.
 
     The context's checkpoint folder when one is set (Spark sets it from
-    ``spark.checkpoint.dir`` at start-up); otherwise ``spark.checkpoint.dir``
-    from the session. A local-mode session with neither gets a fresh temporary
-    folder; any other session must name one.
+    ``spark.checkpoint.dir`` at start-up), else ``spark.checkpoint.dir`` from the
+    session, else a folder in the warehouse, which all executors share too.
     """
     sc = spark.sparkContext
     current = sc._jsc.sc().getCheckpointDir()
-    if current.isDefined():
-        return _local_form(current.get())
-    root = sc.getConf().get("spark.checkpoint.dir", None) or spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        if not sc.master.startswith("local"):
-            raise RuntimeError(
-                "spark.checkpoint.dir is not set: name a folder that every "
-                "executor can reach")
-        root = tempfile.mkdtemp(prefix="opsight-")
-    sc.setCheckpointDir(root)
-    current = sc._jsc.sc().getCheckpointDir()
-    return _local_form(current.get() if current.isDefined() else root)
-
-
-def _local_form(path: str) -> str:
-    """'file:/x' and 'file:///x' -> '/x'; other URIs unchanged."""
-    if path.startswith("file://"):
-        return path[len("file://"):]
-    if path.startswith("file:"):
-        return path[len("file:"):]
-    return path
+    if not current.isDefined():
+        sc.setCheckpointDir(sc.getConf().get("spark.checkpoint.dir", None) or spark.conf.get("spark.checkpoint.dir", None)
+                            or f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_work")
+        current = sc._jsc.sc().getCheckpointDir()
+    return current.get()
 
 
 def fresh_dir(spark: SparkSession, name: str) -> str:
     """A new, unused folder below the work root for one run's output."""
-    base = work_root(spark)
-    return os.path.join(base, f"{name}-{uuid.uuid4().hex[:12]}") if "://" not in base \
-        else f"{base.rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
+    return f"{work_root(spark).rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
@@ -106,7 +86,7 @@ def ship_package(spark: SparkSession) -> None:
     if app in _SHIPPED or not sc.master.startswith("local"):
         return
     package_dir = os.path.dirname(os.path.abspath(__file__))
-    target = fresh_dir(spark, "pyfiles")
+    target = urlparse(fresh_dir(spark, "pyfiles")).path
     os.makedirs(target, exist_ok=True)
     archive = os.path.join(target, "opsight.zip")
     with zipfile.ZipFile(archive, "w") as zf:

@@ -24,28 +24,27 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(schemas.TABLES[name]).parquet(table_path(data_dir, name))
 
 
+#: Session setting: deal rows of the log and of pages to this many partitions before parsing. Unset: as scanned.
+SCAN_PARTITIONS = "spark.opsight.scanPartitions"
+
+
 def spread_scan(df: DataFrame) -> DataFrame:
-    """Spread a scan that yields fewer splits than the cluster has task slots.
+    """Deal rows to ``SCAN_PARTITIONS`` partitions where that is set.
 
-    Parsing request documents and page HTML is CPU-bound per row. A large
-    input arrives in many files and row groups and is left untouched; a scan
-    of a few row groups (which Parquet cannot split further) would otherwise
-    parse everything in a few tasks, so its rows are dealt round-robin over
-    the available slots first.
+    Of use when a table is one file with one row group, which Parquet cannot
+    split and a single task would parse.
     """
-    slots = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < slots:
-        return df.repartition(slots)
-    return df
+    partitions = df.sparkSession.conf.get(SCAN_PARTITIONS, None)
+    return df.repartition(int(partitions)) if partitions else df
 
 
 def read_request_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The request log, spread over task slots when its scan has few splits."""
+    """The request log."""
     return spread_scan(read_table(spark, data_dir, "request_log"))
 
 
 def read_page_polls(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The page polls, spread over task slots when their scan has few splits."""
+    """The page polls."""
     return spread_scan(read_table(spark, data_dir, "page_polls"))
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from opsight.sources import schemas
-from opsight.sources.tables import table_path
+from opsight.sources.tables import spread_scan, table_path
 
 
 def join_path(root: str, name: str) -> str:
@@ -21,18 +21,15 @@ def read_table_stream(spark: SparkSession, data_dir: str, name: str,
     """Stream the files of table ``name`` of ``data_dir`` with its declared schema.
 
     The table may be a folder of part files (new files are picked up as they
-    land) or a single file, matched by name inside ``data_dir``. A single file
-    reaches each micro-batch as one partition, so its rows are dealt over the
-    cluster's task slots before the per-row parsing.
+    land) or a single file, matched by name inside ``data_dir``.
     """
     reader = spark.readStream.schema(schemas.TABLES[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     path = table_path(data_dir, name)
     if "://" not in path and os.path.isfile(path):
-        stream = reader.option("pathGlobFilter", os.path.basename(path)).parquet(os.path.dirname(path))
-        return stream.repartition(spark.sparkContext.defaultParallelism)
-    return reader.parquet(path)
+        return spread_scan(reader.option("pathGlobFilter", os.path.basename(path)).parquet(os.path.dirname(path)))
+    return spread_scan(reader.parquet(path))
 
 
 def run_to_completion(query: StreamingQuery) -> None:

@@ -44,6 +44,10 @@ ODD_PAGES = [
     '<a class="look_for_me" href="/p/7">x</a><a class="look_for_me" href="/p/7">again</a>',
     "",
     '<a class="look_for_me" href="/caf&#233;/&lt;x&gt;">x</a>',
+    '<a class="look_for_me" href="/&#353;/&scaron;&eacute;/&#38;lt;/&#x1F600;?a=1&b">x</a>',
+    '<a title="see href=/x" class="look_for_me" href="/real">x</a><a title="class=look_for_me " href="/decoy">x</a>',
+    "<a class=look_for_me href=/p/it's>x</a><a/class=look_for_me/href=/p/slash>x</a>",
+    '<p title="<!--">x</p><a class="look_for_me" href="/after">x</a><!-- <p title="-->"><a class="look_for_me" href="/b">x</a>',
 ]
 
 
@@ -55,6 +59,13 @@ def test_extraction_edge_cases(spark, token):
         assert got[i] == brute.links_of(page, token), (i, page)
 
 
+def test_reference_names_in_query_strings_stay(spark):
+    # '&copy' before '=' is a parameter, not a reference, by the HTML standard.
+    page = '<a class="look_for_me" href="/x?a=1&copy=2&amp;copy=3">x</a>'
+    got = spark.range(1).select(product_links(F.lit(page)).alias("links")).first().links
+    assert got == ["/x?a=1&copy=2&copy=3"]
+
+
 def test_html_escape_matches_python(spark):
     text = "a&b<c>\"d'e"
     got = spark.range(1).select(html_escape(F.lit(text)).alias("e")).first()["e"]

@@ -6,6 +6,7 @@ import json
 from pyspark.sql import functions as F
 
 from opsight.functions import fields as FF
+from opsight.functions.requests import request_attribute_columns
 from opsight.operators import requests as R
 from opsight.operators import models as M
 
@@ -145,3 +146,12 @@ def test_distinct_shape_estimate_is_within_five_percent(spark, data_root):
     assert len(est) == len(exact)
     for r in exact:
         assert abs(est[(r.day, r.data_source)] - r.n) <= 0.05 * r.n
+
+
+def test_a_document_is_exactly_one_json_object(spark):
+    # Documents made up for the test.
+    texts = {'{"status":"a"}': (True, "a"), '{"status":"a","status":"b"}': (True, "b"), '{"status":"a"} tail': (False, None),
+             '{"status":"a"},{"status":"b"}': (False, None), "[]": (False, None), "7": (False, None), "": (False, None),
+             '{"status":': (False, None), "{}": (True, None)}
+    rows = spark.createDataFrame([(t,) for t in texts], "info string").select("info", *request_attribute_columns(F.col("info")))
+    assert {r.info: (r.parsed, r.status) for r in rows.collect()} == texts
