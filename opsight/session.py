@@ -7,10 +7,7 @@ in the session's warehouse. No machine-local temporary folder is used.
 
 from __future__ import annotations
 
-import os
 import uuid
-import zipfile
-from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -67,33 +64,3 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     """
     work_root(df.sparkSession)
     return df.checkpoint(eager=True)
-
-
-_SHIPPED: set[str] = set()
-
-
-def ship_package(spark: SparkSession) -> None:
-    """Make this package importable by local Python workers.
-
-    Python functions that run on executors (the streaming state function) are
-    pickled by reference to their module. On a cluster the package is
-    installed on the executors or passed with ``--py-files``; a local-mode
-    session whose workers may not see it gets a zip of it with ``addPyFile``,
-    once per application.
-    """
-    sc = spark.sparkContext
-    app = sc.applicationId
-    if app in _SHIPPED or not sc.master.startswith("local"):
-        return
-    package_dir = os.path.dirname(os.path.abspath(__file__))
-    target = urlparse(fresh_dir(spark, "pyfiles")).path
-    os.makedirs(target, exist_ok=True)
-    archive = os.path.join(target, "opsight.zip")
-    with zipfile.ZipFile(archive, "w") as zf:
-        for folder, _, names in os.walk(package_dir):
-            for name in names:
-                if name.endswith(".py") or name.endswith(".sql"):
-                    full = os.path.join(folder, name)
-                    zf.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
-    sc.addPyFile(archive)
-    _SHIPPED.add(app)

@@ -2,234 +2,164 @@
 
 Each site's state is a short buffer of its most recent usable polls (those
 within ``max_delay`` of the newest, plus the last one before that horizon)
-with their link lists. A poll arriving late is placed by ``polled_at`` and
-every buffered poll after it is compared again, so the result does not depend
-on how polls are split into micro-batches. Every (re)computed poll is emitted
-with the batch id as its version; the sink keeps all versions and the current
-view takes the latest per poll, so replays and restarts never duplicate or
-lose a poll's result.
-
-Two engines keep that buffer:
-
-* ``"tables"`` (default): the buffer is a small Parquet table in two
-  alternating slots under the output folder, and each micro-batch reruns the
-  batch algorithm (a range-partitioned sort) over buffer and new polls. All
-  work stays in the JVM and a site with most polls is spread over many tasks.
-* ``"state_store"``: the buffer lives in Spark's state store, keyed by site,
-  and a Python function per site merges each batch's polls
-  (``applyInPandasWithState``); lower latency, but a batch's polls of one site
-  are handled by one task.
+with their link lists, kept as a small Parquet table in two alternating slots
+under the output folder. A poll is placed by ``polled_at`` whenever it arrives,
+and the poll after it is compared again, so the result does not depend on how
+polls are split into micro-batches. For a poll older than its site's buffer the
+stored results, which hold every poll's links, stand in for the buffer: they
+tell a redelivered copy (by ``poll_id``) from a late poll.
+
+Every (re)computed poll is appended to ``poll_results``, and its alert to
+``alerts``, with the batch id as its version. Current views take the latest
+version per poll, so replays and restarts never duplicate or lose a result.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from opsight.functions.html import product_links
+from opsight.functions.common import utc_day
 from opsight.operators import links as L
-from opsight.session import cut_lineage, fresh_dir, ship_package
+from opsight.operators.ordering import attach_previous
+from opsight.session import cut_lineage, fresh_dir
 from opsight.sources.files import path_exists
 from opsight.streaming.common import join_path, read_table_stream, run_to_completion
 
 DEFAULT_MAX_DELAY_S = 30 * 60
 
-RESULT_SCHEMA = T.StructType([
-    T.StructField("poll_id", T.LongType()),
-    T.StructField("site", T.StringType()),
-    T.StructField("polled_at", T.TimestampType()),
-    T.StructField("new_pos", T.ArrayType(T.IntegerType())),
-    T.StructField("new_links", T.ArrayType(T.StringType())),
-])
-
-STATE_SCHEMA = T.StructType([
-    T.StructField("poll_ids", T.ArrayType(T.LongType())),
-    T.StructField("polled_at_us", T.ArrayType(T.LongType())),
-    T.StructField("links", T.ArrayType(T.ArrayType(T.StringType()))),
-])
-
-
-def _diff_site(site: str, rows: Iterator[pd.DataFrame], state: GroupState,
-               max_delay_us: int) -> Iterator[pd.DataFrame]:
-    """Merge a site's new polls into its buffer and recompute the polls after them."""
-    if state.exists:
-        ids, times, links = state.get
-        buf = {int(i): (int(t), list(l) if l is not None else []) for i, t, l in zip(ids, times, links)}
-        horizon = max(t for t, _ in buf.values()) - max_delay_us
-    else:
-        buf, horizon = {}, None
-    fresh: dict[int, tuple[int, list[str]]] = {}
-    for pdf in rows:
-        for pid, at, lst in zip(pdf["poll_id"], pdf["polled_at_us"], pdf["links"]):
-            pid, at = int(pid), int(at)
-            if pid in buf or pid in fresh:
-                continue  # a redelivered copy
-            if horizon is not None and at < horizon:
-                continue  # older than any poll may arrive: a copy of a pruned poll
-            fresh[pid] = (at, list(lst) if lst is not None else [])
-    if not fresh:
-        return
-    merged = sorted([(t, pid, lst) for pid, (t, lst) in {**buf, **fresh}.items()])
-    start = min(i for i, (_, pid, _) in enumerate(merged) if pid in fresh)
-    out = []
-    for i in range(start, len(merged)):
-        at, pid, lst = merged[i]
-        if i == 0:
-            pos, new = [], []  # the first usable poll of a site seeds silently
-        else:
-            before = set(merged[i - 1][2])
-            pairs = [(p, link) for p, link in enumerate(lst) if link not in before]
-            pos, new = [p for p, _ in pairs], [link for _, link in pairs]
-        out.append((pid, site, pd.Timestamp(at, unit="us", tz="UTC"), pos, new))
-    newest = merged[-1][0]
-    cut = newest - max_delay_us
-    keep_from = 0
-    for i, (at, _, _) in enumerate(merged):
-        if at < cut:
-            keep_from = i  # the last poll before the horizon stays as the base
-    kept = merged[keep_from:]
-    state.update(([p for _, p, _ in kept], [t for t, _, _ in kept], [lst for _, _, lst in kept]))
-    yield pd.DataFrame(out, columns=[f.name for f in RESULT_SCHEMA.fields])
-
-
-def poll_results_stream(polls: DataFrame, class_token: str | None = L.DEFAULT_CLASS,
-                        max_delay_s: int = DEFAULT_MAX_DELAY_S) -> DataFrame:
-    """Streaming per-poll new-link results (one row per recomputed poll)."""
-    usable = polls.where(F.col("html").isNotNull()).select(
-        "poll_id", "site", F.unix_micros("polled_at").alias("polled_at_us"),
-        product_links(F.col("html"), class_token).alias("links"))
-    max_delay_us = int(max_delay_s * 1_000_000)
-
-    def fn(key, rows, state):
-        return _diff_site(key[0], rows, state, max_delay_us)
-
-    return usable.groupBy("site").applyInPandasWithState(
-        fn, RESULT_SCHEMA, STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout)
-
-
 SNAPSHOT_COLUMNS = ["poll_id", "site", "polled_at", "links"]
+SNAPSHOT_SCHEMA = "poll_id long, site string, polled_at timestamp, links array<string>"
+RESULT_SCHEMA = f"{SNAPSHOT_SCHEMA}, new_pos array<int>, new_links array<string>, version long, day date"
+ALERT_SCHEMA = ("poll_id long, site string, polled_at timestamp, subject string, n_links int, "
+                "text_body string, html_body string, version long")
 
 
-def _recomputed(paired: DataFrame) -> DataFrame:
-    """Result rows (new positions and links) of paired snapshots."""
-    pairs = F.transform("links", lambda x, i: F.struct(i.alias("pos"), x.alias("link")))
-    kept = F.when(F.col("_has_prev"), F.filter(pairs, lambda p: ~F.array_contains(F.col("prev_links"), p["link"]))) \
-        .otherwise(F.filter(pairs, lambda p: F.lit(False)))
-    return paired.select("poll_id", "site", "polled_at",
-                         F.transform(kept, lambda p: p["pos"]).alias("new_pos"),
-                         F.transform(kept, lambda p: p["link"]).alias("new_links"))
+def _stored(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The table at ``path``; an empty one before its first write."""
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path)
 
 
 def _read_buffer(spark: SparkSession, root: str, batch_id: int) -> DataFrame:
     """The buffer written by the previous batch (empty before the first)."""
-    path = join_path(root, f"slot={(batch_id - 1) % 2}")
-    empty = spark.createDataFrame([], "poll_id long, site string, polled_at timestamp, links array<string>")
-    if batch_id == 0 or not path_exists(spark, path):
-        return empty
-    stored = spark.read.parquet(path)
+    stored = _stored(spark, join_path(root, f"slot={(batch_id - 1) % 2}"), f"{SNAPSHOT_SCHEMA}, version long")
     return stored.where(F.col("version") == batch_id - 1).select(*SNAPSHOT_COLUMNS)
 
 
+def _admit_older_polls(fresh: DataFrame, known: DataFrame, horizon: DataFrame,
+                       history: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Drop copies of polls that left the buffer, and make room for real late polls.
+
+    Copies share their original's ``polled_at``, so only the days of the older
+    polls are searched. Sites with a real late poll get their whole history in
+    place of the buffer.
+    """
+    older = fresh.join(horizon, "site").where(F.col("polled_at") < F.col("_horizon"))
+    # The days of this batch's older polls: bounded by the calendar, mostly none.
+    days = [r["day"] for r in older.select(utc_day(F.col("polled_at")).alias("day")).distinct().collect()]
+    if not days:
+        return fresh, known
+    seen = history.where(F.col("day").isin(days)).select("poll_id")
+    fresh = cut_lineage(fresh.join(seen, "poll_id", "left_anti"))
+    late_sites = fresh.join(horizon, "site").where(F.col("polled_at") < F.col("_horizon")).select("site").distinct()
+    past = history.join(late_sites, "site", "left_semi").select(*SNAPSHOT_COLUMNS)
+    return fresh, known.unionByName(past).dropDuplicates(["poll_id"])
+
+
+def _compared(paired: DataFrame) -> DataFrame:
+    """Positions and links that each paired snapshot has and the one before it lacks."""
+    pairs = F.transform("links", lambda x, i: F.struct(i.alias("pos"), x.alias("link")))
+    kept = F.when(F.col("_has_prev"), F.filter(pairs, lambda p: ~F.array_contains(F.col("prev_links"), p["link"]))) \
+        .otherwise(F.filter(pairs, lambda p: F.lit(False)))
+    return paired.select(*SNAPSHOT_COLUMNS, "_fresh", F.transform(kept, lambda p: p["pos"]).alias("new_pos"),
+                         F.transform(kept, lambda p: p["link"]).alias("new_links"))
+
+
 def merge_poll_batch(spark: SparkSession, batch: DataFrame, batch_id: int, output_dir: str,
                      class_token: str | None = L.DEFAULT_CLASS,
                      max_delay_s: int = DEFAULT_MAX_DELAY_S) -> None:
-    """Fold one micro-batch of polls into the buffer table and append its results."""
+    """Fold one micro-batch of polls into the buffer; append its results and alerts."""
     delay = F.expr(f"INTERVAL {int(max_delay_s)} SECONDS")
-    buffer_root = join_path(output_dir, "buffer")
-    previous = _read_buffer(spark, buffer_root, batch_id)
-    horizon = previous.groupBy("site").agg((F.max("polled_at") - delay).alias("_horizon"))
-    fresh = L.link_snapshots(batch, class_token) \
-        .join(previous.select("poll_id"), "poll_id", "left_anti") \
-        .join(horizon, "site", "left") \
-        .where(F.col("_horizon").isNull() | (F.col("polled_at") >= F.col("_horizon"))) \
-        .select(*SNAPSHOT_COLUMNS)
-    fresh = cut_lineage(fresh)
-    combined = previous.unionByName(fresh)
-    first_new = fresh.groupBy("site").agg(F.min(F.struct("polled_at", "poll_id")).alias("_t0"))
-    paired = L.snapshots_with_previous(combined)
-    affected = paired.join(first_new, "site").where(F.struct("polled_at", "poll_id") >= F.col("_t0"))
-    _recomputed(affected).withColumn("version", F.lit(batch_id).cast("long")) \
-        .write.mode("append").parquet(join_path(output_dir, "poll_results"))
+    buffer_root, results_path = join_path(output_dir, "buffer"), join_path(output_dir, "poll_results")
+    version = F.lit(batch_id).cast("long").alias("version")
+    known = _read_buffer(spark, buffer_root, batch_id)
+    horizon = known.groupBy("site").agg((F.max("polled_at") - delay).alias("_horizon"))
+    fresh = cut_lineage(L.link_snapshots(batch, class_token).join(known.select("poll_id"), "poll_id", "left_anti"))
+    history = _stored(spark, results_path, RESULT_SCHEMA).where(F.col("version") < batch_id)
+    fresh, known = _admit_older_polls(fresh, known, horizon, history)
+
+    combined = known.withColumn("_fresh", F.lit(False)).unionByName(fresh.withColumn("_fresh", F.lit(True)))
+    paired = attach_previous(combined, L.POLL_ORDER, ["site"], {"links": "prev_links", "_fresh": "_after_fresh"})
+    results = _compared(paired.where(F.col("_fresh") | F.coalesce("_after_fresh", F.lit(False))))
+    results.select(*SNAPSHOT_COLUMNS, "new_pos", "new_links", version, utc_day(F.col("polled_at")).alias("day")) \
+        .write.mode("append").partitionBy("day").parquet(results_path)
+    # A poll compared again may have lost its news: its row without links withdraws the earlier alert.
+    results.where((F.size("new_links") > 0) | ~F.col("_fresh")) \
+        .select("poll_id", "site", "polled_at", *L.digest_columns(F.col("new_links")), version) \
+        .write.mode("append").parquet(join_path(output_dir, "alerts"))
+
     newest = combined.groupBy("site").agg((F.max("polled_at") - delay).alias("_cut"))
     cut = combined.join(newest, "site")
     recent = cut.where(F.col("polled_at") >= F.col("_cut")).select(*SNAPSHOT_COLUMNS)
     base = cut.where(F.col("polled_at") < F.col("_cut")).groupBy("site") \
         .agg(F.max_by(F.struct(*SNAPSHOT_COLUMNS), F.struct("polled_at", "poll_id")).alias("_b")) \
         .select("_b.*")
-    recent.unionByName(base).withColumn("version", F.lit(batch_id).cast("long")) \
+    recent.unionByName(base).select("*", version) \
         .write.mode("overwrite").parquet(join_path(buffer_root, f"slot={batch_id % 2}"))
 
 
 def start_poll_results(spark: SparkSession, data_dir: str, output_dir: str, checkpoint: str,
                        max_files_per_trigger: int | None = None, available_now: bool = True,
-                       processing_time: str = "1 minute", engine: str = "tables"):
-    """Start the per-poll result stream; results are appended with their batch id."""
+                       processing_time: str = "1 minute"):
+    """Start the stream that keeps the per-poll results and alerts below ``output_dir``."""
     polls = read_table_stream(spark, data_dir, "page_polls", max_files_per_trigger)
-    target = join_path(output_dir, "poll_results")
-    if engine == "tables":
-        stream, mode = polls, "append"
-
-        def sink(batch: DataFrame, batch_id: int) -> None:
-            merge_poll_batch(spark, batch, batch_id, output_dir)
-    elif engine == "state_store":
-        ship_package(spark)
-        stream, mode = poll_results_stream(polls), "update"
-
-        def sink(batch: DataFrame, batch_id: int) -> None:
-            batch.withColumn("version", F.lit(batch_id).cast("long")).write.mode("append").parquet(target)
-    else:
-        raise ValueError(f"unknown engine {engine!r}")
-
-    writer = stream.writeStream.outputMode(mode).foreachBatch(sink).option("checkpointLocation", checkpoint)
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        merge_poll_batch(spark, batch, batch_id, output_dir)
+
+    writer = polls.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time)
     return writer.start()
 
 
-def current_poll_results(spark: SparkSession, output_dir: str) -> DataFrame:
-    """Latest version of every poll's result."""
-    path = join_path(output_dir, "poll_results")
-    if not path_exists(spark, path):
-        return spark.createDataFrame([], RESULT_SCHEMA)
-    latest = F.max_by(F.struct("site", "polled_at", "new_pos", "new_links"), "version")
-    return spark.read.parquet(path).groupBy("poll_id").agg(latest.alias("_r")) \
-        .select("poll_id", "_r.site", "_r.polled_at", "_r.new_pos", "_r.new_links")
+def _latest(stored: DataFrame, columns: list[str]) -> DataFrame:
+    """The latest version of every poll's row."""
+    return stored.groupBy("poll_id").agg(F.max_by(F.struct(*columns), "version").alias("_r")) \
+        .select("poll_id", "_r.*")
 
 
-def new_links_view(results: DataFrame) -> DataFrame:
-    """New-link rows of the current per-poll results."""
+def current_new_links(spark: SparkSession, output_dir: str) -> DataFrame:
+    """New-link rows of all polls seen so far."""
+    results = _latest(_stored(spark, join_path(output_dir, "poll_results"), RESULT_SCHEMA),
+                      ["site", "polled_at", "new_pos", "new_links"])
     return results.select("poll_id", "site", "polled_at",
                           F.inline(F.arrays_zip(F.col("new_pos").alias("pos"), F.col("new_links").alias("link"))))
 
 
-def digests_view(results: DataFrame) -> DataFrame:
-    """Alert digests of the current per-poll results."""
-    return results.where(F.size("new_links") > 0).select(
-        "poll_id", "site", "polled_at", *L.digest_columns(F.col("new_links")))
+def current_alerts(spark: SparkSession, output_dir: str) -> DataFrame:
+    """The written alerts that stand: one per poll with new links."""
+    alerts = _latest(_stored(spark, join_path(output_dir, "alerts"), ALERT_SCHEMA),
+                     ["site", "polled_at", "subject", "n_links", "text_body", "html_body"])
+    return alerts.where(F.col("n_links") > 0)
 
 
 def _run(spark: SparkSession, data_dir: str, output_dir: str | None, name: str,
-         max_files_per_trigger: int | None, engine: str = "tables") -> str:
+         max_files_per_trigger: int | None) -> str:
     root = output_dir or fresh_dir(spark, name)
-    query = start_poll_results(spark, data_dir, root, join_path(root, "_checkpoint"), max_files_per_trigger,
-                               engine=engine)
-    run_to_completion(query)
+    run_to_completion(start_poll_results(spark, data_dir, root, join_path(root, "_checkpoint"),
+                                         max_files_per_trigger))
     return root
 
 
 def stream_new_links(spark: SparkSession, data_dir: str, output_dir: str | None = None,
-                     max_files_per_trigger: int | None = None, engine: str = "tables") -> DataFrame:
+                     max_files_per_trigger: int | None = None) -> DataFrame:
     """Run the stream over the polls available now; return the new links so far."""
-    root = _run(spark, data_dir, output_dir, "stream_new_links", max_files_per_trigger, engine)
-    return new_links_view(current_poll_results(spark, root))
+    return current_new_links(spark, _run(spark, data_dir, output_dir, "stream_new_links", max_files_per_trigger))
 
 
 def stream_alert_digests(spark: SparkSession, data_dir: str, output_dir: str | None = None,
-                         max_files_per_trigger: int | None = None, engine: str = "tables") -> DataFrame:
+                         max_files_per_trigger: int | None = None) -> DataFrame:
     """Run the stream over the polls available now; return one alert per poll with news."""
-    root = _run(spark, data_dir, output_dir, "stream_alert_digests", max_files_per_trigger, engine)
-    return digests_view(current_poll_results(spark, root))
+    return current_alerts(spark, _run(spark, data_dir, output_dir, "stream_alert_digests", max_files_per_trigger))

@@ -53,16 +53,14 @@ def polls_input(data_root):
     return data_dir
 
 
-@pytest.mark.parametrize("engine", ["tables", "state_store"])
-def test_stream_new_links_equals_batch(spark, data_root, polls_input, engine):
+def test_stream_new_links_equals_batch(spark, data_root, polls_input):
     batch = link_monitor.new_links(spark, os.path.join(data_root, "sf0.01"))
     cols = ["poll_id", "site", "polled_at", "pos", "link"]
-    got = SL.stream_new_links(spark, polls_input, max_files_per_trigger=1, engine=engine)
+    got = SL.stream_new_links(spark, polls_input, max_files_per_trigger=1)
     assert rows(got, cols) == rows(batch, cols)
 
 
-@pytest.mark.parametrize("engine", ["tables", "state_store"])
-def test_stream_alerts_survive_restart(spark, data_root, engine):
+def test_stream_alerts_survive_restart(spark, data_root):
     folder, files = split_table(data_root, "page_polls", 4, folder_name="sf0.01")
     live = tempfile.mkdtemp(prefix="polls-live-")
     table_dir = os.path.join(live, "page_polls.parquet")
@@ -72,13 +70,47 @@ def test_stream_alerts_survive_restart(spark, data_root, engine):
     for i, path in enumerate(files):
         os.symlink(path, os.path.join(table_dir, os.path.basename(path)))
         if i in (1, 3):  # stop and restart after the second and the last file
-            run_to_completion(SL.start_poll_results(spark, live, out, ckpt, max_files_per_trigger=1, engine=engine))
-    got = SL.digests_view(SL.current_poll_results(spark, out))
+            run_to_completion(SL.start_poll_results(spark, live, out, ckpt, max_files_per_trigger=1))
+    got = SL.current_alerts(spark, out)
     want = link_monitor.alert_digests(spark, os.path.join(data_root, "sf0.01"))
     cols = ["poll_id", "site", "polled_at", "subject", "n_links", "text_body", "html_body"]
     assert rows(got, cols) == rows(want, cols)
 
 
+def test_late_polls_and_old_copies_are_placed_whatever_their_age(spark):
+    import datetime as dt
+
+    import pyarrow as pa
+
+    def poll(poll_id, minute, *links):
+        # A page made up for the test.
+        anchors = "".join(f'<a class="look_for_me" href="{link}">x</a>' for link in links)
+        return {"poll_id": poll_id, "site": "shop", "polled_at": start + dt.timedelta(minutes=minute),
+                "http_status": 200, "html": f"<html>{anchors}</html>"}
+
+    start = dt.datetime(2024, 3, 1, 23, 50, tzinfo=dt.timezone.utc)
+    batches = [[poll(1, 0, "/a")], [poll(2, 10, "/a", "/b")], [poll(3, 39, "/a", "/b", "/c")],
+               [poll(4, 1, "/a", "/b", "/d")],  # 38 minutes older than the newest; /b is news here, not in poll 2
+               [poll(1, 0, "/a"), poll(5, 90, "/c")],  # a copy of a poll that left the buffer
+               [poll(6, -2000, "/z")]]  # older than the site's first poll
+    folder = tempfile.mkdtemp(prefix="late-polls-")
+    table_dir = os.path.join(folder, "page_polls.parquet")
+    os.makedirs(table_dir)
+    schema = pa.schema([("poll_id", pa.int64()), ("site", pa.string()), ("polled_at", pa.timestamp("us", tz="UTC")),
+                        ("http_status", pa.int32()), ("html", pa.string())])
+    for i, polls in enumerate(batches):
+        path = os.path.join(table_dir, f"part-{i}.parquet")
+        pq.write_table(pa.Table.from_pylist(polls, schema=schema), path)
+        arrive(path, i)
+    out = tempfile.mkdtemp(prefix="late-polls-out-")
+    got = SL.stream_new_links(spark, folder, output_dir=out, max_files_per_trigger=1)
+    assert {(r.poll_id, r.pos, r.link) for r in got.collect()} == {
+        (1, 0, "/a"), (4, 1, "/b"), (4, 2, "/d"), (3, 2, "/c")}
+    assert rows(got, got.columns) == rows(link_monitor.new_links(spark, folder), got.columns)
+    alerts, want = SL.current_alerts(spark, out), link_monitor.alert_digests(spark, folder)
+    assert rows(alerts, want.columns) == rows(want, want.columns)  # poll 2's alert was withdrawn
+
+
 @pytest.fixture(scope="module")
 def log_input(data_root):
     folder, _ = split_table(data_root, "request_log", 5, sort_by="ingested_at")
