@@ -244,15 +244,19 @@ def csv_request_models(exported: DataFrame) -> DataFrame:
 def cache_config_upsert(entries: DataFrame, recommended: DataFrame, max_pos: int | None) -> DataFrame:
     """Cache entries unchanged plus recommended models appended after the last pos.
 
-    New positions follow the configuration order (data_source, fields).
-    ``max_pos`` is the greatest existing pos (None for an empty cache).
+    Returns the columns of the cache export and ``is_new``, so the result can be
+    the next run's ``entries``. New entries have neither id nor durations (the
+    caching tool applies its defaults); their positions follow the
+    configuration order (data_source, fields). ``max_pos`` is the greatest
+    existing pos (None for an empty cache).
     """
-    old = entries.select("pos", F.col("source_request.data_source").alias("data_source"),
-                         F.col("source_request.fields").alias("fields"), F.lit(False).alias("is_new"))
     ranked = with_rank(recommended.select(*MODEL), ["data_source", "fields"], "_r")
     base = -1 if max_pos is None else max_pos
-    new = ranked.select((F.lit(base) + F.col("_r")).cast("long").alias("pos"), *MODEL,
-                        F.lit(True).alias("is_new"))
+    unset = F.lit(None).cast("long")
+    new = ranked.select((F.lit(base) + F.col("_r")).cast("long").alias("pos"), unset.alias("cache_duration"),
+                        unset.alias("refresh_interval"),
+                        F.struct(*MODEL, unset.alias("_id")).alias("source_request"), F.lit(True).alias("is_new"))
+    old = entries.select("pos", "cache_duration", "refresh_interval", "source_request", F.lit(False).alias("is_new"))
     return old.unionByName(new)
 
 

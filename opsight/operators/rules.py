@@ -146,6 +146,12 @@ def rule_attachment_upsert(distinct: DataFrame, attachments: DataFrame,
                 F.coalesce("n_added", F.lit(0)).cast("long").alias("n_added"))
 
 
+def as_rule_table(merged: DataFrame) -> DataFrame:
+    """Merged rules in the columns of the rule table, with ``n_added`` beside them."""
+    return merged.select(*RULE, F.transform("account_ids", lambda a: F.struct(a.alias("account_id"))).alias("attachments"),
+                         F.lit(None).cast("timestamp").alias("exported_at"), "n_added")
+
+
 def orphan_rules(distinct: DataFrame, attachments: DataFrame) -> DataFrame:
     """Rules with no non-NULL attached account (anti-join)."""
     owners = attachments.where(F.col("account_id").isNotNull()).select("rule_id").distinct()

@@ -199,11 +199,16 @@ def uncached_slow_time_by_source(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def cache_config_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Merge recommended models into the cache export; write and return the merged table."""
+    """Merge recommended models into the cache export.
+
+    The written table has the export's columns and can be the next run's cache
+    table; returns position, source, fields and whether the entry is new.
+    """
     entries = read_cache_entries(spark, data_dir)
     max_pos = entries.agg(F.max("pos").alias("m")).first()["m"]
     merged = M.cache_config_upsert(entries, recommended_models(spark, data_dir), max_pos)
-    return files.write_table(merged, _out(spark, output_dir, "cache_config_upsert"))
+    written = files.write_table(merged, _out(spark, output_dir, "cache_config_upsert"))
+    return written.select("pos", "source_request.data_source", "source_request.fields", "is_new")
 
 
 # -- cache export -----------------------------------------------------------

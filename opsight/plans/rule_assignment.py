@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from opsight.operators import rules as U
 from opsight.session import fresh_dir
@@ -98,10 +99,16 @@ def rule_assignment_plan(spark: SparkSession, data_dir: str, output_dir: str | N
 
 
 def rule_attachment_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Rules with their attachments after applying the plan, written as a table."""
+    """Rules with their attachments after applying the plan.
+
+    The written table has the rule table's columns (``exported_at`` NULL: not
+    exported by the rule service) and can be the next run's rule table; returns
+    each rule's account ids and how many the plan added.
+    """
     merged = U.rule_attachment_upsert(distinct_rules(spark, data_dir), rule_attachments(spark, data_dir),
                                       planned_links(spark, data_dir))
-    return files.write_table(merged, output_dir or fresh_dir(spark, "rule_attachment_upsert"))
+    written = files.write_table(U.as_rule_table(merged), output_dir or fresh_dir(spark, "rule_attachment_upsert"))
+    return written.select(*U.RULE, F.col("attachments.account_id").alias("account_ids"), "n_added")
 
 
 def orphan_rules(spark: SparkSession, data_dir: str) -> DataFrame:

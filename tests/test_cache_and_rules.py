@@ -105,14 +105,60 @@ def test_recommendations_vanish_once_merged_into_the_cache(spark, data_root):
     merged = M.cache_config_upsert(entries, recs, max_pos)
     assert merged.where("is_new").count() == recs.count()
     assert merged.where("is_new").agg(F.min("pos")).first()[0] > max_pos
-    as_entries = merged.select("pos", F.lit(None).cast("long").alias("cache_duration"),
-                               F.lit(None).cast("long").alias("refresh_interval"),
-                               F.struct("data_source", "fields", F.lit(None).cast("long").alias("_id"))
-                               .alias("source_request"))
     models = cache_advisor.request_models(spark, data)
-    assert M.uncached_models(models, as_entries).count() == 0
+    assert M.uncached_models(models, merged).count() == 0
     # Merging again adds nothing.
-    again = M.cache_config_upsert(as_entries, M.cache_recommendations(
-        models, as_entries, spark.createDataFrame([], "slug string, field_type string, description string")),
+    again = M.cache_config_upsert(merged, M.cache_recommendations(
+        models, merged, spark.createDataFrame([], "slug string, field_type string, description string")),
         merged.agg(F.max("pos")).first()[0])
     assert again.where("is_new").count() == 0
+
+
+def with_table_replaced(data, name, path):
+    """A data folder whose table ``name`` is the one written at ``path``."""
+    import os
+    import tempfile
+
+    folder = tempfile.mkdtemp(prefix="merged-")
+    for table in os.listdir(data):
+        if table != f"{name}.parquet":
+            os.symlink(os.path.join(data, table), os.path.join(folder, table))
+    os.symlink(path, os.path.join(folder, f"{name}.parquet"))
+    return folder
+
+
+def test_written_upserts_serve_as_the_next_input_and_add_nothing(spark, data_root):
+    import os
+    import tempfile
+
+    from opsight.plans import cache_advisor, rule_assignment
+
+    data = os.path.join(data_root, "sf0.01")
+    path = os.path.join(tempfile.mkdtemp(prefix="upsert-"), "cache")
+    first = cache_advisor.cache_config_upsert(spark, data, path)
+    assert first.where("is_new").count() > 0
+    again = cache_advisor.cache_config_upsert(spark, with_table_replaced(data, "cache_entries", path))
+    assert again.where("is_new").count() == 0 and again.count() == first.count()
+
+    path = os.path.join(tempfile.mkdtemp(prefix="upsert-"), "rules")
+    first = rule_assignment.rule_attachment_upsert(spark, data, path)
+    assert first.where("n_added > 0").count() > 0
+    merged = with_table_replaced(data, "engine_rules", path)
+    assert rule_assignment.planned_links(spark, merged).count() == 0
+    again = rule_assignment.rule_attachment_upsert(spark, merged)
+    assert {(r.rule_id, tuple(r.account_ids)) for r in again.collect()} \
+        == {(r.rule_id, tuple(r.account_ids)) for r in first.collect()}
+    assert again.where("n_added > 0").count() == 0
+
+
+def test_attachments_outside_company_or_platform_get_their_reason(spark):
+    attachments = spark.createDataFrame([
+        ("r1", "facebook", "1", "a1"), ("r1", "facebook", "1", "a2"), ("r1", "facebook", "1", "a3"),
+        ("r1", "facebook", "1", "a9"), ("r1", "facebook", "1", None),
+    ], "rule_id string, platform string, scope string, account_id string")
+    accounts = spark.createDataFrame([
+        (1, "a1", "facebook", "n"), (1, "a2", "bing", "n"), (2, "a3", "facebook", "n"),
+    ], "company_id long, account_id string, platform string, account_name string")
+    got = U.cross_platform_attachments(attachments, U.normalize_accounts(U.scan_accounts(accounts)))
+    assert {(r.account_id, r.reason) for r in got.collect()} == {
+        ("a2", "other_platform"), ("a3", "other_company"), ("a9", "unknown_account")}

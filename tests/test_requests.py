@@ -155,3 +155,24 @@ def test_a_document_is_exactly_one_json_object(spark):
              '{"status":': (False, None), "{}": (True, None)}
     rows = spark.createDataFrame([(t,) for t in texts], "info string").select("info", *request_attribute_columns(F.col("info")))
     assert {r.info: (r.parsed, r.status) for r in rows.collect()} == texts
+
+
+def test_percentiles_of_large_and_small_shapes_keep_their_rank(spark):
+    import random
+
+    from opsight.operators.sketches import QUANTILES, approx_shape_latency_quantiles
+
+    rng = random.Random(7)
+    values = {n: [float(v) for v in rng.sample(range(10 * n), n)] for n in (51, 77, 99, 500, 30_000)}
+    rows = [(str(n), v) for n, vs in values.items() for v in vs] + [("rare", 1.0)] * 50 + [("99", None)]
+    requests = spark.createDataFrame(rows, "source string, elapsed_ms double").selectExpr(
+        "monotonically_increasing_id() AS log_id", "current_timestamp() AS created_at",
+        "array(source) AS data_sources", "array('spend') AS base_fields", "cast(null AS array<string>) AS request_fields",
+        "cast(null AS array<string>) AS comparison_fields", "elapsed_ms")
+    got = {int(r.data_sources[0]): r for r in approx_shape_latency_quantiles(requests).collect()}
+    assert set(got) == set(values)
+    for n, vs in values.items():
+        assert got[n].n == n
+        for name, q in QUANTILES.items():
+            rank = sorted(vs).index(got[n][name]) + 1
+            assert abs(rank - q * n) <= 0.01 * n, (n, name, rank)
