@@ -174,19 +174,23 @@ def train(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang",
     The model is bounded: ``docs_per_language`` documents a language, taken in
     the order of a hash of their text, share its part of ``sample_chars``
     letters equally; Spark keeps only that many rows a language before its
-    shuffle. Rows without text or language are left out.
+    shuffle. A long text gives an excerpt from a place its hash decides, so that
+    what many texts begin with weighs no more than the rest. Rows without text or
+    language are left out.
     """
-    head = F.substring(text_col, 1, 2 * sample_chars // docs_per_language)
+    size = 2 * sample_chars // docs_per_language
+    start = F.pmod(F.xxhash64(text_col), F.greatest(F.length(text_col) - size, F.lit(0)) + 1).cast("int") + 1
+    excerpt = F.substring(F.col(text_col), start, F.lit(size))
     rows = (labelled.where(F.col(lang_col).isNotNull() & (F.length(F.trim(text_col)) > 0))
-            .select(F.col(lang_col).cast("string").alias("lang"), head.alias("head"), F.xxhash64(text_col).alias("by")))
-    order = Window.partitionBy("lang").orderBy("by", "head")
+            .select(F.col(lang_col).cast("string").alias("lang"), excerpt.alias("excerpt"), F.xxhash64(text_col).alias("by")))
+    order = Window.partitionBy("lang").orderBy("by", "excerpt")
     sample = rows.withColumn("at", F.row_number().over(order)).where(F.col("at") <= docs_per_language).collect()
     if not sample:
         return None
     per_doc = max(1, 2 * sample_chars // len({r.lang for r in sample}) // docs_per_language)
     texts: dict[str, list[str]] = {}
     for row in sorted(sample, key=lambda r: (r.lang, r["at"])):
-        texts.setdefault(row.lang, []).append(row["head"][:per_doc])
+        texts.setdefault(row.lang, []).append(row.excerpt[:per_doc])
     return build_parser({lang: "\n".join(parts) for lang, parts in texts.items()}, sample_chars)
 
 
