@@ -91,6 +91,11 @@ def tokens_of_fields(all_fields: Column) -> Column:
     return F.flatten(F.transform(base, split_array_text))
 
 
+def requested_fields(all_fields: Column) -> Column:
+    """Flat request fields -> the distinct fields asked for, without the required ones."""
+    return F.array_distinct(rewrite_tags(drop_empty_tokens(tokens_of_fields(all_fields))))
+
+
 def model_fields(all_fields: Column, positional_tags: bool = False) -> Column:
     """Flat request fields -> the sorted field set of a cache model."""
     tokens = drop_empty_tokens(tokens_of_fields(all_fields))

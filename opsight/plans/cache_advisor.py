@@ -12,6 +12,7 @@ from opsight.operators import cache as C
 from opsight.operators import models as M
 from opsight.operators import requests as R
 from opsight.operators import sketches as S
+from opsight.operators import trends as T
 from opsight.operators.ordering import with_rank
 from opsight.session import cut_lineage, fresh_dir
 from opsight.sources import files
@@ -259,6 +260,16 @@ def cache_entry_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     return M.cache_entry_usage(request_shape_stats(spark, data_dir), read_cache_entries(spark, data_dir))
 
 
+def cache_entry_staleness(spark: SparkSession, data_dir: str, days: int = T.DEFAULT_DAYS) -> DataFrame:
+    """Each cache entry's requests a day against its refreshes a day, to tune durations."""
+    return T.cache_entry_staleness(successful_requests(spark, data_dir), read_cache_entries(spark, data_dir), days)
+
+
+def shape_field_drift(spark: SparkSession, data_dir: str, days: int = T.DEFAULT_DAYS) -> DataFrame:
+    """Per source key, the fields whose share of requests changed most between two periods."""
+    return T.shape_field_drift(successful_requests(spark, data_dir), days)
+
+
 def stamped_cache_export(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the cache export with sequential ids stamped in; return it read back."""
     path = _out(spark, output_dir, "stamped_cache_export")
