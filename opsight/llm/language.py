@@ -171,10 +171,9 @@ def train(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang",
           sample_chars: int = 120_000, docs_per_language: int = 60) -> CrossParser | None:
     """Learn from labelled text; None when there is none.
 
-    The model is bounded: ``docs_per_language`` documents a language, taken in
-    the order of a hash of their text, share its part of ``sample_chars``
-    letters equally; Spark keeps only that many rows a language before its
-    shuffle. A long text gives an excerpt from a place its hash decides, so that
+    The model is bounded: ``docs_per_language`` different texts a language, taken in
+    the order of their hash, share its part of ``sample_chars`` letters equally.
+    Copies count once, however many there are; only hashes are shuffled to find them. A long text gives an excerpt from a place its hash decides, so that
     what many texts begin with weighs no more than the rest. Rows without text or
     language are left out.
     """
@@ -183,8 +182,10 @@ def train(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang",
     excerpt = F.substring(F.col(text_col), start, F.lit(size))
     rows = (labelled.where(F.col(lang_col).isNotNull() & (F.length(F.trim(text_col)) > 0))
             .select(F.col(lang_col).cast("string").alias("lang"), excerpt.alias("excerpt"), F.xxhash64(text_col).alias("by")))
-    order = Window.partitionBy("lang").orderBy("by", "excerpt")
-    sample = rows.withColumn("at", F.row_number().over(order)).where(F.col("at") <= docs_per_language).collect()
+    order = Window.partitionBy("lang").orderBy("by")
+    first = (rows.select("lang", "by").distinct().withColumn("at", F.row_number().over(order))
+             .where(F.col("at") <= docs_per_language))
+    sample = rows.join(F.broadcast(first), ["lang", "by"]).groupBy("lang", "at").agg(F.min("excerpt").alias("excerpt")).collect()
     if not sample:
         return None
     per_doc = max(1, 2 * sample_chars // len({r.lang for r in sample}) // docs_per_language)

@@ -76,6 +76,15 @@ def test_languages_are_told_apart(spark, docs):
     assert {r.language.lang for r in language.identify_languages(docs, docs.limit(0)).collect()} == {"und"}
 
 
+def test_copies_do_not_crowd_out_other_samples(spark):
+    rng = random.Random(8)
+    text = lambda: "".join(rng.choices("abcdefgh ", k=300))
+    known = spark.createDataFrame([(i, text(), "AA" if i % 2 else "BB", 0) for i in range(12)], DOCS)
+    copied = known.crossJoin(spark.range(20).select()).select(*known.columns)
+    once, often = (language.train(k, docs_per_language=5) for k in (known, copied))
+    assert once.steps.shape == often.steps.shape and (once.steps == often.steps).all()
+
+
 def test_benchmark_overlap_equals_a_plain_search(spark):
     rng = random.Random(2)
     plain = lambda t: re.findall("[^\x00-\x2f\x3a-\x60\x7b-\x7f]+", re.sub("[A-Z]", lambda m: m[0].lower(), t or ""))
