@@ -7,8 +7,8 @@ phrases. Phrase counts are normalised to bits (a phrase costs the logarithm of
 the sample's length), and the language that needs the fewest bits wins.
 
 The automata are stored as one transition table, and a whole Arrow batch of
-documents is parsed at once: texts are cut into blocks of ``BLOCK`` letters that
-advance together, one letter per step, for every language. A phrase ends where
+documents is parsed at once: texts are cut into blocks of ``BLOCK`` bytes that
+advance together, one byte per step, for every language. A phrase ends where
 its block ends, which costs each language the same.
 """
 
@@ -27,7 +27,7 @@ from opsight.llm.text import fold, table
 
 BLOCK = 512
 UNDETERMINED = "und"
-#: Symbol of everything between words; letters get 1 and up.
+#: Symbol of everything between words; the bytes of letters get 1 and up.
 GAP = 0
 
 
@@ -37,10 +37,12 @@ class CrossParser:
 
     ``steps[state, symbol]`` is twice the next state, plus one where a new
     phrase begins. The last symbol column pads short blocks and changes nothing.
+    ``letters`` marks the code points that are letters; ``symbols`` translates bytes.
     """
 
     languages: list[str]
-    symbols: np.ndarray
+    letters: np.ndarray
+    symbols: bytes
     steps: np.ndarray
     roots: np.ndarray
     phrase_bits: np.ndarray
@@ -82,33 +84,46 @@ def suffix_automaton(sample: np.ndarray, width: int) -> np.ndarray:
     return out
 
 
-def to_symbols(text: str, symbols: np.ndarray) -> np.ndarray:
-    """Symbols of a text: its lower-case letters, one gap between words."""
+def letter_bytes(text: str, letters: np.ndarray) -> bytes:
+    """UTF-8 bytes of a text's lower-case letters, one zero byte between words."""
     points = np.frombuffer(text.lower().encode("utf-32-le", "replace"), dtype=np.uint32)
-    out = symbols[points]
-    keep = out != GAP
-    keep[1:] |= out[:-1] != GAP
-    return out[keep]
+    own = letters[points]
+    keep = own.copy()
+    keep[1:] |= own[:-1]
+    return (points * own)[keep].astype("<u4").tobytes().decode("utf-32-le").encode()
 
 
-def build_parser(samples: dict[str, str], sample_chars: int, alphabet: int = 60) -> CrossParser:
-    """Automata over equally long samples; ``sample_chars`` is their total length.
+def to_symbols(text: str, parser: CrossParser) -> np.ndarray:
+    return np.frombuffer(letter_bytes(text, parser.letters).translate(parser.symbols), dtype=np.uint8)
 
-    The ``alphabet`` most frequent letters get symbols of their own, all other
-    letters share one that no automaton knows.
+
+def equal_shares(parts: list[bytes], total: int) -> bytes:
+    """``total`` bytes at most, from all parts alike; what short ones leave goes to the longer."""
+    out, left = [], total
+    for number, part in enumerate(sorted(parts, key=len)):
+        out.append(part[:max(0, left // (len(parts) - number) - 1)])
+        left -= len(out[-1]) + 1
+    return b"\0".join(out)
+
+
+def build_parser(samples: dict[str, list[str]], sample_chars: int) -> CrossParser:
+    """Automata over equally long samples; ``sample_chars`` is their total length in bytes.
+
+    Symbols are the bytes of UTF-8, so every letter of every script is told
+    apart. Bytes that no sample holds share one symbol, which no automaton knows.
     """
     languages = sorted(samples)
-    points = np.frombuffer("".join(samples.values()).lower().encode("utf-32-le", "replace"), dtype=np.uint32)
-    seen, counts = np.unique(points, return_counts=True)
-    letters = [p for _, p in sorted(zip((-counts).tolist(), seen.tolist())) if chr(p).isalpha()][:alphabet]
-    unknown = len(letters) + 1
-    symbols = np.array([unknown if chr(p).isalpha() else GAP for p in range(0x110000)], dtype=np.uint8)
-    symbols[letters] = np.arange(1, unknown, dtype=np.uint8)
+    letters = np.array([chr(p).isalpha() for p in range(0x110000)])
+    own = {lang: equal_shares([letter_bytes(t, letters) for t in texts], sample_chars // len(languages))
+           for lang, texts in samples.items()}
+    seen = sorted(set(b"".join(own.values())) - {GAP})
+    unknown = len(seen) + 1
+    symbol_of = {GAP: GAP} | {byte: i for i, byte in enumerate(seen, 1)}
+    symbols = bytes(symbol_of.get(byte, unknown) for byte in range(256))
     width = unknown + 2
     tables, roots, bits, offset = [], [], [], 0
     for language in languages:
-        sample = to_symbols(samples[language], symbols)[: sample_chars // len(languages)]
-        sample = np.where(sample == unknown, GAP, sample)
+        sample = np.frombuffer(own[language].translate(symbols), dtype=np.uint8)
         known = suffix_automaton(sample, width)
         restart = np.maximum(known[0], 0)
         steps = np.where(known >= 0, 2 * (known + offset), 2 * (restart + offset) + 1)
@@ -117,7 +132,7 @@ def build_parser(samples: dict[str, str], sample_chars: int, alphabet: int = 60)
         roots.append(offset)
         bits.append(np.log2(len(sample) + 2))
         offset += len(known)
-    return CrossParser(languages, symbols, np.concatenate(tables), np.array(roots, dtype=np.int32), np.array(bits))
+    return CrossParser(languages, letters, symbols, np.concatenate(tables), np.array(roots, dtype=np.int32), np.array(bits))
 
 
 def phrase_counts(parser: CrossParser, texts: list[np.ndarray]) -> np.ndarray:
@@ -150,7 +165,7 @@ def language_column(parser: CrossParser | None, text: Column, spark: SparkSessio
         for batch in batches:
             langs, scores = np.full(len(batch), UNDETERMINED, dtype=object), np.zeros(len(batch))
             if model:
-                texts = [to_symbols(t or "", model.symbols) for t in batch.to_pylist()]
+                texts = [to_symbols(t or "", model) for t in batch.to_pylist()]
                 rows = [i for i, t in enumerate(texts) if t.any()]
                 # A slice of texts at a time keeps the parsed block matrix near 16 MB.
                 sizes = np.cumsum([len(texts[i]) + BLOCK for i in rows]) // 16_000_000
@@ -172,7 +187,7 @@ def train(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang",
     """Learn from labelled text; None when there is none.
 
     The model is bounded: ``docs_per_language`` different texts a language, taken in
-    the order of their hash, share its part of ``sample_chars`` letters equally.
+    the order of their hash, share its part of ``sample_chars`` bytes equally.
     Copies count once, however many there are; only hashes are shuffled to find them. A long text gives an excerpt from a place its hash decides, so that
     what many texts begin with weighs no more than the rest. Rows without text or
     language are left out.
@@ -188,11 +203,10 @@ def train(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang",
     sample = rows.join(F.broadcast(first), ["lang", "by"]).groupBy("lang", "at").agg(F.min("excerpt").alias("excerpt")).collect()
     if not sample:
         return None
-    per_doc = max(1, 2 * sample_chars // len({r.lang for r in sample}) // docs_per_language)
     texts: dict[str, list[str]] = {}
     for row in sorted(sample, key=lambda r: (r.lang, r["at"])):
-        texts.setdefault(row.lang, []).append(row.excerpt[:per_doc])
-    return build_parser({lang: "\n".join(parts) for lang, parts in texts.items()}, sample_chars)
+        texts.setdefault(row.lang, []).append(row.excerpt)
+    return build_parser(texts, sample_chars)
 
 
 def identify_languages(docs: DataFrame, labelled: DataFrame, text_col: str = "text", lang_col: str = "lang",

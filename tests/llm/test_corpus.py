@@ -85,6 +85,16 @@ def test_copies_do_not_crowd_out_other_samples(spark):
     assert once.steps.shape == often.steps.shape and (once.steps == often.steps).all()
 
 
+def test_languages_of_many_scripts_are_told_apart(spark):
+    rng = random.Random(9)
+    scripts = {"latin": (0x61, 26), "greek": (0x3b1, 17), "cyrillic": (0x430, 32), "hebrew": (0x5d0, 27), "han": (0x4e00, 900),
+               "other han": (0x6000, 900), "hangul": (0xac00, 900)}
+    make = lambda first, n: " ".join("".join(chr(first + rng.randrange(n)) for _ in range(4)) for _ in range(60))
+    known = spark.createDataFrame([(0, make(*scripts[s]), s, 0) for s in scripts for _ in range(20)], DOCS)
+    new = spark.createDataFrame([(0, make(*scripts[s]), s, 0) for s in scripts], DOCS)
+    assert all(r.language.lang == r.lang for r in language.identify_languages(new, known).collect())
+
+
 def test_benchmark_overlap_equals_a_plain_search(spark):
     rng = random.Random(2)
     plain = lambda t: re.findall("[^\x00-\x2f\x3a-\x60\x7b-\x7f]+", re.sub("[A-Z]", lambda m: m[0].lower(), t or ""))
