@@ -19,10 +19,13 @@ from opsight.session import fresh_dir
 
 
 def keep_recognised_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents in which no language can be recognised: null or without a letter."""
+    """Drop documents in which no language can be recognised: null or without a letter.
+
+    Where no document names its language there is nothing to learn from; texts with letters stay.
+    """
     column = unused(docs, "_language")
     found = identify_languages(docs, docs, out_col=column)
-    return found.where(F.col(f"{column}.lang") != UNDETERMINED).select(*docs.columns)
+    return found.where((F.col(f"{column}.lang") != UNDETERMINED) | F.col("text").rlike(r"\p{L}")).select(*docs.columns)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ import pytest
 import sentencepiece
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from opsight.llm import classlm, language, lines, overlap, pieces, simhash, toxicity, training_order, vectors, warc
 
 DOCS = "doc_id long, text string, lang string, _id int"
@@ -95,6 +96,12 @@ def test_languages_of_many_scripts_are_told_apart(spark):
     assert all(r.language.lang == r.lang for r in language.identify_languages(new, known).collect())
 
 
+def test_unlabelled_documents_with_letters_stay(spark):
+    rows = [(1, "some words", None, 0), (2, "漢字", None, 0), (3, None, None, 0), (4, "12 !?", None, 0), (5, "", None, 0)]
+    kept = corpus_pipeline.keep_recognised_languages(spark, spark.createDataFrame(rows, DOCS), "")
+    assert sorted(r.doc_id for r in kept.collect()) == [1, 2]
+
+
 def test_benchmark_overlap_equals_a_plain_search(spark):
     rng = random.Random(2)
     plain = lambda t: re.findall("[^\x00-\x2f\x3a-\x60\x7b-\x7f]+", re.sub("[A-Z]", lambda m: m[0].lower(), t or ""))
