@@ -59,11 +59,16 @@ def fit_lists(sample: np.ndarray, lists: int, rounds: int = 12, seed: int = 7) -
     return model
 
 
-def lists_to_probe(sample: np.ndarray, model: Lists, neighbours: int, recall: float, queries: int = 256) -> int:
-    """How many of a query's nearest lists hold ``recall`` of its true neighbours in the sample."""
-    asked = sample[:queries]
+def lists_to_probe(sample: np.ndarray, model: Lists, neighbours: int, recall: float, queries: int = 256,
+                   seed: int = 7) -> int:
+    """How many of a query's nearest lists hold ``recall`` of its true neighbours in the sample.
+
+    Tried on ``queries`` of the sample's distinct vectors, drawn at random.
+    """
+    chosen = np.random.default_rng(seed).permutation(np.unique(sample, axis=0, return_index=True)[1])[:queries]
+    asked = sample[chosen]
     square = (sample ** 2).sum(1) - 2 * asked @ sample.T
-    square[np.arange(len(asked)), np.arange(len(asked))] = np.inf
+    square[np.arange(len(asked)), chosen] = np.inf
     near = np.argsort(square, axis=1, kind="stable")[:, :min(neighbours, len(sample) - 1)]
     if not near.size:
         return 1

@@ -213,6 +213,15 @@ def test_nearest_vectors_reach_recall(spark):
     assert vectors.nearest_vectors(frame.limit(0), F.lit(True)).count() == 0
 
 
+def test_probed_lists_suit_the_whole_sample():
+    rng = np.random.default_rng(4)
+    loose = rng.normal(size=(3000, 16))
+    tight = 50 + rng.normal(size=(300, 16)) / 1000
+    model = vectors.fit_lists(np.concatenate([tight, loose]), 30)
+    alone = vectors.lists_to_probe(loose, model, 10, 0.96)
+    assert alone > 5 and vectors.lists_to_probe(np.concatenate([tight, loose]), model, 10, 0.96) >= alone - 2
+
+
 def test_archive_records(spark):
     page = "<title>A &amp; B</title><script>x</script><body><p>One<br>two</p><a href='/l'>link</a>"
     rows = [("<urn:1>", "http://a", "2024-01-01T00:00:00Z", "HTTP/1.1 200 OK\r\nX-A: 1\r\n", page),
