@@ -25,6 +25,8 @@ DERIVED = ("source_id string, record_type string, record_id string, refers_to st
            "warc_date string, content_type string, source_headers array<struct<name:string,value:string>>, "
            "source_digest string, payload_digest string, headers string, content string")
 HIDDEN = {"script", "style", "noscript", "template", "head"}
+#: What can stand in a head; any other tag, or text, begins the body.
+HEAD_ONLY = {"title", "meta", "link", "base", "basefont", "bgsound", "script", "style", "noscript", "noframes", "template"}
 LINES = {"address", "article", "aside", "blockquote", "br", "dd", "div", "dl", "dt", "figure", "footer", "form", "h1",
          "h2", "h3", "h4", "h5", "h6", "header", "hr", "li", "main", "nav", "ol", "p", "pre", "section", "table", "td",
          "th", "tr", "ul"}
@@ -43,6 +45,8 @@ class PageText(HTMLParser):
         self.in_title = False
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if tag not in HEAD_ONLY:
+            self.end_head()
         if tag == "title":
             self.in_title = True
         elif tag == "body":
@@ -65,9 +69,17 @@ class PageText(HTMLParser):
     def handle_data(self, data: str) -> None:
         if self.in_title:
             self.title.append(data)
-        elif not self.hidden:
+            return
+        if data.strip():
+            self.end_head()
+        if not self.hidden:
             self.line.append(data)
 
+    def end_head(self) -> None:
+        """Leave a head whose end tag was left out; what is hidden within it stays hidden."""
+        if self.hidden[-1:] == ["head"]:
+            self.hidden.pop()
+
     def end_line(self) -> None:
         if text := " ".join("".join(self.line).split()):
             self.lines.append(text)

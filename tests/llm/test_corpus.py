@@ -233,3 +233,15 @@ def test_archive_records(spark):
     assert text.source_digest == "sha1:" + __import__("base64").b32encode(hashlib.sha1(page.encode()).digest()).decode()
     assert "title: A & B\r\n" in got["<urn:1>", "metadata"].content and "http-x-a: 1" in got["<urn:1>", "metadata"].content
     assert ("<urn:2>", "conversion") not in got and (None, "conversion") in got
+
+
+@pytest.mark.parametrize("page, text", [
+    ("<head><title>x</title><p>text", "text"), ("<html><head><meta charset=utf-8><title>x</title>bare <b>text</b>", "bare text"),
+    ("<head><noscript><p>no</p></noscript><style>p {}</style> <title>x</title></head><body>text", "text"),
+    ("<head><template><p>no</p></template><link rel=a><h1>One</h1>two", "One\ntwo")])
+def test_a_head_ends_where_the_body_begins(page, text):
+    found = warc.PageText()
+    found.feed(page)
+    found.close()
+    found.end_line()
+    assert "\n".join(found.lines) == text
