@@ -1,18 +1,18 @@
 """Toxicity scores from the nearest labelled examples.
 
-Texts are TF-IDF vectors over the words, and beginnings of words, that are far
-more common in toxic examples than in clean ones. The examples lie in an inverted index whose
-postings are cut into blocks of neighbouring examples; each term keeps its
-largest weight per block. A query adds those up to bound the cosine any example
-of a block can reach, scores blocks from the highest bound down, and stops when
-no block can still hold a nearer neighbour: the result is the exact top k.
-Neighbours vote with weights that fall with distance, and the vote is calibrated
-on the examples themselves, each held out in turn.
+Texts are TF-IDF vectors over all their words and beginnings of words, each
+weighted by how far its presence goes with the label: with plain weights, the
+many rare words of a text hide the few that make it toxic. A text's cosine to every example is added up exactly: terms that many examples have stand
+in a dense matrix that multiplies many texts at once, all others in an inverted
+index. Neighbours vote with weights that fall with distance, and the vote is
+calibrated on the examples themselves, each held out in turn.
+
+A term is known by a 44-bit hash, computed for all words of many texts at once,
+so a vocabulary of millions fits in one sorted array.
 """
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -21,92 +21,139 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from opsight.llm.text import fold, hash_sample, plain_words, table, utf8
+from opsight.llm.text import LETTERS_AND_DIGITS, fold, hash_sample, table, utf8
 from opsight.session import cut_lineage
 
-BLOCK = 64
 STEMS = (4, 5, 7)
 #: A word, or a beginning of words, is a term of its own again when it occurs this often.
 REPEATS = (2, 3, 5)
+#: Terms that more than one of this many examples have stand in the dense matrix.
+COMMON = 16
+TEXTS = 64
+HASH_BITS = np.uint64(44)
+#: A term and its occurrences in an example travel as one number.
+TIMES_BITS = np.uint64(20)
+BYTE_KEYS = np.random.default_rng(1).integers(0, 2**64, 256, dtype=np.uint64)
+BASE = 0x9E3779B97F4A7C15
 
 
-def word_terms(word: str) -> set[str]:
-    """The word itself, and its first letters marked with a star."""
-    return {word} | {word[:n] + "*" for n in STEMS if len(word) >= n}
+def mixed(keys: np.ndarray, salt: int) -> np.ndarray:
+    """Keys of ``HASH_BITS`` bits that differ by ``salt``."""
+    keys = (keys ^ (keys >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9) + np.uint64(salt * 0x94D049BB133111EB % 2**64)
+    return ((keys ^ (keys >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)) >> (np.uint64(64) - HASH_BITS)
 
 
-def levels(term: str, n: int) -> list[str]:
-    """The terms that ``n`` occurrences of a term stand for."""
-    return [term, *(f"{term}^{least}" for least in REPEATS if n >= least)]
+def count_terms(texts: list[bytes | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(text number, term, occurrences) of up to a million texts, sorted by text and term.
 
-
-def all_terms(text: bytes | None) -> set[str]:
-    """Every term of a text, for choosing those that tell labels apart."""
-    counts: Counter[str] = Counter()
-    for word, n in Counter(plain_words(text)).items():
-        for term in word_terms(word.decode("utf-8", "ignore")):
-            counts[term] += n
-    return {level for term, n in counts.items() for level in levels(term, n)}
+    Terms are the words, their first letters, and both again for each of
+    ``REPEATS`` that their occurrences reach.
+    """
+    plain = [(text or b"").translate(LETTERS_AND_DIGITS) for text in texts]
+    data = np.frombuffer(b" ".join([*plain, b""]), dtype=np.uint8)
+    text_ends = np.cumsum([len(text) + 1 for text in plain])
+    edges = np.diff(np.r_[False, data != 32, False].astype(np.int8))
+    start, end = np.flatnonzero(edges == 1), np.flatnonzero(edges == -1)
+    if not len(start):
+        return np.empty(0, dtype=np.int64), np.empty(0, dtype=np.uint64), np.empty(0, dtype=np.int64)
+    # A word's hash is a polynomial in BASE, so sums up to each byte give that of any part.
+    power = np.cumprod(np.full(len(data), BASE, dtype=np.uint64))
+    back = np.cumprod(np.full(len(data), pow(BASE, -1, 2**64), dtype=np.uint64))
+    sums = np.r_[np.uint64(0), np.cumsum(BYTE_KEYS[data] * power)]
+    letter = (data & 0xC0) != 0x80
+    letters, number = np.r_[np.flatnonzero(letter), len(data)], np.r_[0, np.cumsum(letter)]
+    first, size = number[start], number[end] - number[start]
+    text = np.searchsorted(text_ends, start, side="right").astype(np.uint64) << HASH_BITS
+    found = [text | mixed((sums[end] - sums[start]) * back[start], 0)]
+    for n in STEMS:
+        own = np.flatnonzero(size >= n)
+        begin = start[own]
+        found.append(text[own] | mixed((sums[letters[first[own] + n]] - sums[begin]) * back[begin], 1))
+    terms, times = np.unique(np.concatenate(found), return_counts=True)
+    low = (np.uint64(1) << HASH_BITS) - np.uint64(1)
+    again = [(terms[own] & ~low) | mixed(terms[own] & low, least) for least in REPEATS for own in [times >= least]]
+    times = np.concatenate([times, *(times[times >= least] for least in REPEATS)])
+    terms = np.concatenate([terms, *again])
+    order = np.argsort(terms)
+    return (terms[order] >> HASH_BITS).astype(np.int64), terms[order] & low, times[order]
 
 
 @dataclass
 class ExampleIndex:
-    """Block-max inverted index over unit vectors of labelled examples.
+    """Unit vectors of labelled examples, by term.
 
-    Postings are sorted by (term, example); ``cells`` are the starts of each
-    (term, block) run that is not empty, ``cell_block`` and ``cell_max`` its block
-    and largest weight, and ``term_cells`` where each term's cells start.
+    ``terms`` are sorted. The postings of a term start at ``starts``; a term with a
+    ``row`` of 0 or more also has that row of ``common``, examples by column, which
+    :meth:`lay_out` makes, like ``weight``, where it is used: the index is sent without.
     """
 
-    terms: dict[str, int]
+    terms: np.ndarray
     idf: np.ndarray
+    starts: np.ndarray
     example: np.ndarray
-    weight: np.ndarray
-    cells: np.ndarray
-    cell_block: np.ndarray
-    cell_max: np.ndarray
-    term_cells: np.ndarray
+    times: np.ndarray
+    length: np.ndarray
+    row: np.ndarray
     ids: list
     toxic: np.ndarray
     neighbours: int
     prior: float
-    unmatched: float
+    wordless: float
     levels: tuple[np.ndarray, np.ndarray] | None = None
-
-    def vector(self, counts: dict[int, int]) -> tuple[np.ndarray, np.ndarray]:
-        """Terms and weights of a unit vector."""
-        terms = np.array(sorted(counts), dtype=np.int64)
-        weights = (1 + np.log([counts[t] for t in terms.tolist()])) * self.idf[terms]
-        return terms, weights / np.sqrt((weights ** 2).sum())
-
-    def nearest(self, terms: np.ndarray, weights: np.ndarray, skip: int = -1) -> tuple[np.ndarray, np.ndarray]:
-        """Exactly the ``neighbours`` examples of largest cosine, ties to the earlier; zeros are left out."""
-        spans = [slice(self.term_cells[t], self.term_cells[t + 1]) for t in terms.tolist()]
-        bounds = np.zeros(-(-len(self.toxic) // BLOCK))
-        for span, weight in zip(spans, weights.tolist()):
-            bounds[self.cell_block[span]] += weight * self.cell_max[span]
-        order = np.argsort(-bounds, kind="stable")
-        order = order[bounds[order] > 0]
-        found, scores = np.empty(0, dtype=np.int64), np.empty(0)
-        postings = [slice(self.cells[span.start], self.cells[span.stop]) for span in spans]
-        for at in range(0, len(order), 8):
-            if len(found) == self.neighbours and bounds[order[at]] < scores[-1] - 1e-12:
-                break
-            chosen = np.zeros(len(bounds), dtype=bool)
-            chosen[order[at:at + 8]] = True
-            sums = np.zeros(len(bounds) * BLOCK)
-            for run, weight in zip(postings, weights.tolist()):
-                own = self.example[run]
-                own_weight = self.weight[run][taken := chosen[own // BLOCK]]
-                sums[own[taken]] += weight * own_weight
-            examples = np.flatnonzero(sums)
-            found = np.concatenate([found, examples])
-            scores = np.concatenate([scores, sums[examples]])
-            keep = found != skip
-            found, scores = found[keep], scores[keep]
-            best = np.lexsort((found, -scores.round(12)))[:self.neighbours]
-            found, scores = found[best], scores[best]
-        return found, scores
+    weight: np.ndarray | None = None
+    common: np.ndarray | None = None
+
+    def lay_out(self) -> None:
+        if self.weight is not None:
+            return
+        self.weight = (1 + np.log(self.times, dtype=np.float32)) * np.repeat(self.idf.astype(np.float32), np.diff(self.starts))
+        self.weight /= self.length[self.example]
+        often = np.flatnonzero(self.row >= 0)
+        self.common = np.zeros((len(often), len(self.toxic)), dtype=np.float32)
+        for i, t in enumerate(often.tolist()):
+            own = slice(self.starts[t], self.starts[t + 1])
+            self.common[i, self.example[own]] = self.weight[own]
+
+    def vectors(self, text: np.ndarray, terms: np.ndarray, times: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """(text number, term number, weight) of ``size`` texts' unit vectors; terms no example has are left out."""
+        at = np.minimum(np.searchsorted(self.terms, terms), len(self.terms) - 1)
+        known = self.terms[at] == terms
+        text, at = text[known], at[known]
+        weight = (1 + np.log(times[known])) * self.idf[at]
+        length = np.sqrt(np.bincount(text, weights=weight ** 2, minlength=size))
+        return text, at, weight / np.maximum(length, 1e-12)[text]
+
+    def nearest(self, text: np.ndarray, term: np.ndarray, weight: np.ndarray, size: int,
+                skip: list[list[int]] | None = None) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For each text the ``neighbours`` examples of largest cosine, ties to the earlier; zeros and ``skip`` are left out."""
+        self.lay_out()
+        examples, row = len(self.toxic), self.row[term]
+        dense = np.zeros((size, len(self.common)), dtype=np.float32)
+        often = row >= 0
+        dense[text[often], row[often]] = weight[often]
+        sums = dense @ self.common
+        text, term, weight = text[~often], term[~often], weight[~often]
+        ends = np.searchsorted(text, np.arange(size + 1)).tolist()
+        for i, cosines in enumerate(sums):
+            own = term[ends[i]:ends[i + 1]]
+            start, runs = self.starts[own], self.starts[own + 1] - self.starts[own]
+            at = np.repeat(start - np.cumsum(runs) + runs, runs) + np.arange(runs.sum())
+            cosines = cosines + np.bincount(self.example[at], np.repeat(weight[ends[i]:ends[i + 1]], runs) * self.weight[at], examples)
+            if skip is not None:
+                cosines[skip[i]] = 0
+            keep = min(self.neighbours, examples)
+            least = np.partition(cosines, examples - keep)[examples - keep]
+            found = np.flatnonzero(cosines >= max(least - 1e-6, 1e-9))
+            found = found[np.lexsort((found, -cosines[found].round(6)))[:keep]]
+            yield found, cosines[found]
+
+    def search(self, texts: list[bytes | None], skip: list[list[int]] | None = None) -> tuple[np.ndarray, Iterator]:
+        """Which texts have words, and the nearest examples of each."""
+        text, terms, times = count_terms(texts)
+        worded = np.bincount(text, minlength=len(texts)) > 0
+        if not len(self.terms):
+            return worded, iter([(np.empty(0, dtype=np.int64), np.empty(0))] * len(texts))
+        return worded, self.nearest(*self.vectors(text, terms, times, len(texts)), len(texts), skip)
 
     def vote(self, found: np.ndarray, scores: np.ndarray) -> float:
         """Share of toxic among neighbours; votes fall with the square of the cosine.
@@ -131,64 +178,57 @@ def rising_levels(votes: np.ndarray, labels: np.ndarray) -> tuple[np.ndarray, np
     return np.array([t / n for _, n, t in pools]), np.array([(s + 0.5) / (n + 1) for s, n, _ in pools])
 
 
-def build_index(rows: list[tuple[object, int, dict[int, int]]], terms: dict[str, int], idf: np.ndarray,
-                neighbours: int) -> ExampleIndex:
-    """Index of (id, toxic, term counts) rows, calibrated by leaving each out in turn."""
-    empty = [label for _, label, counts in rows if not counts]
-    full = sorted(((i, label, counts) for i, label, counts in rows if counts), key=lambda r: (min(r[2]), str(r[0])))
-    toxic = np.array([label for _, label, _ in full], dtype=np.float64)
-    labels = [label for _, label, _ in rows]
-    index = ExampleIndex(terms, idf, *[np.empty(0)] * 6, [i for i, _, _ in full], toxic, neighbours,
-                         (sum(labels) + 0.5) / (len(labels) + 1), (sum(empty) + 0.5) / (len(empty) + 1))
-    vectors = [index.vector(counts) for _, _, counts in full]
-    if not vectors:
-        return index
-    term = np.concatenate([t for t, _ in vectors])
-    example = np.repeat(np.arange(len(vectors)), [len(t) for t, _ in vectors])
-    order = np.lexsort((example, term))
-    term, index.example = term[order], example[order]
-    index.weight = np.concatenate([w for _, w in vectors])[order]
-    block = index.example // BLOCK
-    starts = np.flatnonzero(np.r_[True, (term[1:] != term[:-1]) | (block[1:] != block[:-1])])
-    index.cells, index.cell_block = np.r_[starts, len(term)], block[starts]
-    index.cell_max = np.maximum.reduceat(index.weight, starts)
-    index.term_cells = np.searchsorted(term[starts], np.arange(len(terms) + 1))
-    votes = np.array([index.vote(*index.nearest(*v, skip=i)) for i, v in enumerate(vectors)])
-    index.levels = rising_levels(votes, toxic)
-    return index
+def relevance(toxic_with: np.ndarray, runs: np.ndarray, toxic: float, size: int) -> np.ndarray:
+    """Correlation of each term's presence with the label, in either direction, plus what chance gives.
 
+    So no term weighs nothing; where all examples have one label, all weigh the same.
+    """
+    clean = size - toxic
+    spread = np.sqrt(np.maximum(runs * (size - runs.astype(np.float64)), 1) * max(toxic * clean, 1))
+    return np.abs(toxic_with * clean - (runs - toxic_with) * toxic) / spread + size ** -0.5
 
-class TermReader:
-    """Counts an index's terms in texts; remembers which of them each word met has."""
 
-    def __init__(self, known: dict[str, int]):
-        self.known = known
-        self.plain = {term.partition("^")[0] for term in known}
-        self.words: dict[bytes, tuple[str, ...]] = {}
+def build_index(ids: list, toxic: np.ndarray, sizes: np.ndarray, packed: np.ndarray, neighbours: int) -> ExampleIndex:
+    """Index of examples with ``sizes`` terms each, not yet calibrated; sorts ``packed`` in place.
 
-    def read(self, text: bytes | None) -> dict[int, int]:
-        found: dict[str, int] = {}
-        if len(self.words) > 500_000:
-            self.words.clear()
-        for word in plain_words(text):
-            terms = self.words.get(word)
-            if terms is None:
-                terms = self.words[word] = tuple(self.plain & word_terms(word.decode("utf-8", "ignore")))
-            for term in terms:
-                found[term] = found.get(term, 0) + 1
-        return {self.known[t]: n for term, n in found.items() for t in levels(term, n) if t in self.known}
+    Millions of postings pass here, so whole copies of them are avoided.
+    """
+    size = len(ids)
+    order = np.argsort(packed)
+    example = np.repeat(np.arange(size, dtype=np.min_scalar_type(size)), sizes)[order]
+    del order
+    packed.sort()
+    times = np.empty(len(packed), dtype=np.uint32)
+    starts, last = [np.empty(0, dtype=np.int64)], None
+    slices = [slice(at, at + 1_000_000) for at in range(0, len(packed), 1_000_000)]
+    for own in slices:
+        times[own] = packed[own] & ((np.uint64(1) << TIMES_BITS) - np.uint64(1))
+        terms = packed[own] >> TIMES_BITS
+        starts.append(own.start + np.flatnonzero(np.r_[terms[0] != last, terms[1:] != terms[:-1]]))
+        last = terms[-1]
+    starts = np.concatenate(starts)
+    known, starts = packed[starts] >> TIMES_BITS, np.r_[starts, len(packed)]
+    runs = np.diff(starts)
+    with_toxic = np.diff(np.r_[np.int32(0), np.cumsum(toxic.astype(np.int8)[example], dtype=np.int32)][starts])
+    idf = np.log((1 + size) / (1 + runs)) * relevance(with_toxic, runs, toxic.sum(), size)
+    idf_of, length = np.repeat(idf.astype(np.float32), runs), np.zeros(size)
+    for own in slices:
+        length += np.bincount(example[own], ((1 + np.log(times[own])) * idf_of[own]) ** 2, size)
+    length = np.maximum(np.sqrt(length), 1e-12).astype(np.float32)
+    times = times.astype(np.min_scalar_type(times.max(initial=1)))
+    often = np.flatnonzero(runs * COMMON > size)
+    row = np.full(len(known), -1, dtype=np.int32)
+    row[often] = np.arange(len(often))
+    return ExampleIndex(known, idf, starts, example, times, length, row, ids, toxic, neighbours,
+                        (toxic.sum() + 0.5) / (size + 1), toxic[sizes == 0].sum() / ((sizes == 0).sum() + 1))
 
 
 def train(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic",
-          max_examples: int = 16_000, max_terms: int = 4_000, min_chi2: float = 30.0,
-          min_effect: float = 0.01, neighbours: int = 15) -> ExampleIndex | None:
+          max_examples: int = 16_000, neighbours: int = 15) -> ExampleIndex | None:
     """Index labelled documents; None when there are none.
 
-    About ``max_examples`` at most are indexed, chosen by a hash of their id, and
-    at most ``max_terms`` terms, those whose presence differs most
-    between labels by the chi-square statistic (``min_chi2`` or more, and
-    ``min_effect`` or more per example) and that toxic examples have at least
-    twice as often.
+    About ``max_examples`` at most are indexed, chosen by a hash of their id, with
+    every term they have. Each is held out in turn to calibrate the votes.
     """
     rows = labelled.where(F.col(label_col).isNotNull())
     total = rows.count()
@@ -198,37 +238,43 @@ def train(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text", l
         F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.col(label_col).cast("int").alias("toxic")))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen: tuple[Counter[str], Counter[str]] = (Counter(), Counter())
         for batch in batches:
-            for text, toxic in zip(utf8(batch["text"]), batch["toxic"].to_pylist()):
-                seen[toxic].update(all_terms(text))
-        for toxic, counts in enumerate(seen):
-            yield pa.RecordBatch.from_pydict(
-                {"term": pa.array(counts.keys(), pa.string()), "clean": pa.array([n * (1 - toxic) for n in counts.values()], pa.int64()),
-                 "toxic": pa.array([n * toxic for n in counts.values()], pa.int64())})
-
-    sizes = {r.toxic: r["count"] for r in sample.groupBy("toxic").count().collect()}
-    n0, n1 = sizes.get(0, 0), sizes.get(1, 0)
-    a, b = F.col("toxic"), F.col("clean")
-    total = F.lit(float(n0 + n1))
-    difference = a * (n0 - b) - b * (n1 - a)
-    chi2 = total * difference * difference / ((a + b) * (total - a - b) * max(n0, 1) * max(n1, 1))
-    picked = (sample.select("text", "toxic").mapInArrow(count, "term string, clean long, toxic long")
-              .groupBy("term").agg(F.sum("toxic").cast("double").alias("toxic"), F.sum("clean").cast("double").alias("clean"))
-              .where((a + b >= 3) & (a * n0 > 2 * b * n1)).withColumn("chi2", chi2).where(F.col("chi2") >= max(min_chi2, min_effect * (n0 + n1)))
-              .orderBy(F.desc("chi2"), "term").limit(max_terms).collect())
-    terms = {r.term: i for i, r in enumerate(picked)}
-    idf = np.log((1 + n0 + n1) / np.array([1 + r.toxic + r.clean for r in picked])) if picked else np.empty(0)
-
-    @F.arrow_udf("array<struct<term:int,n:int>>")
-    def vectors(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        reader = TermReader(terms)
+            for at in range(0, len(batch), TEXTS):
+                part = batch.slice(at, TEXTS)
+                text, terms, times = count_terms(utf8(part["text"]))
+                ends = pa.array(np.searchsorted(text, np.arange(len(part) + 1)), pa.int32())
+                packed = terms << TIMES_BITS | np.minimum(times, 2**int(TIMES_BITS) - 1).astype(np.uint64)
+                yield pa.RecordBatch.from_arrays(
+                    [part["id"], part["toxic"], pa.ListArray.from_arrays(ends, pa.array(packed.view(np.int64)))], ["id", "toxic", "terms"])
+
+    kind = sample.schema["id"].dataType.simpleString()
+    found = sample.mapInArrow(count, f"id {kind}, toxic int, terms array<long>").toArrow()
+    if not len(found):
+        return None
+    ids, toxic = found["id"].to_pylist(), found["toxic"].to_numpy().astype(np.float64)
+    sizes = np.concatenate([chunk.value_lengths().to_numpy() for chunk in found["terms"].chunks])
+    packed = np.concatenate([chunk.flatten().to_numpy() for chunk in found["terms"].chunks]).view(np.uint64)
+    del found
+    index = build_index(ids, toxic, sizes, packed, neighbours)
+    del packed
+    shared = sample.sparkSession.sparkContext.broadcast(index)
+
+    def held_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        index, places = shared.value, {}
+        for at, i in enumerate(index.ids):
+            places.setdefault(i, []).append(at)
         for batch in batches:
-            yield pa.array([[{"term": t, "n": n} for t, n in reader.read(text).items()] for text in utf8(batch)],
-                           pa.list_(pa.struct([("term", pa.int32()), ("n", pa.int32())])))
-
-    examples = sample.select("id", "toxic", vectors("text").alias("terms")).collect()
-    return build_index([(r.id, r.toxic, {t.term: t.n for t in r.terms}) for r in examples], terms, idf, neighbours)
+            for at in range(0, len(batch), TEXTS):
+                part = batch.slice(at, TEXTS)
+                worded, nearest = index.search(utf8(part["text"]), [places[i] for i in part["id"].to_pylist()])
+                votes = pa.array([index.vote(*n) for n in nearest], pa.float64())
+                yield pa.RecordBatch.from_arrays([part["toxic"], votes], ["toxic", "vote"]).filter(pa.array(worded))
+
+    votes = sample.mapInArrow(held_out, "toxic int, vote double").toArrow()
+    shared.destroy()
+    if len(votes):
+        index.levels = rising_levels(votes["vote"].to_numpy(), votes["toxic"].to_numpy())
+    return index
 
 
 def toxicity_column(index: ExampleIndex | None, text: Column, spark: SparkSession) -> Column:
@@ -239,19 +285,15 @@ def toxicity_column(index: ExampleIndex | None, text: Column, spark: SparkSessio
     @F.arrow_udf("score double, evidence array<struct<id:string,toxic:int,cosine:double>>")
     def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         index = shared.value
-        reader = TermReader(index.terms if index else {})
         for batch in batches:
-            scores, votes = [], []
-            for text in utf8(batch):
-                counts = reader.read(text)
-                if not counts:
-                    scores.append(index.unmatched if index else 0.0)
-                    votes.append([])
-                    continue
-                found, cosines = index.nearest(*index.vector(counts))
-                scores.append(index.calibrated(index.vote(found, cosines)))
-                votes.append([{"id": str(index.ids[i]), "toxic": int(index.toxic[i]), "cosine": c}
-                              for i, c in zip(found.tolist(), cosines.tolist())])
+            scores, votes = np.zeros(len(batch)), [[] for _ in range(len(batch))]
+            for at in range(0, len(batch) if index else 0, TEXTS):
+                part = utf8(batch.slice(at, TEXTS))
+                worded, nearest = index.search(part)
+                for i, (found, cosines) in enumerate(nearest, at):
+                    scores[i] = index.calibrated(index.vote(found, cosines)) if worded[i - at] else index.wordless
+                    votes[i] = [{"id": str(index.ids[e]), "toxic": int(index.toxic[e]), "cosine": c}
+                                for e, c in zip(found.tolist(), cosines.tolist())]
             yield pa.StructArray.from_arrays([pa.array(scores, pa.float64()), pa.array(votes, evidence)],
                                              ["score", "evidence"])
 
@@ -264,8 +306,8 @@ def score_toxicity(docs: DataFrame, labelled: DataFrame, text_col: str = "text",
 
     ``labelled`` has ``doc_id``, ``text`` and ``toxic`` (0 or 1; null rows are left
     out), or the columns named in ``options`` of :func:`train`. Texts are read
-    whole. A text without any of the index's terms, such as a null or empty one,
-    scores the share of toxic among examples without them; with nothing labelled
+    whole. A text without words, such as a null or empty one, scores the share of
+    toxic among examples without words, 0 if there are none; with nothing labelled
     every score is 0. A column already named ``out_col`` is replaced.
     """
     return docs.withColumn(out_col, toxicity_column(train(labelled, **options), F.col(text_col), docs.sparkSession))

@@ -165,17 +165,28 @@ def test_toxicity_neighbours(spark):
     labelled = frame.where("doc_id < 200").withColumn("toxic", (F.col("doc_id") % 5 == 0).cast("int"))
     got = {r.doc_id: r.toxicity for r in toxicity.score_toxicity(frame, labelled).collect()}
     assert all((got[i].score >= 0.7) == (i % 5 == 0) for i in range(200, 300)) and got[999].score < 0.1
+    assert all(len(got[i].evidence) == 15 for i in range(300)) and got[999].evidence == []
     index = toxicity.train(labelled)
-    counts = toxicity.TermReader(index.terms).read(b"nasty nasty")
-    found, cosines = index.nearest(*index.vector(counts))
-    whole = np.zeros(len(index.toxic))
-    for term, weight in zip(*index.vector(counts)):
-        cells = slice(index.cells[index.term_cells[term]], index.cells[index.term_cells[term + 1]])
-        np.add.at(whole, index.example[cells], weight * index.weight[cells])
-    assert np.allclose(np.sort(whole)[::-1][:len(found)], cosines)
+    index.lay_out()
+    texts = [b"nasty nasty", b"w1 w2 w2 w399", rows[0][1].encode(), b"unheard"]
+    whole = np.zeros((len(texts), len(index.toxic)))
+    for text, term, weight in zip(*index.vectors(*toxicity.count_terms(texts), len(texts))):
+        own = slice(index.starts[term], index.starts[term + 1])
+        np.add.at(whole[text], index.example[own], weight * index.weight[own])
+    for cosines, (found, scores) in zip(whole, index.search(texts)[1]):
+        assert np.allclose(np.sort(cosines)[::-1][:len(found)], scores) and len(found) == min(15, (cosines > 0).sum())
     assert {r.toxicity.score for r in toxicity.score_toxicity(frame, labelled.limit(0)).collect()} == {0.0}
 
 
+def test_terms_of_a_text():
+    text = "Nasty nasty, NASTIEST é漢字漢字x w1"
+    terms = [t for w in ["nasty", "nasty", "nastiest", "é漢字漢字x", "w1"] for t in [w, *(w[:n] + "*" for n in (4, 5, 7) if len(w) >= n)]]
+    times = [terms.count(t) for t in set(terms)]
+    number, found, n = toxicity.count_terms([None, text.encode(), b"", b"w1"])
+    assert sorted(n[number == 1].tolist()) == sorted(times + [t for t in times for least in (2, 3, 5) if t >= least])
+    assert number.tolist() == [1] * (len(number) - 1) + [3] and found[-1] in found[:-1] and len(set(found.tolist())) == len(found) - 1
+
+
 def test_training_order_round_trip(spark, docs, tmp_path):
     shards = training_order.training_shards(docs, length=32, per_shard=16, key=5).cache()
     rows = sorted(shards.collect())
