@@ -19,12 +19,15 @@ DOCUMENT = (
     "data_request:struct<fields:array<string>>,"
     "metrics_internal:struct<executor_time_elapsed:string>>>")
 
+#: Text that only some parsers take for JSON, such as {'a': NaN}, is none.
+STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
 ATTRIBUTE_NAMES = ["status", "system", "data_sources", "base_fields", "request_fields", "comparison_fields", "elapsed_ms"]
 
 
 def request_document(info: Column) -> Column:
     """The document's attributes in use; NULL when the text is not one JSON object."""
-    read = F.from_json(F.concat(F.lit("["), info, F.lit("]")), DOCUMENT)
+    read = F.from_json(F.concat(F.lit("["), info, F.lit("]")), DOCUMENT, STRICT)
     return F.when(F.regexp_like(info, F.lit(r"^\s*\{")) & (F.size(read) == 1), read[0])
 
 

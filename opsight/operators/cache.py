@@ -73,3 +73,18 @@ def stamp_cache_ids(entries: DataFrame) -> DataFrame:
     return entries.join(ids, "pos").select(
         "pos", "cache_duration", "refresh_interval",
         F.col("source_request").withField("_id", F.col("_id")).alias("source_request"))
+
+
+def refresh_export(entries: DataFrame, uncached: DataFrame) -> DataFrame:
+    """(_id, cache_duration, refresh_interval, data_source, fields): the export's next configuration.
+
+    Of entries equal in source and sorted fields the first stays, as it is stored. Behind
+    them come the distinct uncached models without durations, ordered by source, then
+    fields. Ids count all rows from 1 in this order.
+    """
+    stored = F.struct("pos", "cache_duration", "refresh_interval", "source_request.data_source", "source_request.fields")
+    firsts = (entries.groupBy("source_request.data_source", F.array_sort("source_request.fields"))
+              .agg(F.min_by(stored, "pos").alias("first")).select("first.*"))
+    both = firsts.unionByName(uncached.select(*MODEL).distinct(), allowMissingColumns=True)
+    numbered = with_sequence(both, [F.col("pos").asc_nulls_last(), *MODEL])
+    return numbered.select((F.col(SEQ) + 1).alias("_id"), "cache_duration", "refresh_interval", *MODEL)

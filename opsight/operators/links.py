@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from opsight.functions.html import html_escape, product_links
-from opsight.operators.ordering import attach_previous
+from opsight.operators.ordering import SEQ, attach_previous, with_sequence
 
 DEFAULT_CLASS = "look_for_me"
 ALERT_SUBJECT = "Eshop ALERT"
@@ -109,6 +109,30 @@ def link_history(paired: DataFrame) -> DataFrame:
     )
 
 
+def listing_spells(snapshots: DataFrame) -> DataFrame:
+    """Per site and link, each unbroken run of usable polls that list it.
+
+    Polls are numbered once. A spell starts where a poll lists a link that the one before
+    it lacks, and ends where the next one lacks it; after a site's last poll ``gone_at`` is
+    NULL. Only these changes are kept, so a product that is listed throughout costs two
+    rows. In (site, link, poll) order each end stands right behind its start.
+    """
+    polls = with_sequence(snapshots, POLL_ORDER).withColumn("links", F.array_distinct("links"))
+    before = polls.select("site", (F.col(SEQ) + 1).alias(SEQ), F.col("polled_at").alias("last_at"), F.col("links").alias("last_links"))
+    pairs = polls.join(before, ["site", SEQ], "full")
+    none = F.array().cast("array<string>")
+    now, last = F.coalesce("links", none), F.coalesce("last_links", none)
+    # A spell of one poll starts and ends at the same number: the end comes second.
+    starts = pairs.select("site", F.explode(F.array_except(now, last)).alias("link"), F.col(SEQ).alias("at"), F.lit(0).alias("ends"),
+                          F.col("poll_id").alias("poll"), F.col("polled_at").alias("seen"), F.lit(None).cast("timestamp").alias("gone_at"))
+    ends = pairs.select("site", F.explode(F.array_except(last, now)).alias("link"), (F.col(SEQ) - 1).alias("at"), F.lit(1).alias("ends"),
+                        F.lit(None).cast("long").alias("poll"), F.col("last_at").alias("seen"), F.col("polled_at").alias("gone_at"))
+    spells = attach_previous(starts.unionByName(ends), ["site", "link", "at", "ends"], ["site", "link"],
+                             {"poll": "first_poll_id", "seen": "listed_from", "at": "_from"})
+    return spells.where("ends = 1").select("site", "link", "first_poll_id", "listed_from", F.col("seen").alias("last_listed_at"),
+                                           (F.col("at") - F.col("_from") + 1).alias("n_polls"), "gone_at")
+
+
 def site_poll_health(polls: DataFrame, snapshots: DataFrame) -> DataFrame:
     """Per site: polls, failures, error statuses, pages without links, longest gap."""
     distinct = polls.select("poll_id", "site", "polled_at", "http_status",

@@ -17,6 +17,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from opsight.operators.joins import join_null_safe
 from opsight.session import cut_lineage
@@ -61,6 +62,22 @@ def with_sequence(df: DataFrame, order: Sequence[Column | str], seq_col: str = S
                     (F.col("_offset") + F.col("_local")).alias(seq_col)))
 
 
+def with_running_total(df: DataFrame, order: str, value: str, total: str) -> DataFrame:
+    """Add ``total``: the sum of ``value`` over this row and all before it in ``order``, a column without repeats.
+
+    Each range of rows is summed in a task of its own and continues from the sum of the ranges before it.
+    """
+    ranged = cut_lineage(df.repartitionByRange(order).withColumn("_part", F.spark_partition_id()))
+    running, before = 0, []
+    # One sum per partition: the list is bounded by the partition count.
+    for part, own in sorted(ranged.groupBy("_part").agg(F.sum(value)).collect()):
+        before.append((part, running))
+        running += own
+    offsets = df.sparkSession.createDataFrame(before, "_part int, _before long")
+    within = F.sum(value).over(Window.partitionBy("_part").orderBy(order).rowsBetween(Window.unboundedPreceding, 0))
+    return ranged.join(F.broadcast(offsets), "_part").select(*df.columns, (F.col("_before") + within).alias(total))
+
+
 def attach_previous(df: DataFrame, order: Sequence[Column | str], group_cols: Sequence[str],
                     carry: dict[str, str], seq_col: str = SEQ) -> DataFrame:
     """Attach columns of the row just before each row, within its group.

@@ -13,7 +13,10 @@ from opsight.operators import models as M
 from opsight.operators import requests as R
 from opsight.operators import sketches as S
 from opsight.operators import trends as T
+from opsight.operators.load import hourly_load
 from opsight.operators.ordering import with_rank
+from opsight.operators.priority import priority_plan
+from opsight.operators.replay import replay_durations
 from opsight.session import cut_lineage, fresh_dir
 from opsight.sources import files
 from opsight.sources.tables import read_cache_entries, read_field_taxonomy, read_request_log
@@ -101,6 +104,11 @@ def approx_distinct_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
     return S.approx_distinct_shapes(successful_requests(spark, data_dir))
 
 
+def hourly_request_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per hour: requests started, slow ones, mean time, and the most that ran at once."""
+    return hourly_load(request_attributes(spark, data_dir))
+
+
 # -- cache models -----------------------------------------------------------
 
 def request_models(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -260,6 +268,16 @@ def cache_entry_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     return M.cache_entry_usage(request_shape_stats(spark, data_dir), read_cache_entries(spark, data_dir))
 
 
+def cache_priority_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recommended models in the order in which caching them saves most request time."""
+    return priority_plan(successful_requests(spark, data_dir), uncached_models(spark, data_dir), read_cache_entries(spark, data_dir))
+
+
+def cache_duration_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per cache entry: requests, and the hits and time its duration would have saved."""
+    return replay_durations(successful_requests(spark, data_dir), read_cache_entries(spark, data_dir))
+
+
 def cache_entry_staleness(spark: SparkSession, data_dir: str, days: int = T.DEFAULT_DAYS) -> DataFrame:
     """Each cache entry's requests a day against its refreshes a day, to tune durations."""
     return T.cache_entry_staleness(successful_requests(spark, data_dir), read_cache_entries(spark, data_dir), days)
@@ -270,6 +288,22 @@ def shape_field_drift(spark: SparkSession, data_dir: str, days: int = T.DEFAULT_
     return T.shape_field_drift(successful_requests(spark, data_dir), days)
 
 
+def refresh_cache_export(spark: SparkSession, export_path: str, log_table: str, output_path: str) -> DataFrame:
+    """Whole job on the caching tool's own file: write its next configuration and return it.
+
+    Redundant entries go, recommended models follow, and ids count from 1. ``log_table``
+    is the name under which the catalog knows the request log. The output has the form of
+    the input, one JSON array in order; run on its own output, the job changes nothing.
+    """
+    entries = files.read_cache_export_json(spark, export_path)
+    models = M.request_models(R.hot_slow_shapes(R.request_shape_stats(R.successful_requests(spark.table(log_table)))))
+    refreshed = C.refresh_export(entries, M.uncached_models(models, entries))
+    source_request = F.struct(*M.MODEL, "_id").alias("source_request")
+    files.write_json_document(refreshed.select("_id", "cache_duration", "refresh_interval", source_request), ["_id"], output_path)
+    return C.scan_cache_models(files.read_cache_export_json(spark, output_path)).select(
+        "_id", "cache_duration", "refresh_interval", *M.MODEL)
+
+
 def stamped_cache_export(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the cache export with sequential ids stamped in; return it read back."""
     path = _out(spark, output_dir, "stamped_cache_export")

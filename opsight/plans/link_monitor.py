@@ -74,6 +74,11 @@ def link_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return L.link_history(L.snapshots_with_previous(snapshots(spark, data_dir)))
 
 
+def product_listing_spells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per site and product link: when it was listed, for how many polls, and when it was gone."""
+    return L.listing_spells(snapshots(spark, data_dir))
+
+
 def site_poll_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per site: polls, failures, error statuses, pages without links, longest gap."""
     polls = read_page_polls(spark, data_dir)

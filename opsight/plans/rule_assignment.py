@@ -90,8 +90,22 @@ def planned_links(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rule_assignment_plan(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Whole job: write the link-action and run-action tables; return the link plan."""
-    root = output_dir or fresh_dir(spark, "rule_assignment_plan")
-    matches = match_accounts_to_rules(spark, data_dir)
+    return _write_plan(match_accounts_to_rules(spark, data_dir), output_dir or fresh_dir(spark, "rule_assignment_plan"))
+
+
+def assign_from_service_files(spark: SparkSession, rules_path: str, accounts_table: str, output_dir: str) -> DataFrame:
+    """The same job on the rule service's JSON response and a table of accounts.
+
+    ``accounts_table`` is the name under which the catalog knows the accounts. With the
+    planned links added to the response, the job plans nothing more.
+    """
+    rules = files.read_rules_json(spark, rules_path)
+    accounts = U.normalize_accounts(U.scan_accounts(spark.table(accounts_table)))
+    return _write_plan(U.match_accounts_to_rules(accounts, U.rule_attachments(U.scan_rules(rules)), U.distinct_rules(rules)), output_dir)
+
+
+def _write_plan(matches: DataFrame, root: str) -> DataFrame:
+    """Write the link plan, link actions and run actions; return the plan."""
     plan = files.write_table(U.rule_assignment_plan(matches), _sub(root, "links"))
     actions = files.write_table(U.assignment_actions(plan), _sub(root, "link_actions"))
     files.write_table(U.rule_run_actions(actions), _sub(root, "run_actions"))

@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.window import Window
 
 from opsight.operators.ordering import with_sequence
 
@@ -81,7 +82,7 @@ def read_cache_export_json(spark: SparkSession, path: str) -> DataFrame:
     A JSON array is one document, so each file is read by one task; large
     exports belong in JSON lines or Parquet with a ``pos`` column.
     """
-    docs = spark.read.option("wholetext", True).text(path).select(
+    docs = spark.read.text(path, wholetext=True).select(
         F.input_file_name().alias("_file"),
         F.from_json("value", T.ArrayType(CACHE_EXPORT_ENTRY)).alias("_entries"))
     entries = docs.select("_file", F.posexplode("_entries").alias("_i", "_e"))
@@ -131,6 +132,20 @@ def write_cache_export(entries: DataFrame, path: str) -> None:
      .write.mode("overwrite").json(path))
 
 
+def write_json_document(rows: DataFrame, order: list[str], path: str, before: str = "[", after: str = "]") -> None:
+    """Write ``rows`` in ``order`` as one JSON array with a line for each row, between ``before`` and ``after``.
+
+    A JSON document is one file, so one task sorts and writes it. Nulls are written too;
+    columns in ``order`` whose names start with ``_`` are not.
+    """
+    text = F.to_json(F.struct(*[name for name in rows.columns if not name.startswith("_")]), {"ignoreNullFields": "false"})
+    place = F.row_number().over(Window.orderBy(*order))
+    lines = rows.select(place.alias("place"), text.alias("value")).select(
+        "place", F.concat(F.when(F.col("place") > 1, ",").otherwise(""), "value").alias("value"))
+    ends = rows.sparkSession.createDataFrame([(0, before), (2**31 - 1, after)], "place int, value string")
+    lines.unionByName(ends).repartition(1).sortWithinPartitions("place").select("value").write.mode("overwrite").text(path)
+
+
 def read_cache_export_lines(spark: SparkSession, path: str) -> DataFrame:
     """Cache entries written by ``write_cache_export``."""
     schema = T.StructType([T.StructField("pos", T.LongType()), *CACHE_EXPORT_ENTRY.fields])

@@ -1,7 +1,8 @@
 """Link extraction and new-link detection against a plain-Python version."""
 
+import datetime as dt
 import os
-from collections import Counter
+from collections import Counter, defaultdict
 
 import pandas as pd
 import pytest
@@ -151,3 +152,46 @@ def test_anchor_links_of_shared_pages_match_html_parser(spark, data_root):
             want.update((row.page_id, p, link) for p, link in enumerate(brute.links_of(row.html, None)))
     got = Counter((r.page_id, r.pos, r.link) for r in link_monitor.page_anchor_links(spark, data).collect())
     assert got == want and sum(want.values()) > 0
+
+
+def spells_by_hand(snapshots):
+    """Each site's polls in order, with the links listed at each."""
+    out, polls = [], defaultdict(list)
+    for r in snapshots.collect():
+        polls[r.site].append((r.polled_at, r.poll_id, set(r.links)))
+    for site, rows in polls.items():
+        rows.sort(key=lambda row: row[:2])
+        open_spells = {}
+        for at, poll_id, links in [*rows, (None, None, set())]:
+            for link in set(open_spells) - links:
+                out.append((site, link, *open_spells.pop(link), at))
+            for link in links:
+                first, since, _, n = open_spells.get(link, (poll_id, at, at, 0))
+                open_spells[link] = first, since, at, n + 1
+    return Counter(out)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_spells_equal_a_walk_through_the_polls(spark, data_root, folder):
+    data = os.path.join(data_root, folder)
+    spells = link_monitor.product_listing_spells(spark, data)
+    snapshots = link_monitor.snapshots(spark, data)
+    assert Counter(map(tuple, spells.collect())) == spells_by_hand(snapshots)
+    # Spells that do not begin with a site's first poll are the times a link was new.
+    first = snapshots.groupBy("site").agg(F.min_by("poll_id", F.struct("polled_at", "poll_id")).alias("first_poll_id"))
+    later = spells.join(first, ["site", "first_poll_id"], "left_anti").groupBy("site", "link").count()
+    history = link_monitor.link_history(spark, data).where("n_times_new > 0").select("site", "link", "n_times_new")
+    assert Counter(map(tuple, later.collect())) == Counter(map(tuple, history.collect()))
+
+
+def test_spells_of_one_site(spark):
+    # Polls made up for the test: /a stays, /b comes back, /c is listed once, twice on the page.
+    listed = [["/a", "/b"], ["/a"], ["/b", "/a", "/c", "/c"], [], ["/a"]]
+    rows = [(10 + i, "shop", dt.datetime(2024, 1, 1, 0, i), links) for i, links in enumerate(listed)]
+    table = spark.createDataFrame([*rows, (5, "shop without links", dt.datetime(2024, 1, 1), [])],
+                                  "poll_id long, site string, polled_at timestamp, links array<string>")
+    minutes = lambda at: None if at is None else at.minute
+    got = sorted((r.link, r.first_poll_id, minutes(r.listed_from), minutes(r.last_listed_at), r.n_polls, minutes(r.gone_at) or 0)
+                 for r in L.listing_spells(table).collect())
+    assert got == [("/a", 10, 0, 2, 3, 3), ("/a", 14, 4, 4, 1, 0), ("/b", 10, 0, 0, 1, 1), ("/b", 12, 2, 2, 1, 3), ("/c", 12, 2, 2, 1, 3)]
+    assert L.listing_spells(table.limit(0)).count() == 0

@@ -152,7 +152,7 @@ def test_a_document_is_exactly_one_json_object(spark):
     # Documents made up for the test.
     texts = {'{"status":"a"}': (True, "a"), '{"status":"a","status":"b"}': (True, "b"), '{"status":"a"} tail': (False, None),
              '{"status":"a"},{"status":"b"}': (False, None), "[]": (False, None), "7": (False, None), "": (False, None),
-             '{"status":': (False, None), "{}": (True, None)}
+             '{"status":': (False, None), "{}": (True, None), "{'status':'a'}": (False, None), '{"status":"a","n":NaN}': (False, None)}
     rows = spark.createDataFrame([(t,) for t in texts], "info string").select("info", *request_attribute_columns(F.col("info")))
     assert {r.info: (r.parsed, r.status) for r in rows.collect()} == texts
 
