@@ -63,6 +63,31 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath)
 
 
+def write_batch(rows: DataFrame, path: str) -> None:
+    """Add a micro-batch's rows to a table in folders by ``day`` and ``version``, the batch's id.
+
+    A batch that is run again replaces its own folders, so the table never holds it twice.
+    """
+    (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day", "version").parquet(path))
+
+
+def stored_days(spark: SparkSession, path: str) -> list[str]:
+    """The days that a table in folders by ``day`` holds, in order, from one look at its top folder."""
+    if not path_exists(spark, path):
+        return []
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    found = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listStatus(folder)
+    names = [status.getPath().getName() for status in found]
+    return sorted(name.removeprefix("day=") for name in names if name.startswith("day="))
+
+
+def read_days(spark: SparkSession, path: str, schema: str, days: list[str]) -> DataFrame:
+    """The rows of some stored days; no other folder is opened."""
+    if not days:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).option("basePath", path).parquet(*[f"{path}/day={day}" for day in days])
+
+
 CACHE_EXPORT_ENTRY = T.StructType([
     T.StructField("cache_duration", T.LongType()),
     T.StructField("refresh_interval", T.LongType()),

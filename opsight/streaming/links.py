@@ -6,12 +6,12 @@ with their link lists, kept as a small Parquet table in two alternating slots
 under the output folder. A poll is placed by ``polled_at`` whenever it arrives,
 and the poll after it is compared again, so the result does not depend on how
 polls are split into micro-batches. For a poll older than its site's buffer the
-stored results, which hold every poll's links, stand in for the buffer: they
-tell a redelivered copy (by ``poll_id``) from a late poll.
+stored results of its day, which hold every poll's links, tell a redelivered copy
+(by ``poll_id``) from a late poll and give its neighbours.
 
-Every (re)computed poll is appended to ``poll_results``, and its alert to
-``alerts``, with the batch id as its version. Current views take the latest
-version per poll, so replays and restarts never duplicate or lose a result.
+Every (re)computed poll is stored in ``poll_results``, and its alert in ``alerts``,
+in folders by day and batch. A batch that runs again replaces its folders. Where a
+late poll changed another's news, current views take the latest batch's row.
 """
 
 from __future__ import annotations
@@ -23,16 +23,16 @@ from opsight.functions.common import utc_day
 from opsight.operators import links as L
 from opsight.operators.ordering import attach_previous
 from opsight.session import cut_lineage, fresh_dir
-from opsight.sources.files import path_exists
+from opsight.sources.files import path_exists, read_days, stored_days, write_batch
 from opsight.streaming.common import join_path, read_table_stream, run_to_completion
 
 DEFAULT_MAX_DELAY_S = 30 * 60
 
 SNAPSHOT_COLUMNS = ["poll_id", "site", "polled_at", "links"]
 SNAPSHOT_SCHEMA = "poll_id long, site string, polled_at timestamp, links array<string>"
-RESULT_SCHEMA = f"{SNAPSHOT_SCHEMA}, new_pos array<int>, new_links array<string>, version long, day date"
+RESULT_SCHEMA = f"{SNAPSHOT_SCHEMA}, new_pos array<int>, new_links array<string>, day date, version long"
 ALERT_SCHEMA = ("poll_id long, site string, polled_at timestamp, subject string, n_links int, "
-                "text_body string, html_body string, version long")
+                "text_body string, html_body string, day date, version long")
 
 
 def _stored(spark: SparkSession, path: str, schema: str) -> DataFrame:
@@ -48,24 +48,50 @@ def _read_buffer(spark: SparkSession, root: str, batch_id: int) -> DataFrame:
     return stored.where(F.col("version") == batch_id - 1).select(*SNAPSHOT_COLUMNS)
 
 
-def _admit_older_polls(fresh: DataFrame, known: DataFrame, horizon: DataFrame,
-                       history: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Drop copies of polls that left the buffer, and make room for real late polls.
+def _neighbours(spark: SparkSession, path: str, late: DataFrame, own: DataFrame, day: str, days: list[str],
+                batch_id: int) -> DataFrame:
+    """Stored polls of the sites of ``late``, with those just before and after each late poll of a day.
 
-    Copies share their original's ``polled_at``, so only the days of the older
-    polls are searched. Sites with a real late poll get their whole history in
-    place of the buffer.
+    ``own`` are the day's stored polls. Where a site has none before (or after) a late
+    poll, the next earlier (or later) days are read, ever more at a time, until it has.
     """
-    older = fresh.join(horizon, "site").where(F.col("polled_at") < F.col("_horizon"))
+    near = own.join(late.select("site").distinct(), "site", "left_semi")
+    for sides, earlier in (([d for d in reversed(days) if d < day], True), ([d for d in days if d > day], False)):
+        read = 1
+        while sides:
+            other = near.select("site", F.col("polled_at").alias("_at"))
+            beside = F.col("_at") < F.col("polled_at") if earlier else F.col("_at") > F.col("polled_at")
+            alone = cut_lineage(late.join(other, (late["site"] == other["site"]) & beside, "left_anti").select("site").distinct())
+            if alone.isEmpty():
+                break
+            more = read_days(spark, path, RESULT_SCHEMA, sides[:read]).where(F.col("version") < batch_id)
+            near = near.unionByName(more.select(*SNAPSHOT_COLUMNS).join(alone, "site", "left_semi"))
+            sides, read = sides[read:], 2 * read
+    return near
+
+
+def _admit_older_polls(spark: SparkSession, path: str, fresh: DataFrame, known: DataFrame, horizon: DataFrame,
+                       batch_id: int) -> tuple[DataFrame, DataFrame]:
+    """Drop copies of polls that left the buffer, and find the neighbours of real late polls.
+
+    Copies share their original's ``polled_at``, so they are found in the stored polls of
+    their day. A batch without older polls opens no stored day.
+    """
+    day = utc_day(F.col("polled_at")).cast("string").alias("day")
+    older = lambda polls: polls.join(horizon, "site").where(F.col("polled_at") < F.col("_horizon")).select("site", "polled_at", day)
     # The days of this batch's older polls: bounded by the calendar, mostly none.
-    days = [r["day"] for r in older.select(utc_day(F.col("polled_at")).alias("day")).distinct().collect()]
-    if not days:
+    wanted = sorted(r["day"] for r in older(fresh).select("day").distinct().collect())
+    if not wanted:
         return fresh, known
-    seen = history.where(F.col("day").isin(days)).select("poll_id")
-    fresh = cut_lineage(fresh.join(seen, "poll_id", "left_anti"))
-    late_sites = fresh.join(horizon, "site").where(F.col("polled_at") < F.col("_horizon")).select("site").distinct()
-    past = history.join(late_sites, "site", "left_semi").select(*SNAPSHOT_COLUMNS)
-    return fresh, known.unionByName(past).dropDuplicates(["poll_id"])
+    days = stored_days(spark, path)
+    own = read_days(spark, path, RESULT_SCHEMA, [d for d in wanted if d in days]).where(F.col("version") < batch_id)
+    own = cut_lineage(own.select(*SNAPSHOT_COLUMNS, F.col("day").cast("string").alias("_day")))
+    fresh = cut_lineage(fresh.join(own.select("poll_id"), "poll_id", "left_anti"))
+    late = cut_lineage(older(fresh))
+    for one in sorted(r["day"] for r in late.select("day").distinct().collect()):
+        known = known.unionByName(_neighbours(spark, path, late.where(F.col("day") == one),
+                                              own.where(F.col("_day") == one).drop("_day"), one, days, batch_id))
+    return fresh, known.join(fresh.select("poll_id"), "poll_id", "left_anti").dropDuplicates(["poll_id"])
 
 
 def _compared(paired: DataFrame) -> DataFrame:
@@ -87,18 +113,17 @@ def merge_poll_batch(spark: SparkSession, batch: DataFrame, batch_id: int, outpu
     known = _read_buffer(spark, buffer_root, batch_id)
     horizon = known.groupBy("site").agg((F.max("polled_at") - delay).alias("_horizon"))
     fresh = cut_lineage(L.link_snapshots(batch, class_token).join(known.select("poll_id"), "poll_id", "left_anti"))
-    history = _stored(spark, results_path, RESULT_SCHEMA).where(F.col("version") < batch_id)
-    fresh, known = _admit_older_polls(fresh, known, horizon, history)
+    fresh, known = _admit_older_polls(spark, results_path, fresh, known, horizon, batch_id)
 
     combined = known.withColumn("_fresh", F.lit(False)).unionByName(fresh.withColumn("_fresh", F.lit(True)))
     paired = attach_previous(combined, L.POLL_ORDER, ["site"], {"links": "prev_links", "_fresh": "_after_fresh"})
     results = _compared(paired.where(F.col("_fresh") | F.coalesce("_after_fresh", F.lit(False))))
-    results.select(*SNAPSHOT_COLUMNS, "new_pos", "new_links", version, utc_day(F.col("polled_at")).alias("day")) \
-        .write.mode("append").partitionBy("day").parquet(results_path)
+    day = utc_day(F.col("polled_at")).alias("day")
+    write_batch(results.select(*SNAPSHOT_COLUMNS, "new_pos", "new_links", day, version), results_path)
     # A poll compared again may have lost its news: its row without links withdraws the earlier alert.
-    results.where((F.size("new_links") > 0) | ~F.col("_fresh")) \
-        .select("poll_id", "site", "polled_at", *L.digest_columns(F.col("new_links")), version) \
-        .write.mode("append").parquet(join_path(output_dir, "alerts"))
+    news = results.where((F.size("new_links") > 0) | ~F.col("_fresh"))
+    write_batch(news.select("poll_id", "site", "polled_at", *L.digest_columns(F.col("new_links")), day, version),
+                join_path(output_dir, "alerts"))
 
     newest = combined.groupBy("site").agg((F.max("polled_at") - delay).alias("_cut"))
     cut = combined.join(newest, "site")

@@ -1,6 +1,7 @@
 """Streaming jobs equal their batch forms however the input is split into
 micro-batches, and after a restart from the checkpoint."""
 
+import datetime as dt
 import os
 import tempfile
 from collections import Counter
@@ -8,6 +9,7 @@ from collections import Counter
 import pyarrow.parquet as pq
 import pytest
 
+from opsight.operators import links as L
 from opsight.plans import cache_advisor, ingest, link_monitor
 from opsight.streaming import links as SL
 from opsight.streaming import requests as SR
@@ -78,8 +80,6 @@ def test_stream_alerts_survive_restart(spark, data_root):
 
 
 def test_late_polls_and_old_copies_are_placed_whatever_their_age(spark):
-    import datetime as dt
-
     import pyarrow as pa
 
     def poll(poll_id, minute, *links):
@@ -111,6 +111,47 @@ def test_late_polls_and_old_copies_are_placed_whatever_their_age(spark):
     assert rows(alerts, want.columns) == rows(want, want.columns)  # poll 2's alert was withdrawn
 
 
+def snapshot_batch(spark, *polls):
+    """Polls of (id, site, minutes after 1 March, links), with pages made up for the test."""
+    start = dt.datetime(2024, 3, 1, tzinfo=dt.timezone.utc)
+    page = lambda links: "".join(f'<a class="look_for_me" href="{link}">x</a>' for link in links)
+    return spark.createDataFrame([(i, site, start + dt.timedelta(minutes=m), 200, page(links)) for i, site, m, links in polls],
+                                 "poll_id long, site string, polled_at timestamp, http_status int, html string")
+
+
+def test_a_batch_run_twice_is_stored_once(spark):
+    out = tempfile.mkdtemp(prefix="replay-out-")
+    batches = [snapshot_batch(spark, (1, "s", 0, ["/a"]), (2, "s", 1, ["/a", "/b"])),
+               snapshot_batch(spark, (3, "s", 2, ["/c"]), (4, "s", 2000, ["/d"])), snapshot_batch(spark, (5, "s", 1, ["/e"]))]
+    for i, batch in enumerate(batches):
+        for _ in range(2):
+            SL.merge_poll_batch(spark, batch, i, out)
+    written = spark.read.parquet(join_path(out, "alerts"))
+    assert sorted((r.poll_id, r.version) for r in written.collect()) == [(2, 0), (3, 1), (3, 2), (4, 1), (5, 2)]
+    assert {(r.poll_id, r.text_body) for r in SL.current_alerts(spark, out).collect()} == {(2, "/b"), (3, "/c"), (4, "/d"), (5, "/e")}
+
+
+def test_late_polls_open_only_the_days_around_them(spark, monkeypatch):
+    opened, out, day = [], tempfile.mkdtemp(prefix="days-out-"), 1440
+    read = SL.read_days
+    monkeypatch.setattr(SL, "read_days", lambda spark, path, schema, days: opened.append(days) or read(spark, path, schema, days))
+    polls = [(10 * d + i, "busy", d * day + 100 * i, [f"/{d}/{i}"]) for d in range(8) for i in range(3)]
+    quiet = [(100, "quiet", 5, ["/q"]), (101, "quiet", 7 * day, ["/q", "/r"])]
+    SL.merge_poll_batch(spark, snapshot_batch(spark, *polls, *quiet), 0, out)
+    SL.merge_poll_batch(spark, snapshot_batch(spark, (200, "busy", 8 * day, ["/x"])), 1, out)
+    assert opened == []
+    SL.merge_poll_batch(spark, snapshot_batch(spark, (201, "busy", 4 * day + 150, ["/4/1", "/4/2"]), polls[3]), 2, out)
+    assert [d for days in opened for d in days] == ["2024-03-02", "2024-03-05"]  # the copy's day and the late poll's
+    opened.clear()
+    SL.merge_poll_batch(spark, snapshot_batch(spark, (202, "busy", 3 * day + 300, ["/late"])), 3, out)
+    assert [d for days in opened for d in days] == ["2024-03-04", "2024-03-05"]
+    SL.merge_poll_batch(spark, snapshot_batch(spark, (203, "quiet", 4 * day, ["/r"]), (204, "busy", -day, ["/0/0"])), 4, out)
+    everything = snapshot_batch(spark, *polls, *quiet, (200, "busy", 8 * day, ["/x"]), (201, "busy", 4 * day + 150, ["/4/1", "/4/2"]),
+                                (202, "busy", 3 * day + 300, ["/late"]), (203, "quiet", 4 * day, ["/r"]), (204, "busy", -day, ["/0/0"]))
+    want = L.new_links(L.snapshots_with_previous(L.link_snapshots(everything)))
+    assert rows(SL.current_new_links(spark, out), want.columns) == rows(want, want.columns)
+
+
 @pytest.fixture(scope="module")
 def log_input(data_root):
     folder, _ = split_table(data_root, "request_log", 5, sort_by="ingested_at")
@@ -182,7 +223,6 @@ def test_stream_report_and_daily_latency_survive_restart(spark, data_root):
 
 
 def test_daily_latency_accepts_rows_up_to_seven_days_late(spark):
-    import datetime as dt
     import json
 
     import pyarrow as pa
