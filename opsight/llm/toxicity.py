@@ -1,234 +1,168 @@
 """Toxicity scores from the nearest labelled examples.
 
-Texts are TF-IDF vectors over all their words and beginnings of words, each
-weighted by how far its presence goes with the label: with plain weights, the
-many rare words of a text hide the few that make it toxic. A text's cosine to every example is added up exactly: terms that many examples have stand
-in a dense matrix that multiplies many texts at once, all others in an inverted
-index. Neighbours vote with weights that fall with distance, and the vote is
-calibrated on the examples themselves, each held out in turn.
-
-A term is known by a 44-bit hash, computed for all words of many texts at once,
-so a vocabulary of millions fits in one sorted array.
+Texts are TF-IDF vectors over their words, each word also weighted by how far its
+presence goes with the label: with plain weights, the many rare words of a text hide the
+few that make it toxic. An inverted index finds the examples of greatest cosine exactly. Examples with similar words stand together in blocks, and the
+index holds each term's greatest weight in every block. These give a bound for a whole
+block, so a text computes the blocks of greatest bound first and skips all that cannot
+hold a nearer example than those found. Neighbours vote with weights that fall with
+distance, and the vote is calibrated on the examples themselves, each held out in turn.
 """
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from opsight.llm.text import LETTERS_AND_DIGITS, fold, hash_sample, table, utf8
+from opsight.llm.text import fold, hash_sample, plain_words, table, utf8
 from opsight.session import cut_lineage
 
-STEMS = (4, 5, 7)
-#: A word, or a beginning of words, is a term of its own again when it occurs this often.
-REPEATS = (2, 3, 5)
-#: Terms that more than one of this many examples have stand in the dense matrix.
+#: Examples in a block.
+BLOCK = 64
+#: Terms that more than one of this many examples have are kept as a dense matrix.
 COMMON = 16
-TEXTS = 64
-HASH_BITS = np.uint64(44)
-#: A term and its occurrences in an example travel as one number.
-TIMES_BITS = np.uint64(20)
-BYTE_KEYS = np.random.default_rng(1).integers(0, 2**64, 256, dtype=np.uint64)
-BASE = 0x9E3779B97F4A7C15
 
 
-def mixed(keys: np.ndarray, salt: int) -> np.ndarray:
-    """Keys of ``HASH_BITS`` bits that differ by ``salt``."""
-    keys = (keys ^ (keys >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9) + np.uint64(salt * 0x94D049BB133111EB % 2**64)
-    return ((keys ^ (keys >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)) >> (np.uint64(64) - HASH_BITS)
-
-
-def count_terms(texts: list[bytes | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(text number, term, occurrences) of up to a million texts, sorted by text and term.
-
-    Terms are the words, their first letters, and both again for each of
-    ``REPEATS`` that their occurrences reach.
-    """
-    plain = [(text or b"").translate(LETTERS_AND_DIGITS) for text in texts]
-    data = np.frombuffer(b" ".join([*plain, b""]), dtype=np.uint8)
-    text_ends = np.cumsum([len(text) + 1 for text in plain])
-    edges = np.diff(np.r_[False, data != 32, False].astype(np.int8))
-    start, end = np.flatnonzero(edges == 1), np.flatnonzero(edges == -1)
-    if not len(start):
-        return np.empty(0, dtype=np.int64), np.empty(0, dtype=np.uint64), np.empty(0, dtype=np.int64)
-    # A word's hash is a polynomial in BASE, so sums up to each byte give that of any part.
-    power = np.cumprod(np.full(len(data), BASE, dtype=np.uint64))
-    back = np.cumprod(np.full(len(data), pow(BASE, -1, 2**64), dtype=np.uint64))
-    sums = np.r_[np.uint64(0), np.cumsum(BYTE_KEYS[data] * power)]
-    letter = (data & 0xC0) != 0x80
-    letters, number = np.r_[np.flatnonzero(letter), len(data)], np.r_[0, np.cumsum(letter)]
-    first, size = number[start], number[end] - number[start]
-    text = np.searchsorted(text_ends, start, side="right").astype(np.uint64) << HASH_BITS
-    found = [text | mixed((sums[end] - sums[start]) * back[start], 0)]
-    for n in STEMS:
-        own = np.flatnonzero(size >= n)
-        begin = start[own]
-        found.append(text[own] | mixed((sums[letters[first[own] + n]] - sums[begin]) * back[begin], 1))
-    terms, times = np.unique(np.concatenate(found), return_counts=True)
-    low = (np.uint64(1) << HASH_BITS) - np.uint64(1)
-    again = [(terms[own] & ~low) | mixed(terms[own] & low, least) for least in REPEATS for own in [times >= least]]
-    times = np.concatenate([times, *(times[times >= least] for least in REPEATS)])
-    terms = np.concatenate([terms, *again])
-    order = np.argsort(terms)
-    return (terms[order] >> HASH_BITS).astype(np.int64), terms[order] & low, times[order]
-
-
-@dataclass
 class ExampleIndex:
-    """Unit vectors of labelled examples, by term.
-
-    ``terms`` are sorted. The postings of a term start at ``starts``; a term with a
-    ``row`` of 0 or more also has that row of ``common``, examples by column, which
-    :meth:`lay_out` makes, like ``weight``, where it is used: the index is sent without.
-    """
-
-    terms: np.ndarray
-    idf: np.ndarray
-    starts: np.ndarray
-    example: np.ndarray
-    times: np.ndarray
-    length: np.ndarray
-    row: np.ndarray
-    ids: list
-    toxic: np.ndarray
-    neighbours: int
-    prior: float
-    wordless: float
-    levels: tuple[np.ndarray, np.ndarray] | None = None
-    weight: np.ndarray | None = None
-    common: np.ndarray | None = None
-
-    def lay_out(self) -> None:
-        if self.weight is not None:
-            return
-        self.weight = (1 + np.log(self.times, dtype=np.float32)) * np.repeat(self.idf.astype(np.float32), np.diff(self.starts))
-        self.weight /= self.length[self.example]
-        often = np.flatnonzero(self.row >= 0)
-        self.common = np.zeros((len(often), len(self.toxic)), dtype=np.float32)
-        for i, t in enumerate(often.tolist()):
-            own = slice(self.starts[t], self.starts[t + 1])
-            self.common[i, self.example[own]] = self.weight[own]
-
-    def vectors(self, text: np.ndarray, terms: np.ndarray, times: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """(text number, term number, weight) of ``size`` texts' unit vectors; terms no example has are left out."""
-        at = np.minimum(np.searchsorted(self.terms, terms), len(self.terms) - 1)
-        known = self.terms[at] == terms
-        text, at = text[known], at[known]
-        weight = (1 + np.log(times[known])) * self.idf[at]
-        length = np.sqrt(np.bincount(text, weights=weight ** 2, minlength=size))
-        return text, at, weight / np.maximum(length, 1e-12)[text]
-
-    def nearest(self, text: np.ndarray, term: np.ndarray, weight: np.ndarray, size: int,
-                skip: list[list[int]] | None = None) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """For each text the ``neighbours`` examples of largest cosine, ties to the earlier; zeros and ``skip`` are left out."""
-        self.lay_out()
-        examples, row = len(self.toxic), self.row[term]
-        dense = np.zeros((size, len(self.common)), dtype=np.float32)
-        often = row >= 0
-        dense[text[often], row[often]] = weight[often]
-        sums = dense @ self.common
-        text, term, weight = text[~often], term[~often], weight[~often]
-        ends = np.searchsorted(text, np.arange(size + 1)).tolist()
-        for i, cosines in enumerate(sums):
-            own = term[ends[i]:ends[i + 1]]
-            start, runs = self.starts[own], self.starts[own + 1] - self.starts[own]
-            at = np.repeat(start - np.cumsum(runs) + runs, runs) + np.arange(runs.sum())
-            cosines = cosines + np.bincount(self.example[at], np.repeat(weight[ends[i]:ends[i + 1]], runs) * self.weight[at], examples)
-            if skip is not None:
-                cosines[skip[i]] = 0
-            keep = min(self.neighbours, examples)
-            least = np.partition(cosines, examples - keep)[examples - keep]
-            found = np.flatnonzero(cosines >= max(least - 1e-6, 1e-9))
-            found = found[np.lexsort((found, -cosines[found].round(6)))[:keep]]
-            yield found, cosines[found]
-
-    def search(self, texts: list[bytes | None], skip: list[list[int]] | None = None) -> tuple[np.ndarray, Iterator]:
-        """Which texts have words, and the nearest examples of each."""
-        text, terms, times = count_terms(texts)
-        worded = np.bincount(text, minlength=len(texts)) > 0
-        if not len(self.terms):
-            return worded, iter([(np.empty(0, dtype=np.int64), np.empty(0))] * len(texts))
-        return worded, self.nearest(*self.vectors(text, terms, times, len(texts)), len(texts), skip)
+    """Labelled examples by term, in blocks of similar ones."""
+
+    def __init__(self, ids: list, toxic: np.ndarray, texts: list[bytes | None], neighbours: int) -> None:
+        self.neighbours, self.levels = neighbours, None
+        counts = [Counter(plain_words(text)) for text in texts]
+        empty = np.array([not words for words in counts], bool)
+        self.prior, self.wordless = (toxic.sum() + 0.5) / (len(toxic) + 1), toxic[empty].sum() / (empty.sum() + 1)
+        self.terms = {word: i for i, word in enumerate(dict.fromkeys(word for words in counts for word in words))}
+        term = np.array([self.terms[word] for words in counts for word in words], np.int64)
+        example = np.repeat(np.arange(len(counts)), [len(words) for words in counts])
+        having = np.bincount(term, minlength=len(self.terms))
+        with_toxic = np.bincount(term, toxic[example], len(self.terms))
+        self.idf = np.log((1 + len(counts)) / (1 + having)) * relevance(with_toxic, having, toxic.sum(), len(counts))
+        weight = (1 + np.log([n for words in counts for n in words.values()])) * self.idf[term]
+        weight /= np.maximum(np.sqrt(np.bincount(example, weight**2, len(counts))), 1e-12)[example]
+
+        often = np.flatnonzero(having * COMMON > len(counts))
+        self.column = np.full(len(self.terms), -1)
+        self.column[often] = np.arange(len(often))
+        dense = np.zeros((-(-max(1, len(counts)) // BLOCK) * BLOCK, len(often)))
+        own = self.column[term] >= 0
+        dense[example[own], self.column[term[own]]] = weight[own]
+        order = self.alike(dense, len(counts))
+        place = np.argsort(order)
+        self.ids, self.toxic = [ids[i] for i in order], toxic[order]
+        self.common = np.concatenate([dense[order], dense[len(order):]]).reshape(-1, BLOCK, len(often))
+        self.common_most = self.common.max(1)
+
+        term, example, weight = term[~own], place[example[~own]], weight[~own]
+        by_term = np.lexsort((example, term))
+        term, self.example, self.weight = term[by_term], example[by_term], weight[by_term]
+        # One entry for each term and block: its postings, and the greatest weight among them.
+        group = term * len(self.common) + self.example // BLOCK
+        start = np.flatnonzero(np.append(True, np.diff(group) > 0)) if len(group) else np.zeros(0, np.int64)
+        self.entry_start, self.entry_end = start, np.append(start[1:], len(group))[:len(start)]
+        self.entry_block = self.example[start] // BLOCK
+        self.entry_most = np.maximum.reduceat(self.weight, start) if len(group) else self.weight
+        self.term_start = np.searchsorted(term[start], np.arange(len(self.terms) + 1))
+
+    @staticmethod
+    def alike(dense: np.ndarray, count: int) -> np.ndarray:
+        """An order in which examples with the same common words, such as those of one language, are neighbours."""
+        if not dense.shape[1]:
+            return np.arange(count)
+        axes = np.linalg.eigh(dense.T @ dense)[1][:, ::-1][:, :6]
+        along = (dense @ axes)[:count]
+        return np.lexsort((along[:, 0], *(along[:, 1:] > 0).T))
+
+    def nearest(self, words: list[bytes], skip: list[int] | None = None) -> tuple[np.ndarray, np.ndarray]:
+        """(example, cosine) of the nearest examples, nearest first; those without a common term and ``skip`` are left out.
+
+        Words that no example has do not count in the text's length.
+        """
+        found = [(self.terms[word], n) for word, n in Counter(words).items() if word in self.terms]
+        best, cosines = np.zeros(0, np.int64), np.zeros(0)
+        if not found:
+            return best, cosines
+        term, times = np.array(found).T
+        weight = (1 + np.log(times)) * self.idf[term]
+        weight /= max(np.sqrt((weight**2).sum()), 1e-12)
+        column, common = self.column[term], np.zeros(self.common.shape[2])
+        common[column[column >= 0]] = weight[column >= 0]
+        term, weight = term[column < 0], weight[column < 0]
+        entry, of_term = ranges(self.term_start[term], self.term_start[term + 1])
+        weight, block = weight[of_term], self.entry_block[entry]
+        bound = self.common_most @ common + np.bincount(block, weight * self.entry_most[entry], len(self.common))
+        order, done, step, least = np.argsort(-bound), 0, 4, 1e-9
+        while done < len(order):
+            now = order[done:done + step]
+            now = now[bound[now] >= least - 1e-9]
+            if not len(now):
+                break
+            place = np.full(len(order), -1)
+            place[now] = np.arange(len(now))
+            sums = (self.common[now] @ common).ravel()
+            chosen = place[block] >= 0
+            posting, of_entry = ranges(self.entry_start[entry[chosen]], self.entry_end[entry[chosen]])
+            example = self.example[posting]
+            sums += np.bincount(place[example // BLOCK] * BLOCK + example % BLOCK, weight[chosen][of_entry] * self.weight[posting], len(sums))
+            near = np.flatnonzero(sums >= least - 1e-9)
+            example = now[near // BLOCK] * BLOCK + near % BLOCK
+            keep = ~np.isin(example, skip) if skip else slice(None)
+            best, cosines = np.append(best, example[keep]), np.append(cosines, sums[near][keep])
+            first = np.lexsort((best, -cosines.round(9)))[:self.neighbours]
+            best, cosines = best[first], cosines[first]
+            least = cosines[-1] if len(best) == self.neighbours else least
+            done, step = done + step, step * 2
+        return best, cosines
 
     def vote(self, found: np.ndarray, scores: np.ndarray) -> float:
         """Share of toxic among neighbours; votes fall with the square of the cosine.
 
-        Half a vote goes to the examples' overall share, so far neighbours decide little.
+        A twentieth of the nearest one's vote goes to the examples' overall share, all of it where there is none.
         """
-        votes = scores ** 2
-        return float(((votes * self.toxic[found]).sum() + 0.5 * self.prior) / (votes.sum() + 0.5))
+        votes, rest = scores**2, 0.05 * scores.max(initial=0.01) ** 2
+        return float(((votes * self.toxic[found]).sum() + rest * self.prior) / (votes.sum() + rest))
 
     def calibrated(self, vote: float) -> float:
         return float(np.interp(vote, *self.levels)) if self.levels else vote
 
 
-def rising_levels(votes: np.ndarray, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Isotonic regression of labels on votes: points of a rising curve."""
-    pools: list[list[float]] = []
-    for vote, label in sorted(zip(votes.tolist(), labels.tolist())):
-        pools.append([label, 1, vote])
-        while len(pools) > 1 and pools[-2][0] / pools[-2][1] >= pools[-1][0] / pools[-1][1]:
-            label_sum, n, total = pools.pop()
-            pools[-1] = [pools[-1][0] + label_sum, pools[-1][1] + n, pools[-1][2] + total]
-    return np.array([t / n for _, n, t in pools]), np.array([(s + 0.5) / (n + 1) for s, n, _ in pools])
+def ranges(start: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """(all numbers from each start to before its end, the place of the range that each is from)."""
+    size = end - start
+    return np.arange(size.sum()) + np.repeat(start - np.cumsum(size) + size, size), np.repeat(np.arange(len(size)), size)
 
 
-def relevance(toxic_with: np.ndarray, runs: np.ndarray, toxic: float, size: int) -> np.ndarray:
+def relevance(toxic_with: np.ndarray, having: np.ndarray, toxic: float, size: int) -> np.ndarray:
     """Correlation of each term's presence with the label, in either direction, plus what chance gives.
 
     So no term weighs nothing; where all examples have one label, all weigh the same.
     """
     clean = size - toxic
-    spread = np.sqrt(np.maximum(runs * (size - runs.astype(np.float64)), 1) * max(toxic * clean, 1))
-    return np.abs(toxic_with * clean - (runs - toxic_with) * toxic) / spread + size ** -0.5
+    spread = np.sqrt(np.maximum(having * (size - having), 1) * max(toxic * clean, 1))
+    return np.abs(toxic_with * clean - (having - toxic_with) * toxic) / spread + size**-0.5
 
 
-def build_index(ids: list, toxic: np.ndarray, sizes: np.ndarray, packed: np.ndarray, neighbours: int) -> ExampleIndex:
-    """Index of examples with ``sizes`` terms each, not yet calibrated; sorts ``packed`` in place.
-
-    Millions of postings pass here, so whole copies of them are avoided.
-    """
-    size = len(ids)
-    order = np.argsort(packed)
-    example = np.repeat(np.arange(size, dtype=np.min_scalar_type(size)), sizes)[order]
-    del order
-    packed.sort()
-    times = np.empty(len(packed), dtype=np.uint32)
-    starts, last = [np.empty(0, dtype=np.int64)], None
-    slices = [slice(at, at + 1_000_000) for at in range(0, len(packed), 1_000_000)]
-    for own in slices:
-        times[own] = packed[own] & ((np.uint64(1) << TIMES_BITS) - np.uint64(1))
-        terms = packed[own] >> TIMES_BITS
-        starts.append(own.start + np.flatnonzero(np.r_[terms[0] != last, terms[1:] != terms[:-1]]))
-        last = terms[-1]
-    starts = np.concatenate(starts)
-    known, starts = packed[starts] >> TIMES_BITS, np.r_[starts, len(packed)]
-    runs = np.diff(starts)
-    with_toxic = np.diff(np.r_[np.int32(0), np.cumsum(toxic.astype(np.int8)[example], dtype=np.int32)][starts])
-    idf = np.log((1 + size) / (1 + runs)) * relevance(with_toxic, runs, toxic.sum(), size)
-    idf_of, length = np.repeat(idf.astype(np.float32), runs), np.zeros(size)
-    for own in slices:
-        length += np.bincount(example[own], ((1 + np.log(times[own])) * idf_of[own]) ** 2, size)
-    length = np.maximum(np.sqrt(length), 1e-12).astype(np.float32)
-    times = times.astype(np.min_scalar_type(times.max(initial=1)))
-    often = np.flatnonzero(runs * COMMON > size)
-    row = np.full(len(known), -1, dtype=np.int32)
-    row[often] = np.arange(len(often))
-    return ExampleIndex(known, idf, starts, example, times, length, row, ids, toxic, neighbours,
-                        (toxic.sum() + 0.5) / (size + 1), toxic[sizes == 0].sum() / ((sizes == 0).sum() + 1))
+def rising_levels(votes: np.ndarray, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Isotonic regression of labels on votes: points of a rising curve."""
+    pools: list[list[float]] = []
+    for vote, label in sorted(zip(votes.tolist(), labels.tolist())):
+        pools.append([label, 1, vote])
+        while len(pools) > 1 and pools[-2][0] / pools[-2][1] >= pools[-1][0] / pools[-1][1]:
+            label_sum, n, total = pools.pop()
+            pools[-1] = [pools[-1][0] + label_sum, pools[-1][1] + n, pools[-1][2] + total]
+    return np.array([t / n for _, n, t in pools]), np.array([(s + 0.5) / (n + 1) for s, n, _ in pools])
 
 
 def train(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic",
-          max_examples: int = 16_000, neighbours: int = 15) -> ExampleIndex | None:
+          max_examples: int = 4_000, neighbours: int = 15) -> ExampleIndex | None:
     """Index labelled documents; None when there are none.
 
     About ``max_examples`` at most are indexed, chosen by a hash of their id, with
-    every term they have. Each is held out in turn to calibrate the votes.
+    every word they have. Each is held out in turn to calibrate the votes.
     """
     rows = labelled.where(F.col(label_col).isNotNull())
     total = rows.count()
@@ -236,27 +170,11 @@ def train(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text", l
         return None
     sample = cut_lineage(hash_sample(rows, id_col, max_examples, total).select(
         F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.col(label_col).cast("int").alias("toxic")))
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for at in range(0, len(batch), TEXTS):
-                part = batch.slice(at, TEXTS)
-                text, terms, times = count_terms(utf8(part["text"]))
-                ends = pa.array(np.searchsorted(text, np.arange(len(part) + 1)), pa.int32())
-                packed = terms << TIMES_BITS | np.minimum(times, 2**int(TIMES_BITS) - 1).astype(np.uint64)
-                yield pa.RecordBatch.from_arrays(
-                    [part["id"], part["toxic"], pa.ListArray.from_arrays(ends, pa.array(packed.view(np.int64)))], ["id", "toxic", "terms"])
-
-    kind = sample.schema["id"].dataType.simpleString()
-    found = sample.mapInArrow(count, f"id {kind}, toxic int, terms array<long>").toArrow()
+    found = sample.toArrow()
     if not len(found):
         return None
-    ids, toxic = found["id"].to_pylist(), found["toxic"].to_numpy().astype(np.float64)
-    sizes = np.concatenate([chunk.value_lengths().to_numpy() for chunk in found["terms"].chunks])
-    packed = np.concatenate([chunk.flatten().to_numpy() for chunk in found["terms"].chunks]).view(np.uint64)
-    del found
-    index = build_index(ids, toxic, sizes, packed, neighbours)
-    del packed
+    texts = [text for chunk in found["text"].chunks for text in utf8(chunk)]
+    index = ExampleIndex(found["id"].to_pylist(), found["toxic"].to_numpy().astype(float), texts, neighbours)
     shared = sample.sparkSession.sparkContext.broadcast(index)
 
     def held_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -264,13 +182,12 @@ def train(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text", l
         for at, i in enumerate(index.ids):
             places.setdefault(i, []).append(at)
         for batch in batches:
-            for at in range(0, len(batch), TEXTS):
-                part = batch.slice(at, TEXTS)
-                worded, nearest = index.search(utf8(part["text"]), [places[i] for i in part["id"].to_pylist()])
-                votes = pa.array([index.vote(*n) for n in nearest], pa.float64())
-                yield pa.RecordBatch.from_arrays([part["toxic"], votes], ["toxic", "vote"]).filter(pa.array(worded))
+            worded = [(words, places[i], toxic) for text, i, toxic in zip(utf8(batch["text"]), *(batch[c].to_pylist() for c in ("id", "toxic")))
+                      if (words := plain_words(text))]
+            votes = [index.vote(*index.nearest(words, own)) for words, own, _ in worded]
+            yield pa.RecordBatch.from_arrays([pa.array([w[2] for w in worded], pa.int32()), pa.array(votes, pa.float64())], ["toxic", "vote"])
 
-    votes = sample.mapInArrow(held_out, "toxic int, vote double").toArrow()
+    votes = sample.repartition(32).mapInArrow(held_out, "toxic int, vote double").toArrow()
     shared.destroy()
     if len(votes):
         index.levels = rising_levels(votes["vote"].to_numpy(), votes["toxic"].to_numpy())
@@ -287,13 +204,11 @@ def toxicity_column(index: ExampleIndex | None, text: Column, spark: SparkSessio
         index = shared.value
         for batch in batches:
             scores, votes = np.zeros(len(batch)), [[] for _ in range(len(batch))]
-            for at in range(0, len(batch) if index else 0, TEXTS):
-                part = utf8(batch.slice(at, TEXTS))
-                worded, nearest = index.search(part)
-                for i, (found, cosines) in enumerate(nearest, at):
-                    scores[i] = index.calibrated(index.vote(found, cosines)) if worded[i - at] else index.wordless
-                    votes[i] = [{"id": str(index.ids[e]), "toxic": int(index.toxic[e]), "cosine": c}
-                                for e, c in zip(found.tolist(), cosines.tolist())]
+            for i, words in enumerate(map(plain_words, utf8(batch)) if index else ()):
+                found, cosines = index.nearest(words)
+                scores[i] = index.calibrated(index.vote(found, cosines)) if words else index.wordless
+                votes[i] = [{"id": str(index.ids[e]), "toxic": int(index.toxic[e]), "cosine": c}
+                            for e, c in zip(found.tolist(), cosines.tolist())]
             yield pa.StructArray.from_arrays([pa.array(scores, pa.float64()), pa.array(votes, evidence)],
                                              ["score", "evidence"])
 

@@ -1,8 +1,10 @@
 """Corpus operators against brute force, exact round trips and odd rows. All texts are made up for the tests."""
 
 import hashlib
+import math
 import random
 import re
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -166,25 +168,42 @@ def test_toxicity_neighbours(spark):
     got = {r.doc_id: r.toxicity for r in toxicity.score_toxicity(frame, labelled).collect()}
     assert all((got[i].score >= 0.7) == (i % 5 == 0) for i in range(200, 300)) and got[999].score < 0.1
     assert all(len(got[i].evidence) == 15 for i in range(300)) and got[999].evidence == []
-    index = toxicity.train(labelled)
-    index.lay_out()
-    texts = [b"nasty nasty", b"w1 w2 w2 w399", rows[0][1].encode(), b"unheard"]
-    whole = np.zeros((len(texts), len(index.toxic)))
-    for text, term, weight in zip(*index.vectors(*toxicity.count_terms(texts), len(texts))):
-        own = slice(index.starts[term], index.starts[term + 1])
-        np.add.at(whole[text], index.example[own], weight * index.weight[own])
-    for cosines, (found, scores) in zip(whole, index.search(texts)[1]):
-        assert np.allclose(np.sort(cosines)[::-1][:len(found)], scores) and len(found) == min(15, (cosines > 0).sum())
     assert {r.toxicity.score for r in toxicity.score_toxicity(frame, labelled.limit(0)).collect()} == {0.0}
 
 
-def test_terms_of_a_text():
-    text = "Nasty nasty, NASTIEST é漢字漢字x w1"
-    terms = [t for w in ["nasty", "nasty", "nastiest", "é漢字漢字x", "w1"] for t in [w, *(w[:n] + "*" for n in (4, 5, 7) if len(w) >= n)]]
-    times = [terms.count(t) for t in set(terms)]
-    number, found, n = toxicity.count_terms([None, text.encode(), b"", b"w1"])
-    assert sorted(n[number == 1].tolist()) == sorted(times + [t for t in times for least in (2, 3, 5) if t >= least])
-    assert number.tolist() == [1] * (len(number) - 1) + [3] and found[-1] in found[:-1] and len(set(found.tolist())) == len(found) - 1
+def test_nearest_examples_equal_all_cosines():
+    rng = random.Random(11)
+    texts = [f"{words(rng, rng.randrange(1, 90), 300 * (i % 3))}{' nasty' * (i % 5 == 0)} The the {'é' * (i % 2)}" for i in range(500)]
+    texts += [texts[7], texts[7], "", None, " !? "]
+    labels = [float(i % 5 == 0) for i in range(len(texts))]
+    encoded = [None if text is None else text.encode() for text in texts]
+    index = toxicity.ExampleIndex([*range(len(texts))], np.array(labels), encoded, 15)
+
+    counts = [Counter(re.findall(r"[a-z0-9é]+", (text or "").lower())) for text in texts]
+    size, toxic = len(texts), sum(labels)
+
+    def weight(word):
+        having = [label for count, label in zip(counts, labels) if word in count]
+        n, both = len(having), sum(having)
+        spread = math.sqrt(max(n * (size - n), 1) * max(toxic * (size - toxic), 1))
+        return math.log((1 + size) / (1 + n)) * (abs(both * (size - toxic) - (n - both) * toxic) / spread + size**-0.5)
+
+    weights = {word: weight(word) for word in set().union(*counts)}
+
+    def vector(count):
+        own = {word: (1 + math.log(n)) * weights[word] for word, n in count.items() if word in weights}
+        length = math.sqrt(sum(w * w for w in own.values())) or 1
+        return {word: w / length for word, w in own.items()}
+
+    vectors = [vector(count) for count in counts]
+    for text in [*texts[:60], texts[7], "nasty nasty", "unheard w1 w1", "unheard", "", "the"]:
+        own = vector(Counter(re.findall(r"[a-z0-9é]+", text.lower())))
+        cosines = np.array([sum(w * other.get(word, 0) for word, w in own.items()) for other in vectors])
+        for skip in (None, [index.ids.index(7)]):
+            found, near = index.nearest(toxicity.plain_words(text.encode()), skip)
+            left = np.where(np.arange(size) == 7, 0, cosines) if skip else cosines
+            best = np.sort(left[left > 1e-9])[::-1][:15]
+            assert np.allclose(near, best) and np.allclose(near, cosines[[index.ids[i] for i in found]])
 
 
 def test_training_order_round_trip(spark, docs, tmp_path):
