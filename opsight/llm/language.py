@@ -121,7 +121,9 @@ def build_parser(samples: dict[str, list[str]], sample_chars: int) -> CrossParse
     symbol_of = {GAP: GAP} | {byte: i for i, byte in enumerate(seen, 1)}
     symbols = bytes(symbol_of.get(byte, unknown) for byte in range(256))
     width = unknown + 2
-    tables, roots, bits, offset = [], [], [], 0
+    # A phrase costs the same in every language, so one with little text gives no cheap phrases.
+    price = np.log2(max(map(len, own.values())) + 2)
+    tables, roots, offset = [], [], 0
     for language in languages:
         sample = np.frombuffer(own[language].translate(symbols), dtype=np.uint8)
         known = suffix_automaton(sample, width)
@@ -130,9 +132,9 @@ def build_parser(samples: dict[str, list[str]], sample_chars: int) -> CrossParse
         steps[:, -1] = 2 * (np.arange(len(known)) + offset)
         tables.append(steps.astype(np.int32))
         roots.append(offset)
-        bits.append(np.log2(len(sample) + 2))
         offset += len(known)
-    return CrossParser(languages, letters, symbols, np.concatenate(tables), np.array(roots, dtype=np.int32), np.array(bits))
+    return CrossParser(languages, letters, symbols, np.concatenate(tables), np.array(roots, dtype=np.int32),
+                       np.full(len(roots), price))
 
 
 def phrase_counts(parser: CrossParser, texts: list[np.ndarray]) -> np.ndarray:
