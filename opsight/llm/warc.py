@@ -58,6 +58,10 @@ class PageText(HTMLParser):
         if tag == "a" and (href := dict(attrs).get("href")):
             self.links.append(href)
 
+    def parse_html_declaration(self, i: int) -> int:
+        """Marked sections, such as ``<![if IE]>``, are comments in HTML, whatever they hold."""
+        return self.parse_bogus_comment(i) if self.rawdata.startswith("<![", i) else super().parse_html_declaration(i)
+
     def handle_endtag(self, tag: str) -> None:
         if tag == "title":
             self.in_title = False
@@ -110,18 +114,32 @@ def unchunked(body: bytes) -> bytes:
     return body
 
 
+def unpacked(packing: str, body: bytes) -> bytes:
+    """A body without one layer of compression; ValueError for kinds that cannot be read."""
+    if packing in ("gzip", "x-gzip"):
+        return gzip.decompress(body)
+    if packing == "deflate":
+        try:
+            return zlib.decompress(body)
+        except zlib.error:
+            return zlib.decompress(body, -zlib.MAX_WBITS)  # some servers leave out the header
+    if packing == "identity":
+        return body
+    raise ValueError(f"unknown content encoding {packing}")
+
+
 def payload_text(fields: dict[str, str], body: bytes) -> str | None:
-    """The decoded payload of a textual response; None for any other kind."""
+    """The decoded payload of a textual response; None for any other kind, and where its packing cannot be read."""
     kind = fields.get("content-type", "text/html").lower()
     if not re.match(r"\s*(text/|application/(xhtml\+xml|xml|json))", kind):
         return None
     if "chunked" in fields.get("transfer-encoding", "").lower():
         body = unchunked(body)
-    packing = fields.get("content-encoding", "").lower()
-    try:
-        body = gzip.decompress(body) if "gzip" in packing else zlib.decompress(body) if "deflate" in packing else body
-    except (OSError, EOFError, zlib.error):
-        return None
+    for packing in reversed(re.findall(r"[^\s,]+", fields.get("content-encoding", "").lower())):
+        try:
+            body = unpacked(packing, body)
+        except (OSError, EOFError, zlib.error, ValueError):
+            return None
     named = re.search(r"charset\s*=\s*[\"']?([\w.:-]+)", kind) or re.search(
         r"<meta[^>]{0,200}charset\s*=\s*[\"']?([\w.:-]+)", body[:2048].decode("latin-1"), re.I)
     try:
