@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -27,6 +28,9 @@ from opsight.llm.text import stored, table
 #: Split pattern of the byte-pair rank files.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+#: The encoder cannot take a million spaces in a row.
+LONG_SPACE = 100_000
+
 
 @dataclass(frozen=True)
 class Layout:
@@ -72,6 +76,12 @@ def read_ranks(path: str | None) -> dict[bytes, int]:
         return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, file)}
 
 
+def token_ids(coder: tiktoken.Encoding, text: str) -> list[int]:
+    """The ids of a text. White space of over ``LONG_SPACE`` characters in a row is encoded in slices of that length."""
+    parts = re.split(rf"(\s{{{LONG_SPACE}}})", text) if len(text) > LONG_SPACE else [text]
+    return [i for part in parts if part for i in coder.encode_ordinary(part)]
+
+
 def encode_stream(docs: DataFrame, text_col: str = "text", ranks_path: str | None = None) -> tuple[DataFrame, np.dtype, int]:
     """The token stream as a stored table, its item type, and the id that ends each text.
 
@@ -87,7 +97,7 @@ def encode_stream(docs: DataFrame, text_col: str = "text", ranks_path: str | Non
         coder = tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=shared.value, special_tokens={})
         part, start = TaskContext.get().partitionId(), 0
         for batch in batches:
-            packed = [np.array([*coder.encode_ordinary(t or ""), end], dtype=kind).tobytes()
+            packed = [np.array([*token_ids(coder, t or ""), end], dtype=kind).tobytes()
                       for t in batch.column(0).to_pylist()]
             sizes = np.array([len(p) // kind.itemsize for p in packed], dtype=np.int64)
             yield pa.RecordBatch.from_pydict({

@@ -1,14 +1,17 @@
 """Corpus operators against brute force, exact round trips and odd rows. All texts are made up for the tests."""
 
+import gzip
 import hashlib
 import math
 import random
 import re
+import zlib
 from collections import Counter
 
 import numpy as np
 import pytest
 import sentencepiece
+import tiktoken
 from pyspark.sql import functions as F
 
 import corpus_pipeline
@@ -275,3 +278,36 @@ def test_a_head_ends_where_the_body_begins(page, text):
     found.close()
     found.end_line()
     assert "\n".join(found.lines) == text
+
+
+@pytest.mark.parametrize("rare", ["123 !?", "hello there", "a"])
+def test_a_label_with_little_text_takes_no_documents(spark, rare):
+    rng = random.Random(12)
+    make = lambda letters: " ".join("".join(rng.choices(letters, k=rng.randrange(2, 8))) for _ in range(60))
+    rows = [(i, make("abcdehlort" if i % 2 else "aeiouxyzth"), "AA" if i % 2 else "BB", 0) for i in range(80)]
+    known = spark.createDataFrame([*rows[:40], (99, rare, "zz", 0)], DOCS)
+    got = language.identify_languages(spark.createDataFrame(rows[40:], DOCS), known, out_col="found").collect()
+    assert [r for r in got if r.found.lang != r.lang] == []
+
+
+def test_pages_with_odd_markup_and_packings():
+    page = "<p>one</p><![if IE]><p>two</p><![endif]><![foo[x]]><p>three</p><![ x"
+    found = warc.PageText()
+    found.feed(page)
+    found.close()
+    found.end_line()
+    assert found.lines[:3] == ["one", "two", "three"]
+    plain = b"<p>text</p>"
+    raw = zlib.compressobj(wbits=-15)
+    packed = {"gzip": gzip.compress(plain), "deflate": zlib.compress(plain), "Deflate": raw.compress(plain) + raw.flush(), "identity": plain,
+              "": plain, "deflate, gzip": gzip.compress(zlib.compress(plain)), "br": b"\x0b\x05\x80", "zstd": b"(\xb5/\xfd", "gzip ": plain}
+    texts = {packing: warc.payload_text({"content-encoding": packing}, body) for packing, body in packed.items()}
+    assert texts == {packing: None if packing in ("br", "zstd", "gzip ") else plain.decode() for packing in packed}
+
+
+def test_long_white_space_is_encoded():
+    ranks = training_order.read_ranks(None)
+    coder = tiktoken.Encoding("ranks", pat_str=training_order.PATTERN, mergeable_ranks=ranks, special_tokens={})
+    for text in ("a" + " " * 1_200_000 + "b", "\n" * 1_000_001, "x y" * 50_000, "", " \t" * 60_000 + "end"):
+        assert coder.decode(training_order.token_ids(coder, text)) == text
+    assert training_order.token_ids(coder, "a  b" * 40_000) == coder.encode_ordinary("a  b" * 40_000)
