@@ -31,6 +31,11 @@ def request_document(info: Column) -> Column:
     return F.when(F.regexp_like(info, F.lit(r"^\s*\{")) & (F.size(read) == 1), read[0])
 
 
+def company_id(info: Column) -> Column:
+    """The company in the request's scope; NULL unless it is a JSON integer of 64 bits."""
+    return F.from_json(info, "request struct<scope:struct<company_id:long>>", STRICT)["request"]["scope"]["company_id"]
+
+
 def is_json_object(info: Column) -> Column:
     """True when the text is one JSON object."""
     return request_document(info).isNotNull()

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from opsight.functions import fields as FF
+from opsight.functions.requests import company_id
 from opsight.operators import requests as R
 from opsight.operators.joins import join_null_safe
 from opsight.operators.ordering import with_rank
@@ -241,6 +242,19 @@ def csv_request_models(exported: DataFrame) -> DataFrame:
         .groupBy(*MODEL).agg(F.count(F.lit(1)).alias("n_shapes"))
 
 
+def company_requests(log: DataFrame, uncached: DataFrame, **filters) -> DataFrame:
+    """Per uncached model and company: requests, slow ones and their time.
+
+    Requests without a readable company form a group of their own, with a NULL id.
+    """
+    rows = R.distinct_log_rows(R.successful_rows(log, more=[company_id(F.col("info")).alias("company_id")], **filters))
+    shapes = rows.select("company_id", "data_sources", *R.merge_columns(rows), "elapsed_ms").groupBy("company_id", *R.SHAPE).agg(
+        F.count("*").alias("n"), F.count_if(F.col("elapsed_ms") > R.SLOW_MS).alias("slow"), F.sum("elapsed_ms").alias("ms"))
+    return (request_models(shapes, keep=["company_id", "n", "slow", "ms"]).join(distinct_models(uncached), MODEL, "left_semi")
+            .groupBy(*MODEL, "company_id").agg(F.sum("n").alias("n_requests"), F.sum("slow").alias("n_over_20s"),
+                                               (F.coalesce(F.sum("ms"), F.lit(0.0)) / 1000).alias("total_time_s")))
+
+
 def cache_config_upsert(entries: DataFrame, recommended: DataFrame, max_pos: int | None) -> DataFrame:
     """Cache entries unchanged plus recommended models appended after the last pos.
 

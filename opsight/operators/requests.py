@@ -10,6 +10,7 @@ the few extracted attributes rather than the document text.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -43,9 +44,9 @@ def scan_tracking_log(log: DataFrame) -> DataFrame:
         log.select("log_id", "created_at", "ingested_at", valid.alias("info_valid"), "info"))
 
 
-def parse_requests(log: DataFrame) -> DataFrame:
-    """log_id, created_at, parsed and the request attributes, per log row (copies kept)."""
-    return log.select("log_id", "created_at", *request_attribute_columns(F.col("info")))
+def parse_requests(log: DataFrame, *more: Column) -> DataFrame:
+    """log_id, created_at, parsed and the request attributes, per log row (copies kept), with ``more`` columns."""
+    return log.select("log_id", "created_at", *request_attribute_columns(F.col("info")), *more)
 
 
 def request_attributes(log: DataFrame) -> DataFrame:
@@ -58,17 +59,17 @@ REQUEST_COLUMNS = ["log_id", "created_at", "data_sources", "base_fields", "reque
 
 
 def successful_rows(log: DataFrame, system: str = DEFAULT_SYSTEM, status: str = DEFAULT_STATUS,
-                    cutoff: str | dt.datetime = DEFAULT_CUTOFF) -> DataFrame:
+                    cutoff: str | dt.datetime = DEFAULT_CUTOFF, more: Sequence[Column] = ()) -> DataFrame:
     """Log rows of ``system`` with ``status`` created strictly after ``cutoff``
-    (copies still present).
+    (copies still present), with ``more`` columns of the log.
 
     Comparisons are exact (case and white space count). The cutoff filter is on
     a stored column and reaches the Parquet scan.
     """
     recent = log.where(F.col("created_at") > utc_timestamp(cutoff))
-    parsed = parse_requests(recent).where(
+    parsed = parse_requests(recent, *more).where(
         (F.col("system") == F.lit(system)) & (F.col("status") == F.lit(status)))
-    return parsed.select(*REQUEST_COLUMNS)
+    return parsed.select(*REQUEST_COLUMNS, *parsed.columns[len(parsed.columns) - len(more):])
 
 
 def successful_requests(log: DataFrame, system: str = DEFAULT_SYSTEM,

@@ -273,6 +273,11 @@ def cache_priority_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     return priority_plan(successful_requests(spark, data_dir), uncached_models(spark, data_dir), read_cache_entries(spark, data_dir))
 
 
+def company_cache_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per recommended model, the companies that request it, how often and for how long."""
+    return M.company_requests(read_request_log(spark, data_dir), uncached_models(spark, data_dir))
+
+
 def cache_duration_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per cache entry: requests, and the hits and time its duration would have saved."""
     return replay_durations(successful_requests(spark, data_dir), read_cache_entries(spark, data_dir))

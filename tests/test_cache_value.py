@@ -167,3 +167,28 @@ def test_load_equals_counting_overlaps(spark, data_root, folder):
     got = cache_advisor.hourly_request_load(spark, data).select((F.unix_micros("hour") / 3_600_000_000).cast("long").alias("h"), "peak_running", "n_started")
     assert {r.h: r.peak_running for r in got.collect()} == dict(peak)
     assert got.agg(F.sum("n_started")).first()[0] == len(rows)
+
+
+def test_requests_of_a_model_by_company(spark):
+    # Request documents made up for the test.
+    scopes = ['{"company_id":7}', '{"company_id":7}', '{"company_id":"7"}', '{"company_id":7.5}', '{"company_id":99999999999999999999}', "{}",
+              "null", '{"company_id":-8}', '{"company_id":null}']
+    info = ('{"status":"successful","request":{"origin":{"system":"production_data"},"scope":%s,"subrequests":[{"properties":'
+            '{"data_sources":["a"]},"fields":["%s"]}]},"metrics_internal":{"executor_time_elapsed":%s}}')
+    rows = [(i, START, START, info % (scope, "x", 20_000 + i)) for i, scope in enumerate(scopes)]
+    rows += [rows[0], (50, START, START, info % (scopes[0], "other", 5)), (51, START, START, info % (scopes[0], "x", "null"))]
+    log = spark.createDataFrame(rows, "log_id long, created_at timestamp, ingested_at timestamp, info string")
+    models = spark.createDataFrame([("a", FIXED + ["x"])] * 2, MODELS)
+    got = {r.company_id: (r.n_requests, r.n_over_20s, round(r.total_time_s, 6)) for r in M.company_requests(log, models).collect()}
+    assert got == {7: (3, 1, 40.001), -8: (1, 1, 20.007), None: (6, 6, 120.028)}
+
+
+def test_every_recommended_model_has_a_company(spark, data_root):
+    data = os.path.join(data_root, "sf0.01")
+    found = cache_advisor.company_cache_recommendations(spark, data)
+    usage = defaultdict(int)
+    for r in found.collect():
+        usage[r.data_source, tuple(r.fields)] += r.n_requests
+    uncached = {(r.data_source, tuple(r.fields)) for r in cache_advisor.uncached_models(spark, data).collect()}
+    log = Counter(row[:2] for row in modelled(cache_advisor.successful_requests(spark, data)))
+    assert usage == {model: log[model] for model in uncached} and found.where("company_id is not null").count() > 0
