@@ -1,19 +1,16 @@
 """Text scores from a Brown class-based bigram model.
 
 Each word belongs to one class, and a text's probability is the product of
-P(class | class before) * P(word | class). Classes come from exchange
-clustering: a word moves to the class that raises the corpus' likelihood most,
-until no move helps. The most frequent words move one by one; all others move
-in groups of words with the same ending, so every word of a corpus of any size
-has a class while the clustering works on a table of fixed size.
+P(class | class before) * P(word | class). Exchange clustering gives every word
+of the training text its class (``word_classes``).
 
 Word counts cover the whole training text. Words outside the most frequent ones
 are looked up by a join, since their number grows with the corpus.
 
 The model's events are the words of the training text and one more, the unknown
-word. Absolute discounting moves probability from seen words to the unknown one
-within each class, and class transitions are interpolated with class frequencies
-(Witten-Bell), so the probabilities of all events add up to at most one.
+word. Absolute discounting moves probability from the seen words of each class to
+the unknown one, and class transitions are interpolated with class frequencies
+(Witten-Bell), so after any word the probabilities of all events add up to one.
 """
 
 from __future__ import annotations
@@ -22,209 +19,82 @@ from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import repeat
-from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from opsight.llm.text import fold, spaced_words, stored, table, utf8
+from opsight.llm.text import fold, stored, table, utf8
+from opsight.llm.word_classes import END, cluster_words, count_words, token_runs
 
-#: The token after a text's last word; no word is empty.
-END = b""
-ENDING = 3
-PASS_WORDS = 200_000
-
-
-def token_runs(texts: list[bytes | None]) -> Iterator[tuple[list[int], list[bytes]]]:
-    """(texts' token counts, tokens) of a few texts at a time, each text closed by END."""
-    sizes: list[int] = []
-    tokens: list[bytes] = []
-    for text in texts:
-        words = spaced_words(text)
-        sizes.append(len(words) + 1)
-        tokens += words
-        tokens.append(END)
-        if len(tokens) >= PASS_WORDS:
-            yield sizes, tokens
-            sizes, tokens = [], []
-    if sizes:
-        yield sizes, tokens
-
-
-def count_words(texts: DataFrame) -> DataFrame:
-    """(word, n) over the one text column of ``texts``."""
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen: Counter[bytes] = Counter()
-        out = lambda: pa.RecordBatch.from_pydict({"word": pa.array(seen.keys(), pa.binary()),
-                                                  "n": pa.array(seen.values(), pa.int64())})
-        for batch in batches:
-            for _, tokens in token_runs(utf8(batch.column(0))):
-                seen.update(tokens)
-                if len(seen) > 400_000:
-                    yield out()
-                    seen.clear()
-        yield out()
-
-    return texts.mapInArrow(count, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
+RARE = "word:binary,before:int,after:int,next:binary,times:int"
 
 
 @dataclass
-class Units:
-    """What exchange clustering moves: frequent words alone, others by their ending."""
-
-    alone: dict[bytes, int]
-    endings: int
-
-    def of(self, word: bytes) -> int:
-        unit = self.alone.get(word)
-        return len(self.alone) + crc32(word[-ENDING:]) % self.endings if unit is None else unit
-
-    def __len__(self) -> int:
-        return len(self.alone) + self.endings
-
-
-def count_pairs(texts: DataFrame, units: Units, frequent: dict[bytes, int]) -> np.ndarray:
-    """How often each unit follows each other unit: a table of fixed size."""
-    size = len(units)
-    unit_of = {word: units.of(word) for word in frequent}
-    shared = texts.sparkSession.sparkContext.broadcast((units, unit_of))
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        units, unit_of = shared.value
-        seen = np.zeros(size * size, dtype=np.int64)
-        for batch in batches:
-            for _, tokens in token_runs(utf8(batch.column(0))):
-                own = np.fromiter(map(unit_of.get, tokens, repeat(-1)), dtype=np.int64, count=len(tokens))
-                for at in np.flatnonzero(own < 0).tolist():
-                    own[at] = units.of(tokens[at])
-                before = np.r_[units.of(END), own[:-1]]
-                seen += np.bincount(before * size + own, minlength=size * size)
-        pairs = np.flatnonzero(seen)
-        yield pa.RecordBatch.from_pydict({"pair": pa.array(pairs, pa.int32()), "n": pa.array(seen[pairs], pa.int64())})
-
-    found = texts.mapInArrow(count, "pair int, n long").groupBy("pair").agg(F.sum("n").alias("n")).toArrow()
-    out = np.zeros(size * size)
-    out[found["pair"].to_numpy()] = found["n"].to_numpy()
-    return out.reshape(size, size)
-
-
-def exchange(pairs: np.ndarray, classes: int, rounds: int = 20) -> np.ndarray:
-    """The class of each unit, by exchange clustering of a table of unit pairs.
+class ClassModel:
+    """The fixed-size part of the model; all logarithms are to base 10.
 
-    Units start in turn by frequency; each round visits all of them and moves a
-    unit to the class that raises the likelihood of the class bigrams most.
+    ``step[i, j]`` is the log probability of class j after class i. The unknown
+    word is a class of its own, the last.
     """
-    def h(x: np.ndarray) -> np.ndarray:
-        return x * np.log(np.maximum(x, 1))
-
-    size = len(pairs)
-    order = np.argsort(-(pairs.sum(0) + pairs.sum(1)), kind="stable")
-    classes = min(classes, size)
-    label = np.empty(size, dtype=np.int64)
-    label[order] = np.arange(size) % classes
-    member = np.eye(classes)[label]
-    table = member.T @ pairs @ member
-    for _ in range(rounds):
-        moved = 0
-        for unit in order.tolist():
-            after = np.bincount(label, weights=pairs[unit], minlength=classes)
-            before = np.bincount(label, weights=pairs[:, unit], minlength=classes)
-            own, twice = label[unit], pairs[unit, unit]
-            table[own] -= after
-            table[:, own] -= before
-            table[own, own] += twice
-            after[own] -= twice
-            before[own] -= twice
-            now = h(table)
-            rows, columns = h(table + after) - now, h(table + before[:, None]) - now
-            diagonal = np.diag(table)
-            gain = (rows.sum(1) - np.diag(rows) + columns.sum(0) - np.diag(columns)
-                    + h(diagonal + after + before + twice) - h(diagonal)
-                    - h(table.sum(1) + after.sum() + twice) + h(table.sum(1))
-                    - h(table.sum(0) + before.sum() + twice) + h(table.sum(0)))
-            best = int(gain.argmax())
-            best = own if gain[own] >= gain[best] - 1e-6 else best
-            moved += best != own
-            label[unit] = best
-            table[best] += after
-            table[:, best] += before
-            table[best, best] += twice
-        if not moved:
-            break
-    return label
-
-
-@dataclass
-class ClassModel:
-    """The fixed-size part of the model; all logarithms are to base 10."""
 
-    units: Units
-    unit_class: np.ndarray
     frequent: dict[bytes, int]
     frequent_class: np.ndarray
     frequent_base: np.ndarray
     frequent_log: np.ndarray
     step: np.ndarray
     class_total: np.ndarray
-    unknown: np.ndarray
     discount: float
     tokens: int
     words: int
 
 
-def train(texts: DataFrame, classes: int = 48, alone: int = 1000, endings: int = 256,
-          frequent: int = 200_000) -> tuple[ClassModel, DataFrame]:
-    """The model and the table of all word counts, from one text column.
+def transitions(pairs: np.ndarray, totals: np.ndarray, unknown: np.ndarray) -> np.ndarray:
+    """Log probabilities of each class after each class, the unknown word being the last.
 
-    Of the vocabulary, the driver and the executors hold at most the
-    ``frequent`` most frequent words, ``alone`` of which are clustered singly.
+    ``unknown`` is the probability that a class gives to the unknown word. What
+    follows the unknown word follows the classes in which it is likely.
+    """
+    share = (totals + 1) / (totals + 1).sum()
+    kinds = (pairs > 0).sum(1, keepdims=True) + 1
+    known = (pairs + kinds * share) / (pairs.sum(1, keepdims=True) + kinds)
+    weight = share * unknown
+    known = np.vstack([known, weight / weight.sum() @ known])
+    return np.log10(np.column_stack([known, known @ unknown]))
+
+
+def train(texts: DataFrame, classes: int = 48, frequent: int = 200_000) -> tuple[ClassModel, DataFrame]:
+    """The model and the table of all words, their counts and classes, from one text column.
+
+    Of the vocabulary, the driver and the executors hold at most the ``frequent``
+    most frequent words and the end token.
     """
     counts = stored(count_words(texts), "word-counts")
+    labels, pairs = cluster_words(texts, counts, classes)
+    counts = stored(counts.withColumn("hash", F.xxhash64("word")).join(labels.withColumnRenamed("word", "hash"), "hash")
+                    .select("word", "n", "kind"), "classed-words")
     least, words = 1, 0
     for r in counts.groupBy("n").agg(F.count(F.lit(1)).alias("words")).orderBy(F.desc("n")).toLocalIterator():
         words += r.words
         if words > frequent:
             least = r.n + 1
             break
-    top = counts.where((F.col("n") >= least) | (F.col("word") == F.lit(END))).toArrow().sort_by([("n", "descending"), ("word", "ascending")])
-    known = {word: i for i, word in enumerate(top["word"].to_pylist())}
-    n = top["n"].to_numpy().astype(np.float64)
-    units = Units({w: i for i, w in enumerate(dict.fromkeys([END, *list(known)[:alone]]))}, endings)
-    pairs = count_pairs(texts, units, known)
-    unit_class = exchange(pairs, classes)
-    classes = int(unit_class.max()) + 1
-
-    # Tokens and distinct words of each class: groups by ending, less the words that stand alone.
-    ending = F.crc32(F.substring("word", -ENDING, ENDING)) % endings
-    groups = counts.groupBy(ending.alias("ending")).agg(
-        F.sum("n").alias("n"), F.count(F.lit(1)).alias("words"), F.sum((F.col("n") == 1).cast("long")).alias("once"),
-        F.sum((F.col("n") == 2).cast("long")).alias("twice")).collect()
-    totals, words = np.zeros(len(units)), np.zeros(len(units))
-    for r in groups:
-        totals[len(units.alone) + r.ending], words[len(units.alone) + r.ending] = r.n, r.words
-    for word, unit in units.alone.items():
-        if word in known:
-            group = len(units.alone) + crc32(word[-ENDING:]) % endings
-            totals[unit], words[unit] = n[known[word]], 1
-            totals[group] -= totals[unit]
-            words[group] -= 1
-    class_total = np.bincount(unit_class, weights=totals, minlength=classes)
-    class_words = np.bincount(unit_class, weights=words, minlength=classes)
-    once, twice = sum(r.once for r in groups), sum(r.twice for r in groups)
+    top = counts.where((F.col("n") >= least) | (F.col("word") == F.lit(END))).toArrow()
+    n, kind = top["n"].to_numpy().astype(np.float64), top["kind"].to_numpy().astype(np.int64)
+
+    totals, sizes, once, twice = np.zeros(classes), np.zeros(classes), 0, 0
+    of = lambda times: F.count_if(F.col("n") == times)
+    for r in counts.groupBy("kind").agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("words"),
+                                        of(1).alias("once"), of(2).alias("twice")).collect():
+        totals[r.kind], sizes[r.kind] = r.n, r.words
+        once, twice = once + r.once, twice + r.twice
     discount = once / (once + 2 * twice) if once and twice else 0.5
-
-    member = np.eye(classes)[unit_class]
-    follow = member.T @ pairs @ member
-    share = (class_total + 1) / (class_total + 1).sum()
-    kinds = (follow > 0).sum(1, keepdims=True) + 1
-    step = np.log10((follow + kinds * share) / (follow.sum(1, keepdims=True) + kinds))
-    return ClassModel(
-        units, unit_class, known, unit_class[[units.of(w) for w in known]] if known else np.empty(0, dtype=np.int64),
-        np.log10(n + 1), np.log10(n - discount), step, np.log10(np.maximum(class_total, 1)),
-        np.log10(np.where(class_total > 0, np.maximum(discount * class_words, 1e-9), 1)),
-        discount, int(totals.sum()), int(words.sum())), counts
+    unknown = np.where(totals > 0, discount * sizes / np.maximum(totals, 1), 1)
+    class_total = np.log10(np.maximum(totals, 1))
+    return ClassModel({word: i for i, word in enumerate(top["word"].to_pylist())}, kind, np.log10(n + 1),
+                      np.log10(n - discount) - class_total[kind], transitions(pairs, totals, unknown), class_total,
+                      discount, int(totals.sum()), int(sizes.sum())), counts
 
 
 def score_texts(docs: DataFrame, model: ClassModel, counts: DataFrame, text_col: str = "text") -> DataFrame:
@@ -234,35 +104,40 @@ def score_texts(docs: DataFrame, model: ClassModel, counts: DataFrame, text_col:
     ``score`` that of the class model. A null or empty text is its end token alone.
     Columns of ``docs`` already named like the new ones are replaced. Without
     training text every score is 0.
+
+    Executors score runs of frequent words at once. For every other word they
+    return the classes around it, or the next word if that is not frequent
+    either; joins with ``counts`` supply the missing classes.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
-    rare = pa.struct([("word", pa.binary()), ("kind", pa.int32()), ("n", pa.int32())])
+    rare = pa.struct([("word", pa.binary()), ("before", pa.int32()), ("after", pa.int32()), ("next", pa.binary()), ("times", pa.int32())])
 
-    @F.arrow_udf("n_tokens long, n_known long, base double, score double, rare array<struct<word:binary,kind:int,n:int>>")
+    @F.arrow_udf(f"n_tokens long, n_known long, base double, score double, rare array<struct<{RARE}>>")
     def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         model = shared.value
+        end = model.frequent_class[model.frequent[END]] if model.frequent else -1
         for batch in batches:
             parts = []
             for sizes, tokens in token_runs(utf8(batch)):
                 place = np.fromiter(map(model.frequent.get, tokens, repeat(-1)), dtype=np.int64, count=len(tokens))
                 seen = place >= 0
-                kind = np.zeros(len(tokens), dtype=np.int64)
+                kind, worth, base = np.full(len(tokens), -1), np.zeros(len(tokens)), np.zeros(len(tokens))
                 kind[seen] = model.frequent_class[place[seen]]
-                others = np.flatnonzero(~seen).tolist()
-                kind[others] = model.unit_class[[model.units.of(tokens[at]) for at in others]]
-                before = np.r_[model.unit_class[model.units.of(END)], kind[:-1]]
-                worth = model.step[before, kind] - model.class_total[kind]
-                worth[seen] += model.frequent_log[place[seen]]
-                base = np.zeros(len(tokens))
+                worth[seen] = model.frequent_log[place[seen]]
                 base[seen] = model.frequent_base[place[seen]]
+                before = np.r_[end, kind[:-1]]
+                both = seen & (before >= 0)
+                worth[both] += model.step[before[both], kind[both]]
                 starts = np.r_[0, np.cumsum(sizes)[:-1]]
                 text_of = np.repeat(np.arange(len(sizes)), sizes)
-                found = Counter(zip(text_of[others].tolist(), kind[others].tolist(), [tokens[at] for at in others]))
-                keys = sorted(found, key=lambda k: k[0])
-                ends = np.searchsorted([k[0] for k in keys], np.arange(len(sizes) + 1))
+                at = np.flatnonzero(~seen) if model.frequent else np.empty(0, dtype=np.int64)
+                after = kind[at + 1]
+                following = [tokens[i + 1] if k < 0 else None for i, k in zip(at.tolist(), after.tolist())]
+                found = Counter(zip(text_of[at].tolist(), [tokens[i] for i in at.tolist()], before[at].tolist(), after.tolist(), following))
+                columns = list(zip(*found)) or [()] * 5  # in the order of the texts
+                ends = np.searchsorted(np.array(columns[0], dtype=np.int64), np.arange(len(sizes) + 1))
                 lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.StructArray.from_arrays(
-                    [pa.array([k[2] for k in keys], pa.binary()), pa.array([k[1] for k in keys], pa.int32()),
-                     pa.array([found[k] for k in keys], pa.int32())], fields=list(rare)))
+                    [pa.array(values, field.type) for values, field in zip([*columns[1:], list(found.values())], rare)], fields=list(rare)))
                 parts.append([pa.array(sizes, pa.int64()), pa.array(np.add.reduceat(seen.astype(np.int64), starts)),
                               pa.array(np.add.reduceat(base, starts)), pa.array(np.add.reduceat(worth, starts)), lists])
             kinds = [pa.int64(), pa.int64(), pa.float64(), pa.float64(), pa.list_(rare)]
@@ -272,13 +147,22 @@ def score_texts(docs: DataFrame, model: ClassModel, counts: DataFrame, text_col:
 
     scored = stored(docs.withColumn("_lm", score.asNondeterministic()(F.col(text_col))).drop(text_col)
                     .withColumn("_row", F.monotonically_increasing_id()), "class-scores")
-    unknown = F.element_at(F.array(*map(F.lit, model.unknown.tolist())), F.col("kind") + 1)
-    looked_up = (scored.select("_row", F.inline("_lm.rare")).withColumnRenamed("n", "times")
-                 .join(counts, "word", "left").groupBy("_row")
-                 .agg(F.sum(F.when(F.col("n").isNotNull(), F.col("times")).otherwise(0)).alias("_known"),
-                      F.sum(F.when(F.col("n").isNotNull(), F.col("times") * F.log10(F.col("n") + 1))).alias("_base"),
-                      F.sum(F.col("times") * F.when(F.col("n").isNotNull(), F.log10(F.col("n") - model.discount))
-                            .otherwise(unknown)).alias("_score")))
+    unknown = len(model.class_total)
+    steps, totals = F.lit(model.step.ravel()), F.lit(np.r_[model.class_total, 0.0])
+    step = lambda a, b: F.when((F.col(a) >= 0) & (F.col(b) >= 0), F.get(steps, F.col(a) * (unknown + 1) + F.col(b))).otherwise(0.0)
+    own = F.coalesce("kind", F.lit(unknown))
+    rows = scored.select("_row", F.inline("_lm.rare"))
+    words = rows.join(counts, "word", "left").withColumn("own", own)
+    emitted = F.when(F.col("n").isNotNull(), F.log10(F.col("n") - model.discount) - F.get(totals, F.col("own"))).otherwise(0.0)
+    alone = words.select("_row", F.when(F.col("n").isNotNull(), F.col("times")).otherwise(0).alias("known"),
+                         F.when(F.col("n").isNotNull(), F.col("times") * F.log10(F.col("n") + 1)).otherwise(0.0).alias("base"),
+                         (F.col("times") * (step("before", "own") + step("own", "after") + emitted)).alias("score"))
+    next_words = counts.select(F.col("word").alias("next"), F.col("kind").alias("next_kind"))
+    chained = (words.where(F.col("next").isNotNull()).join(next_words, "next", "left")
+               .withColumn("next_own", F.coalesce("next_kind", F.lit(unknown)))
+               .select("_row", F.lit(0).alias("known"), F.lit(0.0).alias("base"), (F.col("times") * step("own", "next_own")).alias("score")))
+    looked_up = alone.unionByName(chained).groupBy("_row").agg(
+        F.sum("known").alias("_known"), F.sum("base").alias("_base"), F.sum("score").alias("_score"))
     scale = float(np.log10(model.tokens + model.words + 1))
     add = lambda part, more: F.col(f"_lm.{part}") + F.coalesce(F.col(more), F.lit(0))
     return (scored.join(looked_up, "_row", "left")

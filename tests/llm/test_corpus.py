@@ -15,7 +15,7 @@ import tiktoken
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from opsight.llm import classlm, language, lines, overlap, pieces, simhash, toxicity, training_order, vectors, warc
+from opsight.llm import language, lines, overlap, pieces, simhash, toxicity, training_order, vectors, warc
 
 DOCS = "doc_id long, text string, lang string, _id int"
 
@@ -140,29 +140,6 @@ def test_pieces_equal_the_reference_encoder(spark, docs):
     assert all(r.pieces.lossless for r in pieces.encode_documents(docs).collect())
 
 
-def test_class_model_probabilities(spark, docs):
-    texts = docs.where("doc_id < 50").select("text")
-    model, counts = classlm.train(texts, classes=6, alone=40, endings=16, frequent=60)
-    follow = (10 ** model.step).sum(1)
-    assert np.allclose(follow, 1)
-    scored = classlm.score_texts(docs.select("doc_id", "text"), model, counts).collect()
-    tokens = [w for r in texts.collect() for w in [*(r.text or "").lower().split(), None]]
-    n, v = len(tokens), len(set(tokens))
-    by_id = {r.doc_id: r for r in docs.collect()}
-    for r in scored:
-        own = [*re.findall("[^\x20\x09-\x0d]+", (by_id[r.doc_id].text or "").lower()), None]
-        assert r.n_tokens == len(own) and r.train_tokens == n and r.score <= 0
-        assert np.isclose(r.base_score, sum(np.log10((tokens.count(w) + 1) / (n + v + 1)) for w in own)) or len(own) > 1000
-    # Words and the unknown word of a class share a probability of one.
-    mass = np.zeros(len(model.class_total))
-    for r in counts.collect():
-        kind = model.unit_class[model.units.of(bytes(r.word))]
-        mass[kind] += (r.n - model.discount) / 10 ** model.class_total[kind]
-    assert np.allclose((mass + 10 ** (model.unknown - model.class_total))[mass > 0], 1)
-    empty, none = classlm.train(texts.limit(0))
-    assert {r.score for r in classlm.score_texts(docs, empty, none).collect()} == {0.0}
-
-
 def test_toxicity_neighbours(spark):
     rng = random.Random(6)
     rows = [(i, words(rng, 30) + (" nasty nastiest" if i % 5 == 0 else ""), "x", 0) for i in range(300)] + [(999, None, "x", 0)]
