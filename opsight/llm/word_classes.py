@@ -193,8 +193,11 @@ def neighbours(pairs: DataFrame, labels: DataFrame) -> DataFrame:
             .groupBy("word", "kind").agg(F.collect_list(F.struct("side", "other", "n")).alias("near")))
 
 
-def moved(near: DataFrame, table: np.ndarray) -> DataFrame:
-    """(word, kind) after each word has moved to its best class."""
+def moved(near: DataFrame, table: np.ndarray, turn: int) -> DataFrame:
+    """(word, kind) after words have moved to their best classes: all in turn 0, then every other one by its hash.
+
+    Words that follow each other would otherwise chase each other's former classes.
+    """
     classes = len(table)
 
     def move(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -209,7 +212,8 @@ def moved(near: DataFrame, table: np.ndarray) -> DataFrame:
                 counts[side, row, other] = n
                 gain = gains(counts[1], counts[0], counts[2, :, 0], own, table)
                 best = gain.argmax(1)
-                best = np.where(gain[np.arange(len(own)), best] > 1e-6, best, own)
+                free = (batch.column("word").to_numpy() + turn) % 2 == 0 if turn else True
+                best = np.where((gain[np.arange(len(own)), best] > 1e-6) & free, best, own)
                 yield pa.RecordBatch.from_pydict({"word": batch.column("word"), "kind": pa.array(best, pa.int32())})
 
     return near.mapInArrow(move, "word long, kind int")
@@ -244,5 +248,5 @@ def cluster_words(texts: DataFrame, counts: DataFrame, classes: int, first_words
         if best is not None and likelihood(now) <= likelihood(table):
             break
         best, table = labels, now
-        labels = moved(near, table)
+        labels = moved(near, table, turn)
     return best, table
