@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from opsight.llm.text import fold, stored, table, utf8
-from opsight.llm.word_classes import END, cluster_words, count_words, token_runs
+from opsight.llm.word_classes import END, Vocabulary, cluster_words, count_words, token_runs
 
 RARE = "word:binary,before:int,after:int,next:binary,times:int"
 
@@ -65,39 +65,48 @@ def transitions(pairs: np.ndarray, totals: np.ndarray, unknown: np.ndarray) -> n
 
 
 def train(texts: DataFrame, classes: int = 48, frequent: int = 200_000) -> tuple[ClassModel, DataFrame]:
-    """The model and the table of all words, their counts and classes, from one text column.
+    """The model, and the table (word, n, kind) of all words it does not hold, from one text column.
 
     Of the vocabulary, the driver and the executors hold at most the ``frequent``
     most frequent words and the end token.
     """
     counts = stored(count_words(texts), "word-counts")
-    labels, pairs = cluster_words(texts, counts, classes)
-    counts = stored(counts.withColumn("hash", F.xxhash64("word")).join(labels.withColumnRenamed("word", "hash"), "hash")
-                    .select("word", "n", "kind"), "classed-words")
     least, words = 1, 0
     for r in counts.groupBy("n").agg(F.count(F.lit(1)).alias("words")).orderBy(F.desc("n")).toLocalIterator():
         words += r.words
         if words > frequent:
             least = r.n + 1
             break
-    top = counts.where((F.col("n") >= least) | (F.col("word") == F.lit(END))).toArrow()
-    n, kind = top["n"].to_numpy().astype(np.float64), top["kind"].to_numpy().astype(np.int64)
-
-    totals, sizes, once, twice = np.zeros(classes), np.zeros(classes), 0, 0
+    top = counts.where((F.col("n") >= least) | (F.col("word") == F.lit(END))).toArrow().sort_by([("n", "descending"), ("word", "ascending")])
+    held, n = top["word"].to_pylist(), top["n"].to_numpy().astype(np.float64)
     of = lambda times: F.count_if(F.col("n") == times)
-    for r in counts.groupBy("kind").agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("words"),
-                                        of(1).alias("once"), of(2).alias("twice")).collect():
-        totals[r.kind], sizes[r.kind] = r.n, r.words
-        once, twice = once + r.once, twice + r.twice
+    once, twice = counts.agg(of(1), of(2)).first()
     discount = once / (once + 2 * twice) if once and twice else 0.5
+
+    kind, pairs = np.empty(0, dtype=np.int64), np.zeros((classes, classes))
+    others = counts.withColumn("kind", F.lit(0))
+    if held:
+        vocabulary = Vocabulary(texts, held)
+        kind, pairs = cluster_words(vocabulary, classes)
+        others = stored(vocabulary.others(kind, pairs), "other-words")
+        near = others.select("kind", F.inline("near"))
+        before, after = (F.col("around") / (classes + 1)).cast("int"), F.col("around") % (classes + 1)
+        for a, b in ((before, F.col("kind")), (F.col("kind"), after)):
+            for r in near.groupBy(a.alias("a"), b.alias("b")).agg(F.sum("n").alias("n")).collect():
+                if max(r.a, r.b) < classes:
+                    pairs[r.a, r.b] += r.n
+    totals, sizes = np.bincount(kind, weights=n, minlength=classes), np.bincount(kind, minlength=classes)
+    for r in others.groupBy("kind").agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("words")).collect():
+        totals[r.kind] += r.n
+        sizes[r.kind] += r.words
     unknown = np.where(totals > 0, discount * sizes / np.maximum(totals, 1), 1)
     class_total = np.log10(np.maximum(totals, 1))
-    return ClassModel({word: i for i, word in enumerate(top["word"].to_pylist())}, kind, np.log10(n + 1),
+    return ClassModel({word: i for i, word in enumerate(held)}, kind, np.log10(n + 1),
                       np.log10(n - discount) - class_total[kind], transitions(pairs, totals, unknown), class_total,
-                      discount, int(totals.sum()), int(sizes.sum())), counts
+                      discount, int(totals.sum()), int(sizes.sum())), others.select("word", "n", "kind")
 
 
-def score_texts(docs: DataFrame, model: ClassModel, counts: DataFrame, text_col: str = "text") -> DataFrame:
+def score_texts(docs: DataFrame, model: ClassModel, others: DataFrame, text_col: str = "text") -> DataFrame:
     """``docs`` without its text, with n_tokens, n_known, train_tokens, base_score and score.
 
     ``base_score`` is the add-one unigram log10 probability of the text,
@@ -107,7 +116,7 @@ def score_texts(docs: DataFrame, model: ClassModel, counts: DataFrame, text_col:
 
     Executors score runs of frequent words at once. For every other word they
     return the classes around it, or the next word if that is not frequent
-    either; joins with ``counts`` supply the missing classes.
+    either; joins with ``others`` supply the missing classes.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
     rare = pa.struct([("word", pa.binary()), ("before", pa.int32()), ("after", pa.int32()), ("next", pa.binary()), ("times", pa.int32())])
@@ -152,12 +161,12 @@ def score_texts(docs: DataFrame, model: ClassModel, counts: DataFrame, text_col:
     step = lambda a, b: F.when((F.col(a) >= 0) & (F.col(b) >= 0), F.get(steps, F.col(a) * (unknown + 1) + F.col(b))).otherwise(0.0)
     own = F.coalesce("kind", F.lit(unknown))
     rows = scored.select("_row", F.inline("_lm.rare"))
-    words = rows.join(counts, "word", "left").withColumn("own", own)
+    words = rows.join(others, "word", "left").withColumn("own", own)
     emitted = F.when(F.col("n").isNotNull(), F.log10(F.col("n") - model.discount) - F.get(totals, F.col("own"))).otherwise(0.0)
     alone = words.select("_row", F.when(F.col("n").isNotNull(), F.col("times")).otherwise(0).alias("known"),
                          F.when(F.col("n").isNotNull(), F.col("times") * F.log10(F.col("n") + 1)).otherwise(0.0).alias("base"),
                          (F.col("times") * (step("before", "own") + step("own", "after") + emitted)).alias("score"))
-    next_words = counts.select(F.col("word").alias("next"), F.col("kind").alias("next_kind"))
+    next_words = others.select(F.col("word").alias("next"), F.col("kind").alias("next_kind"))
     chained = (words.where(F.col("next").isNotNull()).join(next_words, "next", "left")
                .withColumn("next_own", F.coalesce("next_kind", F.lit(unknown)))
                .select("_row", F.lit(0).alias("known"), F.lit(0.0).alias("base"), (F.col("times") * step("own", "next_own")).alias("score")))
@@ -176,6 +185,6 @@ def score_texts(docs: DataFrame, model: ClassModel, counts: DataFrame, text_col:
 def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """log10 probability of every document, learnt from six of seven folds."""
     docs = table(spark, data_dir, "documents").select("doc_id", "text").withColumn("held_out", fold("doc_id", 7) == 2)
-    model, counts = train(docs.where(~F.col("held_out")).select("text"))
-    scored = score_texts(docs, model, counts)
+    model, others = train(docs.where(~F.col("held_out")).select("text"))
+    scored = score_texts(docs, model, others)
     return scored.withColumn("perplexity", F.pow(F.lit(10.0), -F.col("score") / F.col("n_tokens")))

@@ -1,22 +1,22 @@
 """Brown word classes by exchange clustering of a whole vocabulary.
 
 A word moves to the class that raises the likelihood of the class bigrams most.
-The classes start from the most frequent words, which move one by one. Then all
-words of the vocabulary move in rounds: Spark counts each word's neighbouring
-classes, and each word takes its best class by these counts and the table of
-class pairs, the only thing the driver holds.
-
-Words go by a 64-bit hash; two words with the same hash share a class.
+The classes start from the thousand most frequent words, which move one by one.
+Then all words that fit the executors' memory move in rounds: Spark counts each
+word's neighbouring classes, and each word takes its best class by these counts
+and the table of class pairs. Last, every other word of the corpus takes the best
+class by the same measure, once: such words are too rare to move their neighbours.
 """
 
 from __future__ import annotations
 
+import zlib
 from collections import Counter
 from collections.abc import Iterator
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -25,7 +25,7 @@ from opsight.llm.text import spaced_words, stored, utf8
 #: The token after a text's last word; no word is empty.
 END = b""
 PASS_WORDS = 200_000
-HELD_PAIRS = 2_000_000
+BLOCK_WORDS = 1000
 
 
 def token_runs(texts: list[bytes | None]) -> Iterator[tuple[list[int], list[bytes]]]:
@@ -61,39 +61,6 @@ def count_words(texts: DataFrame) -> DataFrame:
     return texts.mapInArrow(count, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
-class Numbers(dict):
-    """Numbers words from 0 in the order in which they are first looked up."""
-
-    def __missing__(self, word: bytes) -> int:
-        self[word] = number = len(self)
-        return number
-
-
-def count_pairs(texts: DataFrame) -> DataFrame:
-    """(a, b, n): how often word ``b`` follows word ``a``, by their hashes. A text's first word follows END."""
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        numbers, pairs, times = Numbers(), np.empty(0, np.int64), np.empty(0, np.int64)
-
-        def out() -> Iterator[pa.RecordBatch]:
-            hashes = np.array([xxhash.xxh64_intdigest(word, 42) for word in numbers], dtype=np.uint64).view(np.int64)
-            for at in range(0, len(pairs), 100_000):
-                part = pairs[at:at + 100_000]
-                yield pa.RecordBatch.from_pydict({"a": hashes[part >> 31], "b": hashes[part & 0x7FFFFFFF], "n": times[at:at + 100_000]})
-
-        for batch in batches:
-            for _, tokens in token_runs(utf8(batch.column(0))):
-                own = np.fromiter(map(numbers.__getitem__, tokens), dtype=np.int64, count=len(tokens))
-                found, n = np.unique(np.r_[numbers[END], own[:-1]] << 31 | own, return_counts=True)
-                pairs, place = np.unique(np.r_[pairs, found], return_inverse=True)
-                times = np.bincount(place, weights=np.r_[times, n]).astype(np.int64)
-                if len(pairs) > HELD_PAIRS:
-                    yield from out()
-                    numbers, pairs, times = Numbers(), np.empty(0, np.int64), np.empty(0, np.int64)
-        yield from out()
-
-    return texts.mapInArrow(count, "a long, b long, n long").groupBy("a", "b").agg(F.sum("n").alias("n"))
-
-
 def h(x: np.ndarray) -> np.ndarray:
     return x * np.log(np.maximum(x, 1))
 
@@ -103,31 +70,40 @@ def likelihood(table: np.ndarray) -> float:
     return float(h(table).sum() - h(table.sum(0)).sum() - h(table.sum(1)).sum())
 
 
-def gains(after: np.ndarray, before: np.ndarray, twice: np.ndarray, own: np.ndarray, table: np.ndarray) -> np.ndarray:
-    """What each word's move to each class adds to ``likelihood``; 0 for its own class.
+def joining(after: np.ndarray, before: np.ndarray, twice: np.ndarray, apart: np.ndarray, table: np.ndarray) -> np.ndarray:
+    """What each word outside ``table`` adds to ``likelihood`` by joining each class.
 
     Row i of ``after`` and ``before`` counts the classes of the words next to word
-    i, ``twice`` its occurrences next to itself, which the rows leave out.
+    i, ``twice`` its occurrences next to itself, which the rows leave out. Cells
+    shared with the class ``apart`` are left to the caller; -1 stands for none.
     """
-    rows, classes = np.arange(len(own)), len(table)
     change = np.zeros(after.shape)
     for near, cells in ((after, table), (before, table.T)):
         word, kind = np.nonzero(near)
-        n = near[word, kind]
-        joined = h(cells[:, kind].T + n[:, None]) - h(cells[:, kind].T)
-        joined[np.arange(len(kind)), kind] = 0  # cells between the two classes follow below
-        joined[kind == own[word]] = 0
-        starts = np.flatnonzero(np.r_[True, word[1:] != word[:-1]]) if len(word) else word
         if len(word):
+            now = cells[:, kind].T
+            joined = h(now + near[word, kind][:, None]) - h(now)
+            joined[np.arange(len(kind)), kind] = 0  # the class' pairs with itself follow below
+            joined[kind == apart[word]] = 0
+            starts = np.flatnonzero(np.r_[True, word[1:] != word[:-1]])
             change[word[starts]] += np.add.reduceat(joined, starts)
+        of = cells.sum(1)
+        change -= h(of + (near.sum(1) + twice)[:, None]) - h(of)
+    both = np.diag(table)
+    return change + h(both + after + before + twice[:, None]) - h(both)
+
+
+def gains(after: np.ndarray, before: np.ndarray, twice: np.ndarray, own: np.ndarray, table: np.ndarray) -> np.ndarray:
+    """What each word's move from its ``own`` class to each class adds to ``likelihood``; 0 for its own class."""
+    rows, both = np.arange(len(own)), np.diag(table)
+    change = joining(after, before, twice, own, table)
+    for near, cells in ((after, table), (before, table.T)):
         left = h(cells[own] - near) - h(cells[own])
         left[rows, own] = 0
         change += left.sum(1, keepdims=True) - left
         total, of = near.sum(1) + twice, cells.sum(1)
-        change -= h(of + total[:, None]) - h(of) + (h(of[own] - total) - h(of[own]))[:, None]
+        change -= (h(of[own] - total) - h(of[own]))[:, None]
     to, back = after[rows, own], before[rows, own]
-    both = np.diag(table)
-    change += h(both + after + before + twice[:, None]) - h(both)
     change += (h(both[own] - to - back - twice) - h(both[own]))[:, None]
     change += h(table[:, own].T + to[:, None] - before) - h(table[:, own].T)
     change += h(table[own] + back[:, None] - after) - h(table[own])
@@ -167,86 +143,185 @@ def exchange(pairs: np.ndarray, classes: int, rounds: int = 20) -> np.ndarray:
     return label
 
 
-def class_pairs(near: DataFrame, classes: int) -> np.ndarray:
-    """How often each class follows each other class."""
-    table = np.zeros((classes, classes))
-    found = near.select("kind", F.inline("near")).where("side > 0").groupBy("kind", F.coalesce("other", "kind").alias("next"))
-    for r in found.agg(F.sum("n").alias("n")).collect():
-        table[r.kind, r.next] = r.n
-    return table
-
-
-def neighbours(pairs: DataFrame, labels: DataFrame) -> DataFrame:
-    """(word, kind, near): each word's class and the counts of the classes next to it.
+class Vocabulary:
+    """The most frequent words, numbered from 0 by falling frequency, as the executors hold them. END is among them."""
+
+    def __init__(self, texts: DataFrame, words: list[bytes]) -> None:
+        self.texts, self.size = texts, len(words)
+        self.shared = texts.sparkSession.sparkContext.broadcast({word: i for i, word in enumerate(words)})
+
+    def first_pairs(self, size: int) -> np.ndarray:
+        """How often each of the first ``size`` words follows each other one."""
+        shared = self.shared
+
+        def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            seen = np.zeros(size * size, dtype=np.int64)
+            for batch in batches:
+                for before, own, _ in numbered(batch.column(0), shared.value):
+                    among = (before >= 0) & (before < size) & (own >= 0) & (own < size)
+                    np.add.at(seen, before[among] * size + own[among], 1)
+            pairs = np.flatnonzero(seen)
+            yield pa.RecordBatch.from_pydict({"pair": pa.array(pairs, pa.int32()), "n": pa.array(seen[pairs], pa.int64())})
+
+        found = self.texts.mapInArrow(count, "pair int, n long").groupBy("pair").agg(F.sum("n").alias("n")).toArrow()
+        out = np.zeros(size * size)
+        out[found["pair"].to_numpy()] = found["n"].to_numpy()
+        return out.reshape(size, size)
+
+    def neighbours(self, label: np.ndarray, classes: int) -> DataFrame:
+        """(block, counts): for ``BLOCK_WORDS`` words a row, how often each class stands next to each word.
+
+        ``counts`` packs one line a word: classes before it, classes after it, and the word next to itself.
+        """
+        shared, kinds, size, width = self.shared, self.texts.sparkSession.sparkContext.broadcast(label), self.size, 2 * classes + 1
+
+        def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            seen, kind = np.zeros(size * width, dtype=np.int32), kinds.value
+            for batch in batches:
+                for before, own, _ in numbered(batch.column(0), shared.value):
+                    same = before == own
+                    apart = (before >= 0) & (own >= 0) & ~same
+                    a, b = before[apart], own[apart]
+                    np.add.at(seen, np.r_[b * width + kind[a], a * width + classes + kind[b], own[same & (own >= 0)] * width + width - 1], 1)
+            for block, at in enumerate(range(0, len(seen), BLOCK_WORDS * width)):
+                part = seen[at:at + BLOCK_WORDS * width]
+                if part.any():
+                    yield packed(block, part)
+
+        def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            now, total = -1, np.empty(0)
+            for batch in batches:
+                for block, counts in zip(*(c.to_pylist() for c in batch.columns)):
+                    if block != now:
+                        if now >= 0:
+                            yield packed(now, total)
+                        now, total = block, 0
+                    total = total + unpacked(counts)
+            if now >= 0:
+                yield packed(now, total)
+
+        return (self.texts.mapInArrow(count, "block int, counts binary").repartition("block").sortWithinPartitions("block")
+                .mapInArrow(add, "block int, counts binary"))
+
+    def others(self, label: np.ndarray, table: np.ndarray) -> DataFrame:
+        """(word, n, kind, near) of every word that the vocabulary lacks: its count and best class.
+
+        ``near`` counts its neighbours: ``around`` is the class before it times
+        (classes + 1) plus the class after it; the number of classes stands for another such word.
+        """
+        shared, classes = self.shared, len(table)
+        kinds = self.texts.sparkSession.sparkContext.broadcast(np.r_[label, classes])  # number -1 is the last
+
+        def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            seen: Counter[tuple[bytes, int]] = Counter()
+            out = lambda: pa.RecordBatch.from_pydict({
+                "word": pa.array([word for word, _ in seen], pa.binary()), "around": pa.array([a for _, a in seen], pa.int32()),
+                "n": pa.array(seen.values(), pa.int64())})
+            kind = kinds.value
+            for batch in batches:
+                for before, own, tokens in numbered(batch.column(0), shared.value):
+                    at = np.flatnonzero(own < 0)  # never the last token, which is END
+                    around = kind[before[at]] * (classes + 1) + kind[own[at + 1]] if len(at) else at
+                    seen.update(zip([tokens[i] for i in at.tolist()], around.tolist()))
+                    if len(seen) > 300_000:
+                        yield out()
+                        seen.clear()
+            yield out()
+
+        def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for whole in batches:
+                for at in range(0, whole.num_rows, 2000):
+                    batch = whole.slice(at, 2000)
+                    near = batch.column("near")
+                    row = np.repeat(np.arange(len(near)), near.value_lengths().to_numpy())
+                    around, n = (near.flatten().field(i).to_numpy() for i in range(2))
+                    before, after = np.zeros((2, len(near), classes + 1))
+                    np.add.at(before, (row, around // (classes + 1)), n)
+                    np.add.at(after, (row, around % (classes + 1)), n)
+                    none = np.zeros(len(near))
+                    best = joining(after[:, :classes], before[:, :classes], none, none - 1, table).argmax(1)
+                    yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(best, pa.int32())], [*batch.schema.names, "kind"])
+
+        near = "near array<struct<around:int,n:long>>"
+        return (self.texts.mapInArrow(count, "word binary, around int, n long").groupBy("word", "around").agg(F.sum("n").alias("n"))
+                .groupBy("word").agg(F.sum("n").alias("n"), F.collect_list(F.struct("around", "n")).alias("near"))
+                .mapInArrow(place, f"word binary, n long, {near}, kind int"))
+
+
+def numbered(texts: pa.Array, numbers: dict[bytes, int]) -> Iterator[tuple[np.ndarray, np.ndarray, list[bytes]]]:
+    """(number of the token before, own number, token) of a few texts at a time; -1 for words without a number."""
+    for _, tokens in token_runs(utf8(texts)):
+        own = np.fromiter(map(numbers.get, tokens, repeat(-1)), dtype=np.int64, count=len(tokens))
+        yield np.r_[numbers[END], own[:-1]], own, tokens
+
+
+def packed(block: int, counts: np.ndarray) -> pa.RecordBatch:
+    data = zlib.compress(counts.astype(np.int64).tobytes(), 1)
+    return pa.RecordBatch.from_pydict({"block": pa.array([block], pa.int32()), "counts": pa.array([data], pa.binary())})
+
+
+def unpacked(counts: bytes) -> np.ndarray:
+    return np.frombuffer(zlib.decompress(counts), dtype=np.int64)
+
+
+def class_pairs(near: DataFrame, label: np.ndarray, classes: int) -> np.ndarray:
+    """How often each class follows each other class, from ``neighbours``."""
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table = np.zeros((classes, classes), dtype=np.int64)
+        for batch in batches:
+            for block, counts in zip(*(c.to_pylist() for c in batch.columns)):
+                counts = unpacked(counts).reshape(-1, 2 * classes + 1)
+                own = label[block * BLOCK_WORDS:][:len(counts)]
+                np.add.at(table, own, counts[:, classes:-1])
+                np.add.at(table, (own, own), counts[:, -1])
+        yield pa.RecordBatch.from_pydict({"pair": pa.array(np.arange(classes * classes), pa.int32()), "n": pa.array(table.ravel())})
 
-    ``side`` is 0 for words before it, 1 for words after it, and 2 for the word
-    itself, which has no ``other``. A word has at most two entries a class and one more.
-    """
-    side = lambda number, word, kind, other: F.struct(
-        F.lit(number).alias("side"), F.col(word).alias("word"), F.col(kind).alias("kind"),
-        (F.col(other) if other else F.lit(None).cast("int")).alias("other"))
-    named = lambda word, kind: labels.select(F.col("word").alias(word), F.col("kind").alias(kind))
-    sides = F.when(F.col("a") == F.col("b"), F.array(side(2, "a", "a_kind", None))).otherwise(
-        F.array(side(1, "a", "a_kind", "b_kind"), side(0, "b", "b_kind", "a_kind")))
-    return (pairs.join(named("a", "a_kind"), "a").join(named("b", "b_kind"), "b").select("n", F.inline(sides))
-            .groupBy("word", "kind", "side", "other").agg(F.sum("n").alias("n"))
-            .groupBy("word", "kind").agg(F.collect_list(F.struct("side", "other", "n")).alias("near")))
+    found = near.mapInArrow(add, "pair int, n long").groupBy("pair").agg(F.sum("n").alias("n")).toArrow()
+    out = np.zeros(classes * classes)
+    out[found["pair"].to_numpy()] = found["n"].to_numpy()
+    return out.reshape(classes, classes)
 
 
-def moved(near: DataFrame, table: np.ndarray, turn: int) -> DataFrame:
-    """(word, kind) after words have moved to their best classes: all in turn 0, then every other one by its hash.
+def moved(near: DataFrame, label: np.ndarray, table: np.ndarray, turn: int) -> np.ndarray:
+    """The classes after words have moved to their best ones: all in turn 0, then every other word.
 
     Words that follow each other would otherwise chase each other's former classes.
     """
     classes = len(table)
 
     def move(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for whole in batches:
-            for at in range(0, whole.num_rows, 2000):
-                batch = whole.slice(at, 2000)
-                own = batch.column("kind").to_numpy().astype(np.int64)
-                lists = batch.column("near")
-                row = np.repeat(np.arange(len(own)), lists.value_lengths().to_numpy())
-                side, other, n = (lists.flatten().field(i).fill_null(0).to_numpy(zero_copy_only=False) for i in range(3))
-                counts = np.zeros((3, len(own), classes))
-                counts[side, row, other] = n
-                gain = gains(counts[1], counts[0], counts[2, :, 0], own, table)
+        for batch in batches:
+            for block, counts in zip(*(c.to_pylist() for c in batch.columns)):
+                counts = unpacked(counts).reshape(-1, 2 * classes + 1).astype(np.float64)
+                number = block * BLOCK_WORDS + np.arange(len(counts))
+                own = label[number]
+                gain = gains(counts[:, classes:-1], counts[:, :classes], counts[:, -1], own, table)
                 best = gain.argmax(1)
-                free = (batch.column("word").to_numpy() + turn) % 2 == 0 if turn else True
-                best = np.where((gain[np.arange(len(own)), best] > 1e-6) & free, best, own)
-                yield pa.RecordBatch.from_pydict({"word": batch.column("word"), "kind": pa.array(best, pa.int32())})
+                free = (gain.max(1) > 1e-6) & ((number + turn) % 2 == 0 if turn else True)
+                yield pa.RecordBatch.from_pydict({"word": pa.array(number[free], pa.int32()), "kind": pa.array(best[free], pa.int32())})
 
-    return near.mapInArrow(move, "word long, kind int")
+    found, out = near.mapInArrow(move, "word int, kind int").toArrow(), label.copy()
+    out[found["word"].to_numpy()] = found["kind"].to_numpy()
+    return out
 
 
-def cluster_words(texts: DataFrame, counts: DataFrame, classes: int, first_words: int = 1000,
-                  rounds: int = 4) -> tuple[DataFrame, np.ndarray]:
-    """(word hash, kind) of every word of ``counts``, and the table of class pairs.
+def cluster_words(vocabulary: Vocabulary, classes: int, first_words: int = 1000, rounds: int = 4) -> tuple[np.ndarray, np.ndarray]:
+    """The class of each word of the vocabulary, and the table of class pairs.
 
     ``first_words`` words start the classes; all others begin together in the last
     class and leave it in the first round. Since words move at the same time, a
     round can lower the likelihood; then its moves are dropped and the search ends.
     """
-    pairs = stored(count_pairs(texts), "word-pairs")
-    words = counts.select(F.xxhash64("word").alias("word"), "n")
-    first = {r.word: i for i, r in enumerate(words.orderBy(F.desc("n"), "word").limit(first_words).collect())}
-    number = texts.sparkSession.createDataFrame([*first.items()], "word long, number int")
-    named = lambda name: F.broadcast(number.select(F.col("word").alias(name), F.col("number").alias(f"{name}_number")))
-    among = pairs.join(named("a"), "a").join(named("b"), "b").select("a_number", "b_number", "n").toArrow()
-    seen = np.zeros((len(first), len(first)))
-    seen[among["a_number"].to_numpy(), among["b_number"].to_numpy()] = among["n"].to_numpy()
-    label = exchange(seen, max(1, classes - 1))
-    started = texts.sparkSession.createDataFrame([(w, int(label[i])) for w, i in first.items()], "word long, kind int")
-    labels = (words.select("word").distinct().join(F.broadcast(started), "word", "left")
-              .select("word", F.coalesce("kind", F.lit(classes - 1)).alias("kind")))
-
-    best, table = None, np.zeros((classes, classes))
+    first = min(first_words, vocabulary.size)
+    label = np.full(vocabulary.size, classes - 1)
+    label[:first] = exchange(vocabulary.first_pairs(first), max(1, classes - 1))
+    best, table = label, np.zeros((classes, classes))
     for turn in range(rounds + 1):
-        labels = stored(labels, "word-classes")
-        near = stored(neighbours(pairs, labels), "class-neighbours")
-        now = class_pairs(near, classes)
-        if best is not None and likelihood(now) <= likelihood(table):
+        near = stored(vocabulary.neighbours(label, classes), "class-neighbours")
+        now = class_pairs(near, label, classes)
+        if turn and likelihood(now) <= likelihood(table):
             break
-        best, table = labels, now
-        labels = moved(near, table, turn)
+        best, table = label, now
+        if turn < rounds:
+            label = moved(near, label, table, turn)
     return best, table

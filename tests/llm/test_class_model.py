@@ -6,7 +6,6 @@ from collections import Counter
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from opsight.llm import classlm, word_classes
 
@@ -69,28 +68,54 @@ def test_gains_equal_recomputed_likelihoods():
         assert np.allclose(found[i], [plain_likelihood(texts, kind | {word: c}) - now for c in range(4)]), word
 
 
-def test_every_word_has_a_class_that_suits_it(spark, docs):
+def test_rounds_raise_the_likelihood(spark, docs):
     texts = docs.select("text")
-    counts = word_classes.count_words(texts).cache()
-    word_of = {r.hash: bytes(r.word).decode() for r in counts.select("word", F.xxhash64("word").alias("hash")).collect()}
-    results = []
+    plain = [r.text for r in texts.collect()]
+    words = [w for w, _ in Counter(w for t in plain for w in tokens_of(t)).most_common()]
+    vocabulary, results = word_classes.Vocabulary(texts, [w.encode() for w in words]), []
     for rounds in (0, 1, 4):
-        labels, table = word_classes.cluster_words(texts, counts, 5, first_words=12, rounds=rounds)
-        kind = {word_of[r.word]: r.kind for r in labels.collect()}
-        assert len(kind) == len(word_of) == counts.count()
-        results.append(plain_likelihood([r.text for r in texts.collect()], kind))
+        label, table = word_classes.cluster_words(vocabulary, 5, first_words=12, rounds=rounds)
+        results.append(plain_likelihood(plain, dict(zip(words, label.tolist()))))
         assert np.isclose(results[-1], word_classes.likelihood(table))
     assert results[0] < results[1] <= results[2]
 
 
+def test_other_words_take_the_best_class(spark):
+    """Compared with likelihoods of the texts cut to pairs with known classes."""
+    rng = random.Random(5)
+    texts = [f"{t} rare{i % 7} n1 v1 rare{i % 5} other{i % 3}" for i, t in enumerate(make_texts(rng)[:20])]
+    frame = spark.createDataFrame([(t,) for t in texts], "text string")
+    words = sorted({w for t in texts for w in tokens_of(t) if "r" not in w})
+    label = np.array([rng.randrange(4) for _ in words])
+    kind = dict(zip(words, label.tolist()))
+    pairs = Counter(p for t in texts for p in zip(["", *tokens_of(t)], tokens_of(t)))
+    table = np.zeros((4, 4))
+    for (a, b), n in pairs.items():
+        if a in kind and b in kind:
+            table[kind[a], kind[b]] += n
+    found = word_classes.Vocabulary(frame, [w.encode() for w in words]).others(label, table).collect()
+    assert {bytes(r.word).decode() for r in found} == {w for t in texts for w in tokens_of(t) if "r" in w}
+    for r in found:
+        word, results = bytes(r.word).decode(), []
+        assert r.n == sum(n for (_, b), n in pairs.items() if b == word)
+        for c in range(4):
+            new, own = table.copy(), kind | {word: c}
+            for (a, b), n in pairs.items():
+                if word in (a, b) and a in own and b in own:
+                    new[own[a], own[b]] += n
+            results.append(word_classes.likelihood(new))
+        assert np.isclose(results[r.kind], max(results))
+
+
 @pytest.mark.parametrize("frequent", [20, 100_000])
 def test_scores_equal_a_plain_model(spark, docs, frequent):
     """Whether a word is held by the executors or looked up by a join makes no difference."""
     texts = docs.where("doc_id < 60 or doc_id > 81").select("text")
-    model, counts = classlm.train(texts, classes=6, frequent=frequent)
-    assert len(model.frequent) <= frequent + 1
-    known = {bytes(r.word).decode(): (r.n, r.kind) for r in counts.collect()}
+    model, others = classlm.train(texts, classes=6, frequent=frequent)
+    assert len(model.frequent) <= frequent + 1 and others.count() == max(0, model.words - len(model.frequent))
     seen = Counter(w for r in texts.collect() for w in tokens_of(r.text))
+    known = {w.decode(): (seen[w.decode()], model.frequent_class[i]) for w, i in model.frequent.items()}
+    known |= {bytes(r.word).decode(): (r.n, r.kind) for r in others.collect()}
     assert {w: n for w, (n, _) in known.items()} == seen
     size, total = len(seen), sum(seen.values())
 
@@ -104,7 +129,7 @@ def test_scores_equal_a_plain_model(spark, docs, frequent):
     for before in ("", "n1", "unheard"):
         assert np.isclose(sum(probability(before, w) for w in [*known, "unheard"]), 1)
     text_of = {r.doc_id: r.text for r in docs.collect()}
-    scored = classlm.score_texts(docs, model, counts).collect()
+    scored = classlm.score_texts(docs, model, others).collect()
     assert len(scored) == docs.count()
     for r in scored:
         own = tokens_of(text_of[r.doc_id])
@@ -115,7 +140,7 @@ def test_scores_equal_a_plain_model(spark, docs, frequent):
 
 
 def test_no_training_text(spark, docs):
-    model, counts = classlm.train(docs.select("text").limit(0))
-    scored = classlm.score_texts(docs, model, counts)
+    model, others = classlm.train(docs.select("text").limit(0))
+    scored = classlm.score_texts(docs, model, others)
     assert {r.score for r in scored.collect()} == {0.0} and scored.count() == docs.count()
-    assert classlm.score_texts(docs.limit(0), model, counts).count() == 0
+    assert classlm.score_texts(docs.limit(0), model, others).count() == 0
