@@ -15,18 +15,17 @@ the unknown one, and class transitions are interpolated with class frequencies
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from opsight.llm.text import fold, stored, table, utf8
-from opsight.llm.word_classes import END, Vocabulary, cluster_words, count_words, token_runs
+from opsight.llm.text import fold, stored, table
+from opsight.llm.word_classes import END, Vocabulary, cluster_words, count_words, places, token_runs
 
 RARE = "word:binary,before:int,after:int,next:binary,times:int"
 
@@ -125,10 +124,12 @@ def score_texts(docs: DataFrame, model: ClassModel, others: DataFrame, text_col:
     def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         model = shared.value
         end = model.frequent_class[model.frequent[END]] if model.frequent else -1
+        frequent = pa.array(list(model.frequent), pa.binary())
         for batch in batches:
             parts = []
-            for sizes, tokens in token_runs(utf8(batch)):
-                place = np.fromiter(map(model.frequent.get, tokens, repeat(-1)), dtype=np.int64, count=len(tokens))
+            for texts in token_runs(batch):
+                sizes, tokens = texts.value_lengths().to_numpy(), texts.flatten()
+                place = places(tokens, frequent)
                 seen = place >= 0
                 kind, worth, base = np.full(len(tokens), -1), np.zeros(len(tokens)), np.zeros(len(tokens))
                 kind[seen] = model.frequent_class[place[seen]]
@@ -141,12 +142,14 @@ def score_texts(docs: DataFrame, model: ClassModel, others: DataFrame, text_col:
                 text_of = np.repeat(np.arange(len(sizes)), sizes)
                 at = np.flatnonzero(~seen) if model.frequent else np.empty(0, dtype=np.int64)
                 after = kind[at + 1]
-                following = [tokens[i + 1] if k < 0 else None for i, k in zip(at.tolist(), after.tolist())]
-                found = Counter(zip(text_of[at].tolist(), [tokens[i] for i in at.tolist()], before[at].tolist(), after.tolist(), following))
-                columns = list(zip(*found)) or [()] * 5  # in the order of the texts
-                ends = np.searchsorted(np.array(columns[0], dtype=np.int64), np.arange(len(sizes) + 1))
+                following = pc.if_else(pa.array(after < 0), tokens.take(pa.array(at + 1)), None)
+                found = pa.table([text_of[at], tokens.take(pa.array(at)), pa.array(before[at], pa.int32()), pa.array(after, pa.int32()), following],
+                                 ["text", "word", "before", "after", "next"])
+                found = found.group_by(found.column_names).aggregate([([], "count_all")]).sort_by("text")
+                ends = np.searchsorted(found["text"].to_numpy(), np.arange(len(sizes) + 1))
+                columns = [found[name].combine_chunks() for name in ("word", "before", "after", "next", "count_all")]
                 lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.StructArray.from_arrays(
-                    [pa.array(values, field.type) for values, field in zip([*columns[1:], list(found.values())], rare)], fields=list(rare)))
+                    [values.cast(field.type) for values, field in zip(columns, rare)], fields=list(rare)))
                 parts.append([pa.array(sizes, pa.int64()), pa.array(np.add.reduceat(seen.astype(np.int64), starts)),
                               pa.array(np.add.reduceat(base, starts)), pa.array(np.add.reduceat(worth, starts)), lists])
             kinds = [pa.int64(), pa.int64(), pa.float64(), pa.float64(), pa.list_(rare)]

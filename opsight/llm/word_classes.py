@@ -11,52 +11,49 @@ class by the same measure, once: such words are too rare to move their neighbour
 from __future__ import annotations
 
 import zlib
-from collections import Counter
 from collections.abc import Iterator
-from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from opsight.llm.text import spaced_words, stored, utf8
+from opsight.llm.text import stored
 
 #: The token after a text's last word; no word is empty.
 END = b""
-PASS_WORDS = 200_000
+RUN_BYTES = 8_000_000
 BLOCK_WORDS = 1000
 
 
-def token_runs(texts: list[bytes | None]) -> Iterator[tuple[list[int], list[bytes]]]:
-    """(texts' token counts, tokens) of a few texts at a time, each text closed by END."""
-    sizes: list[int] = []
-    tokens: list[bytes] = []
-    for text in texts:
-        words = spaced_words(text)
-        sizes.append(len(words) + 1)
-        tokens += words
-        tokens.append(END)
-        if len(tokens) >= PASS_WORDS:
-            yield sizes, tokens
-            sizes, tokens = [], []
-    if sizes:
-        yield sizes, tokens
+def token_runs(texts: pa.Array) -> Iterator[pa.ListArray]:
+    """The tokens of some of the ``texts`` at a time: words between ASCII white space, A-Z lower-cased, then END.
+
+    A null text is empty.
+    """
+    if not len(texts):
+        return
+    texts = pc.fill_null(texts.cast(pa.string()), "")
+    run = np.cumsum(pc.binary_length(texts).to_numpy(), dtype=np.int64) // RUN_BYTES
+    starts = np.flatnonzero(np.r_[True, run[1:] != run[:-1]]).tolist()
+    for start, stop in zip(starts, [*starts[1:], len(run)]):
+        part = pc.ascii_trim_whitespace(pc.ascii_lower(texts[start:stop]))
+        closed = pc.if_else(pc.equal(part, ""), "", pc.binary_join_element_wise(part, "", " "))
+        yield pc.ascii_split_whitespace(closed).cast(pa.list_(pa.binary()))  # what follows the last space is END
+
+
+def places(tokens: pa.Array, words: pa.Array) -> np.ndarray:
+    """The position of each token in ``words``; -1 for others."""
+    return pc.fill_null(pc.index_in(tokens, value_set=words), -1).to_numpy()
 
 
 def count_words(texts: DataFrame) -> DataFrame:
     """(word, n) over the one text column of ``texts``."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen: Counter[bytes] = Counter()
-        out = lambda: pa.RecordBatch.from_pydict({"word": pa.array(seen.keys(), pa.binary()),
-                                                  "n": pa.array(seen.values(), pa.int64())})
         for batch in batches:
-            for _, tokens in token_runs(utf8(batch.column(0))):
-                seen.update(tokens)
-                if len(seen) > 400_000:
-                    yield out()
-                    seen.clear()
-        yield out()
+            for tokens in token_runs(batch.column(0)):
+                yield pa.RecordBatch.from_arrays(pc.value_counts(tokens.flatten()).flatten(), ["word", "n"])
 
     return texts.mapInArrow(count, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
@@ -144,26 +141,42 @@ def exchange(pairs: np.ndarray, classes: int, rounds: int = 20) -> np.ndarray:
 
 
 class Vocabulary:
-    """The most frequent words, numbered from 0 by falling frequency, as the executors hold them. END is among them."""
+    """The most frequent words, numbered from 0 by falling frequency, and the texts as such numbers. END is among the words.
+
+    The texts are cut into words once. A row of ``tokens`` holds some whole texts:
+    ``numbers`` packs the number of each token, -1 for words without one, which ``other`` lists.
+    """
 
     def __init__(self, texts: DataFrame, words: list[bytes]) -> None:
-        self.texts, self.size = texts, len(words)
-        self.shared = texts.sparkSession.sparkContext.broadcast({word: i for i, word in enumerate(words)})
+        self.size, self.end, self.spark = len(words), words.index(END), texts.sparkSession
+        shared = self.spark.sparkContext.broadcast(words)
+
+        def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            words = pa.array(shared.value, pa.binary())
+            for batch in batches:
+                for tokens in token_runs(batch.column(0)):
+                    tokens = tokens.flatten()
+                    own = places(tokens, words)
+                    other = tokens.filter(pa.array(own < 0))
+                    yield pa.RecordBatch.from_arrays([pa.array([own.astype(np.int32).tobytes()], pa.binary()),
+                                                      pa.ListArray.from_arrays(pa.array([0, len(other)], pa.int32()), other)], ["numbers", "other"])
+
+        self.tokens = stored(texts.mapInArrow(number, "numbers binary, other array<binary>"), "numbered-words")
 
     def first_pairs(self, size: int) -> np.ndarray:
         """How often each of the first ``size`` words follows each other one."""
-        shared = self.shared
+        end = self.end
 
         def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             seen = np.zeros(size * size, dtype=np.int64)
             for batch in batches:
-                for before, own, _ in numbered(batch.column(0), shared.value):
+                for before, own in numbered(batch, end):
                     among = (before >= 0) & (before < size) & (own >= 0) & (own < size)
                     np.add.at(seen, before[among] * size + own[among], 1)
             pairs = np.flatnonzero(seen)
             yield pa.RecordBatch.from_pydict({"pair": pa.array(pairs, pa.int32()), "n": pa.array(seen[pairs], pa.int64())})
 
-        found = self.texts.mapInArrow(count, "pair int, n long").groupBy("pair").agg(F.sum("n").alias("n")).toArrow()
+        found = self.tokens.select("numbers").mapInArrow(count, "pair int, n long").groupBy("pair").agg(F.sum("n").alias("n")).toArrow()
         out = np.zeros(size * size)
         out[found["pair"].to_numpy()] = found["n"].to_numpy()
         return out.reshape(size, size)
@@ -173,34 +186,37 @@ class Vocabulary:
 
         ``counts`` packs one line a word: classes before it, classes after it, and the word next to itself.
         """
-        shared, kinds, size, width = self.shared, self.texts.sparkSession.sparkContext.broadcast(label), self.size, 2 * classes + 1
+        kinds, size, end, width = self.spark.sparkContext.broadcast(label), self.size, self.end, 2 * classes + 1
 
         def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             seen, kind = np.zeros(size * width, dtype=np.int32), kinds.value
             for batch in batches:
-                for before, own, _ in numbered(batch.column(0), shared.value):
+                for before, own in numbered(batch, end):
                     same = before == own
                     apart = (before >= 0) & (own >= 0) & ~same
                     a, b = before[apart], own[apart]
-                    np.add.at(seen, np.r_[b * width + kind[a], a * width + classes + kind[b], own[same & (own >= 0)] * width + width - 1], 1)
+                    for at in (b * width + kind[a], a * width + classes + kind[b], own[same & (own >= 0)] * width + width - 1):
+                        np.add.at(seen, at, 1)
             for block, at in enumerate(range(0, len(seen), BLOCK_WORDS * width)):
                 part = seen[at:at + BLOCK_WORDS * width]
                 if part.any():
                     yield packed(block, part)
 
         def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            now, total = -1, np.empty(0)
+            now, total = -1, np.zeros(BLOCK_WORDS * width, dtype=np.int64)
             for batch in batches:
                 for block, counts in zip(*(c.to_pylist() for c in batch.columns)):
                     if block != now:
                         if now >= 0:
                             yield packed(now, total)
-                        now, total = block, 0
-                    total = total + unpacked(counts)
+                        now = block
+                        total[:] = 0
+                    at, n = unpacked(counts)
+                    total[at] += n
             if now >= 0:
                 yield packed(now, total)
 
-        return (self.texts.mapInArrow(count, "block int, counts binary").repartition("block").sortWithinPartitions("block")
+        return (self.tokens.select("numbers").mapInArrow(count, "block int, counts binary").repartition("block").sortWithinPartitions("block")
                 .mapInArrow(add, "block int, counts binary"))
 
     def others(self, label: np.ndarray, table: np.ndarray) -> DataFrame:
@@ -209,24 +225,18 @@ class Vocabulary:
         ``near`` counts its neighbours: ``around`` is the class before it times
         (classes + 1) plus the class after it; the number of classes stands for another such word.
         """
-        shared, classes = self.shared, len(table)
-        kinds = self.texts.sparkSession.sparkContext.broadcast(np.r_[label, classes])  # number -1 is the last
+        classes, end = len(table), self.end
+        kinds = self.spark.sparkContext.broadcast(np.r_[label, classes])  # number -1 is the last
 
         def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            seen: Counter[tuple[bytes, int]] = Counter()
-            out = lambda: pa.RecordBatch.from_pydict({
-                "word": pa.array([word for word, _ in seen], pa.binary()), "around": pa.array([a for _, a in seen], pa.int32()),
-                "n": pa.array(seen.values(), pa.int64())})
             kind = kinds.value
             for batch in batches:
-                for before, own, tokens in numbered(batch.column(0), shared.value):
+                for (before, own), words in zip(numbered(batch, end), batch.column("other")):
                     at = np.flatnonzero(own < 0)  # never the last token, which is END
-                    around = kind[before[at]] * (classes + 1) + kind[own[at + 1]] if len(at) else at
-                    seen.update(zip([tokens[i] for i in at.tolist()], around.tolist()))
-                    if len(seen) > 300_000:
-                        yield out()
-                        seen.clear()
-            yield out()
+                    if len(at):
+                        around = kind[before[at]] * (classes + 1) + kind[own[at + 1]]
+                        found = pa.table({"word": words.values, "around": pa.array(around, pa.int32())}).group_by(["word", "around"])
+                        yield from found.aggregate([([], "count_all")]).rename_columns(["word", "around", "n"]).to_batches()
 
         def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for whole in batches:
@@ -243,25 +253,37 @@ class Vocabulary:
                     yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(best, pa.int32())], [*batch.schema.names, "kind"])
 
         near = "near array<struct<around:int,n:long>>"
-        return (self.texts.mapInArrow(count, "word binary, around int, n long").groupBy("word", "around").agg(F.sum("n").alias("n"))
+        return (self.tokens.mapInArrow(count, "word binary, around int, n long").groupBy("word", "around").agg(F.sum("n").alias("n"))
                 .groupBy("word").agg(F.sum("n").alias("n"), F.collect_list(F.struct("around", "n")).alias("near"))
                 .mapInArrow(place, f"word binary, n long, {near}, kind int"))
 
 
-def numbered(texts: pa.Array, numbers: dict[bytes, int]) -> Iterator[tuple[np.ndarray, np.ndarray, list[bytes]]]:
-    """(number of the token before, own number, token) of a few texts at a time; -1 for words without a number."""
-    for _, tokens in token_runs(utf8(texts)):
-        own = np.fromiter(map(numbers.get, tokens, repeat(-1)), dtype=np.int64, count=len(tokens))
-        yield np.r_[numbers[END], own[:-1]], own, tokens
+def numbered(batch: pa.RecordBatch, end: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """(number of the token before, own number) of the tokens of each row of ``Vocabulary.tokens``."""
+    for numbers in batch.column("numbers"):
+        own = np.frombuffer(numbers.as_buffer(), dtype=np.int32).astype(np.int64)
+        yield np.r_[end, own[:-1]], own
 
 
 def packed(block: int, counts: np.ndarray) -> pa.RecordBatch:
-    data = zlib.compress(counts.astype(np.int64).tobytes(), 1)
+    at = np.flatnonzero(counts)
+    data = zlib.compress(at.astype(np.int32).tobytes() + counts[at].astype(np.int64).tobytes(), 1)
     return pa.RecordBatch.from_pydict({"block": pa.array([block], pa.int32()), "counts": pa.array([data], pa.binary())})
 
 
-def unpacked(counts: bytes) -> np.ndarray:
-    return np.frombuffer(zlib.decompress(counts), dtype=np.int64)
+def unpacked(counts: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """Positions and counts other than 0."""
+    data = zlib.decompress(counts)
+    size = len(data) // 12
+    return np.frombuffer(data, np.int32, size), np.frombuffer(data, np.int64, size, size * 4)
+
+
+def lines(counts: bytes, words: int, width: int) -> np.ndarray:
+    """The counts of a block of ``neighbours``, one line a word."""
+    out = np.zeros(words * width, dtype=np.int64)
+    at, n = unpacked(counts)
+    out[at] = n
+    return out.reshape(words, width)
 
 
 def class_pairs(near: DataFrame, label: np.ndarray, classes: int) -> np.ndarray:
@@ -270,8 +292,8 @@ def class_pairs(near: DataFrame, label: np.ndarray, classes: int) -> np.ndarray:
         table = np.zeros((classes, classes), dtype=np.int64)
         for batch in batches:
             for block, counts in zip(*(c.to_pylist() for c in batch.columns)):
-                counts = unpacked(counts).reshape(-1, 2 * classes + 1)
-                own = label[block * BLOCK_WORDS:][:len(counts)]
+                own = label[block * BLOCK_WORDS:][:BLOCK_WORDS]
+                counts = lines(counts, len(own), 2 * classes + 1)
                 np.add.at(table, own, counts[:, classes:-1])
                 np.add.at(table, (own, own), counts[:, -1])
         yield pa.RecordBatch.from_pydict({"pair": pa.array(np.arange(classes * classes), pa.int32()), "n": pa.array(table.ravel())})
@@ -292,9 +314,9 @@ def moved(near: DataFrame, label: np.ndarray, table: np.ndarray, turn: int) -> n
     def move(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block, counts in zip(*(c.to_pylist() for c in batch.columns)):
-                counts = unpacked(counts).reshape(-1, 2 * classes + 1).astype(np.float64)
-                number = block * BLOCK_WORDS + np.arange(len(counts))
-                own = label[number]
+                own = label[block * BLOCK_WORDS:][:BLOCK_WORDS]
+                counts = lines(counts, len(own), 2 * classes + 1).astype(np.float64)
+                number = block * BLOCK_WORDS + np.arange(len(own))
                 gain = gains(counts[:, classes:-1], counts[:, :classes], counts[:, -1], own, table)
                 best = gain.argmax(1)
                 free = (gain.max(1) > 1e-6) & ((number + turn) % 2 == 0 if turn else True)

@@ -5,6 +5,7 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from opsight.llm import classlm, word_classes
@@ -44,6 +45,13 @@ def plain_likelihood(texts: list[str | None], kind: dict[str, int]) -> float:
             - sum(n * math.log(n) for n in [*first.values(), *second.values()]))
 
 
+def test_tokens_end_at_ascii_white_space_only():
+    texts = [None, "", " \t\n", "a", " A\x0bb\x0c ", "\x1c\x85 \xa0c\u2003É", "x\r\ny\0z"]
+    runs = [tokens for run in word_classes.token_runs(pa.array(texts * 2)) for tokens in run.to_pylist()]
+    assert runs == [[w.encode() for w in tokens_of(t)] for t in texts * 2]
+    assert not list(word_classes.token_runs(pa.array([], pa.string())))
+
+
 def test_gains_equal_recomputed_likelihoods():
     rng = random.Random(4)
     texts = [*make_texts(rng)[:12], "n1 n1 n1", None]
