@@ -23,7 +23,7 @@ from opsight.llm.text import stored
 
 #: The token after a text's last word; no word is empty.
 END = b""
-RUN_BYTES = 8_000_000
+RUN_BYTES = 2_000_000
 BLOCK_WORDS = 1000
 
 
