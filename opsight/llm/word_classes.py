@@ -196,7 +196,7 @@ class Vocabulary:
                     apart = (before >= 0) & (own >= 0) & ~same
                     a, b = before[apart], own[apart]
                     for at in (b * width + kind[a], a * width + classes + kind[b], own[same & (own >= 0)] * width + width - 1):
-                        np.add.at(seen, at, 1)
+                        np.add.at(seen, at, np.int32(1))  # a plain 1 is cast cell by cell
             for block, at in enumerate(range(0, len(seen), BLOCK_WORDS * width)):
                 part = seen[at:at + BLOCK_WORDS * width]
                 if part.any():
@@ -245,9 +245,9 @@ class Vocabulary:
                     near = batch.column("near")
                     row = np.repeat(np.arange(len(near)), near.value_lengths().to_numpy())
                     around, n = (near.flatten().field(i).to_numpy() for i in range(2))
-                    before, after = np.zeros((2, len(near), classes + 1))
-                    np.add.at(before, (row, around // (classes + 1)), n)
-                    np.add.at(after, (row, around % (classes + 1)), n)
+                    before, after = (
+                        np.bincount(row * (classes + 1) + kind, n, len(near) * (classes + 1)).reshape(-1, classes + 1)
+                        for kind in (around // (classes + 1), around % (classes + 1)))
                     none = np.zeros(len(near))
                     best = joining(after[:, :classes], before[:, :classes], none, none - 1, table).argmax(1)
                     yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(best, pa.int32())], [*batch.schema.names, "kind"])
@@ -294,8 +294,8 @@ def class_pairs(near: DataFrame, label: np.ndarray, classes: int) -> np.ndarray:
             for block, counts in zip(*(c.to_pylist() for c in batch.columns)):
                 own = label[block * BLOCK_WORDS:][:BLOCK_WORDS]
                 counts = lines(counts, len(own), 2 * classes + 1)
-                np.add.at(table, own, counts[:, classes:-1])
-                np.add.at(table, (own, own), counts[:, -1])
+                member = np.eye(classes, dtype=np.int64)[own]
+                table += member.T @ counts[:, classes:-1] + np.diag(counts[:, -1] @ member)
         yield pa.RecordBatch.from_pydict({"pair": pa.array(np.arange(classes * classes), pa.int32()), "n": pa.array(table.ravel())})
 
     found = near.mapInArrow(add, "pair int, n long").groupBy("pair").agg(F.sum("n").alias("n")).toArrow()
