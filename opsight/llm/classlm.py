@@ -16,7 +16,7 @@ the unknown one, and class transitions are interpolated with class frequencies
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -117,14 +117,14 @@ def score_texts(docs: DataFrame, model: ClassModel, others: DataFrame, text_col:
     return the classes around it, or the next word if that is not frequent
     either; joins with ``others`` supply the missing classes.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    end = int(model.frequent_class[model.frequent[END]]) if model.frequent else -1
+    packed = pa.array(list(model.frequent), pa.binary())  # a tenth of the dictionary's memory
+    shared = docs.sparkSession.sparkContext.broadcast((packed, replace(model, frequent={})))
     rare = pa.struct([("word", pa.binary()), ("before", pa.int32()), ("after", pa.int32()), ("next", pa.binary()), ("times", pa.int32())])
 
     @F.arrow_udf(f"n_tokens long, n_known long, base double, score double, rare array<struct<{RARE}>>")
     def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        model = shared.value
-        end = model.frequent_class[model.frequent[END]] if model.frequent else -1
-        frequent = pa.array(list(model.frequent), pa.binary())
+        frequent, model = shared.value
         for batch in batches:
             parts = []
             for texts in token_runs(batch):
@@ -140,7 +140,7 @@ def score_texts(docs: DataFrame, model: ClassModel, others: DataFrame, text_col:
                 worth[both] += model.step[before[both], kind[both]]
                 starts = np.r_[0, np.cumsum(sizes)[:-1]]
                 text_of = np.repeat(np.arange(len(sizes)), sizes)
-                at = np.flatnonzero(~seen) if model.frequent else np.empty(0, dtype=np.int64)
+                at = np.flatnonzero(~seen) if len(frequent) else np.empty(0, dtype=np.int64)
                 after = kind[at + 1]
                 following = pc.if_else(pa.array(after < 0), tokens.take(pa.array(at + 1)), None)
                 found = pa.table([text_of[at], tokens.take(pa.array(at)), pa.array(before[at], pa.int32()), pa.array(after, pa.int32()), following],

@@ -41,6 +41,7 @@ def token_runs(texts: pa.Array) -> Iterator[pa.ListArray]:
         part = pc.ascii_trim_whitespace(pc.ascii_lower(texts[start:stop]))
         closed = pc.if_else(pc.equal(part, ""), "", pc.binary_join_element_wise(part, "", " "))
         yield pc.ascii_split_whitespace(closed).cast(pa.list_(pa.binary()))  # what follows the last space is END
+    pa.default_memory_pool().release_unused()  # idle workers keep what they have
 
 
 def places(tokens: pa.Array, words: pa.Array) -> np.ndarray:
@@ -149,10 +150,10 @@ class Vocabulary:
 
     def __init__(self, texts: DataFrame, words: list[bytes]) -> None:
         self.size, self.end, self.spark = len(words), words.index(END), texts.sparkSession
-        shared = self.spark.sparkContext.broadcast(words)
+        shared = self.spark.sparkContext.broadcast(pa.array(words, pa.binary()))
 
         def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            words = pa.array(shared.value, pa.binary())
+            words = shared.value
             for batch in batches:
                 for tokens in token_runs(batch.column(0)):
                     tokens = tokens.flatten()
@@ -240,8 +241,8 @@ class Vocabulary:
 
         def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for whole in batches:
-                for at in range(0, whole.num_rows, 2000):
-                    batch = whole.slice(at, 2000)
+                for at in range(0, whole.num_rows, 500):
+                    batch = whole.slice(at, 500)
                     near = batch.column("near")
                     row = np.repeat(np.arange(len(near)), near.value_lengths().to_numpy())
                     around, n = (near.flatten().field(i).to_numpy() for i in range(2))
