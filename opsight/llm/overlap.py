@@ -2,13 +2,15 @@
 
 Test questions and answers are cut into windows of consecutive words, and one
 automaton over all windows finds every occurrence in a document while reading
-it once, however many windows there are.
+it once, however many windows there are. Its symbols are whole words: each word
+of the benchmark has a number, and every other word is 0.
 """
 
 from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import ahocorasick
 import pyarrow as pa
@@ -22,30 +24,36 @@ RESULT = ("n_words long, n_hit long, items array<string>, words array<struct<fir
           "spans array<struct<start:long,end:long>>")
 
 
-def windows(text: bytes | None, size: int) -> set[str]:
-    """All runs of ``size`` words; a shorter text is one window.
+@dataclass
+class Windows:
+    """Runs of words to search for: the number of each word, and the automaton over these numbers.
 
-    Windows are Latin-1 strings of the UTF-8 bytes, with a space at both ends so
-    that only whole words match.
+    A match carries the window's length and its items.
     """
-    words = plain_words(text)
-    return {f" {b' '.join(words[i:i + size]).decode('latin-1')} "
-            for i in range(max(1, len(words) - size + 1))} if words else set()
 
+    numbers: dict[bytes, int]
+    automaton: ahocorasick.Automaton
 
-def build_automaton(items: list[tuple[str, bytes | None]], size: int) -> ahocorasick.Automaton | None:
-    """Automaton whose matches carry a window's word count and its items."""
-    owners: dict[str, set[str]] = {}
+    def occurrences(self, words: list[bytes]) -> Iterator[tuple[int, tuple[int, tuple[str, ...]]]]:
+        """(ordinal of the last word, match) of each window that stands in ``words``."""
+        return self.automaton.iter(tuple(self.numbers.get(word, 0) for word in words))
+
+
+def build_windows(items: list[tuple[str, bytes | None]], size: int) -> Windows | None:
+    """All runs of ``size`` words of the items; a shorter item is one window. None if no item has words."""
+    numbers: dict[bytes, int] = {}
+    owners: dict[tuple[int, ...], set[str]] = {}
     for item, text in items:
-        for window in windows(text, size):
-            owners.setdefault(window, set()).add(item)
+        words = [numbers.setdefault(word, len(numbers) + 1) for word in plain_words(text)]
+        for i in range(max(1, len(words) - size + 1) if words else 0):
+            owners.setdefault(tuple(words[i:i + size]), set()).add(item)
     if not owners:
         return None
-    automaton = ahocorasick.Automaton()
+    automaton = ahocorasick.Automaton(ahocorasick.STORE_ANY, ahocorasick.KEY_SEQUENCE)
     for window, of in owners.items():
-        automaton.add_word(window, (window.count(" ") - 1, tuple(sorted(of))))
+        automaton.add_word(window, (len(window), tuple(sorted(of))))
     automaton.make_automaton()
-    return automaton
+    return Windows(numbers, automaton)
 
 
 def merged(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
@@ -59,22 +67,15 @@ def merged(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
     return out
 
 
-def scan(automaton: ahocorasick.Automaton | None, text: str | None, before: dict | None) -> dict:
-    """One document's matches, added to those of an earlier automaton."""
+def scan(windows: Windows | None, text: str | None, before: dict | None) -> dict:
+    """One document's matches, added to those of earlier windows."""
     raw = (text or "").encode()
     words = plain_words(raw)
     found, items = set(), set(before["items"]) if before else set()
-    if words and automaton:
-        line = f" {b' '.join(words).decode('latin-1')} "
-        for end, (n, of) in automaton.iter(line):
-            found.add((end, n))
+    if words and windows:
+        for last, (n, of) in windows.occurrences(words):
+            found.add((last - n + 1, last))
             items.update(of)
-        if found:
-            ordinal, at, last = {}, 0, 0
-            for end in sorted({end for end, _ in found}):
-                at += line.count(" ", last, end)
-                ordinal[end], last = at - 1, end
-            found = {(ordinal[end] - n + 1, ordinal[end]) for end, n in found}
     hit = merged([*found, *((w["first"], w["last"]) for w in (before["words"] if before else []))])
     spans = []
     if hit:
@@ -85,9 +86,9 @@ def scan(automaton: ahocorasick.Automaton | None, text: str | None, before: dict
             "words": [{"first": a, "last": b} for a, b in hit], "spans": spans}
 
 
-def overlap_column(automaton: ahocorasick.Automaton | None, text: Column, before: Column,
+def overlap_column(windows: Windows | None, text: Column, before: Column,
                    spark: SparkSession) -> Column:
-    shared = spark.sparkContext.broadcast(automaton)
+    shared = spark.sparkContext.broadcast(windows)
     pairs = lambda a, b: pa.list_(pa.struct([(a, pa.int64()), (b, pa.int64())]))
     kind = pa.struct([("n_words", pa.int64()), ("n_hit", pa.int64()), ("items", pa.list_(pa.string())),
                       ("words", pairs("first", "last")), ("spans", pairs("start", "end"))])
@@ -115,8 +116,9 @@ def benchmark_overlap(docs: DataFrame, benchmark: DataFrame, text_col: str = "te
     words or without an id are left out; repeated items count once.
 
     A benchmark of up to ``block_chars`` characters makes one automaton, which is
-    sent to every executor. A larger one is dealt to several of that size, and
-    the documents are read once for each; results are the same.
+    sent to every executor and takes about 100 bytes of memory a character. A
+    larger one is dealt to several of that size, and the documents are read once
+    for each; results are the same.
     """
     items = benchmark.select(F.col(item_col).cast("string").alias("item"), F.col(item_text_col).alias("text")).dropna()
     total = items.agg(F.sum(F.length("text"))).first()[0] or 0
@@ -124,8 +126,8 @@ def benchmark_overlap(docs: DataFrame, benchmark: DataFrame, text_col: str = "te
     out = docs.withColumn(out_col, F.lit(None).cast(f"struct<{RESULT.replace(' array', ':array').replace(' long', ':long')}>"))
     for block in range(blocks):
         own = items.where(F.pmod(F.xxhash64("item", "text"), F.lit(blocks)) == block)
-        automaton = build_automaton([(r.item, r.text.encode()) for r in own.collect()], window)
-        out = out.withColumn(out_col, overlap_column(automaton, F.col(text_col), F.col(out_col), docs.sparkSession))
+        windows = build_windows([(r.item, r.text.encode()) for r in own.collect()], window)
+        out = out.withColumn(out_col, overlap_column(windows, F.col(text_col), F.col(out_col), docs.sparkSession))
         if block < blocks - 1:
             out = cut_lineage(out)
     return out
