@@ -1,6 +1,7 @@
 """Token shards in training order.
 
-Documents are encoded and joined into one stream of token ids, which is cut into
+Documents are encoded and joined into one stream of token ids, in the order of a
+hash of their ids and texts, however the input is split. The stream is cut into
 sequences of equal length. A keyed Feistel permutation gives every sequence its
 slot in the training order: a shuffle of any size that needs no sort, no table
 and no memory, and that the key alone reproduces. Slots are dealt in ranges to
@@ -13,6 +14,7 @@ from __future__ import annotations
 import base64
 import os
 import re
+import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -82,11 +84,15 @@ def token_ids(coder: tiktoken.Encoding, text: str) -> list[int]:
     return [i for part in parts if part for i in coder.encode_ordinary(part)]
 
 
-def encode_stream(docs: DataFrame, text_col: str = "text", ranks_path: str | None = None) -> tuple[DataFrame, np.dtype, int]:
+def encode_stream(docs: DataFrame, text_col: str = "text", ranks_path: str | None = None,
+                  id_col: str = "doc_id") -> tuple[DataFrame, np.dtype, int]:
     """The token stream as a stored table, its item type, and the id that ends each text.
 
     One row per text: ``part`` and ``start`` place it in the stream, ``tokens``
-    holds its packed ids. A null or empty text is its end token alone.
+    holds its ids, packed and compressed. A null or empty text is its end token alone.
+
+    Texts follow each other by a hash of id and text, or of the text alone where
+    ``docs`` has no column ``id_col``. Rows equal in both are interchangeable.
     """
     ranks = read_ranks(ranks_path)
     end = max(ranks.values()) + 1
@@ -95,22 +101,33 @@ def encode_stream(docs: DataFrame, text_col: str = "text", ranks_path: str | Non
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         coder = tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=shared.value, special_tokens={})
-        part, start = TaskContext.get().partitionId(), 0
         for batch in batches:
-            packed = [np.array([*token_ids(coder, t or ""), end], dtype=kind).tobytes()
-                      for t in batch.column(0).to_pylist()]
-            sizes = np.array([len(p) // kind.itemsize for p in packed], dtype=np.int64)
+            texts = [np.array([*token_ids(coder, t or ""), end], dtype=kind) for t in batch.column(1).to_pylist()]
             yield pa.RecordBatch.from_pydict({
-                "part": pa.array(np.full(len(packed), part, dtype=np.int32)),
-                "start": pa.array(start + np.cumsum(sizes) - sizes), "n": pa.array(sizes), "tokens": pa.array(packed, pa.binary())})
-            start += int(sizes.sum())
+                "place": batch.column(0), "n": pa.array([len(t) for t in texts], pa.int64()),
+                "tokens": pa.array([zlib.compress(t.tobytes(), 1) for t in texts], pa.binary())})
 
-    stream = docs.select(text_col).mapInArrow(encode, "part int, start long, n long, tokens binary")
+    def locate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        part, start = TaskContext.get().partitionId(), 0
+        for batch in batches:
+            ends = start + np.cumsum(batch.column("n").to_numpy())
+            yield pa.RecordBatch.from_pydict({
+                "part": pa.array(np.full(len(ends), part, dtype=np.int32)), "start": pa.array(ends - batch.column("n").to_numpy()),
+                "n": batch.column("n"), "tokens": batch.column("tokens")})
+            start = int(ends[-1]) if len(ends) else start
+
+    tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    place = F.xxhash64(*(F.col(c).cast("string") for c in (id_col, text_col) if c in docs.columns))
+    share = F.shiftrightunsigned("place", 32) * tasks  # of 2 ** 32: tasks take ranges of places
+    stream = (docs.select(place.alias("place"), text_col).mapInArrow(encode, "place long, n long, tokens binary")
+              .repartitionById(tasks, F.shiftright(share, 32).cast("int"))
+              .sortWithinPartitions(F.shiftrightunsigned("place", 32), "place", "tokens")
+              .mapInArrow(locate, "part int, start long, n long, tokens binary"))
     return stored(stream, "token-stream"), kind, end
 
 
 def training_shards(docs: DataFrame, text_col: str = "text", length: int = 1024, per_shard: int = 1024, key: int = 0,
-                    ranks_path: str | None = None) -> DataFrame:
+                    ranks_path: str | None = None, id_col: str = "doc_id") -> DataFrame:
     """One row per shard: shard, first_slot, n_sequences, record_bytes, data.
 
     ``data`` holds ``n_sequences`` records of ``record_bytes`` bytes: little-endian
@@ -121,7 +138,7 @@ def training_shards(docs: DataFrame, text_col: str = "text", length: int = 1024,
     Pieces of texts carry their place in their shard, so a task fills one shard
     at a time in any order of arrival and holds no more than that shard.
     """
-    stream, kind, end = encode_stream(docs, text_col, ranks_path)
+    stream, kind, end = encode_stream(docs, text_col, ranks_path, id_col)
     parts = sorted(stream.groupBy("part").agg(F.sum("n").alias("n")).collect())
     starts, total = {}, 0
     for part, n in parts:  # one number per partition
@@ -135,7 +152,7 @@ def training_shards(docs: DataFrame, text_col: str = "text", length: int = 1024,
         for batch in batches:
             slot_of, place, data = [], [], []
             for part, start, n, tokens in zip(*(batch[c].to_pylist() for c in ("part", "start", "n", "tokens"))):
-                first = starts[part] + start
+                first, tokens = starts[part] + start, zlib.decompress(tokens)
                 edges = [first, *range((first // length + 1) * length, first + n, length), first + n]
                 for a, b in zip(edges, edges[1:]):
                     slot_of.append(a // length)

@@ -204,6 +204,21 @@ def test_training_order_round_trip(spark, docs, tmp_path):
     assert [r.slot for r in resumed] == list(range(21, total)) and bytes(resumed[0].record) == data[21 * size:22 * size]
 
 
+def test_training_order_does_not_depend_on_splits(spark, docs):
+    rows = docs.union(docs.limit(3))  # some rows twice
+    first, second = (
+        sorted((r.shard, bytes(r.data)) for r in training_order.training_shards(frame, length=32, per_shard=16).collect())
+        for frame in (rows.coalesce(1), rows.orderBy(F.desc("doc_id")).repartition(7)))
+    assert len(first) > 1 and first == second
+    spark.conf.set("spark.sql.shuffle.partitions", "3")
+    try:
+        third = sorted((r.shard, bytes(r.data)) for r in training_order.training_shards(rows, length=32, per_shard=16).collect())
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", "8")
+    assert first == third
+    assert training_order.training_shards(rows.limit(0)).collect() == []
+
+
 def test_nearest_vectors_reach_recall(spark):
     rng = np.random.default_rng(2)
     points = rng.normal(size=(1500, 24)).astype(np.float32)
