@@ -6,6 +6,8 @@ return the columns of ``docs``; the last adds ``pieces``.
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,18 +20,28 @@ from opsight.llm.text import table, unused
 from opsight.session import fresh_dir
 
 
-def keep_recognised_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents in which no language can be recognised: null or without a letter.
+def keep_recognised_languages(spark: SparkSession, docs: DataFrame, data_dir: str,
+                              keep: Collection[str] | None = None) -> DataFrame:
+    """Label documents that do not name their language, and drop those without a recognisable one.
 
+    A text that is null or has no letter goes; given languages to ``keep``, so does
+    every text recognised as another one. A null ``lang`` becomes the recognised language.
     Where no document names its language there is nothing to learn from; texts with letters stay.
     """
     column = unused(docs, "_language")
     found = identify_languages(docs, docs, out_col=column)
-    return found.where((F.col(f"{column}.lang") != UNDETERMINED) | F.col("text").rlike(r"\p{L}")).select(*docs.columns)
+    lang = F.col(f"{column}.lang")
+    recognised = F.when(lang != UNDETERMINED, lang)
+    wanted = F.lit(True) if keep is None else F.coalesce(recognised.isin(*keep), F.lit(True))
+    return (found.where((recognised.isNotNull() | F.col("text").rlike(r"\p{L}")) & wanted)
+            .withColumn("lang", F.coalesce("lang", recognised)).select(*docs.columns))
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop long lines that five or more documents share, but for one copy."""
+    """Drop long lines that five or more documents share, but for one copy.
+
+    A text of which nothing stays is empty; null and empty texts are empty.
+    """
     return drop_shared_lines(docs, stats_col=unused(docs, "_line_stats")).select(*docs.columns)
 
 
@@ -44,14 +56,14 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir:
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents of which a twentieth or more stands in benchmark items."""
+    """Drop documents of which a twentieth or more stands in benchmark items; null and empty texts stay."""
     column = unused(docs, "_overlap")
     found = benchmark_overlap(docs, table(spark, data_dir, "benchmark"), out_col=column)
     return found.where(~is_contaminated(column)).select(*docs.columns)
 
 
 def encode(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Add the piece ids of each text."""
+    """Add the piece ids of each text; null and empty texts have none."""
     return encode_documents(docs)
 
 
