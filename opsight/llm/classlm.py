@@ -23,6 +23,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from opsight.llm.text import fold, stored, table
 from opsight.llm.word_classes import END, Vocabulary, cluster_words, count_words, places, token_runs
@@ -122,12 +123,11 @@ def score_texts(docs: DataFrame, model: ClassModel, others: DataFrame, text_col:
     shared = docs.sparkSession.sparkContext.broadcast((packed, replace(model, frequent={})))
     rare = pa.struct([("word", pa.binary()), ("before", pa.int32()), ("after", pa.int32()), ("next", pa.binary()), ("times", pa.int32())])
 
-    @F.arrow_udf(f"n_tokens long, n_known long, base double, score double, rare array<struct<{RARE}>>")
-    def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         frequent, model = shared.value
         for batch in batches:
-            parts = []
-            for texts in token_runs(batch):
+            done = 0
+            for texts in token_runs(batch.column(0)):
                 sizes, tokens = texts.value_lengths().to_numpy(), texts.flatten()
                 place = places(tokens, frequent)
                 seen = place >= 0
@@ -150,14 +150,18 @@ def score_texts(docs: DataFrame, model: ClassModel, others: DataFrame, text_col:
                 columns = [found[name].combine_chunks() for name in ("word", "before", "after", "next", "count_all")]
                 lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.StructArray.from_arrays(
                     [values.cast(field.type) for values, field in zip(columns, rare)], fields=list(rare)))
-                parts.append([pa.array(sizes, pa.int64()), pa.array(np.add.reduceat(seen.astype(np.int64), starts)),
-                              pa.array(np.add.reduceat(base, starts)), pa.array(np.add.reduceat(worth, starts)), lists])
-            kinds = [pa.int64(), pa.int64(), pa.float64(), pa.float64(), pa.list_(rare)]
-            yield pa.StructArray.from_arrays(
-                [pa.concat_arrays([p[i] for p in parts]) if parts else pa.array([], kinds[i]) for i in range(5)],
-                ["n_tokens", "n_known", "base", "score", "rare"])
-
-    scored = stored(docs.withColumn("_lm", score.asNondeterministic()(F.col(text_col))).drop(text_col)
+                scores = pa.StructArray.from_arrays(
+                    [pa.array(sizes, pa.int64()), pa.array(np.add.reduceat(seen.astype(np.int64), starts)),
+                     pa.array(np.add.reduceat(base, starts)), pa.array(np.add.reduceat(worth, starts)), lists],
+                    ["n_tokens", "n_known", "base", "score", "rare"])
+                kept = batch.slice(done, len(sizes)).columns[1:]
+                yield pa.RecordBatch.from_arrays([*kept, scores], [*batch.schema.names[1:], "_lm"])
+                done += len(sizes)
+
+    rest = docs.drop(text_col)
+    kinds = StructType([*rest.schema.fields, *StructType.fromDDL(
+        f"_lm struct<n_tokens:long,n_known:long,base:double,score:double,rare:array<struct<{RARE}>>>").fields])
+    scored = stored(docs.select(text_col, *rest.columns).mapInArrow(score, kinds)
                     .withColumn("_row", F.monotonically_increasing_id()), "class-scores")
     unknown = len(model.class_total)
     steps, totals = F.lit(model.step.ravel()), F.lit(np.r_[model.class_total, 0.0])
