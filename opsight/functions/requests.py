@@ -8,6 +8,8 @@ NULL for every attribute; of a repeated key the last value counts.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -25,10 +27,13 @@ STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 ATTRIBUTE_NAMES = ["status", "system", "data_sources", "base_fields", "request_fields", "comparison_fields", "elapsed_ms"]
 
 
-def request_document(info: Column) -> Column:
-    """The document's attributes in use; NULL when the text is not one JSON object."""
-    read = F.from_json(F.concat(F.lit("["), info, F.lit("]")), DOCUMENT, STRICT)
-    return F.when(F.regexp_like(info, F.lit(r"^\s*\{")) & (F.size(read) == 1), read[0])
+def each_document(info: Column, build: Callable[[Column], Column]) -> Column:
+    """An array of one element: ``build`` of the document's attributes in use, which are NULL when the text is not one JSON object.
+
+    ``build`` gets a variable, so the text is read once however many attributes it takes from it.
+    """
+    text = F.when(F.regexp_like(info, F.lit(r"^\s*\{")), F.concat(F.lit("["), info, F.lit("]")))
+    return F.transform(F.array(F.from_json(text, DOCUMENT, STRICT)), lambda read: build(F.when(F.size(read) == 1, read[0])))
 
 
 def company_id(info: Column) -> Column:
@@ -38,14 +43,12 @@ def company_id(info: Column) -> Column:
 
 def is_json_object(info: Column) -> Column:
     """True when the text is one JSON object."""
-    return request_document(info).isNotNull()
+    return each_document(info, lambda doc: doc.isNotNull())[0]
 
 
-def request_attribute_columns(info: Column) -> list[Column]:
-    """``parsed`` plus one column per attribute; only the first subrequest is read."""
-    doc = request_document(info)
+def _attributes(doc: Column) -> Column:
     first = F.get(doc["request"]["subrequests"], F.lit(0))
-    return [
+    return F.struct(
         doc.isNotNull().alias("parsed"),
         doc["status"].alias("status"),
         doc["request"]["origin"]["system"].alias("system"),
@@ -54,4 +57,12 @@ def request_attribute_columns(info: Column) -> list[Column]:
         doc["data_request"]["fields"].alias("request_fields"),
         doc["request"]["comparison"]["fields"].alias("comparison_fields"),
         doc["metrics_internal"]["executor_time_elapsed"].try_cast("double").alias("elapsed_ms"),
-    ]
+    )
+
+
+def request_attribute_columns(info: Column) -> list[Column]:
+    """For a select: ``parsed`` plus one column per attribute; only the first subrequest is read.
+
+    One expression generates them all, so neither they nor filters on them read the document again.
+    """
+    return [F.inline(each_document(info, _attributes))]

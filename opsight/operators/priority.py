@@ -26,23 +26,32 @@ EXACT = "decimal(38,6)"
 
 
 def served_by(requested: DataFrame, holders: DataFrame) -> DataFrame:
-    """(data_source, fields, holder_fields): holders of the source that have all of a requested model's fields.
+    """``requested`` with holder_fields: once for each holder of the source that has all of a requested model's fields.
 
-    A model meets only the holders with its rarest field, not all of its source.
+    A model meets only the holders with its rarest field, not all of its source, and none where a field has no holder.
     """
-    having = holders.select("data_source", F.col("fields").alias("holder_fields"), F.explode(F.array_distinct("fields")).alias("field"))
-    spread = having.groupBy("data_source", "field").agg(F.count("*").alias("holders"))
-    rarest = (requested.select(*M.MODEL, F.explode("fields").alias("field")).join(spread, ["data_source", "field"], "left")
-              .groupBy(*M.MODEL).agg(F.min_by("field", F.struct(F.coalesce("holders", F.lit(0)), "field")).alias("field")))
+    having = (holders.select("data_source", F.col("fields").alias("holder_fields"), F.explode(F.array_distinct("fields")).alias("field"))
+              .where("field is not null"))
+    # One number for each field in use at a source: bounded by the fields there are, not by models or requests.
+    spread = (having.groupBy("data_source", "field").agg(F.count("*").alias("holders"))
+              .groupBy("data_source").agg(F.map_from_entries(F.collect_list(F.struct("field", "holders"))).alias("spread")))
+    by_spread = F.transform("fields", lambda field: F.struct(F.coalesce(F.col("spread")[field], F.lit(0)).alias("holders"), field.alias("field")))
+    # Generated, as a filter on a plain column would work the field out again.
+    rarest = requested.join(F.broadcast(spread), "data_source").select(
+        *requested.columns, F.inline(F.filter(F.array(F.array_min(by_spread)), lambda least: least["holders"] > 0)))
     return (rarest.join(having, ["data_source", "field"])
-            .where(F.size(F.array_except("fields", "holder_fields")) == 0).select(*M.MODEL, "holder_fields"))
+            .where(F.size(F.array_except("fields", "holder_fields")) == 0).select(*requested.columns, "holder_fields"))
 
 
-def request_totals(requests: DataFrame) -> DataFrame:
-    """Requests and their exact milliseconds per model, however rare."""
-    shapes = R.request_shapes(requests).groupBy(*R.SHAPE).agg(
-        F.count("*").alias("n"), F.coalesce(F.sum(F.col("elapsed_ms").cast(EXACT)), F.lit(0)).cast(EXACT).alias("ms"))
-    return M.request_models(shapes, keep=["n", "ms"]).groupBy(*M.MODEL).agg(F.sum("n").alias("n"), F.sum("ms").cast(EXACT).alias("ms"))
+def shape_totals(requests: DataFrame) -> DataFrame:
+    """The measures of each raw request shape, however rare, and its exact milliseconds."""
+    return R.request_shape_stats(requests, F.coalesce(F.sum(F.col("elapsed_ms").cast(EXACT)), F.lit(0)).cast(EXACT).alias("ms"))
+
+
+def model_totals(shapes: DataFrame) -> DataFrame:
+    """Requests and their exact milliseconds per model, from ``shape_totals``."""
+    return (M.request_models(shapes, keep=["total_queries", "ms"]).groupBy(*M.MODEL)
+            .agg(F.sum("total_queries").alias("n"), F.sum("ms").cast(EXACT).alias("ms")))
 
 
 def settle(shares: DataFrame) -> DataFrame:
@@ -74,14 +83,22 @@ def priority_plan(requests: DataFrame, uncached: DataFrame, entries: DataFrame)
     entry serves already are left out; each other one counts for the first model that
     serves it. Ties go to the smaller source, then the smaller fields.
     """
-    totals = cut_lineage(request_totals(requests))
-    cached = entries.select("source_request.data_source", "source_request.fields").distinct()
-    open_totals = totals.join(served_by(totals, cached).select(*M.MODEL).distinct(), M.MODEL, "left_anti")
+    return plan_of_shapes(shape_totals(requests), uncached, entries)
+
+
+def plan_of_shapes(shapes: DataFrame, uncached: DataFrame, entries: DataFrame) -> DataFrame:
+    """``priority_plan`` of requests summed by ``shape_totals``.
+
+    Most models are requested once and no candidate serves them, so only those that one
+    does serve are compared with the cache entries.
+    """
     candidates = with_rank(M.distinct_models(uncached), M.MODEL, "candidate")
     numbered = candidates.select("data_source", F.col("fields").alias("holder_fields"), "candidate")
-    groups = (served_by(open_totals, candidates.select(*M.MODEL)).join(numbered, ["data_source", "holder_fields"])
-              .groupBy(*M.MODEL).agg(F.sort_array(F.collect_list("candidate")).alias("group"))
-              .join(open_totals, M.MODEL).groupBy("group").agg(F.sum("n").alias("n"), F.sum("ms").cast(EXACT).alias("ms")))
+    wanted = cut_lineage(served_by(model_totals(shapes), candidates.select(*M.MODEL)).join(numbered, ["data_source", "holder_fields"])
+                         .groupBy(*M.MODEL, "n", "ms").agg(F.sort_array(F.collect_list("candidate")).alias("group")))
+    cached = entries.select("source_request.data_source", "source_request.fields").distinct()
+    left = wanted.join(served_by(wanted.select(*M.MODEL), cached).select(*M.MODEL).distinct(), M.MODEL, "left_anti")
+    groups = left.groupBy("group").agg(F.sum("n").alias("n"), F.sum("ms").cast(EXACT).alias("ms"))
     shares = cut_lineage(groups.select("group", F.explode("group").alias("candidate"), "n", "ms"))
     ranked = with_rank(settle(shares).join(candidates, "candidate"), [F.desc("ms"), F.col("candidate")], "rank")
     return ranked.select("rank", *M.MODEL, F.col("n").alias("n_requests"), (F.col("ms").cast("double") / 1000).alias("served_time_s"))

@@ -124,14 +124,14 @@ def request_shapes(requests: DataFrame) -> DataFrame:
                            "elapsed_ms")
 
 
-def request_shape_stats(requests: DataFrame) -> DataFrame:
-    """Six latency measures per raw shape, grouped exactly (order and nesting count).
+def request_shape_stats(requests: DataFrame, *more: Column) -> DataFrame:
+    """Six latency measures per raw shape, grouped exactly (order and nesting count), with ``more`` aggregates.
 
     A hash aggregate with map-side partial aggregation: a hot shape is combined
     in every task before the shuffle.
     """
     shaped = request_shapes(requests)
-    return shaped.groupBy(*SHAPE).agg(*shape_measures(F.col("elapsed_ms")))
+    return shaped.groupBy(*SHAPE).agg(*shape_measures(F.col("elapsed_ms")), *more)
 
 
 def hot_slow_shapes(stats: DataFrame, min_queries: int = DEFAULT_MIN_QUERIES,

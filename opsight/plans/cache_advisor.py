@@ -15,7 +15,7 @@ from opsight.operators import sketches as S
 from opsight.operators import trends as T
 from opsight.operators.load import hourly_load
 from opsight.operators.ordering import with_rank
-from opsight.operators.priority import priority_plan
+from opsight.operators.priority import plan_of_shapes, shape_totals
 from opsight.operators.replay import replay_durations
 from opsight.session import cut_lineage, fresh_dir
 from opsight.sources import files
@@ -269,8 +269,13 @@ def cache_entry_usage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cache_priority_plan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Recommended models in the order in which caching them saves most request time."""
-    return priority_plan(successful_requests(spark, data_dir), uncached_models(spark, data_dir), read_cache_entries(spark, data_dir))
+    """Recommended models in the order in which caching them saves most request time.
+
+    The log is read once: both the recommended models and what they serve come from its request shapes.
+    """
+    entries = read_cache_entries(spark, data_dir)
+    shapes = cut_lineage(shape_totals(successful_requests(spark, data_dir)))
+    return plan_of_shapes(shapes, M.uncached_models(M.request_models(R.hot_slow_shapes(shapes)), entries), entries)
 
 
 def company_cache_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:

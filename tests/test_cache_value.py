@@ -12,7 +12,7 @@ from opsight.functions import fields as FF
 from opsight.operators import models as M
 from opsight.operators import requests as R
 from opsight.operators.load import hourly_load
-from opsight.operators.priority import priority_plan
+from opsight.operators.priority import priority_plan, served_by
 from opsight.operators.replay import replay_durations
 from opsight.plans import cache_advisor
 from opsight.sources.tables import read_cache_entries
@@ -107,6 +107,20 @@ def test_order_equals_trying_every_candidate(spark):
     assert priority_plan(log.limit(0), models, cached).count() == priority_plan(log, models.limit(0), cached).count() == 0
 
 
+def test_the_caching_order_reads_the_log_once(spark, data_root, monkeypatch):
+    reads, read = [], cache_advisor.read_request_log
+    monkeypatch.setattr(cache_advisor, "read_request_log", lambda *where: reads.append(where) or read(*where))
+    cache_advisor.cache_priority_plan(spark, os.path.join(data_root, "sf0.001")).collect()
+    assert len(reads) == 1
+
+
+def test_holders_have_every_field_of_a_model(spark):
+    models = spark.createDataFrame([("a", ["x"], 1), ("a", ["x", "y"], 2), ("a", ["y", "z"], 3), ("b", ["x"], 4), ("c", ["x"], 5)], MODELS + ", n long")
+    holders = spark.createDataFrame([("a", ["y", None, "x"]), ("a", ["x", "x"]), ("a", None), ("b", []), (None, ["x"]), ("c", ["x", "w"])], MODELS)
+    got = sorted((r.n, r.data_source, r.fields, r.holder_fields[0]) for r in served_by(models, holders).collect())
+    assert got == [(1, "a", ["x"], "x"), (1, "a", ["x"], "y"), (2, "a", ["x", "y"], "y"), (5, "c", ["x"], "x")]
+
+
 def test_a_result_serves_until_its_duration_ends(spark):
     log = requests(spark, [(s, "a", ["x"], 1000.0 + s) for s in (0, 5, 9, 10, 19, 20, 86_400, 86_405, 86_409, 86_410)] + [(0, "a", ["x"], None)])
     cached = entries(spark, [(10, "a", ["x"]), (None, "a", ["x"]), (0, "a", ["x"]), (10, "a", ["y"]), (10, "b", None), (2**60, "a", ["x"])])

@@ -53,3 +53,8 @@ def test_request_scan_prunes_columns_and_pushes_the_cutoff(spark, data_root):
     assert "PushedFilters: [IsNotNull(created_at), GreaterThan(created_at," in text
     read_schema = text.split("ReadSchema: ")[1].split(">")[0]
     assert "ingested_at" not in read_schema
+
+
+def test_each_document_is_parsed_once(spark, data_root):
+    text = plan_text(cache_advisor.successful_requests(spark, os.path.join(data_root, "sf0.001")))
+    assert text.count("from_json(") == 1
