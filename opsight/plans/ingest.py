@@ -1,10 +1,11 @@
 """Request log ingest: land the raw log as a clean, day-partitioned table.
 
 Rows are parsed once; documents that are not JSON objects go to a quarantine
-table with their original text. The range partitioning on (day, log_id) that
-places rows for the day-partitioned write also co-locates redelivered copies
-(which share created_at, hence day), so de-duplication needs no second shuffle
-and each task writes into a few day folders only.
+table with their original text. Redelivered copies are dropped by log_id. For
+the day-partitioned write rows are then brought together by day, so that each
+task writes into a few day folders only, while large days are split over
+several tasks. Range partitioning would do both in one shuffle, but samples its
+input first and so would read and parse the whole log twice.
 """
 
 from __future__ import annotations
@@ -39,19 +40,23 @@ def parse_for_ingest(log: DataFrame) -> DataFrame:
     return parsed.withColumn("info", F.when(~F.col("parsed"), F.col("info")))
 
 
-def dedup_by_day(rows: DataFrame) -> DataFrame:
-    """One row per log_id; range-partitioned on (day, log_id) for a day-partitioned write."""
-    return rows.repartitionByRange("day", "log_id").dropDuplicates(["day", "log_id"])
+def distinct_parsed(log: DataFrame) -> DataFrame:
+    """Parsed rows, one per log_id."""
+    return parse_for_ingest(log).dropDuplicates(["log_id"])
 
 
-def ingest_tables(log: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(requests, quarantine) of a batch of log rows, each one row per log_id."""
-    rows = dedup_by_day(parse_for_ingest(log))
-    good = rows.where(F.col("parsed")).select(*INGEST_COLUMNS)
+def split_parsed(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(requests, quarantine) of parsed rows; the requests are brought together by day."""
+    good = rows.where(F.col("parsed")).select(*INGEST_COLUMNS).hint("rebalance", "day")
     bad = rows.where(~F.col("parsed")).select(*QUARANTINE_COLUMNS)
     return good, bad
 
 
+def ingest_tables(log: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(requests, quarantine) of a batch of log rows, each one row per log_id."""
+    return split_parsed(distinct_parsed(log))
+
+
 def read_ingested(spark: SparkSession, path: str) -> DataFrame:
     """The landed request table, columns in their documented order."""
     return spark.read.parquet(path).select(*INGEST_COLUMNS)
@@ -64,13 +69,11 @@ def request_log_ingest(spark: SparkSession, data_dir: str, output_dir: str | Non
     yields the same tables. Returns the parsed requests read back.
     """
     root = output_dir or fresh_dir(spark, "request_log_ingest")
-    rows = dedup_by_day(parse_for_ingest(read_request_log(spark, data_dir)))
-    rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
+    rows = distinct_parsed(read_request_log(spark, data_dir)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        rows.where(F.col("parsed")).select(*INGEST_COLUMNS) \
-            .write.mode("overwrite").partitionBy("day").parquet(_sub(root, "requests"))
-        rows.where(~F.col("parsed")).select(*QUARANTINE_COLUMNS) \
-            .write.mode("overwrite").parquet(_sub(root, "quarantine"))
+        good, bad = split_parsed(rows)
+        good.write.mode("overwrite").partitionBy("day").parquet(_sub(root, "requests"))
+        bad.write.mode("overwrite").parquet(_sub(root, "quarantine"))
     finally:
         rows.unpersist()
     return read_ingested(spark, _sub(root, "requests"))

@@ -176,3 +176,14 @@ def test_percentiles_of_large_and_small_shapes_keep_their_rank(spark):
         for name, q in QUANTILES.items():
             rank = sorted(vs).index(got[n][name]) + 1
             assert abs(rank - q * n) <= 0.01 * n, (n, name, rank)
+
+
+def test_ingest_places_rows_without_sampling_them(spark):
+    from opsight.plans.ingest import ingest_tables
+
+    # Documents made up for the test. Range partitioning would parse all of them once more to find its ranges.
+    log = log_df(spark, [("{}", None), ("{", None), (doc(), None)])
+    good, bad = ingest_tables(log.union(log))
+    plan = good._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning(day" in plan and "rangepartitioning" not in plan
+    assert sorted(r.log_id for r in good.collect()) == [0, 2] and [r.info for r in bad.collect()] == ["{"]
